@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +34,11 @@ def instant(time: datetime | None) -> Column:
     return F.lit(time and as_utc(time).isoformat()).cast("timestamp_ntz")
 
 
+def constant(value: Any) -> Column:
+    """Like `lit`, but a datetime stays clear of the session's time zone."""
+    return instant(value) if isinstance(value, datetime) else F.lit(value)
+
+
 def instants(times: Sequence[datetime]) -> Column:
     """A constant array of times."""
     return F.lit([as_utc(time).isoformat() for time in times]).cast("array<timestamp_ntz>")

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -35,6 +36,7 @@ class RunLog:
 
     def __init__(self, table: Table):
         self.table = table
+        self._one_at_a_time = Lock()
 
     def read(self) -> DataFrame:
         return self.table.latest().read_or_empty(self._rows([]))
@@ -44,7 +46,8 @@ class RunLog:
 
     def record(self, steps: Sequence[Step], finished: bool = True) -> None:
         progress = {step.entity: step.run_ts.isoformat() for step in steps} if finished else {}
-        self.table.latest().append(self._rows(steps)).publish(**progress)
+        with self._one_at_a_time:
+            self.table.latest().append(self._rows(steps)).publish(**progress)
 
     def _rows(self, steps: Sequence[Step]) -> DataFrame:
         return with_record_time(local_rows(self.table.spark, steps, STEP_COLUMNS)).coalesce(1)

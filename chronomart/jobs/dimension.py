@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chronomart.functions.validity import stated_end
 from chronomart.jobs.history import CLOSED, OPEN
 from chronomart.operators.checks import CheckFailed
-from chronomart.operators.dimension import UNKNOWN_KEY, build_dimension, dimension_rows, high_water_mark, is_past
+from chronomart.operators.dimension import UNKNOWN_KEY, build_dimension, dimension_rows, is_past, latest_event
 from chronomart.sources.tables import Revision, Table
 from chronomart.spec import HistorySpec
 
@@ -28,7 +28,7 @@ class DimensionSize(NamedTuple):
 class StoredDimension:
     """Every new state must pass a primary-key test before it is published.
 
-    `exclude` and `overrides` are those of `build_dimension`, and `count_unknown` that of `high_water_mark`.
+    `exclude` and `overrides` are those of `build_dimension`, and `count_unknown` that of `latest_event`.
     """
 
     table: Table
@@ -40,6 +40,10 @@ class StoredDimension:
     def read(self) -> DataFrame:
         return self.table.read()
 
+    @property
+    def exists(self) -> bool:
+        return self.table.latest().exists
+
     @property
     def size(self) -> DimensionSize:
         return DimensionSize(*self.table.latest().progress["size"])
@@ -52,7 +56,9 @@ class StoredDimension:
     def refresh(self, history: DataFrame, **progress: Any) -> datetime | None:
         """Upsert the versions opened or closed after the stored dimension's high-water mark; return the mark."""
         stored = self.table.latest()
-        mark = high_water_mark(stored.read(), self.spec, self.count_unknown)
+        if not stored.exists:
+            raise FileNotFoundError(f"the dimension at {self.table.path} has not been built yet")
+        mark = stored.progress_time("mark")
         takes_unknown_key = F.col(self.spec.surrogate_key) == UNKNOWN_KEY
         refusal = F.raise_error(f"the history holds key {UNKNOWN_KEY}, which is kept for the unknown member")
         changed = history.where(F.when(takes_unknown_key, refusal).otherwise(is_past(mark)))
@@ -64,26 +70,28 @@ class StoredDimension:
         """Bring the dimension level with a published state of its history, however many runs it is behind.
 
         The first call builds it, dating the unknown member at the history's first run. Later calls read only
-        the parts of the history that were written since.
+        the parts of the history that were written since. If the history's past has been rewritten, which a
+        refresh would not see, the dimension is built again.
         """
         stored = self.table.latest()
         absorbed = stored.progress.get("history_revision", 0)
-        if not stored.exists:
+        if not absorbed or absorbed < history.progress.get("rewritten_in", 0):
             self.build(history.read(), history.progress_time("first_run"), history_revision=history.number)
         elif absorbed < history.number:
             self.refresh(history.read(lambda part: part.revision > absorbed), history_revision=history.number)
         return self.size
 
     def _publish(self, draft: Revision, progress: Mapping[str, Any]) -> Revision:
+        """One pass over the stored rows tests their key, and reads the size and mark to publish with them."""
         key = self.spec.surrogate_key
-        distinct_keys, *counts = (
-            draft.read().agg(F.count_distinct(key), F.count("*"), F.count_if(stated_end().isNull()), F.max(key))
-        ).first()
+        sizes = F.count("*"), F.count_if(stated_end().isNull()), F.max(key)
+        measured = draft.read().agg(F.count_distinct(key), latest_event(self.spec, self.count_unknown), *sizes)
+        distinct_keys, mark, *counts = measured.first()
         size = DimensionSize(*counts)
         if distinct_keys != size.dimension_rows:
             faulty = size.dimension_rows - distinct_keys
             raise CheckFailed(f"{key} is no primary key of {self.table.path}: null or repeated in {faulty} rows")
-        return draft.publish(size=size, **progress)
+        return draft.publish(size=size, mark=mark and mark.isoformat(), **progress)
 
 
 def _open_or_closed() -> Column:

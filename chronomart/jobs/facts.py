@@ -1,6 +1,6 @@
 """A stored fact table whose rows point to the dimension versions that were valid when they happened."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -27,21 +27,21 @@ class FactTable:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def load(self, batch: DataFrame, dimensions: Sequence[VersionKeys]) -> None:
+    def load(self, batch: DataFrame, dimensions: Collection[VersionKeys]) -> None:
         """Key a batch and upsert it. Copies count once, and a batch that is delivered again adds nothing."""
         facts = batch.dropDuplicates(list(self.keys))
         for dimension in dimensions:
             facts = dimension.attach(facts, self.time)
         self.table.upsert(facts, self.keys)
 
-    def load_all(self, batches: Iterable[DataFrame], dimensions: Sequence[VersionKeys]) -> DataFrame:
+    def load_all(self, batches: Iterable[DataFrame], dimensions: Collection[VersionKeys]) -> DataFrame:
         """Load the batches in turn, test the keys, and return the table."""
         for batch in batches:
             self.load(batch, dimensions)
         self.require_known_keys(dimensions)
         return self.read()
 
-    def require_known_keys(self, dimensions: Sequence[VersionKeys]) -> None:
+    def require_known_keys(self, dimensions: Collection[VersionKeys]) -> None:
         """Raise `CheckFailed` unless every surrogate key is a stored version's or the unknown member's."""
         facts = self.read()
 

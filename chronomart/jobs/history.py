@@ -3,29 +3,29 @@
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from functools import partial
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.functions.time import as_utc, run_clock
 from chronomart.functions.validity import has_duration, is_open
-from chronomart.jobs.screening import Screening
+from chronomart.jobs.screening import Run, Screening
 from chronomart.operators.backfill import backfill
 from chronomart.operators.calendar import Calendar
 from chronomart.operators.checks import check_primary_key, require_empty
 from chronomart.operators.integrity import back_dated
 from chronomart.operators.keys import greatest_key, max_key
 from chronomart.operators.restatement import ACTION, VANISHED, fit_late_extract
-from chronomart.operators.rows import widen
-from chronomart.operators.snapshot import end_outdated, new_versions, without_open_version
+from chronomart.operators.snapshot import advance, new_versions
 from chronomart.operators.staging import accepted_rows
 from chronomart.session import side_by_side
-from chronomart.sources.scratch import observe
+from chronomart.sources.scratch import materialize_measured, observe
 from chronomart.sources.tables import Part, Revision, Table
-from chronomart.spec import CHANGE_TYPE, DELETE, ROW_ID, RUN_TS, UPDATE, VALID_FROM, HistorySpec
+from chronomart.spec import CHANGE_TYPE, DELETE, INSERT, ROW_ID, RUN_TS, UPDATE, VALID_FROM, VERSION_ID, HistorySpec
 
 OPEN, CLOSED = "open", "closed"
+COUNTED_CHANGES = {"opened": INSERT, "changed": UPDATE, "deleted": DELETE}
 
 Stage = Callable[[DataFrame], DataFrame]
 
@@ -42,9 +42,14 @@ def drop_row_id(rows: DataFrame) -> DataFrame:
 class RunChanges(NamedTuple):
     """How many versions a run opened, ended by a change, and ended by a delete."""
 
-    opened: int
-    changed: int
-    deleted: int
+    opened: int = 0
+    changed: int = 0
+    deleted: int = 0
+
+    @classmethod
+    def of(cls, history: Revision) -> Self:
+        """What the last run of a published history did."""
+        return cls(**history.progress.get("changes", {}))
 
     @property
     def added(self) -> int:
@@ -88,48 +93,41 @@ class StoredHistory:
             return stored.replace(versions, _open_or_closed()).publish(**progress).read()
         versions, seen = observe(versions, last_key=greatest_key(key))
         draft = stored.replace(versions, _open_or_closed())
-        last_key = max(seen.get["last_key"], stored.progress.get("last_key", 0), max_key(retired, key) if retired else 0)
-        return draft.publish(last_key=last_key, **progress).read()
+        issued = seen.get["last_key"], stored.progress.get("last_key", 0), max_key(retired, key) if retired else 0
+        return draft.publish(last_key=max(issued), rewritten_in=draft.number, **progress).read()
 
-    def apply(self, extract: DataFrame, run_ts: datetime | None = None, screened: bool = False) -> RunChanges:
+    def apply(self, extract: DataFrame, run_ts: datetime | None = None) -> RunChanges:
         """Merge one full extract, taken at `run_ts` or now. Repeating the last run changes nothing.
 
-        A null or repeated key raises `CheckFailed` before anything is written. Pass `screened` to skip that
-        test for rows that come from a `Screening`.
+        The extract is copied first, so a live source cannot change between the test of its keys and the
+        merge. A null or repeated key raises `CheckFailed`, and nothing is published.
         """
-        run_ts = as_utc(run_ts or run_clock())
-        stored = self.table.latest()
-        if run_ts != stored.progress_time("last_run"):
-            if not screened:
-                require_empty(check_primary_key(extract, self.spec.keys), "the extract's business key")
-            stored = self.draft(extract, run_ts).publish()
-        return RunChanges(*stored.progress.get("changes", (0, 0, 0)))
-
-    def draft(self, extract: DataFrame, run_ts: datetime) -> Revision:
-        """Write the outcome of a run over a screened extract, without publishing it."""
+        extract, size = materialize_measured(extract, rows=F.count("*"))
+        require_empty(check_primary_key(extract, self.spec.keys), "the extract's business key")
+        return RunChanges.of(self.draft(extract, as_utc(run_ts or run_clock()), size["rows"]).publish())
+
+    def draft(self, extract: DataFrame, run_ts: datetime, extract_rows: int | None = None) -> Revision:
+        """Write the outcome of a run over a screened extract, for the caller to publish."""
         stored = self.table.latest()
         last_run, last_key = stored.progress_time("last_run"), stored.progress.get("last_key", 0)
-        if last_run and run_ts <= last_run:
-            raise ValueError(f"the run of {run_ts} is not after the last one, of {last_run}")
-
-        draft, ends = stored, {"changed": 0, "deleted": 0}
-        if stored.exists:
-            draft, ends = self._end_outdated(stored, extract, run_ts)
-            extract = without_open_version(extract, draft.read(holds_open), self.spec)
-        added = new_versions(extract, self.spec, run_ts, last_key)
-        if stored.exists:
-            added = widen(added, draft.schema).select(draft.schema.names)
-            if self.spec.check_times:
-                self._require_time_to_advance(draft, added)
-        added, seen = observe(added, opened=F.count("*"))
-        draft = draft.append(added, F.lit(OPEN))
-
-        changes = RunChanges(**seen.get, **ends)
+        if run_ts == last_run:
+            return stored
+        if last_run and run_ts < last_run:
+            raise ValueError(f"the run of {run_ts} is older than the last one, of {last_run}; see fit_late")
+
+        versions = stored.read(holds_open) if stored.exists else None
+        advanced, seen = observe(
+            advance(versions, extract, self.spec, run_ts, last_key, extract_rows),
+            **{name: F.count_if(F.col(CHANGE_TYPE) == change) for name, change in COUNTED_CHANGES.items()},
+        )
+        draft = stored.replace(advanced.drop(CHANGE_TYPE), _open_or_closed(), keep=lambda part: not holds_open(part))
+        if self.spec.check_times and stored.exists:
+            self._require_time_to_advance(stored, draft)
         return draft.with_progress(
             first_run=stored.progress.get("first_run", run_ts.isoformat()),
             last_run=run_ts.isoformat(),
-            last_key=last_key + changes.opened,
-            changes=changes,
+            last_key=last_key + seen.get["opened"],
+            changes=seen.get,
         )
 
     def catch_up(
@@ -138,25 +136,44 @@ class StoredHistory:
         stage: Stage = drop_row_id,
         quarantine: Table | None = None,
         run_times: Iterable[datetime] | None = None,
-        after_run: Callable[[Revision], object] | None = None,
         source_keys: Sequence[str] | None = None,
     ) -> DataFrame:
         """Apply the extracts that are newer than the history, oldest first, and return the history.
 
         `extracts` holds rows with a `run_ts` and a `row_id`. Per run and key the last row counts. The others,
-        and rows with a null key, go to `quarantine`. `after_run` is given each run's published state.
-        `source_keys` names the key of the extracts, if `stage` turns them into rows with another.
+        and rows with a null key, go to `quarantine`. `run_times` is that of `Screening`. `source_keys` names
+        the key of the extracts, if `stage` turns them into rows with another.
         """
-        screening = Screening(extracts, source_keys or self.spec.keys, run_times, after=self.last_run)
+        self.work_off(Screening(extracts, source_keys or self.spec.keys, run_times, self.last_run), stage, quarantine)
+        return self.read_or_empty(extracts, stage)
+
+    def work_off(
+        self,
+        screening: Screening,
+        stage: Stage = drop_row_id,
+        quarantine: Table | None = None,
+        admits: Callable[[Run, DataFrame], bool] | None = None,
+        after_run: Callable[[Run, Revision], object] | None = None,
+    ) -> None:
+        """Publish one screened run after another, leaving out those that `admits` refuses.
+
+        `after_run` gets each run and the history as it then stands. It works while the next run is being
+        drafted, but that run is published only once it has succeeded.
+        """
+
+        def prepare(run: Run) -> Revision:
+            staged = stage(screening.accepted(run)).drop(RUN_TS)
+            if admits and not admits(run, staged):
+                return self.table.latest()
+            return self.draft(staged, run.run_ts, run.accepted_rows if screening.keys == list(self.spec.keys) else None)
+
         chores = [partial(screening.quarantine, quarantine)] if quarantine else []
         for run in screening.runs:
-            staged = stage(screening.accepted(run)).drop(RUN_TS)
-            draft, *_ = side_by_side(self.table.spark, [partial(self.draft, staged, run.run_ts), *chores])
+            draft, *_ = side_by_side(self.table.spark, [partial(prepare, run), *chores])
             published = draft.publish()
-            chores = []
-            if after_run:
-                after_run(published)
-        return self.read_or_empty(extracts, stage)
+            chores = [partial(after_run, run, published)] if after_run else []
+        for chore in chores:
+            chore()
 
     def backfill(
         self, extracts: DataFrame, stage: Stage = drop_row_id, source_keys: Sequence[str] | None = None
@@ -170,12 +187,13 @@ class StoredHistory:
             return versions
         return self.replace(versions, first_run=runs.times[0].isoformat(), last_run=runs.times[-1].isoformat())
 
-    def fit_late(self, extract: DataFrame, run_ts: datetime, next_run_ts: datetime | None, vanished: Table) -> DataFrame:
+    def fit_late(
+        self, extract: DataFrame, run_ts: datetime, next_run_ts: datetime | None, vanished: Table
+    ) -> DataFrame:
         """Work in a screened extract that arrived after later ones, as `fit_late_extract` describes.
 
         The keys of versions that no longer exist go to `vanished` first, so that facts can be keyed again.
-        Returns the corrected versions with their `action`. Rebuild the dimension afterwards: a refresh does
-        not look into the past.
+        Returns the corrected versions with their `action`.
         """
         stored = self.table.latest()
         fitted = fit_late_extract(stored.read(), extract, self.spec, run_ts, next_run_ts, stored.progress["last_key"])
@@ -192,20 +210,11 @@ class StoredHistory:
             return stored.read()
         return new_versions(stage(extracts.limit(0)).drop(RUN_TS), self.spec, run_clock())
 
-    def _end_outdated(self, stored: Revision, extract: DataFrame, run_ts: datetime) -> tuple[Revision, dict]:
-        change_type = F.col(CHANGE_TYPE)
-        ended, seen = observe(
-            end_outdated(stored.read(holds_open), extract, self.spec, run_ts),
-            changed=F.count_if(change_type == UPDATE),
-            deleted=F.count_if(change_type == DELETE),
-        )
-        draft = stored.replace(ended.drop(CHANGE_TYPE), _open_or_closed(), keep=lambda part: not holds_open(part))
-        return draft, seen.get
-
-    def _require_time_to_advance(self, draft: Revision, added: DataFrame) -> None:
-        just_written = draft.read(lambda part: part.revision == draft.number)
-        require_empty(just_written.where(~has_duration()), "the rule that a version ends after its start")
-        require_empty(back_dated(added, draft.read(), self.spec), "the rule that a key's versions do not overlap")
+    def _require_time_to_advance(self, stored: Revision, draft: Revision) -> None:
+        written = draft.read(lambda part: part.revision == draft.number)
+        require_empty(written.where(~has_duration()), "the rule that a version ends after its start")
+        opened = draft.read(holds_open).join(stored.read(holds_open), VERSION_ID, "left_anti")
+        require_empty(back_dated(opened, draft.read(), self.spec), "the rule that a key's versions do not overlap")
 
 
 def _open_or_closed() -> Column:

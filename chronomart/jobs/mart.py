@@ -1,6 +1,6 @@
 """A whole mart from one entry point: stage, test, snapshot, refresh and record, for every entity and run."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from chronomart.functions.time import run_clock
 from chronomart.jobs.audit import DONE, FAILED, PASSED, SKIPPED, RunLog, Step
 from chronomart.jobs.dimension import DimensionSize, StoredDimension
-from chronomart.jobs.history import StoredHistory, holds_open
+from chronomart.jobs.history import RunChanges, StoredHistory, holds_open
 from chronomart.jobs.screening import Run, Screening
 from chronomart.operators.checks import CheckFailed
 from chronomart.operators.extracts import key_turnover
 from chronomart.operators.staging import as_extract, stage
 from chronomart.session import side_by_side
 from chronomart.sources.declared import Source
-from chronomart.sources.tables import Table
+from chronomart.sources.tables import Revision, Table
 from chronomart.sources.warehouse import Warehouse
 from chronomart.spec import ROW_ID, RUN_TS, HistorySpec
 
@@ -34,6 +34,7 @@ class Entity:
         source: Its landed extracts, with `row_id` and `run_ts`; or its live table, without them.
         names: Text columns, which staging upper-cases.
         attributes: Further columns, which are kept as they are. Both kinds are fingerprinted.
+        descriptions: Comments on columns, for the catalog.
     """
 
     name: str
@@ -41,6 +42,7 @@ class Entity:
     spec: HistorySpec
     names: Sequence[str]
     attributes: Sequence[str] = ()
+    descriptions: Mapping[str, str] | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -132,16 +134,6 @@ class Mart:
         quarantine = self.quarantine_table(entity.source.name)
         return self.history(entity).catch_up(extracts, entity.stage, quarantine, run_times)
 
-    def publish(self, entity: Entity, extracts: DataFrame) -> DataFrame:
-        """Catch up one entity's history, refreshing its dimension after each run, and return the dimension."""
-        history, dimension = self.history(entity), self.dimension(entity)
-        quarantine = self.quarantine_table(entity.source.name)
-        versions = history.catch_up(extracts, entity.stage, quarantine, after_run=dimension.follow)
-        if not history.exists:
-            return dimension.build(versions)
-        dimension.follow(history.table.latest())
-        return dimension.read()
-
     def build(
         self,
         source: str,
@@ -156,25 +148,16 @@ class Mart:
         that have rows; a chosen time without rows is an empty extract. Entities are loaded side by side. A run
         counts as finished once it is in the run log, so a build that was stopped picks up where it was.
         """
-        spark = self.warehouse.spark
-        loads = [_EntityLoad(self, entity, policy or RunPolicy(), dimensions) for entity in entities]
-        screenings = side_by_side(spark, [partial(load.screen, source, run_times) for load in loads])
-        for run_ts in sorted({run.run_ts for screening in screenings for run in screening.runs}):
-            steps: list[Step] = []
-            jobs = [
-                partial(steps.extend, load.steps(screening, run))
-                for load, screening in zip(loads, screenings, strict=True)
-                for run in screening.runs
-                if run.run_ts == run_ts
-            ]
-            try:
-                side_by_side(spark, jobs)
-            except Exception:
-                self.run_log.record(steps, finished=False)
-                raise
-            self.run_log.record(steps)
+        log = self.run_log
+        loads = [_EntityLoad(self, log, entity, policy or RunPolicy(), dimensions) for entity in entities]
+        side_by_side(self.warehouse.spark, [partial(load.run, source, run_times) for load in loads])
         return self.summary()
 
+    def expose(self, entity: Entity) -> None:
+        """Point catalog views at the entity's history and dimension, with its column descriptions."""
+        self.warehouse.expose(f"{entity.name}_history", self.schemas.snapshots, entity.descriptions)
+        self.warehouse.expose(f"dim_{entity.name}", self.schemas.dimensions, entity.descriptions)
+
     def summary(self) -> DataFrame:
         """One row per entity and run in the log: what came in, what changed, and the dimension's size after."""
         counts = {name: F.col("counts")[name] for name in SUMMARY_COUNTS}
@@ -188,53 +171,56 @@ class _EntityLoad:
     """One entity's share of a build."""
 
     mart: Mart
+    log: RunLog
     entity: Entity
     policy: RunPolicy
     with_dimension: bool
 
-    def screen(self, source: str, run_times: Sequence[datetime] | None) -> Screening:
-        extracts = self.entity.extracts(self.mart.warehouse.spark, source, run_times)
-        finished = self.mart.run_log.last_finished(self.entity.name)
-        screening = Screening(extracts, self.entity.spec.keys, run_times, after=finished)
-        if self.policy.bad_keys == "quarantine":
-            screening.quarantine(self.mart.quarantine_table(self.entity.source.name))
-        return screening
-
-    def steps(self, screening: Screening, run: Run) -> Iterable[Step]:
-        """Carry out one run, yielding each step as it ends."""
-        step = partial(Step, self.entity.name, run.run_ts)
-        yield step("stage", DONE, run.source_rows, {"source_rows": run.source_rows, "rejected_rows": run.rejected_rows})
-        failures = {"not_null": run.null_key_rows, "unique": run.repeated_keys}
-        for test, count in failures.items():
-            yield step(f"test_{test}", FAILED if count else PASSED, run.source_rows, {"failures": count})
-
-        history, under_way = self.mart.history(self.entity), "snapshot"
+    def run(self, source: str, run_times: Sequence[datetime] | None) -> None:
+        entity, mart = self.entity, self.mart
+        extracts = entity.extracts(mart.warehouse.spark, source, run_times)
+        screening = Screening(extracts, entity.spec.keys, run_times, after=self.log.last_finished(entity.name))
+        quarantine = mart.quarantine_table(entity.source.name) if self.policy.bad_keys == "quarantine" else None
         try:
-            staged = self.entity.stage(screening.accepted(run)).drop(RUN_TS)
-            objections = self._objections(history, staged, run)
-            yield step("gate", SKIPPED if objections else PASSED, run.source_rows, failures | objections)
-            if objections:
-                return
-            changes = history.apply(staged, run.run_ts, screened=True)
-            yield step("snapshot", DONE, sum(changes), {**changes._asdict(), "added": changes.added})
-            if self.with_dimension:
-                under_way = "dimension"
-                size = self.mart.dimension(self.entity).follow(history.table.latest())
-                yield step("dimension", DONE, size.dimension_rows, size._asdict())
-                yield step("test_primary_key", PASSED, size.dimension_rows, {"failures": 0})
+            mart.history(entity).work_off(screening, entity.stage, quarantine, self._admits, self._finish)
         except Exception:
-            yield step(under_way, FAILED)
+            finished = self.log.last_finished(entity.name) or datetime.min
+            failed_ts = next(run.run_ts for run in screening.runs if run.run_ts > finished)
+            self.log.record([Step(entity.name, failed_ts, "run", FAILED)], finished=False)
             raise
+        if self.with_dimension and not mart.dimension(entity).exists:
+            # No run has come yet, but facts can already point to the unknown member.
+            mart.dimension(entity).build(mart.history(entity).read_or_empty(extracts, entity.stage))
 
-    def _objections(self, history: StoredHistory, staged: DataFrame, run: Run) -> dict[str, int]:
-        """The counts for which the policy refuses the run, if any."""
+    def _admits(self, run: Run, staged: DataFrame) -> bool:
         if run.rejected_rows and self.policy.bad_keys == "fail":
-            raise CheckFailed(f"the {self.entity.name} extract of {run.run_ts} has null or repeated keys")
+            raise CheckFailed(f"the {self.entity.name} extract has null or repeated keys: {run}")
         if run.rejected_rows and self.policy.bad_keys == "skip":
-            return {"rejected_rows": run.rejected_rows}
-        stored = history.table.latest()
-        if stored.exists and self.policy.max_missing_share is not None:
-            turnover = key_turnover(stored.read(holds_open), staged, self.entity.spec.keys)
-            if not turnover.is_plausible(self.policy.max_missing_share):
-                return turnover._asdict()
-        return {}
+            return False
+        stored = self.mart.history(self.entity).table.latest()
+        if self.policy.max_missing_share is None or not stored.exists:
+            return True
+        turnover = key_turnover(stored.read(holds_open), staged, self.entity.spec.keys)
+        return turnover.is_plausible(self.policy.max_missing_share)
+
+    def _finish(self, run: Run, history: Revision) -> None:
+        """Bring the dimension level with the history, and log the run's steps."""
+        step = partial(Step, self.entity.name, run.run_ts)
+        failures = {"not_null": run.null_key_rows, "unique": run.repeated_keys}
+        was_applied = history.progress_time("last_run") == run.run_ts
+        steps = [
+            step("stage", DONE, run.source_rows, {"source_rows": run.source_rows, "rejected_rows": run.rejected_rows}),
+            *(
+                step(f"test_{test}", FAILED if count else PASSED, run.source_rows, {"failures": count})
+                for test, count in failures.items()
+            ),
+            step("gate", PASSED if was_applied else SKIPPED, run.accepted_rows, failures),
+        ]
+        if was_applied:
+            changes = RunChanges.of(history)
+            steps.append(step("snapshot", DONE, sum(changes), {**changes._asdict(), "added": changes.added}))
+        if was_applied and self.with_dimension:
+            size = self.mart.dimension(self.entity).follow(history)
+            steps.append(step("dimension", DONE, size.dimension_rows, size._asdict()))
+            steps.append(step("test_primary_key", PASSED, size.dimension_rows, {"failures": 0}))
+        self.log.record(steps)

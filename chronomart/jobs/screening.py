@@ -51,24 +51,24 @@ class Screening:
         elif after is not None:
             extracts = extracts.where(F.col(RUN_TS) > instant(after))
         self._extracts = extracts
-        self._keys = list(keys)
-        winners = latest_rows(extracts, [RUN_TS, *keys], [ROW_ID], _rows=F.count("*"))
+        self.keys = list(keys)
+        winners = latest_rows(extracts, [*keys, RUN_TS], [ROW_ID], _rows=F.count("*"))
         self._winners = materialize(winners, partition_by=RUN_TS)
         runs = {time: Run(time) for time in chosen} | {run.run_ts: run for run in self._count_runs()}
         self.runs: list[Run] = sorted(runs.values())
 
     def accepted(self, run: Run) -> DataFrame:
         """The run's rows, one per key: the last one landed."""
-        of_run = self._winners.where((F.col(RUN_TS) == instant(run.run_ts)) & is_complete(self._keys))
-        return of_run.select(self._extracts.columns)
+        of_run = self._winners.where((F.col(RUN_TS) == instant(run.run_ts)) & is_complete(self.keys))
+        return of_run.drop("_rows")
 
     def rejected(self) -> DataFrame:
         """The other rows, each once, with the `reason` and the number of `dropped_rows` that it stands for.
 
         The reason is 'null_key', 'superseded' by a later row of the key, or 'copy' of the accepted row.
         """
-        has_key = is_complete(self._keys)
-        per_run = [RUN_TS, *self._keys]
+        has_key = is_complete(self.keys)
+        per_run = [RUN_TS, *self.keys]
         suspects = self._winners.where(~has_key | (F.col("_rows") > 1)).select(*per_run, F.col(ROW_ID).alias("_kept"))
         rows = distinct_rows(lookup(self._extracts, suspects, per_run, "inner"), dropped_rows=F.count("*"))
         is_accepted = has_key & (F.col(ROW_ID) == F.col("_kept"))
@@ -87,7 +87,7 @@ class Screening:
             stored.append(rows).publish(last_run=self.runs[-1].run_ts.isoformat())
 
     def _count_runs(self) -> list[Run]:
-        has_key, rows = is_complete(self._keys), F.col("_rows")
+        has_key, rows = is_complete(self.keys), F.col("_rows")
         counts = self._winners.groupBy(RUN_TS).agg(
             F.sum(rows).alias("source_rows"),
             F.count_if(has_key).alias("accepted_rows"),

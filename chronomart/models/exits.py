@@ -12,7 +12,7 @@ from chronomart.operators.calendar import Calendar
 from chronomart.operators.staging import accepted_rows
 from chronomart.sources.scratch import materialize
 from chronomart.sources.tables import Table
-from chronomart.spec import RUN_TS
+from chronomart.spec import ROW_ID, RUN_TS
 
 PENALTY = 0.001
 
@@ -29,15 +29,12 @@ def exit_probabilities(
     runs = Calendar.of_runs(extracts)
     scored_run = instant(runs.times[-2] if len(runs.times) > 1 else None)
     run_ts, in_order = F.col(RUN_TS), Window.partitionBy(*keys).orderBy(RUN_TS)
-    described = materialize(
-        accepted_rows(extracts, keys).select(
-            *keys,
-            RUN_TS,
-            *(value.alias(name) for name, value in features.items()),
-            differs(F.lag(run_ts).over(in_order), runs.before(run_ts)).alias("is_new"),
-            differs(F.lead(run_ts).over(in_order), runs.after(run_ts)).alias(LABEL),
-        )
-    )
+    rows = extracts.select(ROW_ID, RUN_TS, *keys, *(value.alias(name) for name, value in features.items()))
+    neighbours = {
+        "is_new": differs(F.lag(run_ts).over(in_order), runs.before(run_ts)),
+        LABEL: differs(F.lead(run_ts).over(in_order), runs.after(run_ts)),
+    }
+    described = materialize(accepted_rows(rows, keys).withColumns(neighbours))
     model = Classifier.train(described.where(run_ts < scored_run), [*features, "is_new"], model_folder, PENALTY)
     scored = model.score(described.where(run_ts == scored_run), "exit_probability")
     model.record_quality(scored, "exit_probability", quality)

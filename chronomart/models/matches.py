@@ -68,7 +68,8 @@ def describe_pairs(pairs: DataFrame, extracts: DataFrame, id_column: str, eviden
     )
     joined = pairs
     for side in ("a", "b"):
-        joined = lookup(joined, profiles.toDF(*(f"{name}_{side}" for name in profiles.columns)), [f"{id_column}_{side}"])
+        of_side = profiles.toDF(*(f"{name}_{side}" for name in profiles.columns))
+        joined = lookup(joined, of_side, [f"{id_column}_{side}"])
 
     features = {f"same_{name}": F.arrays_overlap(f"{name}_a", f"{name}_b") for name in attributes}
     for name in evidence.fuzzy:

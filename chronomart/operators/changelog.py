@@ -64,7 +64,8 @@ def replay(changes: DataFrame, log: ChangeLog, tracked: Sequence[str]) -> DataFr
         (before.isNull() != state.isNull()) | edited
     )
     dated = ordering.scan(turning_points.drop("_before"), **{VALID_TO: following(F.col(log.time))})
-    return dated.where(~log.is_delete()).withColumnRenamed(log.time, VALID_FROM).drop(log.op, log.arrival)
+    columns = [*log.keys, log.position, *log.value_columns(changes)]
+    return dated.where(~log.is_delete()).select(*columns, F.col(log.time).alias(VALID_FROM), VALID_TO)
 
 
 def history_from_changes(changes: DataFrame, log: ChangeLog, spec: HistorySpec) -> DataFrame:
@@ -82,7 +83,7 @@ def reconcile(changes: DataFrame, log: ChangeLog, extracts: DataFrame, columns:
     per key and run, so a key's window is never longer than the list of runs.
     """
     runs = Calendar.of_runs(extracts)
-    per_run = [RUN_TS, *log.keys]
+    per_run = [*log.keys, RUN_TS]
     seen = changes.withColumn(RUN_TS, runs.at_or_after(F.col(log.time))).where(is_complete(per_run))
     logged = (
         latest_rows(seen, per_run, [log.time, log.position])
@@ -91,16 +92,16 @@ def reconcile(changes: DataFrame, log: ChangeLog, extracts: DataFrame, columns:
         .withColumn(RUN_TS, F.explode(runs.between(F.col(RUN_TS), F.col("_until"))))
         .select(*per_run, log.position, F.struct(*columns).alias("_logged"))
     )
-    extracted = accepted_rows(extracts, log.keys).select(*per_run, ROW_ID, F.struct(*columns).alias("_row"))
+    extracted = accepted_rows(extracts.select(*per_run, ROW_ID, F.struct(*columns).alias("_landed")), log.keys)
     fields = [extracts.schema[name] for name in columns]
     difference = (
         F.when(F.isnull("_logged"), "only_in_extract")
-        .when(F.isnull("_row"), "only_in_log")
-        .when(fields_differ(F.col("_logged"), F.col("_row"), fields), "values_differ")
+        .when(F.isnull("_landed"), "only_in_log")
+        .when(fields_differ(F.col("_logged"), F.col("_landed"), fields), "values_differ")
     )
     return (
         extracted.join(logged, per_run, "full")
-        .select(*per_run, difference.alias("difference"), ROW_ID, log.position)
+        .select(RUN_TS, *log.keys, difference.alias("difference"), ROW_ID, log.position)
         .where(F.isnotnull("difference"))
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.functions.text import NOT_AVAILABLE
-from chronomart.functions.time import END_OF_TIME, instant, run_clock
+from chronomart.functions.time import END_OF_TIME, constant, instant, run_clock
 from chronomart.functions.validity import CURRENT, inclusive_end, last_event, stated_end
 from chronomart.operators.rows import upsert, without_columns
 from chronomart.spec import CHANGE_HASH, UPDATED_AT, VALID_FROM, VALID_TO, VERSION_ID, HistorySpec
@@ -57,7 +57,7 @@ def unknown_member(members: DataFrame, overrides: Mapping[str, Any] | None = Non
     if unknown:
         raise ValueError(f"overrides name no column: {', '.join(sorted(unknown))}")
     columns = [
-        _constant(values.get(field.name.lower(), TYPE_DEFAULTS.get(field.dataType.typeName())))
+        constant(values.get(field.name.lower(), TYPE_DEFAULTS.get(field.dataType.typeName())))
         .cast(field.dataType)
         .alias(field.name)
         for field in members.schema
@@ -77,17 +77,17 @@ def unknown_version(
     return unknown_member(members, {**(overrides or {}), **fixed, **dict.fromkeys(spec.flag_column, CURRENT)})
 
 
-def latest_event(dimension: DataFrame, spec: HistorySpec, count_unknown: bool = False) -> DataFrame:
-    """One row with the `mark`: the last time that a version in the dimension was opened or closed.
+def latest_event(spec: HistorySpec, count_unknown: bool = False) -> Column:
+    """Aggregate over a dimension: the last time that one of its versions was opened or closed.
 
     The unknown member starts at build time, so counting it would hide changes dated before the build.
     """
-    members = dimension if count_unknown else dimension.where(F.col(spec.surrogate_key) != UNKNOWN_KEY)
-    return members.agg(F.max(last_event(stated_end())).alias("mark"))
+    counts = F.lit(count_unknown) | (F.col(spec.surrogate_key) != UNKNOWN_KEY)
+    return F.max(F.when(counts, last_event(stated_end())))
 
 
-def high_water_mark(dimension: DataFrame, spec: HistorySpec, count_unknown: bool = False) -> datetime | None:
-    return latest_event(dimension, spec, count_unknown).first()["mark"]
+def high_water_mark(dimension: DataFrame, spec: HistorySpec) -> datetime | None:
+    return dimension.agg(latest_event(spec)).first()[0]
 
 
 def is_past(mark: datetime | None) -> Column:
@@ -97,7 +97,3 @@ def is_past(mark: datetime | None) -> Column:
 
 def changed_since(history: DataFrame, mark: datetime | None) -> DataFrame:
     return history.where(is_past(mark))
-
-
-def _constant(value: Any) -> Column:
-    return instant(value) if isinstance(value, datetime) else F.lit(value)

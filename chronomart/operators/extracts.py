@@ -13,7 +13,7 @@ from chronomart.operators.calendar import Calendar
 from chronomart.operators.staging import accepted_rows
 from chronomart.sources.local import local_rows
 from chronomart.sources.scratch import materialize_measured
-from chronomart.spec import RUN_TS
+from chronomart.spec import ROW_ID, RUN_TS
 
 PREVIOUS = "previous"
 
@@ -31,7 +31,7 @@ def with_previous_run(extracts: DataFrame, keys: Sequence[str], columns: Sequenc
     in_order = Window.partitionBy(*keys).orderBy(RUN_TS)
     was_present = F.lag(RUN_TS).over(in_order) == runs.before(F.col(RUN_TS))
     before = F.when(was_present, F.lag(F.struct(*columns)).over(in_order))
-    return accepted_rows(extracts, keys).withColumn(PREVIOUS, before)
+    return accepted_rows(extracts.select(ROW_ID, RUN_TS, *keys, *columns), keys).withColumn(PREVIOUS, before)
 
 
 def was_edited(rows: DataFrame, columns: Sequence[str]) -> Column:

@@ -121,7 +121,7 @@ class Hierarchy:
         """The unfinished walks, each with the struct `_ahead`: the walk of the node that it has come to."""
         everyone = union_all([*finished, walks])
         targets = everyone.select(*self.scope, F.col(self.node).alias(NEXT), F.struct("*").alias("_ahead"))
-        return lookup(walks.where(F.isnotnull(NEXT)), targets, [*self.scope, NEXT], "inner")
+        return walks.join(targets, [*self.scope, NEXT]).select(*walks.columns, "_ahead")
 
     def _hand_up(self, walks: DataFrame, measures: Sequence[str]) -> DataFrame:
         """One round of `totals`. A manager of many is a hot key here, which partial aggregation absorbs."""

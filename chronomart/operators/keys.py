@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronomart.settings import SINGLE_RANGE_ROWS
 from chronomart.sources.local import local_rows
 from chronomart.sources.scratch import materialize_measured
 
@@ -23,33 +24,38 @@ def max_key(rows: DataFrame, name: str) -> int:
     return rows.agg(greatest_key(name)).first()[0]
 
 
-def assign_keys(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
-    """Number the rows from `after` + 1 in the given order, in a new first column of type bigint.
+def assign_keys(
+    rows: DataFrame, order: Sequence[str], name: str, after: int = 0, at_most: int | None = None
+) -> DataFrame:
+    """Number the rows from `after` + 1 in the given unique order, in a new first column of type bigint.
 
     The result is that of a global `row_number`, without its single task and its 32-bit limit. Each task
-    sorts and counts one range of the order, and a range starts where the ones before it end. Range bounds
-    come from a sample, so the ranges are written down before they are counted: a task that is retried then
-    sees the same rows. Where `order` is unique, the keys depend on nothing but the rows.
+    sorts and counts one range of the order, and a range starts where the ones before it end. If the caller
+    has counted `at_most` so many rows that they fit one range, no ranges need to be measured.
     """
-    ranges, measured = materialize_measured(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns(
-            {
-                "_range": F.spark_partition_id(),
-                "_position": F.monotonically_increasing_id().bitwiseAND((1 << POSITION_BITS) - 1),
-            }
-        ),
-        first=F.min("_range"),
-        last=F.max("_range"),
-    )
-    if measured["first"] == measured["last"]:
-        placed = ranges.withColumn("_first_key", F.lit(after + 1))
+    if at_most is not None and at_most <= SINGLE_RANGE_ROWS.get(rows.sparkSession):
+        placed = _count_within_ranges(rows.coalesce(1), order).withColumn("_offset", F.lit(0))
     else:
-        # One row per shuffle partition, whatever the size of the input.
-        numbers, sizes = zip(*sorted(ranges.groupBy("_range").count().collect()), strict=True)
-        first_keys = zip(numbers, accumulate(sizes[:-1], initial=after + 1), strict=True)
-        offsets = local_rows(rows.sparkSession, first_keys, "_range int, _first_key bigint")
-        placed = ranges.join(F.broadcast(offsets), "_range")
-    key = (F.col("_first_key") + F.col("_position")).alias(name)
-    return placed.select(key, "*").drop("_range", "_position", "_first_key")
+        placed = _with_offsets(_count_within_ranges(rows.repartitionByRange(*order), order))
+    key = F.col("_position") + F.col("_offset") + (after + 1)
+    return placed.select(key.alias(name), *rows.columns)
+
+
+def _count_within_ranges(ranges: DataFrame, order: Sequence[str]) -> DataFrame:
+    position = F.monotonically_increasing_id().bitwiseAND((1 << POSITION_BITS) - 1)
+    return ranges.sortWithinPartitions(*order).withColumns({"_range": F.spark_partition_id(), "_position": position})
+
+
+def _with_offsets(ranges: DataFrame) -> DataFrame:
+    """Add the number of rows in all earlier ranges.
+
+    Range bounds come from a sample, so the ranges are written down before they are counted. A task that is
+    retried later then sees the same rows.
+    """
+    written, used = materialize_measured(ranges, first=F.min("_range"), last=F.max("_range"))
+    if used["first"] == used["last"]:
+        return written.withColumn("_offset", F.lit(0))
+    # One row per shuffle partition, whatever the size of the input.
+    numbers, sizes = zip(*sorted(written.groupBy("_range").count().collect()), strict=True)
+    offsets = zip(numbers, accumulate(sizes[:-1], initial=0), strict=True)
+    return written.join(F.broadcast(local_rows(ranges.sparkSession, offsets, "_range int, _offset bigint")), "_range")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronomart.functions.comparison import is_complete
@@ -56,8 +56,10 @@ class Timeline:
             narrowed = lookup(placed, splits, self._cell)
             placed = narrowed.withColumn("_cell", _cell_name(_part_of(moment))).drop("_origin", "_width")
         within = (F.col("_from") <= moment) & (moment < F.col("_to"))
-        found = lookup(placed, self._pieces, self._cell, where=within).withColumn(self._value, F.col("_value"))
-        return found.drop("_moment", "_cell", "_from", "_to", "_value")
+        pieces = self._pieces.withColumnsRenamed({name: f"_piece_{name}" for name in self._cell})
+        same_cell = [F.col(name) == F.col(f"_piece_{name}") for name in self._cell]
+        found = placed.join(pieces, [*same_cell, within], "left").withColumn(self._value, F.col("_value"))
+        return found.drop("_moment", "_cell", *pieces.columns)
 
     def _into_small_cells(self, spans: DataFrame) -> DataFrame:
         """Split crowded cells until none is left. Each round makes them 32 times shorter."""
@@ -102,25 +104,31 @@ class Timeline:
         return spans.groupBy(spans.drop("_value").columns).agg(F.max("_value").alias("_value"))
 
     def _flatten(self, spans: DataFrame) -> DataFrame:
-        """Cut each cell, now known to be small, at every start and end, and find the winner of each piece."""
+        """Spans that do not overlap are pieces already. Only cells with an overlap need to be resolved."""
+        cell = Window.partitionBy(*self._cell)
+        overlaps_next = F.lead("_from", default=AFTER_ALL).over(cell.orderBy("_from")) < F.col("_to")
+        marked = (
+            spans.fillna({"_from": BEFORE_ALL, "_to": AFTER_ALL})
+            .withColumn("_tangled", overlaps_next)
+            .withColumn("_tangled", F.some("_tangled").over(cell))
+        )
+        return marked.where("NOT _tangled").drop("_tangled").unionByName(self._resolve(marked.where("_tangled")))
+
+    def _resolve(self, spans: DataFrame) -> DataFrame:
+        """Cut each cell, known by now to be small, at every start and end, and find each piece's winner."""
 
         def piece(start: Column, index: Column) -> Column:
-            covering = F.filter("_spans", lambda span: (span["start"] <= start) & (start < span["end"]))
+            covering = F.filter("_spans", lambda span: (span["_from"] <= start) & (start < span["_to"]))
             return F.struct(
                 start.alias("_from"),
                 F.get("_edges", index + 1).alias("_to"),
-                F.array_max(covering["value"]).alias("_value"),
+                F.array_max(covering["_value"]).alias("_value"),
             )
 
-        bounded = F.struct(
-            F.coalesce("_from", F.lit(BEFORE_ALL)).alias("start"),
-            F.coalesce("_to", F.lit(AFTER_ALL)).alias("end"),
-            F.col("_value").alias("value"),
-        )
         return (
             spans.groupBy(*self._cell)
-            .agg(F.collect_list(bounded).alias("_spans"))
-            .withColumn("_edges", F.sort_array(F.array_union("_spans.start", "_spans.end")))
+            .agg(F.collect_list(F.struct("_from", "_to", "_value")).alias("_spans"))
+            .withColumn("_edges", F.sort_array(F.array_union("_spans._from", "_spans._to")))
             .select(*self._cell, F.inline(F.transform("_edges", piece)))
             .where(F.isnotnull("_value"))
         )

@@ -13,7 +13,7 @@ from chronomart.operators.keys import assign_keys
 from chronomart.operators.ordering import Ordering
 from chronomart.operators.rows import union_all
 from chronomart.operators.snapshot import last_key, stamp_versions
-from chronomart.sources.scratch import materialize
+from chronomart.sources.scratch import materialize_measured
 from chronomart.spec import VALID_FROM, VALID_TO, HistorySpec
 
 ACTION = "action"
@@ -36,10 +36,12 @@ def restate(stored: DataFrame, corrected: DataFrame, spec: HistorySpec, after: i
         .otherwise(KEPT)
     )
     paired = corrected.withColumn("_survives", F.lit(True)).join(old, identity, "full")
-    judged = materialize(paired.select(spec.surrogate_key, *corrected.columns, action.alias(ACTION)))
     is_added = F.col(ACTION) == ADDED
+    judged, counts = materialize_measured(
+        paired.select(spec.surrogate_key, *corrected.columns, action.alias(ACTION)), added=F.count_if(is_added)
+    )
     unkeyed = judged.where(is_added).drop(spec.surrogate_key)
-    added = assign_keys(unkeyed, [VALID_FROM, *spec.keys], spec.surrogate_key, after)
+    added = assign_keys(unkeyed, [VALID_FROM, *spec.keys], spec.surrogate_key, after, counts["added"])
     return stamp_versions(judged.where(~is_added).unionByName(added), spec, F.col(VALID_FROM), F.col(VALID_TO))
 
 

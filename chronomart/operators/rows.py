@@ -5,10 +5,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, DateType, NumericType, StructType, TimestampNTZType
 
 from chronomart.functions.comparison import comparable, holds_map
-from chronomart.operators.joins import lookup
+
+FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampNTZType)
 
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -16,9 +17,15 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **ag
 
     This is an aggregation and not a ranking, so a hot key is down to one row per task before the shuffle.
     """
-    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    values = {name: F.max_by(rows[name], position) for name in rows.columns if name not in keys}
-    return rows.groupBy(*keys).agg(*(value.alias(name) for name, value in (values | aggregates).items()))
+    values = [name for name in rows.columns if name not in keys]
+    groups, extras = rows.groupBy(*keys), [value.alias(name) for name, value in aggregates.items()]
+    if len(order) == 1 and all(isinstance(rows.schema[name].dataType, FIXED_WIDTH) for name in values):
+        # Fixed-width columns taken one by one allow a hash aggregate, where a struct needs a sort.
+        latest = groups.agg(*(F.max_by(name, order[0]).alias(name) for name in values), *extras)
+    else:
+        latest = groups.agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_latest"), *extras)
+        latest = latest.select("*", "_latest.*")
+    return latest.select(*rows.columns, *aggregates)
 
 
 def distinct_rows(rows: DataFrame, **aggregates: Column) -> DataFrame:
@@ -32,10 +39,16 @@ def distinct_rows(rows: DataFrame, **aggregates: Column) -> DataFrame:
 
 def upsert(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The target with `rows` in place of its rows of the same key, and added where there are none."""
-    kept = lookup(target, rows.select(*keys), keys, "left_anti")
+    kept = target.join(rows.select(*keys), list(keys), "left_anti").select(target.columns)
     return kept.unionByName(rows, allowMissingColumns=True)
 
 
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Shuffle stored rows by `columns` if they lie in too few files to keep all cores busy with costly work."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *columns) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 

@@ -32,7 +32,7 @@ def similar_pairs(rows: DataFrame, column: str, threshold: float, miss_rate: flo
     # Texts are small but costly to hash, so adaptive execution must not pack them into few tasks.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     distinct = rows.select(F.col(column).alias("text")).where(F.length("text") >= 3).distinct()
-    texts = materialize(distinct).withColumns({"id": F.xxhash64("text"), "grams": trigrams("text")})
+    texts = materialize(distinct.withColumns({"id": F.xxhash64("text"), "grams": trigrams("text")}))
 
     limit = TEXTS_PER_BUCKET.get(rows.sparkSession)
     members, largest = _shared_buckets(_band_buckets(texts.repartition(tasks, "id"), threshold, miss_rate))

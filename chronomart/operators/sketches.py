@@ -87,6 +87,7 @@ def lifetime_percentiles(history: DataFrame, percentiles: Sequence[int]) -> Data
         .groupBy(F.year(VALID_FROM).alias("start_year"))
         .agg(F.count("*").alias("versions"), estimates.alias("estimates"))
         .select("start_year", "versions", F.explode(by_percentile).alias("percentile", "lifetime_seconds"))
+        .select("start_year", "percentile", "versions", "lifetime_seconds")
     )
 
 

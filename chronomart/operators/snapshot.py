@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 from chronomart.functions.comparison import fields_differ, is_complete
 from chronomart.functions.time import instant
 from chronomart.functions.validity import CURRENT, NOT_CURRENT, current_flag, is_open, version_id
-from chronomart.operators.joins import lookup
 from chronomart.operators.keys import assign_keys, max_key
 from chronomart.operators.rows import widen
 from chronomart.spec import (
@@ -42,10 +41,27 @@ def snapshot(history: DataFrame | None, extract: DataFrame, spec: HistorySpec, r
     """
     if history is None:
         return new_versions(extract, spec, run_ts)
-    ended = end_outdated(open_versions(history), extract, spec, run_ts).drop(CHANGE_TYPE)
-    added = new_versions(without_open_version(extract, ended, spec), spec, run_ts, last_key(history, spec))
-    merged = ended.unionByName(widen(added, ended.schema))
-    return merged.unionByName(widen(history.where(~is_open()), ended.schema))
+    advanced = advance(open_versions(history), extract, spec, run_ts, last_key(history, spec)).drop(CHANGE_TYPE)
+    return advanced.unionByName(widen(history.where(~is_open()), advanced.schema))
+
+
+def advance(
+    versions: DataFrame | None,
+    extract: DataFrame,
+    spec: HistorySpec,
+    run_ts: datetime,
+    after: int,
+    extract_rows: int | None = None,
+) -> DataFrame:
+    """The part of `snapshot` that concerns the open `versions`: those, ended where outdated, and the new ones.
+
+    `change_type` says what happened to each, and is null if nothing did. New keys continue from `after`.
+    """
+    if versions is None:
+        return new_versions(extract, spec, run_ts, after, extract_rows).withColumn(CHANGE_TYPE, F.lit(INSERT))
+    ended = end_outdated(versions, extract, spec, run_ts)
+    added = new_versions(without_open_version(extract, ended, spec), spec, run_ts, after, extract_rows)
+    return ended.unionByName(widen(added.withColumn(CHANGE_TYPE, F.lit(INSERT)), ended.schema))
 
 
 def change_set(history: DataFrame, extract: DataFrame, spec: HistorySpec, run_ts: datetime) -> DataFrame:
@@ -86,9 +102,11 @@ def without_open_version(extract: DataFrame, history: DataFrame, spec: HistorySp
     return extract.join(open_keys, list(spec.keys), "left_anti").select(extract.columns)
 
 
-def new_versions(rows: DataFrame, spec: HistorySpec, run_ts: datetime, after: int = 0) -> DataFrame:
+def new_versions(
+    rows: DataFrame, spec: HistorySpec, run_ts: datetime, after: int = 0, at_most: int | None = None
+) -> DataFrame:
     """Make each row an open version. Surrogate keys continue from `after`, in order of the business key."""
-    keyed = assign_keys(rows, spec.keys, spec.surrogate_key, after) if spec.surrogate_key else rows
+    keyed = assign_keys(rows, spec.keys, spec.surrogate_key, after, at_most) if spec.surrogate_key else rows
     return stamp_versions(keyed, spec, version_start(spec, instant(run_ts)))
 
 

@@ -34,4 +34,4 @@ def as_extract(rows: DataFrame, run_ts: datetime) -> DataFrame:
 
 def accepted_rows(extracts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per run and key: the last one landed. Rows with a null in the key are dropped."""
-    return latest_rows(extracts.where(is_complete(keys)), [RUN_TS, *keys], [ROW_ID])
+    return latest_rows(extracts.where(is_complete(keys)), [*keys, RUN_TS], [ROW_ID])

@@ -29,7 +29,11 @@ def states_at(history: DataFrame, spec: HistorySpec, times: Iterable[datetime])
     """One row per time (`as_of`) and key that existed then: its version, the newest if several overlap."""
     covered = F.explode(Calendar(times).between(F.col(VALID_FROM), F.col(VALID_TO)))
     dated = history.where(is_complete(spec.keys)).withColumn("as_of", covered)
-    return latest_rows(dated, ["as_of", *spec.keys], [_newest(spec)])
+    if not spec.surrogate_key:
+        return latest_rows(dated, [*spec.keys, "as_of"], [VALID_FROM])
+    # Only the keys are multiplied by the times and shuffled; the other columns are fetched afterwards.
+    winners = dated.groupBy(*spec.keys, "as_of").agg(F.max(spec.surrogate_key).alias(spec.surrogate_key))
+    return history.join(winners.drop(*spec.keys), spec.surrogate_key)
 
 
 def rewind(history: DataFrame, spec: HistorySpec, time: datetime) -> DataFrame:

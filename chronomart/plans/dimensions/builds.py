@@ -10,12 +10,11 @@ from chronomart.operators.lifecycle import with_previous_and_latest
 from chronomart.operators.rows import latest_rows, without_columns
 from chronomart.plans.sales import (
     EMPLOYEE,
-    EMPLOYEE_HISTORY,
     ENTITIES,
     SUPPLIER,
     SUPPLIER_EXTRACTS,
-    SUPPLIER_HISTORY,
     open_mart,
+    stored_history,
     with_end_as_text,
 )
 from chronomart.spec import ROW_ID, RUN_TS
@@ -32,38 +31,41 @@ def dim_employee_build(
     spark: SparkSession, data_dir: str, target: str | None = None, built_at: datetime = BUILD_TIME
 ) -> DataFrame:
     """Build the employee dimension in full from the stored history."""
-    dimension = open_mart(spark, target).dimension(EMPLOYEE)
-    return with_end_as_text(dimension.build(EMPLOYEE_HISTORY.read(spark, data_dir), built_at))
+    mart = open_mart(spark, target)
+    return with_end_as_text(mart.dimension(EMPLOYEE).build(stored_history(spark, data_dir, EMPLOYEE, mart), built_at))
 
 
 def dim_supplier_build(
     spark: SparkSession, data_dir: str, target: str | None = None, built_at: datetime = BUILD_TIME
 ) -> DataFrame:
     """Build the supplier dimension in full from the stored history."""
-    dimension = open_mart(spark, target).dimension(SUPPLIER)
-    return with_end_as_text(dimension.build(SUPPLIER_HISTORY.read(spark, data_dir), built_at))
+    mart = open_mart(spark, target)
+    return with_end_as_text(mart.dimension(SUPPLIER).build(stored_history(spark, data_dir, SUPPLIER, mart), built_at))
 
 
 def supplier_source_to_dimension(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Carry suppliers from extract to dimension, with a snapshot and an incremental refresh on every run."""
-    dimension = open_mart(spark, target).publish(SUPPLIER, SUPPLIER.extracts(spark, data_dir))
-    return with_end_as_text(dimension).withColumn("is_unknown", F.col("supplier_key") == UNKNOWN_KEY)
+    mart = open_mart(spark, target)
+    mart.build(data_dir, [SUPPLIER])
+    dimension = with_end_as_text(mart.dimension(SUPPLIER).read())
+    return dimension.withColumn("is_unknown", F.col("supplier_key") == UNKNOWN_KEY)
 
 
 def unknown_member_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """A wide table of each supplier's latest row, with an unknown member derived from its column types."""
     extracts = SUPPLIER_EXTRACTS.read(spark, data_dir).where(F.isnotnull("supplier_id"))
-    latest = latest_rows(extracts, SUPPLIER.spec.keys, [RUN_TS, ROW_ID])
-    members = without_columns(latest, ["ROW_ID", "Run_Ts", "address", "categories", "terms", "NOTES"])
+    flat = without_columns(extracts, ["address", "categories", "terms", "NOTES"])
+    members = without_columns(latest_rows(flat, SUPPLIER.spec.keys, [RUN_TS, ROW_ID]), ["ROW_ID", "Run_Ts"])
     unknown = unknown_member(members, {"SUPPLIER_NAME": "UNKNOWN", "Is_Active": False})
     return members.withColumn("is_unknown", F.lit(False)).unionByName(unknown.withColumn("is_unknown", F.lit(True)))
 
 
 def dimension_latest_and_previous(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish each supplier version with its previous and its latest name, so that reports can show either."""
-    widened = with_previous_and_latest(SUPPLIER_HISTORY.read(spark, data_dir), SUPPLIER.spec, "supplier_name")
+    mart = open_mart(spark, target)
+    widened = with_previous_and_latest(stored_history(spark, data_dir, SUPPLIER, mart), SUPPLIER.spec, "supplier_name")
     named = widened.withColumnsRenamed({"previous": "previous_name", "latest": "latest_name"})
-    table = open_mart(spark, target).published_table("dim_supplier_names")
+    table = mart.published_table("dim_supplier_names")
     return table.write(dimension_rows(named, SUPPLIER.spec)).select(
         "supplier_key",
         "supplier_id",

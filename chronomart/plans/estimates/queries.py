@@ -15,16 +15,17 @@ from chronomart.plans.sales import (
     EMPLOYEE,
     EMPLOYEE_EXTRACTS,
     ORDER_LINES,
-    STORED_HISTORIES,
     SUPPLIER,
     SUPPLIER_CHANGES,
     SUPPLIER_EXTRACTS,
     SUPPLIER_HISTORY,
     open_mart,
+    per_stored_history,
 )
 from chronomart.spec import RUN_TS
 
 SAMPLE_SCHEMA = "samples"
+PERCENTILES = (10, 50, 90, 99)
 
 # Halfway between the 1% that makes a key hot and the 0.5% that does not; the sketch errs by far less.
 HOT_KEY_SHARE = 0.0075
@@ -48,11 +49,8 @@ def approx_active_members(spark: SparkSession, data_dir: str, target: str | None
 
 def approx_version_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate percentiles of how long versions last, for choosing how often to snapshot."""
-    lifetimes = {
-        entity.name: sketches.lifetime_percentiles(history.read(spark, data_dir), [10, 50, 90, 99])
-        for entity, history in STORED_HISTORIES
-    }
-    return union_tagged("entity", lifetimes).select("entity", "start_year", "percentile", "versions", "lifetime_seconds")
+    lifetimes = per_stored_history(spark, data_dir, lambda rows, _: sketches.lifetime_percentiles(rows, PERCENTILES))
+    return union_tagged("entity", lifetimes)
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,10 +80,7 @@ def run_volume_anomalies(
     spark: SparkSession, data_dir: str, first_day: date = date(2023, 1, 1), last_day: date = date(2023, 12, 31)
 ) -> DataFrame:
     """Flag the nights on which far more versions were opened than is normal, as in a bulk edit."""
-    nights = {
-        entity.name: volume_anomalies(history.read(spark, data_dir), first_day, last_day)
-        for entity, history in STORED_HISTORIES
-    }
+    nights = per_stored_history(spark, data_dir, lambda history, _: volume_anomalies(history, first_day, last_day))
     return union_tagged("entity", nights)
 
 

@@ -16,11 +16,12 @@ from chronomart.operators.maintenance import placeholder_versions
 from chronomart.operators.point_in_time import MatchOutcomes, VersionKeys
 from chronomart.plans.sales import (
     ORDER_LINES,
-    STORED_HISTORIES,
     SUPPLIER,
     SUPPLIER_HISTORY,
     distinct_order_lines,
     open_mart,
+    per_stored_history,
+    stored_history,
 )
 from chronomart.sources.scratch import materialize_measured
 
@@ -57,11 +58,11 @@ def inferred_members(spark: SparkSession, data_dir: str, target: str | None = No
             F.count_distinct("line_id").alias("line_count"),
         )
     )
-    history = open_mart(spark, target).history(SUPPLIER)
-    stored = history.read() if history.exists else SUPPLIER_HISTORY.read(spark, data_dir)
+    mart = open_mart(spark, target)
+    stored = stored_history(spark, data_dir, SUPPLIER, mart)
     unnamed = SUPPLIER.fingerprint(mentions.withColumn("supplier_name", F.lit(NOT_AVAILABLE)))
     placeholders = placeholder_versions(unnamed, stored, SUPPLIER.spec, F.col("first_seen"))
-    history.replace(stored.unionByName(placeholders.select(stored.columns)))
+    mart.history(SUPPLIER).replace(stored.unionByName(placeholders.select(stored.columns)))
     return placeholders.select(
         "supplier_key", "supplier_id", "supplier_name", "valid_from", "valid_to", "current_flag", "line_count"
     )
@@ -70,11 +71,12 @@ def inferred_members(spark: SparkSession, data_dir: str, target: str | None = No
 def unknown_member_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per entity and month of loading, how many lines and how much revenue find a version, and why not."""
     lines = distinct_order_lines(spark, data_dir)
-    for entity, history in STORED_HISTORIES:
-        lines = MatchOutcomes(history.read(spark, data_dir), entity.spec).attach(lines, "ordered_at", entity.name)
+    judges = per_stored_history(spark, data_dir, MatchOutcomes)
+    for entity, judge in judges.items():
+        lines = judge.attach(lines, "ordered_at", entity)
     return (
         lines.withColumn("load_month", month_of("loaded_at"))
-        .unpivot(["load_month", "amount"], [entity.name for entity, _ in STORED_HISTORIES], "entity", "outcome")
+        .unpivot(["load_month", "amount"], list(judges), "entity", "outcome")
         .groupBy("entity", "load_month", "outcome")
         .agg(F.count("*").alias("line_count"), total("amount").alias("amount"))
     )

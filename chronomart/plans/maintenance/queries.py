@@ -15,7 +15,7 @@ from chronomart.operators.maintenance import (
     plan_compaction,
     plan_repair,
 )
-from chronomart.plans.sales import EMPLOYEE, EMPLOYEE_HISTORY, SUPPLIER, SUPPLIER_HISTORY, open_mart
+from chronomart.plans.sales import EMPLOYEE, SUPPLIER, SUPPLIER_HISTORY, open_mart, stored_history
 from chronomart.sources.scratch import materialize
 from chronomart.spec import CHANGE_HASH, UPDATED_AT, VALID_FROM, VALID_TO, VERSION_ID
 
@@ -26,7 +26,8 @@ def history_compaction(spark: SparkSession, data_dir: str, target: str | None =
     The key map is published first, so facts can always be resolved.
     """
     mart = open_mart(spark, target)
-    planned = materialize(plan_compaction(EMPLOYEE_HISTORY.read(spark, data_dir), EMPLOYEE.spec, EMPLOYEE.names))
+    history = stored_history(spark, data_dir, EMPLOYEE, mart)
+    planned = materialize(plan_compaction(history, EMPLOYEE.spec, EMPLOYEE.names))
     key_map = mart.snapshot_table("employee_key_map").write(planned.select("employee_key", "employee_id", KEPT_KEY))
     compacted = mart.history(EMPLOYEE).replace(compact(planned, EMPLOYEE.spec), retired=key_map)
     return lookup(key_map, compacted.select(F.col("employee_key").alias(KEPT_KEY), VALID_FROM, VALID_TO), [KEPT_KEY])
@@ -35,7 +36,7 @@ def history_compaction(spark: SparkSession, data_dir: str, target: str | None =
 def history_repair(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Repair the supplier history so that versions never overlap and flags are true; quarantine the rest."""
     mart = open_mart(spark, target)
-    planned = materialize(plan_repair(SUPPLIER_HISTORY.read(spark, data_dir), SUPPLIER.spec))
+    planned = materialize(plan_repair(stored_history(spark, data_dir, SUPPLIER, mart), SUPPLIER.spec))
     removed = planned.where(F.isnotnull(REMOVED_FOR)).drop("repaired")
     remaining = planned.where(F.isnull(REMOVED_FOR)).drop(REMOVED_FOR)
     mart.quarantine_table(SUPPLIER_HISTORY.name).upsert(removed, ["supplier_key"])
@@ -49,9 +50,11 @@ def history_erase_departed(
     """Erase the names of employees who left before the cut-off, keeping keys and intervals for the facts.
 
     Erasure moves no times, so an incremental refresh would miss it; the dimension is rebuilt instead.
+    The names are gone for good once housekeeping has cleared both tables' `unused_folders`.
     """
     mart = open_mart(spark, target)
     blanks = {**dict.fromkeys(EMPLOYEE.names, NOT_AVAILABLE), CHANGE_HASH: 0}
-    marked = materialize(erase_departed(EMPLOYEE_HISTORY.read(spark, data_dir), EMPLOYEE.spec, cutoff, blanks))
+    history = stored_history(spark, data_dir, EMPLOYEE, mart)
+    marked = materialize(erase_departed(history, EMPLOYEE.spec, cutoff, blanks))
     mart.dimension(EMPLOYEE).build(mart.history(EMPLOYEE).replace(marked.drop("erased")))
     return marked.drop(VERSION_ID, UPDATED_AT, "current_flag")

@@ -1,5 +1,6 @@
 """Key tests, integrity checks and profiles that say whether the mart's inputs and outputs can be trusted."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,15 +28,16 @@ from chronomart.plans.sales import (
     EMPLOYEE_EXTRACTS,
     ENTITIES,
     ORDER_LINES,
-    STORED_HISTORIES,
     SUPPLIER,
     SUPPLIER_CHANGES,
     SUPPLIER_EXTRACTS,
     SUPPLIER_LOG,
+    newest_extract,
     open_mart,
+    per_stored_history,
 )
 from chronomart.session import side_by_side
-from chronomart.spec import CHANGE_HASH, ROW_ID, RUN_TS
+from chronomart.spec import CHANGE_HASH, ROW_ID, RUN_TS, HistorySpec
 
 KEY_TESTS = (
     Rule("employee_id_unique", UNIQUE, "stg_employee", ["employee_id"]),
@@ -56,19 +58,15 @@ SOURCE_RULES = (
     Rule("supplier_buyer_fk", FOREIGN_KEY, "supplier", ["buyer_id"], "employee", ["employee_id"]),
 )
 
-PROFILED_COLUMNS = ("supplier_name", "tax_code", "buyer_id", "credit_limit", "lead_days", "rating", "is_active", "notes")
 
-
-def run_key_tests(spark: SparkSession, data_dir: str, target: str | None = None) -> RuleReport:
+def run_key_tests(
+    spark: SparkSession, data_dir: str, target: str | None = None, entities: Sequence[Entity] = ENTITIES
+) -> RuleReport:
     """Test the newest extracts and both dimensions, audit the outcomes, and tell whether all passed."""
-    models = {}
-    for entity, history in STORED_HISTORIES:
-        extracts = entity.extracts(spark, data_dir)
-        live = extracts.where(F.col(RUN_TS) == extracts.agg(F.max(RUN_TS)).scalar())
-        models[f"stg_{entity.name}"] = entity.stage(live)
-        models[f"dim_{entity.name}"] = build_dimension(history.read(spark, data_dir), entity.spec)
-    outcomes = checks.evaluate_rules(KEY_TESTS, models)
-    return record_rule_outcomes(open_mart(spark, target).audit_table("key_tests"), outcomes)
+    mart = open_mart(spark, target)
+    staged = {f"stg_{each.name}": each.stage(newest_extract(each.extracts(spark, data_dir))) for each in entities}
+    built = {f"dim_{name}": rows for name, rows in per_stored_history(spark, data_dir, build_dimension, mart).items()}
+    return record_rule_outcomes(mart.audit_table("key_tests"), checks.evaluate_rules(KEY_TESTS, staged | built))
 
 
 def declared_key_tests(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -119,13 +117,11 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_history_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored versions that break a law of type-2 history, once per law."""
-    faults = {
-        entity.name: history_faults(history.read(spark, data_dir), entity.spec).select(
-            F.col(entity.spec.surrogate_key).alias("surrogate_key"), RULE
-        )
-        for entity, history in STORED_HISTORIES
-    }
-    return union_tagged("entity", faults)
+
+    def faults(history: DataFrame, spec: HistorySpec) -> DataFrame:
+        return history_faults(history, spec).select(F.col(spec.surrogate_key).alias("surrogate_key"), RULE)
+
+    return union_tagged("entity", per_stored_history(spark, data_dir, faults))
 
 
 def mass_delete_guard(spark: SparkSession, data_dir: str, max_missing_share: float = 0.2) -> DataFrame:
@@ -156,13 +152,14 @@ def change_detection_blind_spots(spark: SparkSession, data_dir: str) -> DataFram
 
 def extract_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and edits of each supplier column in each run, for choosing what to track."""
-    return profile_columns(SUPPLIER_EXTRACTS.read(spark, data_dir), SUPPLIER.spec.keys, PROFILED_COLUMNS)
+    columns = ["supplier_name", "tax_code", "buyer_id", "credit_limit", "lead_days", "rating", "is_active", "notes"]
+    return profile_columns(SUPPLIER_EXTRACTS.read(spark, data_dir), SUPPLIER.spec.keys, columns)
 
 
 def changes_extract_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the supplier change log and a full extract disagree, which shows lost changes and short extracts."""
-    changes = SUPPLIER_CHANGES.read(spark, data_dir)
-    return reconcile(changes, SUPPLIER_LOG, SUPPLIER_EXTRACTS.read(spark, data_dir), SUPPLIER_LOG.value_columns(changes))
+    changes, extracts = SUPPLIER_CHANGES.read(spark, data_dir), SUPPLIER_EXTRACTS.read(spark, data_dir)
+    return reconcile(changes, SUPPLIER_LOG, extracts, SUPPLIER_LOG.value_columns(changes))
 
 
 def high_water_mark_misses(spark: SparkSession, data_dir: str) -> DataFrame:

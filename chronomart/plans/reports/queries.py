@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +21,12 @@ from chronomart.plans.sales import (
     EMPLOYEE,
     EMPLOYEE_EXTRACTS,
     EMPLOYEE_HISTORY,
-    STORED_HISTORIES,
     SUPPLIER,
     SUPPLIER_CHANGES,
     SUPPLIER_HISTORY,
     SUPPLIER_LOG,
     open_mart,
+    per_stored_history,
 )
 from chronomart.spec import CHANGE_HASH, ROW_ID, RUN_TS, VALID_FROM, VALID_TO, HistorySpec
 
@@ -36,11 +37,9 @@ LOGGED_COLUMNS = (*EMPLOYEE.names, "department", "job_grade", "manager_id", "hir
 
 def run_audit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Audit how many keys each past run added, changed and deleted, from the stored histories alone."""
-    counts = {
-        entity.name: changes_per_run(history.read(spark, data_dir), entity.spec)
-        for entity, history in STORED_HISTORIES
-    }
-    table = open_mart(spark, target).audit_table("run_changes")
+    mart = open_mart(spark, target)
+    counts = per_stored_history(spark, data_dir, changes_per_run, mart)
+    table = mart.audit_table("run_changes")
     table.upsert(union_tagged("entity", counts), ["entity", RUN_TS])
     return table.read()
 
@@ -80,10 +79,7 @@ def headcount_roll_forward(
     spark: SparkSession, data_dir: str, boundaries: Sequence[datetime] = MONTH_BOUNDARIES
 ) -> DataFrame:
     """Month by month, how many employees and suppliers there were, joined, departed and remained."""
-    counts = {
-        entity.name: roll_forward(history.read(spark, data_dir), entity.spec, boundaries)
-        for entity, history in STORED_HISTORIES
-    }
+    counts = per_stored_history(spark, data_dir, partial(roll_forward, times=boundaries))
     return union_tagged("entity", counts).select(
         "entity", F.to_date("period_start").alias("month_start"), "opening", "joined", "departed", "closing"
     )
@@ -108,13 +104,12 @@ def presence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flapping_keys(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
     """Rank the ids that inflate each history most by flipping back and forth between the same values."""
-    rankings = {
-        entity.name: most_reverted(history.read(spark, data_dir), entity.spec, CHANGE_HASH, top).select(
-            "position", F.col(*entity.spec.keys).alias("business_id"), "versions", "reverts"
-        )
-        for entity, history in STORED_HISTORIES
-    }
-    return union_tagged("entity", rankings)
+
+    def ranking(history: DataFrame, spec: HistorySpec) -> DataFrame:
+        ranked = most_reverted(history, spec, CHANGE_HASH, top)
+        return ranked.select("position", F.col(*spec.keys).alias("business_id"), "versions", "reverts")
+
+    return union_tagged("entity", per_stored_history(spark, data_dir, ranking))
 
 
 def supplier_buyer_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +118,8 @@ def supplier_buyer_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     Assignments come from the change log and departments from the extracts. Each side's periods are as long
     as they can be, so their intersections need no merging.
     """
-    assignments = replay(SUPPLIER_CHANGES.read(spark, data_dir), SUPPLIER_LOG, ["buyer_id"])
+    changes = SUPPLIER_CHANGES.read(spark, data_dir, ["change_id", "supplier_id", "op", "buyer_id", "changed_at"])
+    assignments = replay(changes, SUPPLIER_LOG, ["buyer_id"])
     extracts = EMPLOYEE_EXTRACTS.read(spark, data_dir, [ROW_ID, RUN_TS, "employee_id", "department"])
     spec = HistorySpec(keys=EMPLOYEE.spec.keys, tracked=("department",))
     departments = backfill(accepted_rows(extracts, spec.keys), spec, Calendar.of_runs(extracts))

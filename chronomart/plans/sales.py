@@ -1,6 +1,10 @@
 """The sources and entities of the sales mart."""
 
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
+from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +13,12 @@ from chronomart.functions.time import as_text, instant, run_clock
 from chronomart.jobs.mart import Entity, Mart
 from chronomart.operators.changelog import ChangeLog
 from chronomart.operators.staging import accepted_rows
+from chronomart.session import side_by_side
 from chronomart.sources.declared import Source
 from chronomart.sources.warehouse import Warehouse
-from chronomart.spec import CHANGE_HASH, RUN_TS, VALID_TO, HistorySpec
+from chronomart.spec import CHANGE_HASH, ROW_ID, RUN_TS, VALID_TO, HistorySpec
+
+T = TypeVar("T")
 
 _LOADER = "row_id bigint, run_ts timestamp_ntz"
 _EMPLOYEE = "employee_id bigint, employee_first_name string, employee_last_name string"
@@ -66,9 +73,10 @@ SUPPLIER = Entity(
     names=("supplier_name",),
 )
 ENTITIES = (EMPLOYEE, SUPPLIER)
+LIVE_ENTITIES = (replace(EMPLOYEE, source=LIVE_EMPLOYEES), replace(SUPPLIER, source=LIVE_SUPPLIERS))
 
-# Each entity with the history that earlier nightly runs have left.
-STORED_HISTORIES = ((EMPLOYEE, EMPLOYEE_HISTORY), (SUPPLIER, SUPPLIER_HISTORY))
+# The histories that earlier nightly runs have left, by entity name.
+STORED_HISTORIES = {EMPLOYEE.name: EMPLOYEE_HISTORY, SUPPLIER.name: SUPPLIER_HISTORY}
 
 SUPPLIER_LOG = ChangeLog(keys=SUPPLIER.spec.keys)
 
@@ -78,6 +86,29 @@ def open_mart(spark: SparkSession, target: str | None) -> Mart:
     return Mart(Warehouse(spark, target) if target else Warehouse.scratch(spark))
 
 
+def stored_history(spark: SparkSession, data_dir: str, entity: Entity, mart: Mart | None = None) -> DataFrame:
+    """The history to start from: the mart's own if it has one, else the one that lies with the sources."""
+    if mart and mart.history(entity).exists:
+        return mart.history(entity).read()
+    return STORED_HISTORIES[entity.name].read(spark, data_dir)
+
+
+def per_stored_history(
+    spark: SparkSession, data_dir: str, job: Callable[[DataFrame, HistorySpec], T], mart: Mart | None = None
+) -> dict[str, T]:
+    """The result of `job` for each entity's stored history, by entity name. The entities run side by side."""
+
+    def run(entity: Entity) -> tuple[str, T]:
+        return entity.name, job(stored_history(spark, data_dir, entity, mart), entity.spec)
+
+    return dict(side_by_side(spark, [partial(run, entity) for entity in ENTITIES]))
+
+
+def newest_extract(extracts: DataFrame) -> DataFrame:
+    """The source as it now stands: all rows of the latest run."""
+    return extracts.where(F.col(RUN_TS) == extracts.agg(F.max(RUN_TS)).scalar())
+
+
 def earliest_run(extracts: DataFrame) -> list[datetime]:
     """The oldest run's time, as a list that is empty if there are no extracts."""
     return list(filter(None, extracts.agg(F.min(RUN_TS)).first()))
@@ -88,9 +119,14 @@ def latest_run(extracts: DataFrame) -> list[datetime]:
     return list(filter(None, extracts.agg(F.max(RUN_TS)).first()))
 
 
-def next_extract(spark: SparkSession, data_dir: str, entity: Entity) -> tuple[DataFrame, datetime]:
-    """The oldest waiting extract, ready for a snapshot, and its run time. With none, it is empty and of now."""
-    extracts = entity.extracts(spark, data_dir)
+def next_extract(
+    spark: SparkSession, data_dir: str, entity: Entity, also: Sequence[str] = ()
+) -> tuple[DataFrame, datetime]:
+    """The oldest waiting extract, staged, and its run time. With none, it is empty and of now.
+
+    `also` names source columns to carry along beside the entity's own.
+    """
+    extracts = entity.source.read(spark, data_dir, [ROW_ID, RUN_TS, *entity.columns, *also])
     (run_ts,) = earliest_run(extracts) or [run_clock()]
     rows = accepted_rows(extracts.where(F.col(RUN_TS) == instant(run_ts)), entity.spec.keys)
     return entity.stage(rows).drop(RUN_TS), run_ts

@@ -18,6 +18,7 @@ from chronomart.plans.sales import (
     latest_run,
     next_extract,
     open_mart,
+    stored_history,
 )
 from chronomart.spec import CHANGE_HASH, CHANGE_TYPE, UPDATED_AT, VALID_TO, VERSION_ID, HistorySpec
 
@@ -72,14 +73,16 @@ def supplier_build_gated(spark: SparkSession, data_dir: str, target: str | None
 def employee_change_set(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """A dry run: stage the inserts, updates and deletes that the next employee extract would cause."""
     extract, run_ts = next_extract(spark, data_dir, EMPLOYEE)
-    changes = change_set(EMPLOYEE_HISTORY.read(spark, data_dir), extract, EMPLOYEE.spec, run_ts)
-    return open_mart(spark, target).snapshot_table("employee_pending").write(changes).drop(CHANGE_HASH, VERSION_ID)
+    mart = open_mart(spark, target)
+    changes = change_set(stored_history(spark, data_dir, EMPLOYEE, mart), extract, EMPLOYEE.spec, run_ts)
+    return mart.snapshot_table("employee_pending").write(changes).drop(CHANGE_HASH, VERSION_ID)
 
 
 def supplier_apply_change_set(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the staged supplier changes into the history, skipping those that a stopped run had applied."""
-    history, pending = SUPPLIER_HISTORY.read(spark, data_dir), SUPPLIER_PENDING.read(spark, data_dir)
-    return open_mart(spark, target).history(SUPPLIER).replace(apply_changes(history, pending, SUPPLIER.spec))
+    mart = open_mart(spark, target)
+    history, pending = stored_history(spark, data_dir, SUPPLIER, mart), SUPPLIER_PENDING.read(spark, data_dir)
+    return mart.history(SUPPLIER).replace(apply_changes(history, pending, SUPPLIER.spec))
 
 
 def change_set_match_report(spark: SparkSession, data_dir: str) -> DataFrame:

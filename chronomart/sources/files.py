@@ -23,6 +23,16 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._at(name)))
         return sorted(child for child in names if not child.startswith((".", "_")))
 
+    def remove(self, name: str) -> None:
+        self._files.delete(self._at(name), True)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Raises FileExistsError if the new name is taken."""
+        target = self._at(new_name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._at(name), target):
+            raise FileExistsError(f"{self.path}/{new_name}")
+
     def size(self, name: str) -> int:
         return self._files.getContentSummary(self._at(name)).getLength()
 
@@ -35,12 +45,10 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a file appear whole, by renaming it into place. Raises FileExistsError if the name is taken."""
-        target, draft = self._at(name), self._at(f"_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._at(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self._files.mkdirs(target.getParent())
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.rename(draft, name)

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructField, StructType
 
 from chronomart.functions.comparison import all_of
 from chronomart.operators.joins import lookup
+from chronomart.operators.rows import spread
 from chronomart.sources.scratch import materialize
 
 STATUS = "status"
@@ -37,7 +38,7 @@ def parse_lines(
     `from_json` is not used because it forgives too much: it takes single quotes and trailing text, and turns
     a number or a list into a string.
     """
-    parsed = lines.withColumn("_object", _one_object(F.col(text)))
+    parsed = spread(lines, order).withColumn("_object", _one_object(F.col(text)))
     typed = parsed.withColumns({field.name: _typed_value(field) for field in schema})
     others = [name for name in schema.names if name not in keys]
     fault = (

@@ -6,17 +6,39 @@ iterative jobs, and give the optimizer their true size.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from chronomart.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_short_lived_folder.get() or _shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's intermediate results in a new subfolder, and remove that subfolder when it ends.
+
+    For work that repeats without end and returns no DataFrame, such as the batches of a stream.
+    """
+    shared, name = Folder(spark, _shared_folder(spark)), f"batch-{uuid.uuid4().hex}"
+    outer = _short_lived_folder.set(f"{shared.path}/{name}")
+    try:
+        yield
+    finally:
+        _short_lived_folder.reset(outer)
+        shared.remove(name)
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -45,7 +67,7 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
-        return folder
+        return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     return _single_machine_folder()

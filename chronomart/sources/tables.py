@@ -23,11 +23,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chronomart.operators.joins import lookup
+from chronomart.functions.time import constant
 from chronomart.operators.rows import upsert
 from chronomart.settings import SMALL_TABLE_BYTES
 from chronomart.sources.files import Folder
 from chronomart.sources.local import local_rows
+from chronomart.sources.scratch import observe
 
 LABEL_COLUMN = "part_label"
 
@@ -64,7 +65,7 @@ class Revision:
 
     def progress_time(self, name: str) -> datetime | None:
         """A time that the writing job recorded in ISO format, if it has."""
-        return datetime.fromisoformat(self.progress[name]) if name in self.progress else None
+        return datetime.fromisoformat(self.progress[name]) if self.progress.get(name) else None
 
     def read(self, only: PartFilter | None = None) -> DataFrame:
         """The rows, or those of some parts. Columns that were added after a part was written are null."""
@@ -105,20 +106,24 @@ class Revision:
             return self.replace(rows, label)
         if self._is_small():
             return self.replace(upsert(self.read(), rows, keys), label)
-        grown = self.append(self.read().limit(0).unionByName(rows, allowMissingColumns=True), label)
+        complete = self.read().limit(0).unionByName(rows, allowMissingColumns=True)
+        observed, bounds = observe(complete, low=F.min(keys[0]), high=F.max(keys[0]))
+        grown = self.append(observed, label)
         new_keys = grown.read(lambda part: part not in self.parts).select(*keys)
-        affected = self._parts_holding(new_keys)
+        affected = self._parts_holding(new_keys, **bounds.get)
         if not affected:
             return grown
-        survivors = lookup(grown.read(lambda part: part in affected), new_keys, keys, "left_anti")
-        return grown.replace(survivors, label, keep=lambda part: part not in affected)
+        survivors = grown.read(lambda part: part in affected).join(new_keys, list(keys), "left_anti")
+        return grown.replace(survivors.select(complete.columns), label, keep=lambda part: part not in affected)
 
     def with_progress(self, **progress: Any) -> Revision:
         """Note JSON values that say how far the writing job has come. They are published with the rows."""
         return dataclasses.replace(self, progress={**self.progress, **progress})
 
     def publish(self, **progress: Any) -> Revision:
-        """Make this draft the table."""
+        """Make this draft the table. If nothing was written, there is nothing to do."""
+        if not self.is_draft:
+            return self
         published = dataclasses.replace(self.with_progress(**progress), is_draft=False)
         listing = {"schema": self.schema.jsonValue(), "parts": self.parts, "progress": published.progress}
         try:
@@ -145,10 +150,13 @@ class Revision:
                 return False
         return True
 
-    def _parts_holding(self, keys: DataFrame) -> set[Part]:
-        folder = F.regexp_extract("_metadata.file_path", r".*/(data/.*)/", 1).alias("_folder")
-        matches = lookup(self.read().select(*keys.columns, folder), keys, keys.columns, "left_semi")
-        folders = {row[0] for row in matches.select("_folder").distinct().collect()}
+    def _parts_holding(self, keys: DataFrame, low: Any, high: Any) -> set[Part]:
+        """The bounds of the first key column let Parquet statistics rule out most files unread."""
+        folder = F.regexp_extract("file_path", "/(data/[0-9]+-[0-9a-f]+(/[^/]+)?)/[^/]+$", 1)
+        nearby = self.read().where(F.col(keys.columns[0]).between(constant(low), constant(high)))
+        files = nearby.select(*keys.columns, "_metadata.file_path").join(keys, keys.columns, "left_semi")
+        matches = files.select("file_path").distinct().select(folder)
+        folders = {row[0] for row in matches.distinct().collect()}
         return {part for part in self.parts if part.folder in folders}
 
 

@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,17 +12,19 @@ from chronomart.functions.comparison import is_complete
 from chronomart.functions.time import duration
 from chronomart.functions.validity import is_open
 from chronomart.jobs.history import OPEN, Stage, holds_open
-from chronomart.operators.changelog import ChangeLog, last_changes, replay
+from chronomart.operators.changelog import ChangeLog, history_from_changes, last_changes, replay
 from chronomart.operators.intervals import merge_overlapping
 from chronomart.operators.joins import lookup
 from chronomart.operators.keys import greatest_key
 from chronomart.operators.ordering import Ordering
 from chronomart.operators.restatement import ACTION, VANISHED, restate
-from chronomart.operators.snapshot import stamp_versions
-from chronomart.sources.scratch import materialize, observe
-from chronomart.sources.tables import Part, Revision, Table
+from chronomart.session import side_by_side
+from chronomart.sources.scratch import materialize, materialize_measured, observe
+from chronomart.sources.tables import Part, PartFilter, Revision, Table
 from chronomart.spec import VALID_FROM, VALID_TO, HistorySpec
-from chronomart.streaming.job import Arrivals, Ledger, StreamJob, month_label
+from chronomart.streaming.job import UNDATED, Ledger, StreamJob, month_label, months_in
+
+COMMIT_DATE = "commit_date"
 
 
 @dataclass(frozen=True)
@@ -39,7 +42,8 @@ class SourceMirror(StreamJob):
         stored.upsert(last_changes(changes, self.log), keys).publish()
 
     def read(self) -> DataFrame:
-        return self.table.read().where(~self.log.is_delete()).drop(self.log.op)
+        log, mirrored = self.log, self.table.read()
+        return mirrored.where(~log.is_delete()).select(*log.keys, log.position, *log.value_columns(mirrored), log.time)
 
 
 @dataclass(frozen=True)
@@ -61,41 +65,56 @@ class ChangeHistory(StreamJob):
     stage: Stage | None = None
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.ledger.admit(batch, month_label(self.log.time))
-        self.ledger.feed(self.quarantine, lambda stored, new: stored.append(new.rows.where(~is_complete(self.log.keys))))
-        self.ledger.feed(self.table, self._merge)
+        # Spark pushes filters on dates down to Parquet statistics, but not those on times without a zone.
+        self.ledger.admit(batch.withColumn(COMMIT_DATE, F.to_date(self.log.time)))
+        feeds = (self.table, self._merge), (self.quarantine, self._set_aside)
+        side_by_side(self.table.spark, [partial(self.ledger.feed, *feed) for feed in feeds])
 
     def read(self) -> DataFrame:
         history = self.stage(self.table.read()) if self.stage else self.table.read()
         return history.select(self.spec.history_columns(history.columns))
 
-    def _merge(self, stored: Revision, arrivals: Arrivals) -> Revision:
-        log, spec, since = self.log, self.spec, F.col("_since")
-        tracked = spec.compared_columns(log.value_columns(arrivals.rows))
-        values = [*log.keys, *tracked]
+    def _set_aside(self, stored: Revision, arrivals: DataFrame) -> Revision:
+        return stored.append(arrivals.where(~is_complete(self.log.keys)).drop(COMMIT_DATE))
+
+    def _merge(self, stored: Revision, arrivals: DataFrame) -> Revision:
+        log, spec = self.log, self.spec
+        values = [*log.keys, *spec.compared_columns(log.value_columns(arrivals.drop(COMMIT_DATE)))]
+        changes = arrivals.where(is_complete(log.keys)).select(*values, log.position, log.op, log.time)
+        if not stored.exists:
+            return self._write(stored, history_from_changes(changes, log, spec).drop(log.position), keep=None)
 
-        def is_recent(part: Part) -> bool:
-            return holds_open(part) or arrivals.reach(part.label)
+        since, earliest = materialize_measured(
+            changes.groupBy(*log.keys).agg(F.min(log.time).alias("_since")), date=F.min(F.to_date("_since"))
+        )
+        first_date = earliest["date"] or date.max
+
+        def is_settled(part: Part) -> bool:
+            return not holds_open(part) and part.label < str(first_date.replace(day=1))
 
-        keyed = arrivals.rows.where(is_complete(log.keys))
-        earliest = materialize(keyed.groupBy(*log.keys).agg(F.min(log.time).alias("_since")))
-        layout = keyed.select(F.lit(0).cast("bigint").alias(spec.surrogate_key), *values, F.col(log.time).alias(VALID_FROM))
-        recent = stored.read_or_empty(stamp_versions(layout, spec, F.col(VALID_FROM)), is_recent)
-        is_affected = is_open() | (F.col(VALID_TO) >= since)
-        affected = lookup(recent, earliest, log.keys, "inner", is_affected)
-        untouched = lookup(recent, earliest, log.keys, "left_anti", is_affected)
+        recent = stored.read(lambda part: not is_settled(part))
+        is_affected = is_open() | (F.col(VALID_TO) >= F.col("_since"))
+        affected = lookup(recent, since, log.keys, "inner", is_affected)
+        restated = restate(affected, self._replay(affected, since, first_date), spec, stored.progress["last_key"])
+        versions = lookup(recent, since, log.keys, "left_anti", is_affected).unionByName(
+            restated.where(F.col(ACTION) != VANISHED).drop(ACTION)
+        )
+        return self._write(stored, versions, keep=is_settled)
 
-        held_before = affected.where(F.col(VALID_FROM) < since).select(*values, F.col(VALID_FROM).alias(log.time))
-        logged = lookup(self.ledger.table.latest().read(is_recent), earliest, log.keys, "left_semi", F.col(log.time) >= since)
-        events = materialize(logged.select(*values, log.position, log.op, log.time).unionByName(held_before, True))
-        corrected = replay(events, log, tracked).select(*values, VALID_FROM, VALID_TO)
+    def _replay(self, affected: DataFrame, since: DataFrame, first_date: date) -> DataFrame:
+        """The versions that replace the `affected` ones, given each key's earliest new change in `since`."""
+        log, values = self.log, self.spec.source_columns(affected.drop("_since").columns)
+        held_before = affected.where(F.col(VALID_FROM) < F.col("_since")).withColumn(log.time, F.col(VALID_FROM))
+        nearby = self.ledger.table.read().where(F.col(COMMIT_DATE) >= first_date)
+        logged = lookup(nearby, since, log.keys, "left_semi", F.col(log.time) >= F.col("_since"))
+        events = logged.unionByName(held_before, allowMissingColumns=True)
+        events = materialize(events.select(*values, log.position, log.op, log.time))
+        return replay(events, log, log.value_columns(events)).drop(log.position)
 
-        last_key = stored.progress.get("last_key", 0)
-        restated = restate(affected, corrected, spec, last_key).where(F.col(ACTION) != VANISHED).drop(ACTION)
-        versions, seen = observe(untouched.unionByName(restated), last_key=greatest_key(spec.surrogate_key))
-        label = F.when(is_open(), OPEN).otherwise(month_label(VALID_TO))
-        draft = stored.replace(versions, label, keep=lambda part: not is_recent(part))
-        return draft.with_progress(last_key=max(last_key, seen.get["last_key"]))
+    def _write(self, stored: Revision, versions: DataFrame, keep: PartFilter | None) -> Revision:
+        versions, seen = observe(versions, last_key=greatest_key(self.spec.surrogate_key))
+        draft = stored.replace(versions, F.when(is_open(), OPEN).otherwise(month_label(VALID_TO)), keep)
+        return draft.with_progress(last_key=max(seen.get["last_key"], stored.progress.get("last_key", 0)))
 
 
 @dataclass(frozen=True)
@@ -115,24 +134,25 @@ class EditBursts(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         log = self.log
-        changes = batch.where(is_complete(log.keys)).select(log.position, *log.keys, log.op, log.time, *self.columns)
-        # A change is filed under the earliest month in which a burst that it joins could end.
-        self.ledger.admit(changes, month_label(F.col(log.time) - duration(self.gap)))
+        keyed = batch.where(is_complete(log.keys))
+        self.ledger.admit(keyed.select(log.position, *log.keys, log.op, log.time, *self.columns))
         self.ledger.feed(self.table, self._merge)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _merge(self, stored: Revision, arrivals: Arrivals) -> Revision:
+    def _merge(self, stored: Revision, arrivals: DataFrame) -> Revision:
         log = self.log
-        singles = arrivals.rows.select(
+        singles = arrivals.select(
             *log.keys,
             F.col(log.time).alias(VALID_FROM),
             F.col(log.time).alias(VALID_TO),
             F.lit(1).alias("changes"),
             F.struct(log.time, log.position, log.op, *self.columns).alias("last"),
         )
-        pieces = stored.read_or_empty(singles, lambda part: arrivals.reach(part.label)).unionByName(singles)
+        # Bursts are filed by their end, and none that ended in an earlier month is within reach.
+        first_month = min(months_in(arrivals, F.col(log.time) - duration(self.gap)), default=UNDATED)
+        pieces = stored.read_or_empty(singles, lambda part: part.label >= first_month).unionByName(singles)
         ordering = Ordering.measured(pieces, log.keys, [VALID_FROM])
         bursts = merge_overlapping(pieces, ordering, self.gap, changes=F.sum("changes"), last=F.max("last"))
-        return stored.replace(bursts, month_label(VALID_TO), keep=lambda part: not arrivals.reach(part.label))
+        return stored.replace(bursts, month_label(VALID_TO), keep=lambda part: part.label < first_month)

@@ -49,6 +49,8 @@ class ExtractsToDimension(StreamJob):
             self.history.catch_up(waiting.drop(EXTRACT_ROWS), self.stage, self.quarantine, ready)
         if self.history.exists:
             self.dimension.follow(self.history.table.latest())
+        elif not self.dimension.exists:
+            self.dimension.build(self.history.read_or_empty(waiting.drop(EXTRACT_ROWS), self.stage))
 
     def read(self) -> DataFrame:
         return self.dimension.read()

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chronomart.functions.time import month_of
+from chronomart.sources.scratch import short_lived_scratch
 from chronomart.sources.tables import Revision, Table
 
+# The label of rows without a time. It sorts after every month.
 UNDATED = "undated"
 
 
@@ -35,45 +37,37 @@ class StreamJob(ABC):
         self._start(stream, checkpoint, availableNow=True).awaitTermination()
 
     def _start(self, stream: DataFrame, checkpoint: str, **trigger: str | bool) -> StreamingQuery:
-        writer = stream.writeStream.foreachBatch(self.apply).option("checkpointLocation", checkpoint)
-        return writer.trigger(**trigger).start()
-
-
-@dataclass(frozen=True)
-class Arrivals:
-    """Rows that a table has not absorbed yet, and the periods that they are filed under."""
+        def apply_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+            with short_lived_scratch(stream.sparkSession):
+                self.apply(batch, batch_id)
 
-    rows: DataFrame
-    periods: frozenset[str]
-
-    def reach(self, period: str) -> bool:
-        """Whether the rows can affect a period: their own, or any that follows."""
-        return any(own <= period for own in self.periods)
+        writer = stream.writeStream.foreachBatch(apply_and_tidy_up).option("checkpointLocation", checkpoint)
+        return writer.trigger(**trigger).start()
 
 
 @dataclass(frozen=True)
 class Ledger:
     """Every distinct row that a stream has delivered, once. Rows that share `id_column` are copies.
 
-    This takes the place of `dropDuplicates`, whose state could never be evicted here and whose shuffle would
-    send all copies of a row to one task. Ids mostly ascend, so Parquet statistics confine the search for
-    earlier copies to the newest files.
+    This takes the place of a streaming `dropDuplicates`, whose state could never be evicted here and whose
+    shuffle would send all copies of a row to one task. Ids mostly ascend, so Parquet statistics confine the
+    search for earlier copies to the newest files.
     """
 
     table: Table
     id_column: str
 
-    def admit(self, batch: DataFrame, period: Column) -> None:
-        """Add the rows that are new, filed by `period`. A replayed batch adds nothing."""
+    def admit(self, batch: DataFrame) -> None:
+        """Add the rows that are new. A replayed batch adds nothing."""
         stored = self.table.latest()
         fresh = batch.dropDuplicates([self.id_column])
         if stored.exists:
             low, high = batch.agg(F.min(self.id_column), F.max(self.id_column)).first()
             nearby = stored.read().where(F.col(self.id_column).between(low, high))
             fresh = fresh.join(nearby, self.id_column, "left_anti")
-        stored.append(fresh, period).publish()
+        stored.append(fresh).publish()
 
-    def feed(self, target: Table, merge: Callable[[Revision, Arrivals], Revision]) -> None:
+    def feed(self, target: Table, merge: Callable[[Revision, DataFrame], Revision]) -> None:
         """Have `merge` work the rows that `target` has not seen into a draft of it, and publish that.
 
         How much of the ledger the target holds is published with its rows, so wherever the job stops, no
@@ -81,12 +75,15 @@ class Ledger:
         """
         source, stored = self.table.latest(), target.latest()
         absorbed = stored.progress.get("ledger_revision", 0)
-        parts = [part for part in source.parts if part.revision > absorbed]
-        if parts or not stored.exists:
-            arrivals = Arrivals(source.read(lambda part: part in parts), frozenset(part.label for part in parts))
-            merge(stored, arrivals).publish(ledger_revision=source.number)
+        if absorbed < source.number:
+            merge(stored, source.read(lambda part: part.revision > absorbed)).publish(ledger_revision=source.number)
 
 
 def month_label(time: Column | str) -> Column:
     """The month to file a row under, as text that sorts in time order."""
     return F.coalesce(month_of(time).cast("string"), F.lit(UNDATED))
+
+
+def months_in(rows: DataFrame, time: Column | str) -> set[str]:
+    """The labels of the months that the rows fall in."""
+    return {str(month or UNDATED) for (month,) in rows.select(month_of(time)).distinct().collect()}

@@ -13,7 +13,7 @@ from chronomart.functions.time import micros_between, month_of
 from chronomart.operators.changelog import ChangeLog
 from chronomart.operators.point_in_time import VersionKeys
 from chronomart.sources.tables import Revision, Table
-from chronomart.streaming.job import Arrivals, Ledger, StreamJob, month_label
+from chronomart.streaming.job import Ledger, StreamJob, month_label, months_in
 
 Aggregate = Callable[[str], Column]
 
@@ -29,16 +29,16 @@ class ChangeMonitor(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         log = self.log
-        self.ledger.admit(batch.select(log.position, *log.keys, log.op, log.time, log.arrival), month_label(log.time))
+        self.ledger.admit(batch.select(log.position, *log.keys, log.op, log.time, log.arrival))
         self.ledger.feed(self.table, self._merge)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _merge(self, stored: Revision, arrivals: Arrivals) -> Revision:
+    def _merge(self, stored: Revision, arrivals: DataFrame) -> Revision:
         log = self.log
         delay = micros_between(F.col(log.time), F.col(log.arrival))
-        entries = arrivals.rows.select(
+        entries = arrivals.select(
             F.window(log.time, "1 hour")["start"].alias("hour_start"),
             log.op,
             F.lit(1).alias("changes"),
@@ -47,7 +47,7 @@ class ChangeMonitor(StreamJob):
             delay.alias("max_delay_micros"),
         )
         aggregates = {"changes": F.sum, "null_ids": F.sum, "late_changes": F.sum, "max_delay_micros": F.max}
-        return _accumulate(stored, arrivals, entries, ["hour_start", log.op], aggregates)
+        return _accumulate(stored, entries, months_in(arrivals, log.time), ["hour_start", log.op], aggregates)
 
 
 @dataclass(frozen=True)
@@ -61,28 +61,27 @@ class TotalsByVersion(StreamJob):
     amount: str
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        facts = batch.select(self.ledger.id_column, *self.dimension.keys, self.time, self.amount)
-        self.ledger.admit(facts, month_label(self.time))
+        self.ledger.admit(batch.select(self.ledger.id_column, *self.dimension.keys, self.time, self.amount))
         self.ledger.feed(self.table, self._merge)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _merge(self, stored: Revision, arrivals: Arrivals) -> Revision:
-        entries = self.dimension.attach(arrivals.rows, self.time).select(
+    def _merge(self, stored: Revision, arrivals: DataFrame) -> Revision:
+        entries = self.dimension.attach(arrivals, self.time).select(
             month_of(self.time).alias("month"),
             self.dimension.name,
             F.lit(1).alias("line_count"),
             F.col(self.amount).cast(TOTAL_TYPE),
         )
         aggregates = {"line_count": F.sum, self.amount: total}
-        return _accumulate(stored, arrivals, entries, ["month", self.dimension.name], aggregates)
+        return _accumulate(stored, entries, months_in(arrivals, self.time), ["month", self.dimension.name], aggregates)
 
 
 def _accumulate(
-    stored: Revision, arrivals: Arrivals, entries: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Aggregate]
+    stored: Revision, entries: DataFrame, months: set[str], keys: Sequence[str], folds: Mapping[str, Aggregate]
 ) -> Revision:
-    """Fold entries into the totals of their months. The first of `keys` is the time that totals are filed by."""
-    earlier = stored.read_or_empty(entries, lambda part: part.label in arrivals.periods)
-    totals = earlier.unionByName(entries).groupBy(*keys).agg(*(fold(name).alias(name) for name, fold in aggregates.items()))
-    return stored.replace(totals, month_label(keys[0]), keep=lambda part: part.label not in arrivals.periods)
+    """Fold entries into the totals of their `months`. The first of `keys` is the time that totals are filed by."""
+    earlier = stored.read_or_empty(entries, lambda part: part.label in months)
+    totals = earlier.unionByName(entries).groupBy(*keys).agg(*(fold(name).alias(name) for name, fold in folds.items()))
+    return stored.replace(totals, month_label(keys[0]), keep=lambda part: part.label not in months)
