@@ -102,9 +102,9 @@ class StoredHistory:
         The extract is copied first, so a live source cannot change between the test of its keys and the
         merge. A null or repeated key raises `CheckFailed`, and nothing is published.
         """
-        extract, size = materialize_measured(extract, rows=F.count("*"))
+        extract, size = materialize_measured(extract, extract_rows=F.count("*"))
         require_empty(check_primary_key(extract, self.spec.keys), "the extract's business key")
-        return RunChanges.of(self.draft(extract, as_utc(run_ts or run_clock()), size["rows"]).publish())
+        return RunChanges.of(self.draft(extract, as_utc(run_ts or run_clock()), **size).publish())
 
     def draft(self, extract: DataFrame, run_ts: datetime, extract_rows: int | None = None) -> Revision:
         """Write the outcome of a run over a screened extract, for the caller to publish."""

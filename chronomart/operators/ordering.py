@@ -25,8 +25,9 @@ SAMPLES_PER_SLICE = 25
 class Scan:
     """A window function, stated so that it can be put together from slices.
 
-    `over` is the window function itself. `summarize` reduces a slice's values, given their positions, to the
-    one value that stands for them in `over`. `combine` joins the result within the slice and beyond it.
+    `over` is the window function, which must not look at the current row. `summarize` reduces a slice's
+    values, given their positions, to the one value that stands for them in `over`. `combine` makes the result
+    from what `over` found within the row's slice and beyond it.
     """
 
     value: Column
@@ -49,16 +50,19 @@ def last_known(value: Column) -> Scan:
     """The last non-null value up to and including this row."""
     return Scan(
         value,
-        lambda item, window: F.last(item, ignorenulls=True).over(_up_to(window, Window.currentRow)),
-        lambda item, position: F.max_by(item, F.when(item.isNotNull(), position)),
-        F.coalesce,
+        over=lambda item, window: F.last(item, ignorenulls=True).over(_earlier(window)),
+        summarize=lambda item, position: F.max_by(item, F.when(item.isNotNull(), position)),
+        combine=lambda within, beyond: F.coalesce(value, within, beyond),
     )
 
 
 def max_before(value: Column) -> Scan:
     """The greatest value in the rows before this one."""
     return Scan(
-        value, lambda item, window: F.max(item).over(_up_to(window, -1)), lambda item, _: F.max(item), F.greatest
+        value,
+        over=lambda item, window: F.max(item).over(_earlier(window)),
+        summarize=lambda item, _: F.max(item),
+        combine=F.greatest,
     )
 
 
@@ -66,9 +70,9 @@ def row_count() -> Scan:
     """The row's number within its key, from 1."""
     return Scan(
         F.lit(1),
-        lambda item, window: F.sum(item).over(_up_to(window, Window.currentRow)),
-        lambda item, _: F.sum(item),
-        lambda within, beyond: within + F.coalesce(beyond, F.lit(0)),
+        over=lambda item, window: F.sum(item).over(_earlier(window)),
+        summarize=lambda item, _: F.sum(item),
+        combine=lambda within, beyond: F.zeroifnull(within) + F.zeroifnull(beyond) + 1,
     )
 
 
@@ -136,17 +140,16 @@ class Ordering:
             .withColumns({beyond[name]: scan.over(F.col(beyond[name]), across) for name, scan in scans.items()})
         )
 
+        near = {name: f"_near_{name}" for name in scans}
         within = Window.partitionBy(*slice_keys).orderBy(*self.by)
-        scanned = sliced.withColumns({name: scan.over(scan.value, within) for name, scan in scans.items()})
-        return (
-            lookup(scanned, F.broadcast(carried), slice_keys)
-            .withColumns({name: scan.combine(F.col(name), F.col(beyond[name])) for name, scan in scans.items()})
-            .drop("_slice", *beyond.values())
-        )
+        scanned = sliced.withColumns({near[name]: scan.over(scan.value, within) for name, scan in scans.items()})
+        results = {name: scan.combine(F.col(near[name]), F.col(beyond[name])) for name, scan in scans.items()}
+        joined = lookup(scanned, F.broadcast(carried), slice_keys)
+        return joined.withColumns(results).drop("_slice", *near.values(), *beyond.values())
 
 
-def _up_to(window: WindowSpec, last: int) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, last)
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _boxed(value: Column) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from chronomart.functions.comparison import fields_differ, is_complete
 from chronomart.functions.time import instant
 from chronomart.functions.validity import CURRENT, NOT_CURRENT, current_flag, is_open, version_id
+from chronomart.operators.joins import lookup
 from chronomart.operators.keys import assign_keys, max_key
 from chronomart.operators.rows import widen
 from chronomart.spec import (
@@ -160,7 +161,7 @@ def _compare(versions: DataFrame, extract: DataFrame, spec: HistorySpec, run_ts:
         raise ValueError(f"neither extract nor history has the tracked columns {', '.join(unknown)}")
 
     row = F.struct("*", version_start(spec, clock).alias(VALID_FROM))
-    paired = versions.join(extract.select(*spec.keys, row.alias("_new")), list(spec.keys), "left")
+    paired = lookup(versions, extract.select(*spec.keys, row.alias("_new")), spec.keys)
     old, new = F.struct(*versions.columns), F.col("_new")
     is_present = new[VALID_FROM].isNotNull()
     change_type = F.when(is_present & has_changed(spec, old, new, extract.schema), UPDATE)

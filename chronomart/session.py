@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression makes plans five times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every run of a snapshot repeats the same plans, which is more generated code than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
