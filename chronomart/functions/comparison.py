@@ -30,12 +30,12 @@ def fields_differ(
     old: Column, new: Column, fields: Iterable[StructField], unordered: Collection[str] = ()
 ) -> Column:
     """True when two structs differ in any of `fields`. Arrays named in `unordered` compare as bags."""
+    return any_of(differs(*(_compared(row[field.name], field, unordered) for row in (old, new))) for field in fields)
 
-    def value(row: Column, field: StructField) -> Column:
-        plain = comparable(row[field.name], field.dataType)
-        return F.sort_array(plain) if field.name in unordered else plain
 
-    return any_of(differs(value(old, field), value(new, field)) for field in fields)
+def comparison_key(fields: Iterable[StructField], unordered: Collection[str] = ()) -> Column:
+    """A struct to group or join on, which is equal for two rows exactly when `fields_differ` is false."""
+    return F.struct(*(_compared(F.col(field.name), field, unordered).alias(field.name) for field in fields))
 
 
 def comparable(value: Column, data_type: DataType) -> Column:
@@ -60,3 +60,8 @@ def holds_map(data_type: DataType) -> bool:
     if isinstance(data_type, StructType):
         return any(holds_map(field.dataType) for field in data_type)
     return isinstance(data_type, MapType)
+
+
+def _compared(value: Column, field: StructField, unordered: Collection[str]) -> Column:
+    plain = comparable(value, field.dataType)
+    return F.sort_array(plain) if field.name in unordered else plain

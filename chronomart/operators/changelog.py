@@ -10,7 +10,7 @@ from chronomart.functions.comparison import fields_differ, is_complete
 from chronomart.functions.time import micros_between
 from chronomart.operators.calendar import Calendar
 from chronomart.operators.keys import assign_keys
-from chronomart.operators.ordering import Ordering, following, previous
+from chronomart.operators.ordering import Ordering, following, in_key_order, previous
 from chronomart.operators.rows import latest_rows
 from chronomart.operators.snapshot import stamp_versions
 from chronomart.operators.staging import accepted_rows
@@ -54,16 +54,16 @@ def replay(changes: DataFrame, log: ChangeLog, tracked: Sequence[str]) -> DataFr
     Of several changes at one time the last counts. A save that alters no `tracked` column is passed over.
     Arrival order, copies and null keys do not matter.
     """
-    keyed = changes.where(is_complete(log.keys))
-    ordering = Ordering.measured(keyed, log.keys, [log.time])
-    settled = latest_rows(keyed, [*log.keys, log.time], [log.position])
-
     state, before = F.when(~log.is_delete(), F.struct(*tracked)), F.col("_before")
     edited = fields_differ(before, state, [changes.schema[name] for name in tracked])
-    turning_points = ordering.scan(settled, _before=previous(state)).where(
-        (before.isNull() != state.isNull()) | edited
-    )
-    dated = ordering.scan(turning_points.drop("_before"), **{VALID_TO: following(F.col(log.time))})
+
+    def date_turning_points(rows: DataFrame, ordering: Ordering) -> DataFrame:
+        settled = latest_rows(rows, [log.time, *log.keys], [log.position])
+        compared = ordering.scan(settled, _before=previous(state))
+        turning_points = compared.where((before.isNull() != state.isNull()) | edited).drop("_before")
+        return ordering.scan(turning_points, **{VALID_TO: following(F.col(log.time))})
+
+    dated = in_key_order(changes.where(is_complete(log.keys)), log.keys, [log.time], date_turning_points)
     columns = [*log.keys, log.position, *log.value_columns(changes)]
     return dated.where(~log.is_delete()).select(*columns, F.col(log.time).alias(VALID_FROM), VALID_TO)
 

@@ -8,7 +8,7 @@ from chronomart.functions.validity import current_flag, ends_after, has_duration
 from chronomart.operators.checks import repeated_rows
 from chronomart.operators.intervals import reach_before
 from chronomart.operators.joins import lookup
-from chronomart.operators.ordering import Ordering, following
+from chronomart.operators.ordering import OrderedStep, Ordering, following, in_key_order
 from chronomart.operators.rows import union_tagged
 from chronomart.operators.snapshot import open_versions
 from chronomart.spec import VALID_FROM, VALID_TO, VERSION_ID, HistorySpec
@@ -16,9 +16,9 @@ from chronomart.spec import VALID_FROM, VALID_TO, VERSION_ID, HistorySpec
 RULE = "rule"
 
 
-def version_order(history: DataFrame, spec: HistorySpec) -> Ordering:
-    """Each key's versions by start, then by surrogate key."""
-    return Ordering.measured(history, spec.keys, [VALID_FROM, *spec.key_column])
+def in_version_order(history: DataFrame, spec: HistorySpec, step: OrderedStep) -> DataFrame:
+    """Run `step` over each non-null key's versions, ordered by start and then by surrogate key."""
+    return in_key_order(history.where(is_complete(spec.keys)), spec.keys, [VALID_FROM, *spec.key_column], step)
 
 
 def history_faults(history: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -43,17 +43,15 @@ def interval_faults(history: DataFrame, spec: HistorySpec) -> DataFrame:
     In order of start, a version overlaps another exactly when an earlier one reaches past its start or the
     next one starts before its end, so no pairs are formed.
     """
-    scanned = version_order(history, spec).scan(
-        history.where(is_complete(spec.keys) & has_duration()),
-        _reach=reach_before(),
-        _next=following(F.col(VALID_FROM)),
-    )
-    reach, next_start = F.col("_reach"), F.col("_next")
-    overlaps_earlier = reach["forever"] | (reach["end"] > F.col(VALID_FROM))
-    overlapping = scanned.where(overlaps_earlier | (next_start.isNotNull() & ends_after(next_start)))
-    return union_tagged(
-        RULE, {"bad_interval": history.where(~has_duration()), "overlap": overlapping.drop("_reach", "_next")}
-    )
+
+    def overlapping(versions: DataFrame, ordering: Ordering) -> DataFrame:
+        scanned = ordering.scan(versions, _reach=reach_before(), _next=following(F.col(VALID_FROM)))
+        reach, next_start = F.col("_reach"), F.col("_next")
+        overlaps_earlier = reach["forever"] | (reach["end"] > F.col(VALID_FROM))
+        return scanned.where(overlaps_earlier | (next_start.isNotNull() & ends_after(next_start)))
+
+    overlaps = in_version_order(history.where(has_duration()), spec, overlapping).drop("_reach", "_next")
+    return union_tagged(RULE, {"bad_interval": history.where(~has_duration()), "overlap": overlaps})
 
 
 def back_dated(versions: DataFrame, history: DataFrame, spec: HistorySpec) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from chronomart.functions.comparison import differs, is_complete
 from chronomart.functions.time import micros_between
 from chronomart.functions.validity import has_duration, is_open
-from chronomart.operators.integrity import version_order
+from chronomart.operators.integrity import in_version_order
 from chronomart.operators.intervals import merge_overlapping
 from chronomart.operators.joins import lookup
-from chronomart.operators.ordering import Ordering, last_known, previous, row_count
+from chronomart.operators.ordering import Ordering, in_key_order, last_known, previous, row_count
 from chronomart.spec import RUN_TS, VALID_FROM, VALID_TO, HistorySpec
 
 
@@ -32,10 +32,13 @@ def changes_per_run(history: DataFrame, spec: HistorySpec) -> DataFrame:
 
 def spells(history: DataFrame, spec: HistorySpec) -> DataFrame:
     """Each key's unbroken periods of presence, numbered, with their `versions` and the gap before them."""
-    ordering = Ordering.measured(history, spec.keys, [VALID_FROM])
+
+    def number_spells(versions: DataFrame, ordering: Ordering) -> DataFrame:
+        merged = merge_overlapping(versions.withColumn("versions", F.lit(1)), ordering, versions=F.sum("versions"))
+        return ordering.scan(merged, spell_number=row_count(), _left=previous(F.col(VALID_TO)))
+
     sound = history.where(is_complete(spec.keys) & has_duration())
-    merged = merge_overlapping(sound.withColumn("versions", F.lit(1)), ordering, versions=F.sum("versions"))
-    numbered = ordering.scan(merged, spell_number=row_count(), _left=previous(F.col(VALID_TO)))
+    numbered = in_key_order(sound, spec.keys, [VALID_FROM], number_spells)
     return numbered.withColumn("gap_micros", micros_between(F.col("_left"), F.col(VALID_FROM))).drop("_left")
 
 
@@ -48,13 +51,13 @@ def latest_values(history: DataFrame, spec: HistorySpec, column: str) -> DataFra
 
 def with_previous_and_latest(history: DataFrame, spec: HistorySpec, column: str) -> DataFrame:
     """Add each version's `version_number`, the column's `previous` different value, and `latest_values`."""
-    ordering = version_order(history, spec)
-    numbered = ordering.scan(
-        history.where(is_complete(spec.keys)), version_number=row_count(), _before=previous(F.col(column))
-    )
-    replaced = F.when(differs("_before", column), F.struct("_before"))
-    carried = ordering.scan(numbered, previous=last_known(replaced)).drop("_before")
-    unpacked = carried.withColumn("previous", F.col("previous._before"))
+
+    def look_back(versions: DataFrame, ordering: Ordering) -> DataFrame:
+        numbered = ordering.scan(versions, version_number=row_count(), _before=previous(F.col(column)))
+        replaced = F.when(differs("_before", column), F.struct("_before"))
+        return ordering.scan(numbered, previous=last_known(replaced)).drop("_before")
+
+    unpacked = in_version_order(history, spec, look_back).withColumn("previous", F.col("previous._before"))
     return lookup(unpacked, latest_values(history, spec, column), spec.keys)
 
 
@@ -63,15 +66,17 @@ def most_reverted(history: DataFrame, spec: HistorySpec, column: str, limit: int
 
     Ties go to the key with more `versions`, then to the smaller one. `position` counts from 1.
     """
-    ordering = version_order(history, spec)
-    value = F.struct(column)
-    one_back = ordering.scan(history.where(is_complete(spec.keys)), _one_back=previous(value))
-    two_back = ordering.scan(one_back, _two_back=previous(F.col("_one_back")))
-    is_revert = (F.col("_two_back") == value) & (F.col("_one_back") != value)
+
+    def count_reverts(versions: DataFrame, ordering: Ordering) -> DataFrame:
+        value = F.struct(column)
+        one_back = ordering.scan(versions.select(*ordering.keys, *ordering.by, column), _one_back=previous(value))
+        two_back = ordering.scan(one_back, _two_back=previous(F.col("_one_back")))
+        is_revert = (F.col("_two_back") == value) & (F.col("_one_back") != value)
+        return two_back.groupBy(*spec.keys).agg(F.count("*").alias("versions"), F.count_if(is_revert).alias("reverts"))
+
     ranking = [F.desc("reverts"), F.desc("versions"), *spec.keys]
     return (
-        two_back.groupBy(*spec.keys)
-        .agg(F.count("*").alias("versions"), F.count_if(is_revert).alias("reverts"))
+        in_version_order(history, spec, count_reverts)
         .where(F.col("reverts") > 0)
         .orderBy(*ranking)
         .limit(limit)

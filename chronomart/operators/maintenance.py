@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from chronomart.functions.comparison import any_of, differs, is_complete
 from chronomart.functions.time import instant
 from chronomart.functions.validity import current_flag, has_duration, latest_end
-from chronomart.operators.integrity import version_order
+from chronomart.operators.integrity import in_version_order
 from chronomart.operators.intervals import chain_identical
 from chronomart.operators.joins import lookup
 from chronomart.operators.keys import assign_keys
@@ -30,8 +31,7 @@ def plan_repair(history: DataFrame, spec: HistorySpec) -> DataFrame:
     and say whether they were `repaired`. Gaps stay.
     """
     next_start = F.col("_next")
-    keyed = history.where(is_complete(spec.keys))
-    scanned = version_order(history, spec).scan(keyed, _next=following(F.col(VALID_FROM)))
+    scanned = in_version_order(history, spec, lambda rows, order: order.scan(rows, _next=following(F.col(VALID_FROM))))
     judged = scanned.withColumn(REMOVED_FOR, F.when(next_start == F.col(VALID_FROM), "same_start")).unionByName(
         history.where(~is_complete(spec.keys)).withColumn(REMOVED_FOR, F.lit("null_id")), allowMissingColumns=True
     )
@@ -52,7 +52,7 @@ def plan_compaction(history: DataFrame, spec: HistorySpec, columns: Sequence[str
     Gaps and overlaps are never bridged. A version with a null key or no duration stands alone.
     """
     is_sound = is_complete(spec.keys) & has_duration()
-    chained = chain_identical(history.where(is_sound), version_order(history, spec), columns, KEPT_KEY)
+    chained = in_version_order(history.where(is_sound), spec, partial(chain_identical, columns=columns, name=KEPT_KEY))
     alone = history.where(~is_sound).withColumn(KEPT_KEY, F.col(spec.surrogate_key))
     return chained.withColumn(KEPT_KEY, F.col(KEPT_KEY)[spec.surrogate_key]).unionByName(alone)
 

@@ -2,7 +2,7 @@
 
 A key with more than one task's share of the rows is cut into slices at sampled points of the order. The
 window runs within each slice, and what it would have seen beyond the slice's edge comes from a summary of
-one row per slice. Where no key is hot, the plan is a plain window.
+one row per slice. All other keys go through a plain window.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from chronomart.functions.arrays import count_up_to
 from chronomart.operators.joins import lookup
 from chronomart.settings import HOT_KEY_ROWS
+from chronomart.sources.scratch import materialize
 
 SLICES_PER_SHARE = 4
 SAMPLES_PER_SLICE = 25
@@ -78,64 +79,38 @@ def row_count() -> Scan:
 
 @dataclass(frozen=True)
 class Ordering:
-    """The rows of each key, sorted by the columns `by`.
-
-    Build one with `measured`, unless the rows per key are known to be few.
-    """
+    """Each key's rows sorted by the columns `by`, in one task. Use it directly only where keys are small."""
 
     keys: Sequence[str]
     by: Sequence[str]
-    cuts: DataFrame | None = None
-    max_cuts: int = 0
-
-    @classmethod
-    def measured(cls, rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> Ordering:
-        """Sample the rows to find hot keys and where to cut them.
-
-        Cuts affect only the balance, so the ordering also serves for tables derived from these rows. The
-        sample holds about a hundred rows per shuffle partition, whatever the size of the table.
-        """
-        spark = rows.sparkSession
-        total = rows.count()
-        share = max(HOT_KEY_ROWS.get(spark), total // int(spark.conf.get("spark.sql.shuffle.partitions")))
-        if total <= share:
-            return cls(keys, by)
-        fraction = min(1.0, SLICES_PER_SHARE * SAMPLES_PER_SLICE / share)
-        step = max(1, round(share * fraction / SLICES_PER_SHARE))
-        cuts = (
-            rows.select(*keys, F.struct(*by).alias("_position"))
-            .sample(fraction, seed=0)
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_list("_position")).alias("_sample"))
-            .where(F.size("_sample") > share * fraction)
-            .select(*keys, F.filter("_sample", lambda _, index: (index + 1) % step == 0).alias("_cuts"))
-        )
-        found = cuts.toArrow()
-        if not found.num_rows:
-            return cls(keys, by)
-        return cls(keys, by, spark.createDataFrame(found, cuts.schema), max(map(len, found["_cuts"])))
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan."""
-        if self.cuts is not None:
-            return self._scan_slices(rows, scans)
         window = Window.partitionBy(*self.keys).orderBy(*self.by)
         return rows.withColumns(
             {name: scan.combine(scan.over(scan.value, window), F.lit(None)) for name, scan in scans.items()}
         )
 
-    def _scan_slices(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
-        # Both broadcasts hold one entry per slice, and there are about four slices per shuffle partition.
-        position = F.struct(*self.by)
-        slice_keys = [*self.keys, "_slice"]
-        number = F.when(F.isnotnull("_cuts"), count_up_to(F.col("_cuts"), position, self.max_cuts))
-        sliced = lookup(rows, F.broadcast(self.cuts), self.keys).withColumn("_slice", number).drop("_cuts")
+
+@dataclass(frozen=True)
+class SlicedOrdering(Ordering):
+    """The same for hot keys. `cuts` has a row for each, with a sorted array of at most `max_cuts` positions.
+
+    There are about four slices per shuffle partition in all, which bounds everything that is broadcast here.
+    """
+
+    cuts: DataFrame
+    max_cuts: int
+
+    def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
+        position, slice_keys = F.struct(*self.by), ["_slice", *self.keys]
+        number = count_up_to(F.col("_cuts"), position, self.max_cuts)
+        sliced = materialize(lookup(rows, F.broadcast(self.cuts), self.keys).withColumn("_slice", number).drop("_cuts"))
 
         beyond = {name: f"_beyond_{name}" for name in scans}
         across = Window.partitionBy(*self.keys).orderBy("_slice")
         carried = (
-            sliced.where(F.isnotnull("_slice"))
-            .groupBy(*slice_keys)
+            sliced.groupBy(*slice_keys)
             .agg(*(scan.summarize(scan.value, position).alias(beyond[name]) for name, scan in scans.items()))
             .withColumns({beyond[name]: scan.over(F.col(beyond[name]), across) for name, scan in scans.items()})
         )
@@ -148,6 +123,42 @@ class Ordering:
         return joined.withColumns(results).drop("_slice", *near.values(), *beyond.values())
 
 
+OrderedStep = Callable[[DataFrame, Ordering], DataFrame]
+
+
+def in_key_order(rows: DataFrame, keys: Sequence[str], by: Sequence[str], step: OrderedStep) -> DataFrame:
+    """Run a `step` that scans each key's rows in order: once for ordinary keys, and once, sliced, for hot ones."""
+    hot = find_hot_keys(rows, keys, by)
+    if hot is None:
+        return step(rows, Ordering(keys, by))
+    hot_keys = F.broadcast(hot.cuts.select(*keys))
+    ordinary = step(lookup(rows, hot_keys, keys, "left_anti"), Ordering(keys, by))
+    return ordinary.unionByName(step(lookup(rows, hot_keys, keys, "left_semi"), hot))
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> SlicedOrdering | None:
+    """Sample about a hundred rows per shuffle partition to find hot keys, if any, and where to cut them."""
+    spark = rows.sparkSession
+    total = rows.count()
+    share = max(HOT_KEY_ROWS.get(spark), total // int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if total <= share:
+        return None
+    fraction = min(1.0, SLICES_PER_SHARE * SAMPLES_PER_SLICE / share)
+    step = max(1, round(share * fraction / SLICES_PER_SHARE))
+    cuts = (
+        rows.select(*keys, F.struct(*by).alias("_position"))
+        .sample(fraction, seed=0)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("_position")).alias("_sample"))
+        .where(F.size("_sample") > share * fraction)
+        .select(*keys, F.filter("_sample", lambda _, index: (index + 1) % step == 0).alias("_cuts"))
+    )
+    found = cuts.toArrow()
+    if not found.num_rows:
+        return None
+    return SlicedOrdering(keys, by, spark.createDataFrame(found, cuts.schema), max(map(len, found["_cuts"])))
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

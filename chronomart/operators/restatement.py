@@ -59,7 +59,7 @@ def fit_late_extract(
     is none. The history itself says what held before and after, so the other extracts are not needed, and
     only versions that touch that time are shuffled.
     """
-    if spec.changed or spec.version_time or not spec.close_missing:
+    if not (spec.compares_values and spec.close_missing):
         raise ValueError("a late extract can only be fitted where values are compared and missing keys closed")
     start, end = instant(run_ts), instant(next_run_ts)
     holds_before = (F.col(VALID_FROM) < start) & (is_open() | (F.col(VALID_TO) >= start))

@@ -9,9 +9,9 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from chronomart.functions.comparison import fields_differ, is_complete
+from chronomart.functions.comparison import comparison_key, fields_differ, is_complete
 from chronomart.functions.time import instant
 from chronomart.functions.validity import CURRENT, NOT_CURRENT, current_flag, is_open, version_id
 from chronomart.operators.joins import lookup
@@ -61,7 +61,7 @@ def advance(
     if versions is None:
         return new_versions(extract, spec, run_ts, after, extract_rows).withColumn(CHANGE_TYPE, F.lit(INSERT))
     ended = end_outdated(versions, extract, spec, run_ts)
-    added = new_versions(without_open_version(extract, ended, spec), spec, run_ts, after, extract_rows)
+    added = new_versions(unrecorded_rows(versions, extract, spec, run_ts), spec, run_ts, after, extract_rows)
     return ended.unionByName(widen(added.withColumn(CHANGE_TYPE, F.lit(INSERT)), ended.schema))
 
 
@@ -76,8 +76,8 @@ def change_set(history: DataFrame, extract: DataFrame, spec: HistorySpec, run_ts
 
 def detect_inserts(history: DataFrame, extract: DataFrame, spec: HistorySpec, run_ts: datetime) -> DataFrame:
     """The 'insert' rows of a change set: new versions, with the keys that a real run would issue."""
-    ended = end_outdated(open_versions(history), extract, spec, run_ts)
-    added = new_versions(without_open_version(extract, ended, spec), spec, run_ts, last_key(history, spec))
+    rows = unrecorded_rows(open_versions(history), extract, spec, run_ts)
+    added = new_versions(rows, spec, run_ts, last_key(history, spec))
     return added.select(F.lit(INSERT).alias(CHANGE_TYPE), "*")
 
 
@@ -98,9 +98,16 @@ def end_outdated(versions: DataFrame, extract: DataFrame, spec: HistorySpec, run
     return ended.select(*spec.history_columns(ended.columns), CHANGE_TYPE)
 
 
-def without_open_version(extract: DataFrame, history: DataFrame, spec: HistorySpec) -> DataFrame:
-    open_keys = open_versions(history).select(*spec.keys).distinct()
-    return extract.join(open_keys, list(spec.keys), "left_anti").select(extract.columns)
+def unrecorded_rows(versions: DataFrame, extract: DataFrame, spec: HistorySpec, run_ts: datetime) -> DataFrame:
+    """The extract rows that need a new version, because none of the open `versions` stands for them any more."""
+    if spec.compares_values:
+        state = comparison_key(_compared_fields(spec, extract.schema), spec.unordered).alias("_state")
+        recorded = widen(versions, extract.schema).select(*spec.keys, state)
+        rows = extract.select("*", state)
+    else:
+        recorded = open_versions(end_outdated(versions, extract, spec, run_ts)).select(*spec.keys)
+        rows = extract
+    return rows.join(recorded.distinct(), recorded.columns, "left_anti").select(extract.columns)
 
 
 def new_versions(
@@ -141,17 +148,21 @@ def has_changed(spec: HistorySpec, old: Column, new: Column, extract_schema: Str
         return spec.changed(old, new)
     if spec.version_time:
         return new[VALID_FROM] > old[VALID_FROM]
-    compared = spec.compared_columns(extract_schema.names)
-    fields = [field for field in extract_schema if field.name in compared]
-    if compared and not fields:
-        raise ValueError(f"the extract has none of the tracked columns {', '.join(compared)}")
-    return fields_differ(old, new, fields, spec.unordered)
+    return fields_differ(old, new, _compared_fields(spec, extract_schema), spec.unordered)
 
 
 def last_key(history: DataFrame, spec: HistorySpec) -> int:
     return max_key(history, spec.surrogate_key) if spec.surrogate_key else 0
 
 
+def _compared_fields(spec: HistorySpec, extract_schema: StructType) -> list[StructField]:
+    compared = spec.compared_columns(extract_schema.names)
+    fields = [field for field in extract_schema if field.name in compared]
+    if compared and not fields:
+        raise ValueError(f"the extract has none of the tracked columns {', '.join(compared)}")
+    return fields
+
+
 def _compare(versions: DataFrame, extract: DataFrame, spec: HistorySpec, run_ts: datetime) -> DataFrame:
     """Give each open version its extract row `_new` and, if it is outdated, a `change_type` and an `_end`."""
     clock = instant(run_ts)
@@ -167,5 +178,6 @@ def _compare(versions: DataFrame, extract: DataFrame, spec: HistorySpec, run_ts:
     change_type = F.when(is_present & has_changed(spec, old, new, extract.schema), UPDATE)
     if spec.close_missing:
         change_type = change_type.when(~is_present & is_complete(spec.keys), DELETE)
-    end = F.when(F.isnotnull(CHANGE_TYPE), F.coalesce(new[VALID_FROM], clock))
-    return paired.withColumn(CHANGE_TYPE, change_type).withColumn("_end", end)
+    # Both are derived in one step, so that the optimizer can drop the fields of `_new` that are not used.
+    end = F.when(change_type.isNotNull(), F.coalesce(new[VALID_FROM], clock))
+    return paired.withColumns({CHANGE_TYPE: change_type, "_end": end})

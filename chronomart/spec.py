@@ -66,6 +66,11 @@ class HistorySpec:
         if not self.keys:
             raise ValueError("a history needs at least one key column")
 
+    @property
+    def compares_values(self) -> bool:
+        """Whether a change means just that tracked values differ, and not a later time or a custom rule."""
+        return not (self.changed or self.version_time)
+
     @property
     def key_column(self) -> list[str]:
         """The surrogate key as a list of no or one name, to splice into column lists."""

@@ -16,7 +16,7 @@ from chronomart.operators.changelog import ChangeLog, history_from_changes, last
 from chronomart.operators.intervals import merge_overlapping
 from chronomart.operators.joins import lookup
 from chronomart.operators.keys import greatest_key
-from chronomart.operators.ordering import Ordering
+from chronomart.operators.ordering import in_key_order
 from chronomart.operators.restatement import ACTION, VANISHED, restate
 from chronomart.session import side_by_side
 from chronomart.sources.scratch import materialize, materialize_measured, observe
@@ -153,6 +153,6 @@ class EditBursts(StreamJob):
         # Bursts are filed by their end, and none that ended in an earlier month is within reach.
         first_month = min(months_in(arrivals, F.col(log.time) - duration(self.gap)), default=UNDATED)
         pieces = stored.read_or_empty(singles, lambda part: part.label >= first_month).unionByName(singles)
-        ordering = Ordering.measured(pieces, log.keys, [VALID_FROM])
-        bursts = merge_overlapping(pieces, ordering, self.gap, changes=F.sum("changes"), last=F.max("last"))
+        merge = partial(merge_overlapping, gap=self.gap, changes=F.sum("changes"), last=F.max("last"))
+        bursts = in_key_order(pieces, log.keys, [VALID_FROM], merge)
         return stored.replace(bursts, month_label(VALID_TO), keep=lambda part: part.label < first_month)

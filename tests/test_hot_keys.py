@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 from chronomart import HistorySpec, VersionKeys, snapshot
 from chronomart.functions.time import instant
 from chronomart.operators.joins import lookup
-from chronomart.operators.ordering import Ordering, following, last_known, max_before, previous, row_count
+from chronomart.operators.ordering import (
+    find_hot_keys,
+    following,
+    in_key_order,
+    last_known,
+    max_before,
+    previous,
+    row_count,
+)
+from chronomart.operators.snapshot import stamp_versions
 from chronomart.sources.local import local_rows
 from chronomart.sources.scratch import materialize
 from tests.helpers import bag, configured, day, final_plan
@@ -38,10 +47,8 @@ def test_scans_over_slices_equal_scans_over_whole_keys(spark, as_if_large):
     table = local_rows(spark, chance.sample(rows, len(rows)), "id int, place int, value int")
     value = F.col("value")
 
-    ordering = Ordering.measured(table, ["id"], ["place"])
-    scanned = ordering.scan(
-        table, a=previous(value), b=following(value), c=last_known(value), d=max_before(value), e=row_count()
-    )
+    scans = {"a": previous(value), "b": following(value), "c": last_known(value), "d": max_before(value)}
+    scanned = in_key_order(table, ["id"], ["place"], lambda part, order: order.scan(part, **scans, e=row_count()))
 
     expected = []
     for key in {row[0] for row in rows}:
@@ -51,19 +58,19 @@ def test_scans_over_slices_equal_scans_over_whole_keys(spark, as_if_large):
             known = [None, *(item for item in padded[: number + 1] if item is not None)]
             highest = max((item for item in padded[:number] if item is not None), default=None)
             expected.append((*row, padded[number - 1], padded[number + 1], known[-1], highest, number))
-    assert bag(ordering.cuts, "id") == Counter([(0,), (None,)])
+    assert bag(find_hot_keys(table, ["id"], ["place"]).cuts, "id") == Counter([(0,), (None,)])
     assert bag(scanned) == Counter(expected)
 
 
 def test_a_hot_key_is_scanned_by_many_tasks(skewed_ids, as_if_large):
-    scanned = Ordering.measured(skewed_ids, ["id"], ["key"]).scan(skewed_ids, number=row_count())
+    scanned = in_key_order(skewed_ids, ["id"], ["key"], lambda part, order: order.scan(part, number=row_count()))
     rows = scanned.withColumn("task", F.spark_partition_id()).collect()
     assert len({row["task"] for row in rows if row["id"] == 0}) >= 4
 
 
 def test_evenly_spread_keys_get_a_plain_window(spark, as_if_large):
     rows = spark.range(5000).selectExpr("id % 500 AS id", "id AS place")
-    assert Ordering.measured(rows, ["id"], ["place"]).cuts is None
+    assert find_hot_keys(rows, ["id"], ["place"]) is None
 
 
 def test_a_lookup_in_an_aggregate_splits_the_hot_key_where_a_plain_join_cannot(skewed_ids):
@@ -78,9 +85,11 @@ def test_facts_of_a_hot_key_are_keyed_by_many_tasks(spark, skewed_ids):
     assert "skew=true" in final_plan(versions.attach(skewed_ids.withColumn("at", instant(day(2))), "at"))
 
 
-def test_a_run_splits_a_key_that_has_very_many_open_versions(spark, skewed_ids):
-    spec = HistorySpec(keys=["id"])
-    history = materialize(snapshot(None, skewed_ids, spec, day(1)))
+@pytest.mark.parametrize(("changed", "split_joins"), [(None, 1), (lambda old, new: old["key"] > new["key"], 2)])
+def test_a_run_splits_a_key_that_has_very_many_open_versions(spark, skewed_ids, changed, split_joins):
+    """Without a custom rule, the second join is on the tracked values too, so it has no hot key to split."""
+    spec = HistorySpec(keys=["id"], changed=changed)
+    history = materialize(stamp_versions(skewed_ids, spec, F.timestamp_add("SECOND", "key", instant(day(1)))))
     extract = skewed_ids.groupBy("id").agg(F.min("key").alias("key"))
     plan = final_plan(snapshot(history, extract, spec, day(2)))
-    assert plan.count("skew=true") == 2
+    assert plan.count("skew=true") == split_joins

@@ -123,6 +123,18 @@ def test_nested_values_are_compared_exactly(spark):
     assert ordered(merged.where("valid_to IS NOT NULL"), "id") == [(2,), (3,), (4,), (5,), (6,)]
 
 
+def test_a_table_of_keys_alone_has_a_history_of_presence(spark):
+    history = run_all(SPEC, spark.range(2), spark.range(1, 3))
+    assert ordered(history, "key", "id", "valid_to") == [(1, 0, day(2)), (2, 1, None), (3, 2, None)]
+
+
+def test_not_a_number_and_signed_zero_are_no_change(spark):
+    nan = float("nan")
+    extracts = [(1, nan), (2, 0.0), (3, nan)], [(1, nan), (2, -0.0), (3, None)]
+    history = run_all(SPEC, *(local_rows(spark, rows, "id int, score double") for rows in extracts))
+    assert ordered(history, "id", "current_flag") == [(1, "Y"), (2, "Y"), (3, "N"), (3, "Y")]
+
+
 def test_a_custom_rule_compares_with_the_open_version_so_small_moves_add_up(spark):
     spec = replace(SPEC, changed=lambda old, new: new["price"] - old["price"] > 10)
     history = run_all(spec, *(local_rows(spark, [(1, price)], "id int, price int") for price in (100, 106, None, 112)))
