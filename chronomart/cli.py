@@ -5,8 +5,9 @@ import inspect
 from collections.abc import Sequence
 from datetime import datetime
 
-from chronomart.jobs.mart import RunPolicy
+from chronomart.jobs.mart import BAD_KEY_POLICIES, RunPolicy
 from chronomart.plans.catalog import named_queries
+from chronomart.plans.live import STREAMS
 from chronomart.plans.quality.queries import run_key_tests
 from chronomart.plans.sales import ENTITIES, LIVE_ENTITIES, open_mart
 from chronomart.session import start_session
@@ -31,7 +32,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--target", required=True, help=target_help)
     build.add_argument("--entity", action="append", choices=[entity.name for entity in ENTITIES])
     build.add_argument("--run-time", action="append", type=datetime.fromisoformat, help="default: all waiting runs")
-    build.add_argument("--bad-keys", choices=["quarantine", "skip", "fail"], default="quarantine")
+    build.add_argument("--bad-keys", choices=BAD_KEY_POLICIES, default="quarantine")
     build.add_argument("--max-missing-share", type=float, help="skip extracts that lack more of the open keys")
     build.add_argument("--expose", action="store_true", help="point catalog views at histories and dimensions")
     build.set_defaults(command=_build)
@@ -46,6 +47,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", help="new folder for the result as Parquet; default: show its first rows")
     run.set_defaults(command=_run)
 
+    stream = commands.add_parser("stream", help="run one streaming job, resuming where it stopped")
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("--landing", required=True, help="folder in which the source's files arrive")
+    stream.add_argument("--target", required=True, help=target_help)
+    stream.add_argument("--once", action="store_true", help="stop when the files that have arrived are done")
+    stream.set_defaults(command=_stream)
+
     commands.add_parser("list", help="list the named queries").set_defaults(command=_list)
     return parser
 
@@ -81,6 +89,18 @@ def _run(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _stream(arguments: argparse.Namespace) -> int:
+    spark = start_session()
+    mart = open_mart(spark, arguments.target)
+    configure, source = STREAMS[arguments.job]
+    stream, checkpoint = source.read_stream(spark, arguments.landing), mart.warehouse.path(arguments.job, "checkpoints")
+    if arguments.once:
+        configure(mart).drain(stream, checkpoint)
+    else:
+        configure(mart).start(stream, checkpoint).awaitTermination()
+    return 0
+
+
 def _list(_: argparse.Namespace) -> int:
     for name, query in named_queries().items():
         print(f"{name:40}{inspect.getdoc(query).splitlines()[0]}")

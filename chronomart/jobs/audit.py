@@ -47,7 +47,7 @@ class RunLog:
     def record(self, steps: Sequence[Step], finished: bool = True) -> None:
         progress = {step.entity: step.run_ts.isoformat() for step in steps} if finished else {}
         with self._one_at_a_time:
-            self.table.latest().append(self._rows(steps)).publish(**progress)
+            self.table.latest().append(self._rows(steps)).tidied().publish(**progress)
 
     def _rows(self, steps: Sequence[Step]) -> DataFrame:
         return with_record_time(local_rows(self.table.spark, steps, STEP_COLUMNS)).coalesce(1)

@@ -15,9 +15,9 @@ from chronomart.operators.backfill import backfill
 from chronomart.operators.calendar import Calendar
 from chronomart.operators.checks import check_primary_key, require_empty
 from chronomart.operators.integrity import back_dated
-from chronomart.operators.keys import greatest_key, max_key
+from chronomart.operators.keys import greatest_key
 from chronomart.operators.restatement import ACTION, VANISHED, fit_late_extract
-from chronomart.operators.snapshot import advance, new_versions
+from chronomart.operators.snapshot import advance, issued_up_to, new_versions
 from chronomart.operators.staging import accepted_rows
 from chronomart.session import side_by_side
 from chronomart.sources.scratch import materialize_measured, observe
@@ -58,9 +58,11 @@ class RunChanges(NamedTuple):
 
 
 class StoredHistory:
-    """Open and closed versions are filed apart. A run reads and rewrites only the open ones and appends those
-    it closes, so its cost follows the size of the source and not the length of the history. The last run time
-    and the greatest key are published together with the rows.
+    """A history whose open and closed versions are filed apart.
+
+    A run reads and rewrites only the open ones and appends those it closes, so its cost follows the size of
+    the source and not the length of the history. The last run time and the greatest key are published
+    together with the rows.
     """
 
     def __init__(self, table: Table, spec: HistorySpec):
@@ -88,12 +90,12 @@ class StoredHistory:
 
         The keys of the history that it replaces, and those of `retired` versions, are not issued again.
         """
-        stored, key = self.table.latest(), self.spec.surrogate_key
-        if not key:
-            return stored.replace(versions, _open_or_closed()).publish(**progress).read()
-        versions, seen = observe(versions, last_key=greatest_key(key))
+        stored = self.table.latest()
+        versions, seen = observe(versions, last_key=self._greatest_key())
         draft = stored.replace(versions, _open_or_closed())
-        issued = seen.get["last_key"], stored.progress.get("last_key", 0), max_key(retired, key) if retired else 0
+        issued = [seen.get["last_key"], stored.progress.get("last_key", 0)]
+        if retired is not None:
+            issued.append(issued_up_to(retired, self.spec))
         return draft.publish(last_key=max(issued), rewritten_in=draft.number, **progress).read()
 
     def apply(self, extract: DataFrame, run_ts: datetime | None = None) -> RunChanges:
@@ -119,6 +121,7 @@ class StoredHistory:
         advanced, seen = observe(
             advance(versions, extract, self.spec, run_ts, last_key, extract_rows),
             **{name: F.count_if(F.col(CHANGE_TYPE) == change) for name, change in COUNTED_CHANGES.items()},
+            last_key=self._greatest_key(),
         )
         draft = stored.replace(advanced.drop(CHANGE_TYPE), _open_or_closed(), keep=lambda part: not holds_open(part))
         if self.spec.check_times and stored.exists:
@@ -126,8 +129,8 @@ class StoredHistory:
         return draft.with_progress(
             first_run=stored.progress.get("first_run", run_ts.isoformat()),
             last_run=run_ts.isoformat(),
-            last_key=last_key + seen.get["opened"],
-            changes=seen.get,
+            last_key=max(last_key, seen.get["last_key"]),
+            changes={name: seen.get[name] for name in COUNTED_CHANGES},
         )
 
     def catch_up(
@@ -165,7 +168,9 @@ class StoredHistory:
             staged = stage(screening.accepted(run)).drop(RUN_TS)
             if admits and not admits(run, staged):
                 return self.table.latest()
-            return self.draft(staged, run.run_ts, run.accepted_rows if screening.keys == list(self.spec.keys) else None)
+            # Staging that changes the key may also multiply the rows.
+            staged_rows = run.accepted_rows if screening.keys == list(self.spec.keys) else None
+            return self.draft(staged, run.run_ts, staged_rows)
 
         chores = [partial(screening.quarantine, quarantine)] if quarantine else []
         for run in screening.runs:
@@ -210,6 +215,9 @@ class StoredHistory:
             return stored.read()
         return new_versions(stage(extracts.limit(0)).drop(RUN_TS), self.spec, run_clock())
 
+    def _greatest_key(self) -> Column:
+        return greatest_key(self.spec.surrogate_key or F.lit(0))
+
     def _require_time_to_advance(self, stored: Revision, draft: Revision) -> None:
         written = draft.read(lambda part: part.revision == draft.number)
         require_empty(written.where(~has_duration()), "the rule that a version ends after its start")

@@ -4,10 +4,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from chronomart.functions.comparison import is_complete
-from chronomart.operators.keys import assign_keys
+from chronomart.operators.keys import assign_keys, greatest_key
+from chronomart.operators.rows import not_yet_in
 from chronomart.sources.scratch import observe
 from chronomart.sources.tables import Table
 
@@ -29,10 +29,9 @@ class KeyMap:
         """
         stored = self.table.latest()
         last_key = stored.progress.get("last_key", 0)
-        unseen = batch.where(is_complete(self.keys)).select(*self.keys).distinct()
-        if stored.exists:
-            unseen = unseen.join(stored.read(), list(self.keys), "left_anti")
+        wanted = batch.where(is_complete(self.keys)).select(*self.keys)
+        unseen = not_yet_in(wanted, stored.read(), self.keys) if stored.exists else wanted.distinct()
         numbered = assign_keys(unseen, self.keys, self.surrogate_key, last_key).withColumns(notes)
-        entries, seen = observe(numbered, issued=F.count("*"))
-        stored.append(entries).publish(last_key=last_key + seen.get["issued"])
-        return seen.get["issued"]
+        entries, seen = observe(numbered, last_key=greatest_key(self.surrogate_key))
+        published = stored.append(entries).publish(last_key=max(last_key, seen.get["last_key"]))
+        return published.progress["last_key"] - last_key

@@ -4,7 +4,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
-from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +22,7 @@ from chronomart.sources.tables import Revision, Table
 from chronomart.sources.warehouse import Warehouse
 from chronomart.spec import ROW_ID, RUN_TS, HistorySpec
 
+BAD_KEY_POLICIES = ("quarantine", "skip", "fail")
 SUMMARY_COUNTS = ("source_rows", "rejected_rows", "added", "changed", "deleted", *DimensionSize._fields)
 
 
@@ -87,9 +87,13 @@ class RunPolicy:
             as one that was probably cut short.
     """
 
-    bad_keys: Literal["quarantine", "skip", "fail"] = "quarantine"
+    bad_keys: str = "quarantine"
     max_missing_share: float | None = None
 
+    def __post_init__(self) -> None:
+        if self.bad_keys not in BAD_KEY_POLICIES:
+            raise ValueError(f"bad_keys must be one of {', '.join(BAD_KEY_POLICIES)}")
+
 
 @dataclass(frozen=True)
 class Mart:
@@ -160,10 +164,8 @@ class Mart:
 
     def summary(self) -> DataFrame:
         """One row per entity and run in the log: what came in, what changed, and the dimension's size after."""
-        counts = {name: F.col("counts")[name] for name in SUMMARY_COUNTS}
-        recorded_at = F.col("recorded_at")
-        latest = (F.max_by(count, F.when(count.isNotNull(), recorded_at)).alias(name) for name, count in counts.items())
-        return self.run_log.read().groupBy("entity", RUN_TS).agg(*latest)
+        counts = (F.max(F.col("counts")[name]).alias(name) for name in SUMMARY_COUNTS)
+        return self.run_log.read().groupBy("entity", RUN_TS).agg(*counts)
 
 
 @dataclass(frozen=True)
@@ -179,7 +181,7 @@ class _EntityLoad:
     def run(self, source: str, run_times: Sequence[datetime] | None) -> None:
         entity, mart = self.entity, self.mart
         extracts = entity.extracts(mart.warehouse.spark, source, run_times)
-        screening = Screening(extracts, entity.spec.keys, run_times, after=self.log.last_finished(entity.name))
+        screening = Screening(extracts, entity.spec.keys, run_times, after=self._resume_after())
         quarantine = mart.quarantine_table(entity.source.name) if self.policy.bad_keys == "quarantine" else None
         try:
             mart.history(entity).work_off(screening, entity.stage, quarantine, self._admits, self._finish)
@@ -192,6 +194,11 @@ class _EntityLoad:
             # No run has come yet, but facts can already point to the unknown member.
             mart.dimension(entity).build(mart.history(entity).read_or_empty(extracts, entity.stage))
 
+    def _resume_after(self) -> datetime | None:
+        """Runs before the history's last are done with. That one is taken up again unless it was logged."""
+        logged, applied = self.log.last_finished(self.entity.name), self.mart.history(self.entity).last_run
+        return max(filter(None, [logged, applied and applied - datetime.resolution]), default=None)
+
     def _admits(self, run: Run, staged: DataFrame) -> bool:
         if run.rejected_rows and self.policy.bad_keys == "fail":
             raise CheckFailed(f"the {self.entity.name} extract has null or repeated keys: {run}")
@@ -218,6 +225,7 @@ class _EntityLoad:
         ]
         if was_applied:
             changes = RunChanges.of(history)
+            steps.append(step("quarantine", DONE, run.rejected_rows))
             steps.append(step("snapshot", DONE, sum(changes), {**changes._asdict(), "added": changes.added}))
         if was_applied and self.with_dimension:
             size = self.mart.dimension(self.entity).follow(history)

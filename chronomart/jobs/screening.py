@@ -84,7 +84,7 @@ class Screening:
         done = stored.progress_time("last_run")
         if any(run.rejected_rows for run in self.runs if done is None or run.run_ts > done):
             rows = self.rejected() if done is None else self.rejected().where(F.col(RUN_TS) > instant(done))
-            stored.append(rows).publish(last_run=self.runs[-1].run_ts.isoformat())
+            stored.append(rows).tidied().publish(last_run=self.runs[-1].run_ts.isoformat())
 
     def _count_runs(self) -> list[Run]:
         has_key, rows = is_complete(self.keys), F.col("_rows")

@@ -48,10 +48,10 @@ class Classifier:
         return cls(path)
 
     def score(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the probability that each row's label is true."""
+        """Add the probability that each row's label is true, to six places so that it is repeatable."""
         vectors = FeatureHasher.load(f"{self.path}/features").transform(rows)
         predicted = LogisticRegressionModel.load(f"{self.path}/regression").transform(vectors)
-        return predicted.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
+        return predicted.select(*rows.columns, F.round(vector_to_array(F.col("probability"))[1], 6).alias(name))
 
     def record_quality(self, scored: DataFrame, score: str, table: Table) -> None:
         """Append to `table` how well the scores fit the held-out labels. Rows with no label do not count."""

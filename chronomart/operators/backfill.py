@@ -19,6 +19,7 @@ def backfill(extracts: DataFrame, spec: HistorySpec, runs: Calendar) -> DataFram
     """
     if spec.changed:
         raise ValueError("a custom change rule depends on the open version, so it must be applied run by run")
+    spec.require_free_names(extracts.columns)
     in_order = Window.partitionBy(*spec.keys).orderBy(RUN_TS)
     run_ts = F.col(RUN_TS)
     next_run = runs.after(run_ts) if spec.close_missing else instant(None)

@@ -1,7 +1,7 @@
 """Grouping ids that are linked, directly or by chains of any length, through shared values.
 
 Uses the alternating star operations of Kiveris et al., "Connected Components in MapReduce and Beyond"
-(2014). They never add edges, and the number of rounds is polylogarithmic even for a single long chain.
+(2014). They never add edges, and the number of passes is polylogarithmic even for a single long chain.
 """
 
 from collections.abc import Mapping

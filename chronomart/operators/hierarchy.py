@@ -1,7 +1,7 @@
 """Parent-child hierarchies of any depth, which may be broken or run in circles.
 
 Every walk uses pointer doubling: a node that has looked `n` steps up takes over what the node there has
-seen, and so has looked `2n` steps up. The number of rounds grows with the logarithm of the depth. Each round
+seen, and so has looked `2n` steps up. The number of passes grows with the logarithm of the depth. Each pass
 is written to the shared scratch folder and works only on the nodes that are not finished.
 """
 
@@ -50,7 +50,7 @@ class Hierarchy:
             )
             finished.append(walks.where(F.isnull(NEXT)))
             walks, counts = materialize_measured(doubled.drop("_ahead"), walks=F.count("*"), going=F.count(NEXT))
-            # While a chain that ends is being walked, every round finishes some node on it.
+            # While a chain that ends is being walked, every pass finishes some node on it.
             if counts["going"] in (0, counts["walks"]):
                 break
         outcome = {"status": F.coalesce("status", F.lit(CYCLE)), "depth": F.when(F.isnull(NEXT), F.col("depth"))}
@@ -74,7 +74,7 @@ class Hierarchy:
         """Each measure summed over a node and all nodes that lead up to it, each of them once.
 
         Sums are handed up, not expanded into pairs of ancestor and descendant, so a deep chain costs no more
-        rows than a flat one. In each round a node holds the sums of the `n` levels from itself down, and
+        rows than a flat one. In each pass a node holds the sums of the `n` levels from itself down, and
         hands them to the node `n` steps up.
         """
         own = self._start(nodes, _least=F.col(self.node), **{name: F.col(name) for name in measures})
@@ -98,7 +98,7 @@ class Hierarchy:
         on_circle = F.isnotnull(NEXT) & F.col("_reached")
         results = [rows.select(columns) for rows in (*settled, state.where(~on_circle))]
         if counts["going"]:
-            # Sums that go round a circle count nodes again. Its nodes all lead the same team: everyone whose
+            # Sums that go around a circle count nodes again. Its nodes all lead the same team: everyone whose
             # chain ends in that circle.
             circle = [*self.scope, "_circle"]
             members = own.join(state.where(F.isnotnull(NEXT)).select(*self._identity, "_circle"), self._identity)
@@ -124,7 +124,7 @@ class Hierarchy:
         return walks.join(targets, [*self.scope, NEXT]).select(*walks.columns, "_ahead")
 
     def _hand_up(self, walks: DataFrame, measures: Sequence[str]) -> DataFrame:
-        """One round of `totals`. A manager of many is a hot key here, which partial aggregation absorbs."""
+        """One pass of `totals`. A manager of many is a hot key here, which partial aggregation absorbs."""
         moved = self._look_ahead(walks).select(
             *self._identity,
             *measures,

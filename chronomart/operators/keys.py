@@ -14,14 +14,9 @@ from chronomart.sources.scratch import materialize_measured
 POSITION_BITS = 33
 
 
-def greatest_key(name: str) -> Column:
+def greatest_key(key: Column | str) -> Column:
     """Aggregate: the greatest key, or 0 if there are no rows."""
-    return F.coalesce(F.max(name), F.lit(0)).cast("bigint")
-
-
-def max_key(rows: DataFrame, name: str) -> int:
-    """The greatest key issued so far. Closed versions count, so that no key is used twice."""
-    return rows.agg(greatest_key(name)).first()[0]
+    return F.coalesce(F.max(key), F.lit(0)).cast("bigint")
 
 
 def assign_keys(
@@ -34,7 +29,7 @@ def assign_keys(
     has counted `at_most` so many rows that they fit one range, no ranges need to be measured.
     """
     if at_most is not None and at_most <= SINGLE_RANGE_ROWS.get(rows.sparkSession):
-        placed = _count_within_ranges(rows.coalesce(1), order).withColumn("_offset", F.lit(0))
+        placed = _count_within_ranges(rows.repartitionByRange(1, *order), order).withColumn("_offset", F.lit(0))
     else:
         placed = _with_offsets(_count_within_ranges(rows.repartitionByRange(*order), order))
     key = F.col("_position") + F.col("_offset") + (after + 1)

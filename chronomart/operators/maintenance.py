@@ -16,7 +16,7 @@ from chronomart.operators.intervals import chain_identical
 from chronomart.operators.joins import lookup
 from chronomart.operators.keys import assign_keys
 from chronomart.operators.ordering import following
-from chronomart.operators.snapshot import last_key, stamp_versions
+from chronomart.operators.snapshot import issued_up_to, stamp_versions
 from chronomart.spec import CHANGE_HASH, VALID_FROM, VALID_TO, HistorySpec
 
 REMOVED_FOR = "removed_for"
@@ -89,4 +89,4 @@ def placeholder_versions(mentions: DataFrame, history: DataFrame, spec: HistoryS
     `mentions` has one row per key. Surrogate keys continue the history's, in order of business key.
     """
     unseen = mentions.join(history.select(*spec.keys).distinct(), list(spec.keys), "left_anti")
-    return stamp_versions(assign_keys(unseen, spec.keys, spec.surrogate_key, last_key(history, spec)), spec, start)
+    return stamp_versions(assign_keys(unseen, spec.keys, spec.surrogate_key, issued_up_to(history, spec)), spec, start)

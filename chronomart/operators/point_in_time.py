@@ -62,7 +62,7 @@ class Timeline:
         return found.drop("_moment", "_cell", *pieces.columns)
 
     def _into_small_cells(self, spans: DataFrame) -> DataFrame:
-        """Split crowded cells until none is left. Each round makes them 32 times shorter."""
+        """Split crowded cells until none is left. Each pass makes them 32 times shorter."""
         limit = VERSIONS_PER_CELL.get(spans.sparkSession)
         earliest, latest = F.min(F.least("_from", "_to")), F.max(F.greatest("_from", "_to"))
         small = []

@@ -12,7 +12,7 @@ from chronomart.operators.intervals import chain_identical
 from chronomart.operators.keys import assign_keys
 from chronomart.operators.ordering import Ordering
 from chronomart.operators.rows import union_all
-from chronomart.operators.snapshot import last_key, stamp_versions
+from chronomart.operators.snapshot import issued_up_to, stamp_versions
 from chronomart.sources.scratch import materialize_measured
 from chronomart.spec import VALID_FROM, VALID_TO, HistorySpec
 
@@ -79,6 +79,6 @@ def fit_late_extract(
     values = [F.min_by(name, VALID_FROM).alias(name) for name in columns if name not in spec.keys]
     corrected = chained.groupBy(*spec.keys, "_chain").agg(*values, latest_end().alias(VALID_TO))
 
-    after = last_key(history, spec) if after is None else after
+    after = issued_up_to(history, spec) if after is None else after
     restated = restate(affected, corrected.select(*columns, f"_chain.{VALID_FROM}", VALID_TO), spec, after)
     return history.where(~is_affected).withColumn(ACTION, F.lit(KEPT)).unionByName(restated)

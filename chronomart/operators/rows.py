@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StructType, TimestampNTZType
 
 from chronomart.functions.comparison import comparable, holds_map
+from chronomart.functions.time import constant
 
 FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampNTZType)
 
@@ -43,6 +44,16 @@ def upsert(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame
     return kept.unionByName(rows, allowMissingColumns=True)
 
 
+def not_yet_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each key of a batch that a large, growing table does not hold.
+
+    Keys mostly ascend with time, so the batch's bounds let Parquet statistics rule out the older files unread.
+    """
+    low, high = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
+    nearby = stored.where(F.col(keys[0]).between(constant(low), constant(high)))
+    return rows.dropDuplicates(list(keys)).join(nearby, list(keys), "left_anti").select(rows.columns)
+
+
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Shuffle stored rows by `columns` if they lie in too few files to keep all cores busy with costly work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -15,7 +15,7 @@ from chronomart.functions.comparison import comparison_key, fields_differ, is_co
 from chronomart.functions.time import instant
 from chronomart.functions.validity import CURRENT, NOT_CURRENT, current_flag, is_open, version_id
 from chronomart.operators.joins import lookup
-from chronomart.operators.keys import assign_keys, max_key
+from chronomart.operators.keys import assign_keys, greatest_key
 from chronomart.operators.rows import widen
 from chronomart.spec import (
     CHANGE_TYPE,
@@ -42,7 +42,7 @@ def snapshot(history: DataFrame | None, extract: DataFrame, spec: HistorySpec, r
     """
     if history is None:
         return new_versions(extract, spec, run_ts)
-    advanced = advance(open_versions(history), extract, spec, run_ts, last_key(history, spec)).drop(CHANGE_TYPE)
+    advanced = advance(open_versions(history), extract, spec, run_ts, issued_up_to(history, spec)).drop(CHANGE_TYPE)
     return advanced.unionByName(widen(history.where(~is_open()), advanced.schema))
 
 
@@ -77,7 +77,7 @@ def change_set(history: DataFrame, extract: DataFrame, spec: HistorySpec, run_ts
 def detect_inserts(history: DataFrame, extract: DataFrame, spec: HistorySpec, run_ts: datetime) -> DataFrame:
     """The 'insert' rows of a change set: new versions, with the keys that a real run would issue."""
     rows = unrecorded_rows(open_versions(history), extract, spec, run_ts)
-    added = new_versions(rows, spec, run_ts, last_key(history, spec))
+    added = new_versions(rows, spec, run_ts, issued_up_to(history, spec))
     return added.select(F.lit(INSERT).alias(CHANGE_TYPE), "*")
 
 
@@ -114,6 +114,7 @@ def new_versions(
     rows: DataFrame, spec: HistorySpec, run_ts: datetime, after: int = 0, at_most: int | None = None
 ) -> DataFrame:
     """Make each row an open version. Surrogate keys continue from `after`, in order of the business key."""
+    spec.require_free_names(rows.columns)
     keyed = assign_keys(rows, spec.keys, spec.surrogate_key, after, at_most) if spec.surrogate_key else rows
     return stamp_versions(keyed, spec, version_start(spec, instant(run_ts)))
 
@@ -151,8 +152,9 @@ def has_changed(spec: HistorySpec, old: Column, new: Column, extract_schema: Str
     return fields_differ(old, new, _compared_fields(spec, extract_schema), spec.unordered)
 
 
-def last_key(history: DataFrame, spec: HistorySpec) -> int:
-    return max_key(history, spec.surrogate_key) if spec.surrogate_key else 0
+def issued_up_to(history: DataFrame, spec: HistorySpec) -> int:
+    """The greatest surrogate key so far. Closed versions count, so that no key is used twice."""
+    return history.agg(greatest_key(spec.surrogate_key)).first()[0] if spec.surrogate_key else 0
 
 
 def _compared_fields(spec: HistorySpec, extract_schema: StructType) -> list[StructField]:
@@ -165,6 +167,7 @@ def _compared_fields(spec: HistorySpec, extract_schema: StructType) -> list[Stru
 
 def _compare(versions: DataFrame, extract: DataFrame, spec: HistorySpec, run_ts: datetime) -> DataFrame:
     """Give each open version its extract row `_new` and, if it is outdated, a `change_type` and an `_end`."""
+    spec.require_free_names(extract.columns)
     clock = instant(run_ts)
     versions = widen(versions, extract.schema)
     unknown = [name for name in spec.tracked or () if name not in versions.columns]

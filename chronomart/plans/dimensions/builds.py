@@ -1,10 +1,12 @@
 """Building and refreshing the employee and supplier dimensions, and the mart as a whole."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronomart.jobs.mart import Entity
 from chronomart.operators.dimension import UNKNOWN_KEY, dimension_rows, unknown_member
 from chronomart.operators.lifecycle import with_previous_and_latest
 from chronomart.operators.rows import latest_rows, without_columns
@@ -22,9 +24,15 @@ from chronomart.spec import ROW_ID, RUN_TS
 BUILD_TIME = datetime(2024, 1, 1)
 
 
-def sales_mart_build(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def sales_mart_build(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    entities: Sequence[Entity] = ENTITIES,
+    run_times: Sequence[datetime] | None = None,
+) -> DataFrame:
     """Build the whole mart: stage, test and snapshot both entities, refresh their dimensions, log each run."""
-    return open_mart(spark, target).build(data_dir, ENTITIES)
+    return open_mart(spark, target).build(data_dir, entities, run_times)
 
 
 def dim_employee_build(

@@ -14,6 +14,7 @@ from chronomart.operators.joins import lookup
 from chronomart.operators.lifecycle import latest_values
 from chronomart.operators.maintenance import placeholder_versions
 from chronomart.operators.point_in_time import MatchOutcomes, VersionKeys
+from chronomart.operators.rows import not_yet_in
 from chronomart.plans.sales import (
     ORDER_LINES,
     SUPPLIER,
@@ -37,6 +38,17 @@ def yearly_batches(lines: DataFrame) -> dict[int, DataFrame]:
     return {year: by_year.where(F.col("load_year") == year).drop("load_year") for year in sorted(found["years"])}
 
 
+def order_line_facts_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Bring the order line facts up to date: correct the stored ones' keys, then load the lines that are new."""
+    mart, lines = open_mart(spark, target), ORDER_LINES.read(spark, data_dir)
+    facts, dimensions = order_line_facts(mart), per_stored_history(spark, data_dir, VersionKeys, mart).values()
+    if facts.table.latest().exists:
+        for dimension in dimensions:
+            facts.rekey(dimension)
+        lines = not_yet_in(lines, facts.read(), facts.keys)
+    return facts.load_all([lines], dimensions)
+
+
 def order_line_dense_keys(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Give every order line a dense key, one yearly batch after another, each continuing from the last."""
     keys = ["order_id", "line_number"]

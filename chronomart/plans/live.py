@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from chronomart.jobs.mart import Mart
 from chronomart.operators.point_in_time import VersionKeys
-from chronomart.plans.sales import EMPLOYEE, LIVE_EMPLOYEES, SUPPLIER, SUPPLIER_CHANGES, SUPPLIER_LOG
+from chronomart.plans.sales import EMPLOYEE, LIVE_EMPLOYEES, ORDER_LINES, SUPPLIER, SUPPLIER_CHANGES, SUPPLIER_LOG
 from chronomart.sources.declared import Source
 from chronomart.spec import ROW_ID, RUN_TS
 from chronomart.streaming.changes import ChangeHistory, EditBursts, SourceMirror
@@ -61,13 +61,27 @@ def supplier_edit_bursts(mart: Mart) -> EditBursts:
     return EditBursts(mart.snapshot_table(name), _change_ledger(mart, name), SUPPLIER_LOG, SUPPLIER.names)
 
 
-def employee_revenue(mart: Mart, employee_history: DataFrame) -> TotalsByVersion:
-    """Sums arriving order lines per month and per employee version that was valid when they were ordered."""
+def employee_revenue(mart: Mart, employee_history: DataFrame | None = None) -> TotalsByVersion:
+    """Sums arriving order lines per month and per employee version that was valid when they were ordered.
+
+    The versions are those of `employee_history`, by default the mart's own, as it stands at the start.
+    """
     name = "employee_monthly_revenue"
     ledger = Ledger(mart.warehouse.table(name, LEDGER_SCHEMA), "line_id")
-    versions = VersionKeys(employee_history, EMPLOYEE.spec)
+    versions = VersionKeys(employee_history or mart.history(EMPLOYEE).read(), EMPLOYEE.spec)
     return TotalsByVersion(mart.published_table(name), ledger, versions, time="ordered_at", amount="amount")
 
 
 def _change_ledger(mart: Mart, name: str) -> Ledger:
     return Ledger(mart.warehouse.table(name, LEDGER_SCHEMA), SUPPLIER_LOG.position)
+
+
+# Each job by name, with the source whose files it reads.
+STREAMS = {
+    "employee_dimension": (employee_dimension, ARRIVING_EMPLOYEES),
+    "employee_revenue": (employee_revenue, ORDER_LINES),
+    "supplier_change_monitor": (supplier_change_monitor, SUPPLIER_CHANGES),
+    "supplier_edit_bursts": (supplier_edit_bursts, SUPPLIER_CHANGES),
+    "supplier_mirror": (supplier_mirror, SUPPLIER_CHANGES),
+    "supplier_name_history": (supplier_name_history, SUPPLIER_CHANGES),
+}

@@ -28,7 +28,8 @@ def history_compaction(spark: SparkSession, data_dir: str, target: str | None =
     mart = open_mart(spark, target)
     history = stored_history(spark, data_dir, EMPLOYEE, mart)
     planned = materialize(plan_compaction(history, EMPLOYEE.spec, EMPLOYEE.names))
-    key_map = mart.snapshot_table("employee_key_map").write(planned.select("employee_key", "employee_id", KEPT_KEY))
+    key_map = planned.select("employee_key", "employee_id", KEPT_KEY)
+    mart.snapshot_table("employee_key_map").upsert(key_map, ["employee_key"])
     compacted = mart.history(EMPLOYEE).replace(compact(planned, EMPLOYEE.spec), retired=key_map)
     return lookup(key_map, compacted.select(F.col("employee_key").alias(KEPT_KEY), VALID_FROM, VALID_TO), [KEPT_KEY])
 

@@ -35,6 +35,7 @@ from chronomart.plans.sales import (
     newest_extract,
     open_mart,
     per_stored_history,
+    stored_history,
 )
 from chronomart.session import side_by_side
 from chronomart.spec import CHANGE_HASH, ROW_ID, RUN_TS, HistorySpec
@@ -62,11 +63,18 @@ SOURCE_RULES = (
 def run_key_tests(
     spark: SparkSession, data_dir: str, target: str | None = None, entities: Sequence[Entity] = ENTITIES
 ) -> RuleReport:
-    """Test the newest extracts and both dimensions, audit the outcomes, and tell whether all passed."""
-    mart = open_mart(spark, target)
-    staged = {f"stg_{each.name}": each.stage(newest_extract(each.extracts(spark, data_dir))) for each in entities}
-    built = {f"dim_{name}": rows for name, rows in per_stored_history(spark, data_dir, build_dimension, mart).items()}
-    return record_rule_outcomes(mart.audit_table("key_tests"), checks.evaluate_rules(KEY_TESTS, staged | built))
+    """Test the newest extracts and the dimensions, audit the outcomes, and tell whether all passed.
+
+    A dimension that the mart has not published yet is tested as a full build would give it.
+    """
+    mart, models = open_mart(spark, target), {}
+    for entity in entities:
+        models[f"stg_{entity.name}"] = entity.stage(newest_extract(entity.extracts(spark, data_dir)))
+        if mart.dimension(entity).exists:
+            models[f"dim_{entity.name}"] = mart.dimension(entity).read()
+        else:
+            models[f"dim_{entity.name}"] = build_dimension(stored_history(spark, data_dir, entity, mart), entity.spec)
+    return record_rule_outcomes(mart.audit_table("key_tests"), checks.evaluate_rules(KEY_TESTS, models))
 
 
 def declared_key_tests(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -1,8 +1,11 @@
 """The name histories of employees and suppliers: first load, nightly run, staged merge, restart and rebuild."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chronomart.jobs.mart import Entity, RunPolicy
+from chronomart.jobs.screening import Screening
 from chronomart.operators.changelog import history_from_changes
 from chronomart.operators.merge import apply_changes, change_outcomes
 from chronomart.operators.snapshot import change_set
@@ -20,7 +23,7 @@ from chronomart.plans.sales import (
     open_mart,
     stored_history,
 )
-from chronomart.spec import CHANGE_HASH, CHANGE_TYPE, UPDATED_AT, VALID_TO, VERSION_ID, HistorySpec
+from chronomart.spec import CHANGE_HASH, CHANGE_TYPE, RUN_TS, UPDATED_AT, VALID_TO, VERSION_ID, HistorySpec
 
 LOGGED_SUPPLIER = HistorySpec(
     keys=SUPPLIER.spec.keys, tracked=("supplier_name", "credit_limit", "buyer_id"), surrogate_key="supplier_key"
@@ -43,23 +46,33 @@ def employee_initial_load(spark: SparkSession, data_dir: str, target: str | None
     return open_mart(spark, target).snapshot(EMPLOYEE, extracts, latest_run(extracts))
 
 
-def employee_snapshot_run(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """One nightly run: merge the next employee extract into the history of earlier years."""
+def employee_snapshot_run(
+    spark: SparkSession, data_dir: str, target: str | None = None, run_ts: datetime | None = None
+) -> DataFrame:
+    """One nightly run: merge the employee extract of `run_ts`, or the oldest, into the history of earlier years."""
     mart, extracts = open_mart(spark, target), EMPLOYEE.extracts(spark, data_dir)
     mart.history(EMPLOYEE).adopt(EMPLOYEE_HISTORY.read(spark, data_dir))
-    return mart.snapshot(EMPLOYEE, extracts, earliest_run(extracts)).drop(VERSION_ID)
+    return mart.snapshot(EMPLOYEE, extracts, [run_ts] if run_ts else earliest_run(extracts)).drop(VERSION_ID)
 
 
 def supplier_snapshot_restart(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """A recovery drill: catch the supplier history up, with one stop between writing a run and publishing it."""
-    stopped = open_mart(spark, target)
+    """A recovery drill: catch the supplier history up, stopping once between writing a run and publishing it.
+
+    The restart knows only what is stored. It skips the finished runs and never reads the abandoned output.
+    """
+    stopped, extracts = open_mart(spark, target), SUPPLIER.extracts(spark, data_dir)
     history = stopped.history(SUPPLIER)
     history.adopt(SUPPLIER_HISTORY.read(spark, data_dir))
-    if history.last_run is None:
-        history.draft(*next_extract(spark, data_dir, SUPPLIER))
+    screening = Screening(extracts, SUPPLIER.spec.keys, after=history.last_run)
+    screening.quarantine(stopped.quarantine_table(SUPPLIER.source.name))
+    started = screening.runs[: len(screening.runs) // 2 + 1]
+    for run in started:
+        written = history.draft(SUPPLIER.stage(screening.accepted(run)).drop(RUN_TS), run.run_ts, run.accepted_rows)
+        if run != started[-1]:
+            written.publish()
 
     restarted = open_mart(spark, stopped.warehouse.root)
-    return restarted.snapshot(SUPPLIER, SUPPLIER.extracts(spark, data_dir)).drop(VERSION_ID, UPDATED_AT)
+    return restarted.snapshot(SUPPLIER, extracts).drop(VERSION_ID, UPDATED_AT)
 
 
 def supplier_build_gated(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

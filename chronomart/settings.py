@@ -32,3 +32,6 @@ TEXTS_PER_BUCKET = Setting("spark.chronomart.textsPerBucket", 200, minimum=1)
 
 # An upsert rewrites a table of up to this size whole, instead of finding the parts it affects.
 SMALL_TABLE_BYTES = Setting("spark.chronomart.smallTableBytes", 8 * 1024 * 1024)
+
+# Logs and ledgers merge their small parts after this many appends.
+APPENDS_PER_MERGE = Setting("spark.chronomart.appendsPerMerge", 50, minimum=1)

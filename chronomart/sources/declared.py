@@ -6,6 +6,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from chronomart.sources.tables import Table
+
 CATALOG_PREFIX = "catalog:"
 SELF_DESCRIBING_FORMATS = ("parquet", "orc")
 
@@ -30,7 +32,9 @@ class Source:
     def read(self, spark: SparkSession, location: str, columns: Sequence[str] | None = None) -> DataFrame:
         """Read `columns`, or all declared ones, in their declared types.
 
-        `location` is a folder that holds `<name>.<format>`, or `catalog:<schema>` for a catalog table.
+        `location` is a folder that holds the files `<name>.<format>` or a stored table `<name>`, or else
+        `catalog:<schema>` for a catalog table.
+
         A missing column is an error: read as nulls, it would look like an edit to every row. Text formats
         carry no schema to check, so there a line that does not fit the declared one fails the job.
         """
@@ -53,6 +57,9 @@ class Source:
     def _load(self, spark: SparkSession, location: str) -> DataFrame:
         if location.startswith(CATALOG_PREFIX):
             return spark.table(f"{location.removeprefix(CATALOG_PREFIX)}.{self.name}")
+        stored = Table(spark, f"{location}/{self.name}")
+        if stored.latest().exists:
+            return stored.read()
         reader = spark.read.format(self.format)
         if self.format not in SELF_DESCRIBING_FORMATS:
             reader = reader.schema(self.schema).options(mode="FAILFAST", enforceSchema=False)

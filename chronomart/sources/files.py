@@ -16,9 +16,12 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._at(name))
+
     def children(self, name: str) -> list[str]:
         """The sorted names in a subfolder, without hidden ones; none if it does not exist."""
-        if not self._files.exists(self._at(name)):
+        if not self.has(name):
             return []
         names = (status.getPath().getName() for status in self._files.listStatus(self._at(name)))
         return sorted(child for child in names if not child.startswith((".", "_")))

@@ -12,6 +12,7 @@ of a job that stopped before publishing is never read.
 
 from __future__ import annotations
 
+import bisect
 import dataclasses
 import json
 import uuid
@@ -25,13 +26,19 @@ from pyspark.sql.types import StructType
 
 from chronomart.functions.time import constant
 from chronomart.operators.rows import upsert
-from chronomart.settings import SMALL_TABLE_BYTES
+from chronomart.settings import APPENDS_PER_MERGE, SMALL_TABLE_BYTES
 from chronomart.sources.files import Folder
 from chronomart.sources.local import local_rows
 from chronomart.sources.scratch import observe
 
 LABEL_COLUMN = "part_label"
 
+# The label of parts that remember deleted rows for the writing job. Other readers do not see them.
+TOMBSTONES = "tombstones"
+
+# Parts of this size gain nothing from being merged with others.
+FULL_PART_BYTES = 1 << 30
+
 
 class ConcurrentWrite(RuntimeError):
     """Another job published the table after this one read it. Running the job again is safe."""
@@ -48,6 +55,10 @@ class Part(NamedTuple):
 PartFilter = Callable[[Part], bool]
 
 
+def is_visible(part: Part) -> bool:
+    return part.label != TOMBSTONES
+
+
 @dataclasses.dataclass(frozen=True)
 class Revision:
     """One state of a table. Writing gives a draft of the next, which readers see only after `publish`."""
@@ -116,6 +127,22 @@ class Revision:
         survivors = grown.read(lambda part: part in affected).join(new_keys, list(keys), "left_anti")
         return grown.replace(survivors.select(complete.columns), label, keep=lambda part: part not in affected)
 
+    def tidied(self, up_to: int | None = None) -> Revision:
+        """This draft, on every so many revisions with the small parts that appends have left merged into one.
+
+        Only parts without a label, written `up_to` some revision, are merged. The result counts as written
+        with the newest of them, so a reader that had come that far does not take it for new.
+        """
+        if self.number % APPENDS_PER_MERGE.get(self.table.spark):
+            return self
+        eligible = (part for part in self.parts if part.label is None and (up_to is None or part.revision <= up_to))
+        small = {part for part in eligible if self.table.folder.size(part.folder) < FULL_PART_BYTES}
+        if len(small) < 2:
+            return self
+        rows = self.read(lambda part: part in small).hint("rebalance")
+        merged = self._write_parts(rows, None, max(part.revision for part in small))
+        return dataclasses.replace(self, parts=(*merged, *(part for part in self.parts if part not in small)))
+
     def with_progress(self, **progress: Any) -> Revision:
         """Note JSON values that say how far the writing job has come. They are published with the rows."""
         return dataclasses.replace(self, progress={**self.progress, **progress})
@@ -127,7 +154,7 @@ class Revision:
         published = dataclasses.replace(self.with_progress(**progress), is_draft=False)
         listing = {"schema": self.schema.jsonValue(), "parts": self.parts, "progress": published.progress}
         try:
-            self.table.folder.create_text(f"published/{self.number:010d}.json", json.dumps(listing))
+            self.table.folder.create_text(_listing_name(self.number), json.dumps(listing))
         except FileExistsError as error:
             raise ConcurrentWrite(f"revision {self.number} of {self.table.path} exists already") from error
         return published
@@ -170,23 +197,22 @@ class Table:
 
     def latest(self) -> Revision:
         """The published state, or an empty revision 0 if nothing has been published."""
-        names = self.folder.children("published")
-        if not names:
+        number = self._last_number()
+        if not number:
             return Revision(self)
-        listing = json.loads(self.folder.read_text(f"published/{names[-1]}"))
-        number = int(names[-1].removesuffix(".json"))
+        listing = json.loads(self.folder.read_text(_listing_name(number)))
         parts = tuple(Part(*part) for part in listing["parts"])
         return Revision(self, number, StructType.fromJson(listing["schema"]), parts, listing["progress"])
 
     def read(self) -> DataFrame:
-        return self.latest().read()
+        return self.latest().read(is_visible)
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Replace the table, and return the rows read back."""
         return self.latest().replace(rows).publish().read()
 
     def append(self, rows: DataFrame) -> None:
-        self.latest().append(rows).publish()
+        self.latest().append(rows).tidied().publish()
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self.latest().upsert(rows, keys).publish()
@@ -200,3 +226,18 @@ class Table:
             candidates = inside if used.intersection(inside) else [write]
             unused += [f"{self.path}/{folder}" for folder in candidates if folder not in used]
         return unused
+
+    def _last_number(self) -> int:
+        """Revisions are numbered without gaps, so the last is found by bisection and not by listing them all."""
+
+        def is_free(number: int) -> bool:
+            return not self.folder.has(_listing_name(number))
+
+        limit = 1
+        while not is_free(limit):
+            limit *= 2
+        return bisect.bisect_left(range(1, limit), True, lo=limit // 2, key=is_free)
+
+
+def _listing_name(number: int) -> str:
+    return f"published/{number:010d}.json"

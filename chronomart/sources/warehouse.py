@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from chronomart.sources.scratch import scratch_path
-from chronomart.sources.tables import Table
+from chronomart.sources.tables import Revision, Table, is_visible
 
 
 @dataclass(frozen=True)
@@ -38,20 +38,21 @@ class Warehouse:
         `comments` describes columns. Call this again after a run to move the view to the new state.
         """
         revision = self.table(name, schema).latest()
-        fields = revision.read().schema
-        if revision.parts:
-            folders = f"{revision.table.path}/{{{','.join(part.folder for part in revision.parts)}}}"
-            columns = ", ".join(_identifier(field.name) for field in fields)
-            query = f"SELECT {columns} FROM parquet.{_identifier(folders)} WITH (mergeSchema = true)"
-        else:
-            nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) {_identifier(f.name)}" for f in fields)
-            query = f"SELECT {nulls} WHERE false"
-        described = ", ".join(
-            f"{_identifier(column)} COMMENT {_text((comments or {}).get(column, ''))}" for column in fields.names
-        )
+        columns = revision.read().columns
+        described = (f"{_identifier(column)} COMMENT {_text((comments or {}).get(column, ''))}" for column in columns)
         database = _identifier(self.schema_name(schema))
+        view = f"{database}.{_identifier(name)} ({', '.join(described)})"
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {database}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{_identifier(name)} ({described}) AS {query}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select_all(revision)}")
+
+
+def _select_all(revision: Revision) -> str:
+    fields, folders = revision.schema, ",".join(part.folder for part in revision.parts if is_visible(part))
+    if not folders:
+        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) {_identifier(field.name)}" for field in fields)
+        return f"SELECT {', '.join(nulls)} WHERE false"
+    files = _identifier(revision.table.path + "/{" + folders + "}")
+    return f"SELECT {', '.join(map(_identifier, fields.names))} FROM parquet.{files} WITH (mergeSchema = true)"
 
 
 def _identifier(name: str) -> str:

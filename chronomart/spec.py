@@ -89,6 +89,13 @@ class HistorySpec:
     def bookkeeping_columns(self) -> list[str]:
         return [CHANGE_TYPE, *self.key_column, VERSION_ID, *self.validity_columns]
 
+    def require_free_names(self, columns: Iterable[str]) -> None:
+        """Refuse source columns that the history's own columns would overwrite."""
+        taken = {name.lower() for name in self.bookkeeping_columns}
+        clashes = [name for name in columns if name.lower() in taken]
+        if clashes:
+            raise ValueError(f"rename the source columns {', '.join(clashes)}: the history uses these names itself")
+
     def source_columns(self, columns: Iterable[str]) -> list[str]:
         """Those of `columns` that come from the source, the business key included."""
         return [name for name in columns if name not in self.bookkeeping_columns]

@@ -18,9 +18,8 @@ from chronomart.operators.joins import lookup
 from chronomart.operators.keys import greatest_key
 from chronomart.operators.ordering import in_key_order
 from chronomart.operators.restatement import ACTION, VANISHED, restate
-from chronomart.session import side_by_side
 from chronomart.sources.scratch import materialize, materialize_measured, observe
-from chronomart.sources.tables import Part, PartFilter, Revision, Table
+from chronomart.sources.tables import TOMBSTONES, Part, PartFilter, Revision, Table
 from chronomart.spec import VALID_FROM, VALID_TO, HistorySpec
 from chronomart.streaming.job import UNDATED, Ledger, StreamJob, month_label, months_in
 
@@ -29,7 +28,10 @@ COMMIT_DATE = "commit_date"
 
 @dataclass(frozen=True)
 class SourceMirror(StreamJob):
-    """Keeps each key's last change. Deletes stay as tombstones, so an older change cannot revive a key."""
+    """Keeps each key's last change, as a live table that a `Source` can read.
+
+    Deletes are remembered out of sight, so that an older change cannot revive a key.
+    """
 
     table: Table
     log: ChangeLog
@@ -39,11 +41,12 @@ class SourceMirror(StreamJob):
         changes = batch.drop(self.log.arrival)
         if stored.exists:
             changes = changes.unionByName(stored.read().join(batch.select(keys).distinct(), keys, "left_semi"))
-        stored.upsert(last_changes(changes, self.log), keys).publish()
+        label = F.when(self.log.is_delete(), TOMBSTONES).otherwise("live")
+        stored.upsert(last_changes(changes, self.log), keys, label).publish()
 
     def read(self) -> DataFrame:
         log, mirrored = self.log, self.table.read()
-        return mirrored.where(~log.is_delete()).select(*log.keys, log.position, *log.value_columns(mirrored), log.time)
+        return mirrored.select(*log.keys, log.position, *log.value_columns(mirrored), log.time)
 
 
 @dataclass(frozen=True)
@@ -66,16 +69,15 @@ class ChangeHistory(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Spark pushes filters on dates down to Parquet statistics, but not those on times without a zone.
-        self.ledger.admit(batch.withColumn(COMMIT_DATE, F.to_date(self.log.time)))
-        feeds = (self.table, self._merge), (self.quarantine, self._set_aside)
-        side_by_side(self.table.spark, [partial(self.ledger.feed, *feed) for feed in feeds])
+        dated = batch.withColumn(COMMIT_DATE, F.to_date(self.log.time))
+        self.ledger.deliver(dated, {self.table: self._merge, self.quarantine: self._set_aside})
 
     def read(self) -> DataFrame:
         history = self.stage(self.table.read()) if self.stage else self.table.read()
         return history.select(self.spec.history_columns(history.columns))
 
     def _set_aside(self, stored: Revision, arrivals: DataFrame) -> Revision:
-        return stored.append(arrivals.where(~is_complete(self.log.keys)).drop(COMMIT_DATE))
+        return stored.append(arrivals.where(~is_complete(self.log.keys)).drop(COMMIT_DATE)).tidied()
 
     def _merge(self, stored: Revision, arrivals: DataFrame) -> Revision:
         log, spec = self.log, self.spec
@@ -135,8 +137,8 @@ class EditBursts(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         log = self.log
         keyed = batch.where(is_complete(log.keys))
-        self.ledger.admit(keyed.select(log.position, *log.keys, log.op, log.time, *self.columns))
-        self.ledger.feed(self.table, self._merge)
+        changes = keyed.select(log.position, *log.keys, log.op, log.time, *self.columns)
+        self.ledger.deliver(changes, {self.table: self._merge})
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -1,28 +1,33 @@
 """What all streaming jobs share: running over micro-batches, and counting each row exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chronomart.functions.time import month_of
+from chronomart.operators.rows import not_yet_in
+from chronomart.session import side_by_side
 from chronomart.sources.scratch import short_lived_scratch
 from chronomart.sources.tables import Revision, Table
 
 # The label of rows without a time. It sorts after every month.
 UNDATED = "undated"
 
+# Works new rows into a table, and returns the draft.
+Merge = Callable[[Revision, DataFrame], Revision]
+
 
 class StreamJob(ABC):
-    """Merges each micro-batch into stored tables. Spark replays a batch after a stop, so `apply` must be
-    idempotent.
-    """
+    """Merges each micro-batch into stored tables."""
 
     @abstractmethod
-    def apply(self, batch: DataFrame, batch_id: int) -> None: ...
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge one batch. Spark replays a batch after a stop, so doing this twice must do no harm."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -50,33 +55,28 @@ class Ledger:
     """Every distinct row that a stream has delivered, once. Rows that share `id_column` are copies.
 
     This takes the place of a streaming `dropDuplicates`, whose state could never be evicted here and whose
-    shuffle would send all copies of a row to one task. Ids mostly ascend, so Parquet statistics confine the
-    search for earlier copies to the newest files.
+    shuffle would send all copies of a row to one task.
     """
 
     table: Table
     id_column: str
 
-    def admit(self, batch: DataFrame) -> None:
-        """Add the rows that are new. A replayed batch adds nothing."""
-        stored = self.table.latest()
-        fresh = batch.dropDuplicates([self.id_column])
-        if stored.exists:
-            low, high = batch.agg(F.min(self.id_column), F.max(self.id_column)).first()
-            nearby = stored.read().where(F.col(self.id_column).between(low, high))
-            fresh = fresh.join(nearby, self.id_column, "left_anti")
-        stored.append(fresh).publish()
-
-    def feed(self, target: Table, merge: Callable[[Revision, DataFrame], Revision]) -> None:
-        """Have `merge` work the rows that `target` has not seen into a draft of it, and publish that.
-
-        How much of the ledger the target holds is published with its rows, so wherever the job stops, no
-        row is lost or merged twice.
+    def deliver(self, batch: DataFrame, targets: Mapping[Table, Merge]) -> None:
+        """Add the batch's new rows, and merge into each target the rows that it has not seen.
+
+        A replayed batch adds nothing, and how much of the ledger a target holds is published with its rows.
+        So wherever the job stops, no row is lost or merged twice.
         """
-        source, stored = self.table.latest(), target.latest()
-        absorbed = stored.progress.get("ledger_revision", 0)
-        if absorbed < source.number:
-            merge(stored, source.read(lambda part: part.revision > absorbed)).publish(ledger_revision=source.number)
+        stored, key = self.table.latest(), [self.id_column]
+        fresh = not_yet_in(batch, stored.read(), key) if stored.exists else batch.dropDuplicates(key)
+        seen_by_all = min(_absorbed(target.latest()) for target in targets)
+        ledger = stored.append(fresh).tidied(up_to=seen_by_all).publish()
+
+        def feed(target: Revision, merge: Merge) -> None:
+            unseen = ledger.read(lambda part: part.revision > _absorbed(target))
+            merge(target, unseen).publish(ledger_revision=ledger.number)
+
+        side_by_side(self.table.spark, [partial(feed, target.latest(), merge) for target, merge in targets.items()])
 
 
 def month_label(time: Column | str) -> Column:
@@ -87,3 +87,7 @@ def month_label(time: Column | str) -> Column:
 def months_in(rows: DataFrame, time: Column | str) -> set[str]:
     """The labels of the months that the rows fall in."""
     return {str(month or UNDATED) for (month,) in rows.select(month_of(time)).distinct().collect()}
+
+
+def _absorbed(target: Revision) -> int:
+    return target.progress.get("ledger_revision", 0)

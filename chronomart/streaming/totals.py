@@ -29,8 +29,8 @@ class ChangeMonitor(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         log = self.log
-        self.ledger.admit(batch.select(log.position, *log.keys, log.op, log.time, log.arrival))
-        self.ledger.feed(self.table, self._merge)
+        changes = batch.select(log.position, *log.keys, log.op, log.time, log.arrival)
+        self.ledger.deliver(changes, {self.table: self._merge})
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -61,8 +61,8 @@ class TotalsByVersion(StreamJob):
     amount: str
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.ledger.admit(batch.select(self.ledger.id_column, *self.dimension.keys, self.time, self.amount))
-        self.ledger.feed(self.table, self._merge)
+        facts = batch.select(self.ledger.id_column, *self.dimension.keys, self.time, self.amount)
+        self.ledger.deliver(facts, {self.table: self._merge})
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -10,17 +10,18 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from chronomart import settings
 from chronomart.plans.catalog import Query
 from chronomart.plans.expected import expected_sql
-from chronomart.settings import HOT_KEY_ROWS, SINGLE_RANGE_ROWS, SMALL_TABLE_BYTES, TEXTS_PER_BUCKET, VERSIONS_PER_CELL
 
 # Makes small tables take the plans that large ones do: nothing counts as small, and keys count as hot early.
 AS_IF_LARGE = {
-    HOT_KEY_ROWS.key: 1,
-    SINGLE_RANGE_ROWS.key: 0,
-    SMALL_TABLE_BYTES.key: 0,
-    TEXTS_PER_BUCKET.key: 3,
-    VERSIONS_PER_CELL.key: 6,
+    settings.APPENDS_PER_MERGE.key: 1,
+    settings.HOT_KEY_ROWS.key: 1,
+    settings.SINGLE_RANGE_ROWS.key: 0,
+    settings.SMALL_TABLE_BYTES.key: 0,
+    settings.TEXTS_PER_BUCKET.key: 3,
+    settings.VERSIONS_PER_CELL.key: 6,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
 }
@@ -48,9 +49,9 @@ def final_plan(rows: DataFrame) -> str:
 
 
 @contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
+def configured(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
@@ -92,26 +93,3 @@ def selected(request: pytest.FixtureRequest, queries: Mapping[str, Query]) -> di
     items = (item for item in request.session.items if item.module is request.module)
     names = [item.callspec.params["name"] for item in items if request.fixturename in item.fixturenames]
     return {name: queries[name] for name in names}
-
-
-# For each table: the column that identifies a row, the ids to make hot, and the columns to put nulls in.
-DAMAGE = {
-    "employee_extracts": ("row_id", ["employee_id", "manager_id"], ["department", "employee_last_name"]),
-    "supplier_extracts": ("row_id", ["supplier_id"], ["supplier_name", "credit_limit"]),
-    "employee_history": ("employee_key", ["employee_id"], ["employee_first_name", "valid_to", "current_flag"]),
-    "supplier_history": ("supplier_key", ["supplier_id"], ["supplier_name", "valid_to", "current_flag"]),
-    "supplier_pending": ("supplier_key", ["supplier_id"], ["valid_to"]),
-    "supplier_changes": ("change_id", ["supplier_id", "buyer_id"], ["supplier_name"]),
-    "order_lines": ("line_id", ["employee_id", "supplier_id"], ["ordered_at", "amount"]),
-}
-
-
-def write_skewed_copy(source: Path, target: Path) -> Path:
-    """Copy the tables with made-up damage: one id holds a third of the rows, and a tenth of some values is null."""
-    with database(source) as connection:
-        for table, (row, hot, nulled) in DAMAGE.items():
-            changes = [f"if(hash({row}, '{name}') % 3 = 0, 2, {name}) AS {name}" for name in hot]
-            changes += [f"if(hash({row}, '{name}') % 10 = 0, NULL, {name}) AS {name}" for name in nulled]
-            damaged = connection.sql(f"SELECT * REPLACE ({', '.join(changes)}) FROM {table}")
-            damaged.write_parquet(str(target / f"{table}.parquet"))
-    return target

@@ -6,10 +6,10 @@ import pytest
 
 from chronomart import CheckFailed, Entity, HistorySpec, RunPolicy, Schemas, Source, StoredDimension, build_dimension
 from chronomart.cli import main
-from chronomart.plans.facts.queries import inferred_members
+from chronomart.plans.facts.queries import inferred_members, order_line_facts_refresh
 from chronomart.plans.maintenance.queries import history_compaction, history_erase_departed, history_repair
 from chronomart.plans.reports.queries import run_audit
-from chronomart.plans.sales import EMPLOYEE, LIVE_EMPLOYEES, LIVE_SUPPLIERS, SUPPLIER
+from chronomart.plans.sales import EMPLOYEE, LIVE_EMPLOYEES, LIVE_SUPPLIERS, SUPPLIER, SUPPLIER_CHANGES
 from chronomart.plans.snapshots.builds import supplier_snapshot_restart
 from chronomart.sources.local import local_rows
 from tests.helpers import bag, day, ordered
@@ -62,6 +62,11 @@ def test_a_build_that_stopped_between_history_and_dimension_picks_up_there(mart,
     assert mart.run_log.read().count() == logged
 
 
+def test_a_build_takes_over_from_snapshots_that_were_not_logged(spark, mart, source):
+    mart.snapshot(SHOP, SHOP.extracts(spark, source), [day(1), day(3)])
+    assert ordered(mart.build(source, [SHOP]), "run_ts", "dimension_rows") == [(day(3), 4), (day(4), 6)]
+
+
 def test_a_strict_policy_skips_dirty_and_short_extracts(mart, source):
     mart.build(source, [SHOP], policy=RunPolicy("skip", max_missing_share=0.2), dimensions=False)
     assert gates(mart) == ["passed", "skipped", "skipped", "passed"]
@@ -102,6 +107,16 @@ def test_a_second_pass_leaves_the_history_as_it_is(spark, data_root, mart, job,
     assert states[0] == states[1]
 
 
+def test_refreshed_facts_find_the_members_that_were_inferred_since(spark, data_root, warehouse):
+    where = spark, str(data_root / "sf0.001"), warehouse.root
+    before = order_line_facts_refresh(*where)
+    inferred = inferred_members(*where)
+    after = order_line_facts_refresh(*where)
+    dated = after.where("ordered_at IS NOT NULL").join(inferred.select("supplier_id"), "supplier_id")
+    assert set(bag(dated, "supplier_id", "supplier_key")) == set(bag(inferred, "supplier_id", "supplier_key")) != set()
+    assert bag(after, "line_id", "employee_key") == bag(before, "line_id", "employee_key")
+
+
 def test_a_second_audit_adds_no_rows(spark, data_root, warehouse):
     first, second = (bag(run_audit(spark, str(data_root / "sf0.001"), warehouse.root)) for _ in range(2))
     assert first == second
@@ -133,3 +148,12 @@ def test_command_line_lists_and_runs_named_queries(spark, data_root, tmp_path, c
     output = str(tmp_path / "result")
     assert main(["run", "greatest_keys", "--source", str(data_root / "sf0.001"), "--output", output]) == 0
     assert ordered(spark.read.parquet(output), "entity") == [("employee",), ("supplier",)]
+
+
+def test_command_line_mirrors_a_change_log_and_builds_from_the_mirror(spark, mart, tmp_path):
+    landing, root = str(tmp_path / "landing"), mart.warehouse.root
+    changes = [(1, 5, "insert", "Acme", None, 2, day(1), day(1)), (2, 6, "delete", None, None, None, day(1), day(1))]
+    local_rows(spark, changes, SUPPLIER_CHANGES.columns).write.parquet(landing)
+    assert main(["stream", "supplier_mirror", "--landing", landing, "--target", root, "--once"]) == 0
+    assert main(["build", "--live", "--entity", "supplier", "--source", f"{root}/source", "--target", root]) == 0
+    assert ordered(mart.dimension(SUPPLIER).read(), "supplier_id", "supplier_name") == [(0, "N/A"), (5, "ACME")]

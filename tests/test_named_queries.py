@@ -4,7 +4,8 @@ import pytest
 
 from chronomart.plans.catalog import named_queries
 from chronomart.plans.expected import expected_sql
-from tests.helpers import AS_IF_LARGE, compare_side_by_side, configured, selected, write_skewed_copy
+from tests.helpers import AS_IF_LARGE, compare_side_by_side, configured, selected
+from tests.odd_tables import write_odd_tables, write_skewed_copy
 
 QUERIES = named_queries()
 
@@ -21,6 +22,11 @@ INEXACT = {
     "supplier_match_model",
 }
 
+# The exact queries but for previews of single steps, and for the ingest, whose odd lines are tested apart.
+WHOLE_JOBS = sorted(
+    name for name in QUERIES.keys() - INEXACT - {"employee_file_ingest"} if "steps" not in QUERIES[name].__module__
+)
+
 # The queries that take another plan once a key is hot or a table is large.
 SIZE_SENSITIVE = [
     "check_history_integrity",
@@ -45,6 +51,12 @@ def on_given_tables(spark, data_root, request):
     return compare_side_by_side(spark, selected(request, QUERIES), data_root / "sf0.01")
 
 
+@pytest.fixture(scope="module")
+def on_odd_tables(spark, data_root, tmp_path_factory, request):
+    folder = write_odd_tables(data_root / "sf0.001", tmp_path_factory.mktemp("odd"))
+    return compare_side_by_side(spark, selected(request, QUERIES), folder)
+
+
 @pytest.fixture(scope="module")
 def on_skewed_tables(spark, data_root, tmp_path_factory, request):
     folder = write_skewed_copy(data_root / "sf0.001", tmp_path_factory.mktemp("skewed"))
@@ -67,6 +79,11 @@ def test_result(on_given_tables, name):
     on_given_tables[name].result()
 
 
+@pytest.mark.parametrize("name", WHOLE_JOBS)
+def test_result_on_odd_tables(on_odd_tables, name):
+    on_odd_tables[name].result()
+
+
 @pytest.mark.parametrize("name", SIZE_SENSITIVE)
 def test_result_with_a_hot_key_and_large_table_plans(on_skewed_tables, name):
     on_skewed_tables[name].result()

@@ -177,5 +177,7 @@ def test_mistakes_in_the_settings_are_refused(people):
         HistorySpec(keys="id")
     with pytest.raises(ValueError, match="at least one key"):
         HistorySpec(keys=[])
+    with pytest.raises(ValueError, match="Updated_At"):
+        run_all(SPEC, people().withColumnRenamed("last", "Updated_At"))
     with pytest.raises(ValueError, match="frist"):
         run_all(replace(SPEC, tracked=["last", "frist"]), people(), people())

@@ -6,10 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from chronomart.settings import APPENDS_PER_MERGE
 from chronomart.sources.local import local_rows
 from chronomart.sources.scratch import materialize, scratch_path, short_lived_scratch
 from chronomart.sources.tables import ConcurrentWrite
-from tests.helpers import ordered
+from tests.helpers import configured, ordered
 
 
 @pytest.fixture
@@ -53,8 +54,8 @@ def test_an_upsert_replaces_whole_rows_adds_the_rest_and_can_be_repeated(table,
 
 
 def test_an_upsert_into_a_large_table_rewrites_only_the_parts_that_hold_its_keys(table, names, as_if_large):
-    table.append(names((1, "a"), (5, "e")))
-    table.append(names((4, "d"), (6, "f")))
+    table.upsert(names((1, "a"), (5, "e")), ["id"])
+    table.upsert(names((4, "d"), (6, "f")), ["id"])
     untouched, touched = table.latest().parts
     table.upsert(names((4, "D"), (9, "i")), ["id"])
     assert untouched in table.latest().parts
@@ -62,6 +63,15 @@ def test_an_upsert_into_a_large_table_rewrites_only_the_parts_that_hold_its_keys
     assert ordered(table.read(), "id", "name") == [(1, "a"), (4, "D"), (5, "e"), (6, "f"), (9, "i")]
 
 
+def test_appends_are_merged_from_time_to_time(spark, table, names):
+    with configured(spark, {APPENDS_PER_MERGE.key: 4}):
+        for number in range(9):
+            table.append(names((number, "a")))
+            assert table.latest().number == number + 1
+    assert len(table.latest().parts) == 2
+    assert ordered(table.read(), "id") == list(zip(range(9)))
+
+
 def test_columns_can_be_gained_but_not_lost_by_an_append(table, names):
     table.write(names((1, "a")).drop("name"))
     table.append(names((2, "b")))
