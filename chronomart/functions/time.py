@@ -49,9 +49,13 @@ def duration(length: timedelta) -> Column:
     return F.expr(f"INTERVAL {length // timedelta(microseconds=1)} MICROSECONDS")
 
 
+def elapsed(start: Column, end: Column, unit: timedelta) -> Column:
+    """`end` minus `start` in whole units, rounded towards zero."""
+    return F.call_function("div", end - start, duration(unit))
+
+
 def micros_between(start: Column, end: Column) -> Column:
-    """`end` minus `start` in microseconds."""
-    return ((end - start).cast("decimal(18,6)") * 1_000_000).cast("bigint")
+    return elapsed(start, end, timedelta(microseconds=1))
 
 
 def epoch_micros(time: Column) -> Column:

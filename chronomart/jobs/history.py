@@ -20,7 +20,7 @@ from chronomart.operators.restatement import ACTION, VANISHED, fit_late_extract
 from chronomart.operators.snapshot import advance, issued_up_to, new_versions
 from chronomart.operators.staging import accepted_rows
 from chronomart.session import side_by_side
-from chronomart.sources.scratch import materialize_measured, observe
+from chronomart.sources.scratch import materialize, observe
 from chronomart.sources.tables import Part, Revision, Table
 from chronomart.spec import CHANGE_TYPE, DELETE, INSERT, ROW_ID, RUN_TS, UPDATE, VALID_FROM, VERSION_ID, HistorySpec
 
@@ -104,11 +104,11 @@ class StoredHistory:
         The extract is copied first, so a live source cannot change between the test of its keys and the
         merge. A null or repeated key raises `CheckFailed`, and nothing is published.
         """
-        extract, size = materialize_measured(extract, extract_rows=F.count("*"))
+        extract = materialize(extract)
         require_empty(check_primary_key(extract, self.spec.keys), "the extract's business key")
-        return RunChanges.of(self.draft(extract, as_utc(run_ts or run_clock()), **size).publish())
+        return RunChanges.of(self.draft(extract, as_utc(run_ts or run_clock())).publish())
 
-    def draft(self, extract: DataFrame, run_ts: datetime, extract_rows: int | None = None) -> Revision:
+    def draft(self, extract: DataFrame, run_ts: datetime) -> Revision:
         """Write the outcome of a run over a screened extract, for the caller to publish."""
         stored = self.table.latest()
         last_run, last_key = stored.progress_time("last_run"), stored.progress.get("last_key", 0)
@@ -119,7 +119,7 @@ class StoredHistory:
 
         versions = stored.read(holds_open) if stored.exists else None
         advanced, seen = observe(
-            advance(versions, extract, self.spec, run_ts, last_key, extract_rows),
+            advance(versions, extract, self.spec, run_ts, last_key),
             **{name: F.count_if(F.col(CHANGE_TYPE) == change) for name, change in COUNTED_CHANGES.items()},
             last_key=self._greatest_key(),
         )
@@ -168,9 +168,7 @@ class StoredHistory:
             staged = stage(screening.accepted(run)).drop(RUN_TS)
             if admits and not admits(run, staged):
                 return self.table.latest()
-            # Staging that changes the key may also multiply the rows.
-            staged_rows = run.accepted_rows if screening.keys == list(self.spec.keys) else None
-            return self.draft(staged, run.run_ts, staged_rows)
+            return self.draft(staged, run.run_ts)
 
         chores = [partial(screening.quarantine, quarantine)] if quarantine else []
         for run in screening.runs:

@@ -6,7 +6,6 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.settings import SINGLE_RANGE_ROWS
 from chronomart.sources.local import local_rows
 from chronomart.sources.scratch import materialize_measured
 
@@ -19,28 +18,19 @@ def greatest_key(key: Column | str) -> Column:
     return F.coalesce(F.max(key), F.lit(0)).cast("bigint")
 
 
-def assign_keys(
-    rows: DataFrame, order: Sequence[str], name: str, after: int = 0, at_most: int | None = None
-) -> DataFrame:
+def assign_keys(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
     """Number the rows from `after` + 1 in the given unique order, in a new first column of type bigint.
 
     The result is that of a global `row_number`, without its single task and its 32-bit limit. Each task
-    sorts and counts one range of the order, and a range starts where the ones before it end. If the caller
-    has counted `at_most` so many rows that they fit one range, no ranges need to be measured.
+    sorts and counts one range of the order, and a range starts where the ones before it end.
     """
-    if at_most is not None and at_most <= SINGLE_RANGE_ROWS.get(rows.sparkSession):
-        placed = _count_within_ranges(rows.repartitionByRange(1, *order), order).withColumn("_offset", F.lit(0))
-    else:
-        placed = _with_offsets(_count_within_ranges(rows.repartitionByRange(*order), order))
+    position = F.monotonically_increasing_id().bitwiseAND((1 << POSITION_BITS) - 1)
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = _with_offsets(ranges.withColumns({"_range": F.spark_partition_id(), "_position": position}))
     key = F.col("_position") + F.col("_offset") + (after + 1)
     return placed.select(key.alias(name), *rows.columns)
 
 
-def _count_within_ranges(ranges: DataFrame, order: Sequence[str]) -> DataFrame:
-    position = F.monotonically_increasing_id().bitwiseAND((1 << POSITION_BITS) - 1)
-    return ranges.sortWithinPartitions(*order).withColumns({"_range": F.spark_partition_id(), "_position": position})
-
-
 def _with_offsets(ranges: DataFrame) -> DataFrame:
     """Add the number of rows in all earlier ranges.
 

@@ -29,7 +29,7 @@ def similar_pairs(rows: DataFrame, column: str, threshold: float, miss_rate: flo
     """
     if not (0 < threshold < 1 and 0 < miss_rate < 1):
         raise ValueError("threshold and miss_rate must lie between 0 and 1")
-    # Texts are small but costly to hash, so adaptive execution must not pack them into few tasks.
+    # Texts are small but costly to hash and compare, so adaptive execution must not pack them into few tasks.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     distinct = rows.select(F.col(column).alias("text")).where(F.length("text") >= 3).distinct()
     texts = materialize(distinct.withColumns({"id": F.xxhash64("text"), "grams": trigrams("text")}))
@@ -100,4 +100,4 @@ def _pairs_in_buckets(members: DataFrame, limit: int, tasks: int) -> DataFrame:
     left = members.select("bucket", F.col("id").alias("id_a"), own.alias("block_a"), every.alias("block_b"))
     right = members.select("bucket", F.col("id").alias("id_b"), every.alias("block_a"), own.alias("block_b"))
     pairs = left.repartition(tasks, *block).join(right, block).where(F.col("id_a") < F.col("id_b"))
-    return pairs.select("id_a", "id_b").distinct()
+    return pairs.select("id_a", "id_b").repartition(tasks, "id_a", "id_b").distinct()

@@ -1,13 +1,13 @@
 """Estimates from summaries of bounded size, which tasks build on their own and Spark then merges."""
 
 from collections.abc import Mapping, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronomart.functions.comparison import is_complete
-from chronomart.functions.time import micros_between, month_of
+from chronomart.functions.time import elapsed, month_of
 from chronomart.spec import RUN_TS, VALID_FROM, VALID_TO
 
 # Base-2 logarithms of the sketch sizes. The standard errors are 0.8% and 0.55%.
@@ -79,7 +79,7 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
 
 def lifetime_percentiles(history: DataFrame, percentiles: Sequence[int]) -> DataFrame:
     """Per `start_year` and `percentile`, how many whole seconds the closed `versions` of that year lasted."""
-    lifetime = F.call_function("div", micros_between(F.col(VALID_FROM), F.col(VALID_TO)), F.lit(1_000_000))
+    lifetime = elapsed(F.col(VALID_FROM), F.col(VALID_TO), timedelta(seconds=1))
     estimates = F.percentile_approx(lifetime, [rank / 100 for rank in percentiles], PERCENTILE_ACCURACY)
     by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "estimates")
     return (

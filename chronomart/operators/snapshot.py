@@ -47,21 +47,16 @@ def snapshot(history: DataFrame | None, extract: DataFrame, spec: HistorySpec, r
 
 
 def advance(
-    versions: DataFrame | None,
-    extract: DataFrame,
-    spec: HistorySpec,
-    run_ts: datetime,
-    after: int,
-    extract_rows: int | None = None,
+    versions: DataFrame | None, extract: DataFrame, spec: HistorySpec, run_ts: datetime, after: int
 ) -> DataFrame:
     """The part of `snapshot` that concerns the open `versions`: those, ended where outdated, and the new ones.
 
     `change_type` says what happened to each, and is null if nothing did. New keys continue from `after`.
     """
     if versions is None:
-        return new_versions(extract, spec, run_ts, after, extract_rows).withColumn(CHANGE_TYPE, F.lit(INSERT))
+        return new_versions(extract, spec, run_ts, after).withColumn(CHANGE_TYPE, F.lit(INSERT))
     ended = end_outdated(versions, extract, spec, run_ts)
-    added = new_versions(unrecorded_rows(versions, extract, spec, run_ts), spec, run_ts, after, extract_rows)
+    added = new_versions(unrecorded_rows(versions, extract, spec, run_ts), spec, run_ts, after)
     return ended.unionByName(widen(added.withColumn(CHANGE_TYPE, F.lit(INSERT)), ended.schema))
 
 
@@ -110,12 +105,10 @@ def unrecorded_rows(versions: DataFrame, extract: DataFrame, spec: HistorySpec,
     return rows.join(recorded.distinct(), recorded.columns, "left_anti").select(extract.columns)
 
 
-def new_versions(
-    rows: DataFrame, spec: HistorySpec, run_ts: datetime, after: int = 0, at_most: int | None = None
-) -> DataFrame:
+def new_versions(rows: DataFrame, spec: HistorySpec, run_ts: datetime, after: int = 0) -> DataFrame:
     """Make each row an open version. Surrogate keys continue from `after`, in order of the business key."""
     spec.require_free_names(rows.columns)
-    keyed = assign_keys(rows, spec.keys, spec.surrogate_key, after, at_most) if spec.surrogate_key else rows
+    keyed = assign_keys(rows, spec.keys, spec.surrogate_key, after) if spec.surrogate_key else rows
     return stamp_versions(keyed, spec, version_start(spec, instant(run_ts)))
 
 

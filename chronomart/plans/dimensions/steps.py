@@ -21,6 +21,7 @@ from chronomart.plans.sales import (
     with_end_as_text,
 )
 from chronomart.plans.snapshots.steps import next_run, replayed_history
+from chronomart.sources.scratch import materialize
 from chronomart.spec import CHANGE_HASH, ROW_ID, RUN_TS, VALID_FROM, VALID_TO, VERSION_ID, HistorySpec
 
 
@@ -39,7 +40,7 @@ def replayed_supplier_dimension(spark: SparkSession, data_dir: str) -> DataFrame
 def next_supplier_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension of the stored supplier history, refreshed incrementally after the next run."""
     history, extract, spec, run_ts = next_run(spark, data_dir, SUPPLIER)
-    built = dimension.build_dimension(history, spec, BUILD_TIME)
+    built = materialize(dimension.build_dimension(history, spec, BUILD_TIME))
     return with_end_as_text(dimension.refresh_dimension(built, snapshot(history, extract, spec, run_ts), spec))
 
 

@@ -67,7 +67,7 @@ def supplier_snapshot_restart(spark: SparkSession, data_dir: str, target: str |
     screening.quarantine(stopped.quarantine_table(SUPPLIER.source.name))
     started = screening.runs[: len(screening.runs) // 2 + 1]
     for run in started:
-        written = history.draft(SUPPLIER.stage(screening.accepted(run)).drop(RUN_TS), run.run_ts, run.accepted_rows)
+        written = history.draft(SUPPLIER.stage(screening.accepted(run)).drop(RUN_TS), run.run_ts)
         if run != started[-1]:
             written.publish()
 

@@ -21,9 +21,6 @@ class Setting:
 # A key with fewer rows than this is never worth spreading over several window tasks.
 HOT_KEY_ROWS = Setting("spark.chronomart.hotKeyRows", 100_000, minimum=1)
 
-# Up to this many rows are given surrogate keys by one task, if their number is known beforehand.
-SINGLE_RANGE_ROWS = Setting("spark.chronomart.singleRangeRows", 150_000)
-
 # A key with more versions than this is cut into time cells before facts are joined to it.
 VERSIONS_PER_CELL = Setting("spark.chronomart.versionsPerCell", 200, minimum=6)
 

@@ -18,7 +18,6 @@ from chronomart.plans.expected import expected_sql
 AS_IF_LARGE = {
     settings.APPENDS_PER_MERGE.key: 1,
     settings.HOT_KEY_ROWS.key: 1,
-    settings.SINGLE_RANGE_ROWS.key: 0,
     settings.SMALL_TABLE_BYTES.key: 0,
     settings.TEXTS_PER_BUCKET.key: 3,
     settings.VERSIONS_PER_CELL.key: 6,

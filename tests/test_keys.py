@@ -10,12 +10,12 @@ from chronomart.sources.local import local_rows
 from tests.helpers import ordered
 
 
-@pytest.mark.parametrize(("partitions", "at_most"), [(1, None), (17, None), (4, 1000)])
-def test_keys_follow_the_order_beyond_32_bits_for_any_layout(spark, either_size, partitions, at_most):
+@pytest.mark.parametrize("partitions", [1, 4, 17])
+def test_keys_follow_the_order_beyond_32_bits_for_any_layout(spark, either_size, partitions):
     values = sorted({(number % 7, f"é{number * 7919 % 1000}") for number in range(500)})
     shuffled = random.Random(0).sample(values, len(values))
     rows = local_rows(spark, shuffled, "a int, b string").repartition(partitions)
-    keyed = assign_keys(rows, ["a", "b"], "key", after=2**31 - 9, at_most=at_most)
+    keyed = assign_keys(rows, ["a", "b"], "key", after=2**31 - 9)
     assert ordered(keyed, "key", "a", "b") == [(key, *value) for key, value in enumerate(values, start=2**31 - 8)]
 
 
