@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import sys
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -102,6 +103,6 @@ def _stream(arguments: argparse.Namespace) -> int:
 
 
 def _list(_: argparse.Namespace) -> int:
-    for name, query in named_queries().items():
-        print(f"{name:40}{inspect.getdoc(query).splitlines()[0]}")
+    lines = (f"{name:40}{inspect.getdoc(query).splitlines()[0]}\n" for name, query in named_queries().items())
+    sys.stdout.write("".join(lines))
     return 0

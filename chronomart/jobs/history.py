@@ -17,15 +17,15 @@ from chronomart.operators.checks import check_primary_key, require_empty
 from chronomart.operators.integrity import back_dated
 from chronomart.operators.keys import greatest_key
 from chronomart.operators.restatement import ACTION, VANISHED, fit_late_extract
-from chronomart.operators.snapshot import advance, issued_up_to, new_versions
+from chronomart.operators.snapshot import end_outdated, issued_up_to, new_versions, unrecorded_rows
 from chronomart.operators.staging import accepted_rows
 from chronomart.session import side_by_side
 from chronomart.sources.scratch import materialize, observe
 from chronomart.sources.tables import Part, Revision, Table
-from chronomart.spec import CHANGE_TYPE, DELETE, INSERT, ROW_ID, RUN_TS, UPDATE, VALID_FROM, VERSION_ID, HistorySpec
+from chronomart.spec import CHANGE_TYPE, DELETE, ROW_ID, RUN_TS, UPDATE, VALID_FROM, HistorySpec
 
 OPEN, CLOSED = "open", "closed"
-COUNTED_CHANGES = {"opened": INSERT, "changed": UPDATE, "deleted": DELETE}
+COUNTED_ENDS = {"changed": UPDATE, "deleted": DELETE}
 
 Stage = Callable[[DataFrame], DataFrame]
 
@@ -111,26 +111,22 @@ class StoredHistory:
     def draft(self, extract: DataFrame, run_ts: datetime) -> Revision:
         """Write the outcome of a run over a screened extract, for the caller to publish."""
         stored = self.table.latest()
-        last_run, last_key = stored.progress_time("last_run"), stored.progress.get("last_key", 0)
+        last_run = stored.progress_time("last_run")
         if run_ts == last_run:
             return stored
         if last_run and run_ts < last_run:
             raise ValueError(f"the run of {run_ts} is older than the last one, of {last_run}; see fit_late")
 
-        versions = stored.read(holds_open) if stored.exists else None
-        advanced, seen = observe(
-            advance(versions, extract, self.spec, run_ts, last_key),
-            **{name: F.count_if(F.col(CHANGE_TYPE) == change) for name, change in COUNTED_CHANGES.items()},
-            last_key=self._greatest_key(),
-        )
-        draft = stored.replace(advanced.drop(CHANGE_TYPE), _open_or_closed(), keep=lambda part: not holds_open(part))
-        if self.spec.check_times and stored.exists:
-            self._require_time_to_advance(stored, draft)
-        return draft.with_progress(
+        if stored.exists:
+            draft, changes, added = self._compare(stored, extract, run_ts)
+        else:
+            draft, changes, added = stored, {}, new_versions(extract, self.spec, run_ts)
+        added, seen = observe(added, opened=F.count("*"), last_key=self._greatest_key())
+        return draft.append(added, F.lit(OPEN)).with_progress(
             first_run=stored.progress.get("first_run", run_ts.isoformat()),
             last_run=run_ts.isoformat(),
-            last_key=max(last_key, seen.get["last_key"]),
-            changes={name: seen.get[name] for name in COUNTED_CHANGES},
+            last_key=max(seen.get["last_key"], stored.progress.get("last_key", 0)),
+            changes={**changes, "opened": seen.get["opened"]},
         )
 
     def catch_up(
@@ -213,15 +209,30 @@ class StoredHistory:
             return stored.read()
         return new_versions(stage(extracts.limit(0)).drop(RUN_TS), self.spec, run_clock())
 
+    def _compare(self, stored: Revision, extract: DataFrame, run_ts: datetime) -> tuple[Revision, dict, DataFrame]:
+        """A draft with the outdated versions ended, counts of those, and the versions that are still to add."""
+        spec, versions = self.spec, stored.read(holds_open)
+
+        def write_ended() -> tuple[Revision, dict]:
+            counts = {name: F.count_if(F.col(CHANGE_TYPE) == change) for name, change in COUNTED_ENDS.items()}
+            ended, seen = observe(end_outdated(versions, extract, spec, run_ts), **counts)
+            written = stored.replace(ended.drop(CHANGE_TYPE), _open_or_closed(), keep=lambda part: not holds_open(part))
+            return written, seen.get
+
+        def number_new() -> DataFrame:
+            rows = unrecorded_rows(versions, extract, spec, run_ts)
+            return new_versions(rows, spec, run_ts, stored.progress["last_key"])
+
+        (draft, ends), added = side_by_side(self.table.spark, [write_ended, number_new])
+        if spec.check_times:
+            just_written = draft.read(lambda part: part.revision == draft.number)
+            require_empty(just_written.where(~has_duration()), "the rule that a version ends after its start")
+            require_empty(back_dated(added, draft.read(), spec), "the rule that a key's versions do not overlap")
+        return draft, ends, draft.fit(added)
+
     def _greatest_key(self) -> Column:
         return greatest_key(self.spec.surrogate_key or F.lit(0))
 
-    def _require_time_to_advance(self, stored: Revision, draft: Revision) -> None:
-        written = draft.read(lambda part: part.revision == draft.number)
-        require_empty(written.where(~has_duration()), "the rule that a version ends after its start")
-        opened = draft.read(holds_open).join(stored.read(holds_open), VERSION_ID, "left_anti")
-        require_empty(back_dated(opened, draft.read(), self.spec), "the rule that a key's versions do not overlap")
-
 
 def _open_or_closed() -> Column:
     return F.when(is_open(), OPEN).otherwise(CLOSED)

@@ -16,7 +16,7 @@ from chronomart.functions.time import instant
 from chronomart.functions.validity import CURRENT, NOT_CURRENT, current_flag, is_open, version_id
 from chronomart.operators.joins import lookup
 from chronomart.operators.keys import assign_keys, greatest_key
-from chronomart.operators.rows import widen
+from chronomart.operators.rows import union_all, widen
 from chronomart.spec import (
     CHANGE_TYPE,
     DELETE,
@@ -42,22 +42,10 @@ def snapshot(history: DataFrame | None, extract: DataFrame, spec: HistorySpec, r
     """
     if history is None:
         return new_versions(extract, spec, run_ts)
-    advanced = advance(open_versions(history), extract, spec, run_ts, issued_up_to(history, spec)).drop(CHANGE_TYPE)
-    return advanced.unionByName(widen(history.where(~is_open()), advanced.schema))
-
-
-def advance(
-    versions: DataFrame | None, extract: DataFrame, spec: HistorySpec, run_ts: datetime, after: int
-) -> DataFrame:
-    """The part of `snapshot` that concerns the open `versions`: those, ended where outdated, and the new ones.
-
-    `change_type` says what happened to each, and is null if nothing did. New keys continue from `after`.
-    """
-    if versions is None:
-        return new_versions(extract, spec, run_ts, after).withColumn(CHANGE_TYPE, F.lit(INSERT))
-    ended = end_outdated(versions, extract, spec, run_ts)
-    added = new_versions(unrecorded_rows(versions, extract, spec, run_ts), spec, run_ts, after)
-    return ended.unionByName(widen(added.withColumn(CHANGE_TYPE, F.lit(INSERT)), ended.schema))
+    versions = open_versions(history)
+    ended = end_outdated(versions, extract, spec, run_ts).drop(CHANGE_TYPE)
+    added = new_versions(unrecorded_rows(versions, extract, spec, run_ts), spec, run_ts, issued_up_to(history, spec))
+    return union_all(widen(rows, ended.schema) for rows in (ended, added, history.where(~is_open())))
 
 
 def change_set(history: DataFrame, extract: DataFrame, spec: HistorySpec, run_ts: datetime) -> DataFrame:

@@ -6,8 +6,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronomart.jobs.dimension import StoredDimension
 from chronomart.jobs.mart import Entity
-from chronomart.operators.dimension import UNKNOWN_KEY, dimension_rows, unknown_member
+from chronomart.operators.dimension import UNKNOWN_KEY, changed_since, dimension_rows, unknown_member
 from chronomart.operators.lifecycle import with_previous_and_latest
 from chronomart.operators.rows import latest_rows, without_columns
 from chronomart.plans.sales import (
@@ -55,8 +56,7 @@ def supplier_source_to_dimension(spark: SparkSession, data_dir: str, target: str
     """Carry suppliers from extract to dimension, with a snapshot and an incremental refresh on every run."""
     mart = open_mart(spark, target)
     mart.build(data_dir, [SUPPLIER])
-    dimension = with_end_as_text(mart.dimension(SUPPLIER).read())
-    return dimension.withColumn("is_unknown", F.col("supplier_key") == UNKNOWN_KEY)
+    return with_unknown_marked(mart.dimension(SUPPLIER))
 
 
 def unknown_member_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +83,16 @@ def dimension_latest_and_previous(spark: SparkSession, data_dir: str, target: st
         "latest_name",
         "is_deleted",
     )
+
+
+def refresh_and_report(dimension: StoredDimension, history: DataFrame) -> DataFrame:
+    """Refresh a stored dimension, and show its rows with whether each was `refreshed`: replaced or added."""
+    key = dimension.spec.surrogate_key
+    upserted = changed_since(history, dimension.refresh(history)).select(key, F.lit(True).alias("refreshed"))
+    return with_end_as_text(dimension.read()).join(upserted, key, "left").fillna({"refreshed": False})
+
+
+def with_unknown_marked(dimension: StoredDimension) -> DataFrame:
+    """A stored dimension's rows for display, with `is_unknown` true for the unknown member alone."""
+    is_unknown = F.col(dimension.spec.surrogate_key) == UNKNOWN_KEY
+    return with_end_as_text(dimension.read()).withColumn("is_unknown", is_unknown)

@@ -90,6 +90,12 @@ class Revision:
         """Like `read`, but before the first write the table is empty and has the columns of `like`."""
         return self.read(only) if self.exists else local_rows(self.table.spark, [], like.schema)
 
+    def fit(self, rows: DataFrame) -> DataFrame:
+        """The rows in the table's layout, with nulls for columns that they lack and any new ones at the end."""
+        if rows.dtypes == [(field.name, field.dataType.simpleString()) for field in self.schema]:
+            return rows
+        return local_rows(self.table.spark, [], self.schema).unionByName(rows, allowMissingColumns=True)
+
     def replace(self, rows: DataFrame, label: Column | None = None, keep: PartFilter | None = None) -> Revision:
         """Write `rows` in place of all parts but those to `keep`.
 
@@ -117,7 +123,7 @@ class Revision:
             return self.replace(rows, label)
         if self._is_small():
             return self.replace(upsert(self.read(), rows, keys), label)
-        complete = self.read().limit(0).unionByName(rows, allowMissingColumns=True)
+        complete = self.fit(rows)
         observed, bounds = observe(complete, low=F.min(keys[0]), high=F.max(keys[0]))
         grown = self.append(observed, label)
         new_keys = grown.read(lambda part: part not in self.parts).select(*keys)

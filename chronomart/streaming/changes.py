@@ -123,9 +123,8 @@ class ChangeHistory(StreamJob):
 class EditBursts(StreamJob):
     """Groups each key's changes into bursts, in which no two neighbours are more than `gap` apart.
 
-    A burst lasts from `valid_from` to `valid_to`, both included. It has a number of `changes`, and the struct
-    `last` holds the op and `columns` of its last one. Bursts merge like intervals, so a late change can unite
-    two without their changes being read again.
+    A burst has the times of its first and last change, a number of `changes`, and the op and `columns` of the
+    last one. Bursts merge like intervals, so a late change can unite two without their changes being read again.
     """
 
     table: Table
@@ -141,7 +140,9 @@ class EditBursts(StreamJob):
         self.ledger.deliver(changes, {self.table: self._merge})
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        times = F.col(VALID_FROM).alias("started_at"), F.col(VALID_TO).alias("ended_at")
+        settled = (F.col("last")[name].alias(f"last_{name}") for name in (self.log.op, *self.columns))
+        return self.table.read().select(*self.log.keys, *times, "changes", *settled)
 
     def _merge(self, stored: Revision, arrivals: DataFrame) -> Revision:
         log = self.log

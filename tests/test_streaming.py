@@ -113,7 +113,7 @@ def test_late_changes_unite_bursts(mart, deliver_log):
         if not bursts or bursts[-1][-1][1] != change[1] or change[6] - bursts[-1][-1][6] > timedelta(minutes=10):
             bursts.append([])
         bursts[-1].append(change)
-    found = bag(job.read(), "supplier_id", "valid_from", "valid_to", "changes", "last.op", "last.supplier_name")
+    found = bag(job.read(), "supplier_id", "started_at", "ended_at", "changes", "last_op", "last_supplier_name")
     assert found == Counter((burst[0][1], burst[0][6], burst[-1][6], len(burst), *burst[-1][2:4]) for burst in bursts)
 
 
