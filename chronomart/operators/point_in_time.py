@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronomart.functions.comparison import is_complete
+from chronomart.functions.comparison import differs, is_complete
 from chronomart.functions.time import epoch_micros
 from chronomart.functions.validity import has_duration
 from chronomart.operators.dimension import UNKNOWN_KEY
@@ -115,21 +115,24 @@ class Timeline:
         return marked.where("NOT _tangled").drop("_tangled").unionByName(self._resolve(marked.where("_tangled")))
 
     def _resolve(self, spans: DataFrame) -> DataFrame:
-        """Cut each cell, known by now to be small, at every start and end, and find each piece's winner."""
-
-        def piece(start: Column, index: Column) -> Column:
-            covering = F.filter("_spans", lambda span: (span["_from"] <= start) & (start < span["_to"]))
-            return F.struct(
-                start.alias("_from"),
-                F.get("_edges", index + 1).alias("_to"),
-                F.array_max(covering["_value"]).alias("_value"),
-            )
+        """Find the winner at each start and end in a cell, known by now to be small, and cut where it changes."""
+
+        def with_winner(time: Column) -> Column:
+            covering = F.filter("_spans", lambda span: (span["_from"] <= time) & (time < span["_to"]))
+            return F.struct(time.alias("_from"), F.array_max(covering["_value"]).alias("_value"))
+
+        def changes_winner(edge: Column, index: Column) -> Column:
+            return differs(edge["_value"], F.get("_edges", index - 1)["_value"])
+
+        def until_next(cut: Column, index: Column) -> Column:
+            return cut.withField("_to", F.get("_cuts", index + 1)["_from"])
 
         return (
             spans.groupBy(*self._cell)
             .agg(F.collect_list(F.struct("_from", "_to", "_value")).alias("_spans"))
-            .withColumn("_edges", F.sort_array(F.array_union("_spans._from", "_spans._to")))
-            .select(*self._cell, F.inline(F.transform("_edges", piece)))
+            .withColumn("_edges", F.transform(F.sort_array(F.array_union("_spans._from", "_spans._to")), with_winner))
+            .withColumn("_cuts", F.filter("_edges", changes_winner))
+            .select(*self._cell, F.inline(F.transform("_cuts", until_next)))
             .where(F.isnotnull("_value"))
         )
 
