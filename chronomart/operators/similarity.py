@@ -1,17 +1,19 @@
 """Finding the pairs of texts that share most of their trigrams, without comparing all pairs.
 
 Candidates come from MinHash bands (Broder 1997; Indyk and Motwani 1998), and each is then measured exactly.
-Texts with a common boilerplate crowd into the same buckets. Those buckets are split by prefix filtering
-(Chaudhuri, Ganti and Kaushik 2006), which loses no pair: two texts that reach the threshold must share one
-of their rarest trigrams.
+Texts with a common boilerplate crowd into the same buckets. Those are split by prefix filtering (Bayardo, Ma and
+Srikant 2007): two texts that reach the threshold must share one of their rarest trigrams. Within a bucket, a
+bitmap filter (Sandes, Teodoro and Melo 2020) rejects most other pairs before they become rows. Neither filter
+loses a pair.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.functions.arrays import jaccard
+from chronomart.functions.comparison import all_of
 from chronomart.functions.text import trigrams
 from chronomart.operators.joins import lookup
 from chronomart.settings import TEXTS_PER_BUCKET
@@ -20,6 +22,12 @@ from chronomart.sources.scratch import materialize, materialize_measured
 # Bands are made long enough for a pair at the threshold to agree in about this share of them.
 BAND_HIT_RATE = 0.15
 
+# Each text has one independent 64-bit parity bitmap of its trigrams under each of these names.
+BITMAPS = ("first_bitmap", "second_bitmap")
+
+# A bucket that stays large is compared in blocks whose side is this many times the size that counts as crowded.
+BLOCK_FACTOR = 10
+
 
 def similar_pairs(rows: DataFrame, column: str, threshold: float, miss_rate: float = 0.01) -> DataFrame:
     """The pairs `text_a` < `text_b` of a column's values whose trigram `similarity` reaches `threshold`.
@@ -41,7 +49,9 @@ def similar_pairs(rows: DataFrame, column: str, threshold: float, miss_rate: flo
         refined, _ = _shared_buckets(_split_by_rare_trigrams(members.where(is_crowded), texts, threshold))
         members = members.where(~is_crowded).unionByName(refined)
 
-    candidates = _pairs_in_buckets(members, limit, tasks)
+    bitmaps = (_parity_bitmap(name).alias(name) for name in BITMAPS)
+    outlined = members.join(texts.select("id", F.size("grams").alias("length"), *bitmaps), "id")
+    candidates = _pairs_in_buckets(outlined, threshold, limit * BLOCK_FACTOR, tasks)
     for side in ("a", "b"):
         details = texts.select(*(F.col(name).alias(f"{name}_{side}") for name in texts.columns))
         candidates = lookup(candidates, details, [f"id_{side}"], "inner")
@@ -63,41 +73,69 @@ def _band_buckets(texts: DataFrame, threshold: float, miss_rate: float) -> DataF
         .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
         .groupBy("id", "band")
         .agg(F.xxhash64(*minima).alias("bucket"))
-        .drop("band")
+        .select("id", "bucket", F.lit(True).alias("leads"))
     )
 
 
 def _shared_buckets(members: DataFrame) -> tuple[DataFrame, int]:
-    """The members of buckets with more than one, each with its bucket's `size`; and the largest size."""
+    """The members of buckets that can give a pair, with the bucket's `size` and `leaders`; and the largest size.
+
+    Only a member that `leads` is tried as the shorter text of a pair.
+    """
     members = materialize(members)
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    shared, measured = materialize_measured(lookup(members, sizes, ["bucket"], "inner"), largest=F.max("size"))
+    counts = members.groupBy("bucket").agg(F.count("*").alias("size"), F.count_if("leads").alias("leaders"))
+    useful = counts.where((F.col("size") > 1) & (F.col("leaders") > 0))
+    shared, measured = materialize_measured(lookup(members, useful, ["bucket"], "inner"), largest=F.max("size"))
     return shared, measured["largest"] or 0
 
 
 def _split_by_rare_trigrams(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Put each member in one narrower bucket for each trigram in its prefix of rarest ones."""
+    """Put each member in one narrower bucket for each trigram in its prefix of rarest ones.
+
+    A text must share more of itself with a longer one than with a shorter one, so it leads in fewer buckets.
+    """
     involved = texts.join(members.select("id").distinct(), "id", "left_semi")
     grams = involved.select("id", F.explode("grams").alias("gram"))
     counted = lookup(grams, grams.groupBy("gram").count(), ["gram"], "inner")
     by_rarity = counted.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("count", "gram"))).alias("grams"))
-    size = F.size("grams")
-    shared_at_least = F.ceil(size * threshold - 1e-9).cast("int")
-    prefix = F.slice("grams.gram", 1, size - shared_at_least + 1)
-    rare = by_rarity.select("id", F.explode(prefix).alias("gram"))
-    return members.join(rare, "id").select("id", F.xxhash64("bucket", "gram").alias("bucket"))
 
+    def prefix(shared: float) -> Column:
+        return F.size("grams") - F.ceil(F.size("grams") * shared - 1e-9).cast("int") + 1
 
-def _pairs_in_buckets(members: DataFrame, limit: int, tasks: int) -> DataFrame:
-    """The distinct candidates `id_a` < `id_b`.
+    rare = by_rarity.select(
+        "id",
+        prefix(2 * threshold / (1 + threshold)).alias("leading"),
+        F.posexplode(F.slice("grams.gram", 1, prefix(threshold))).alias("rank", "gram"),
+    )
+    leads = (F.col("rank") < F.col("leading")).alias("leads")
+    return members.join(rare, "id").select("id", F.xxhash64("bucket", "gram").alias("bucket"), leads)
 
-    A bucket that is still large holds texts that really are alike. It is compared in blocks of about `limit`
-    by `limit` texts, spread over all tasks.
-    """
-    blocks = F.ceil(F.col("size") / limit)
-    own, every = F.pmod("id", blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+
+def _parity_bitmap(seed: str) -> Column:
+    """Each trigram flips one bit, so two texts' bitmaps differ in no more bits than the texts do in trigrams."""
+
+    def flip(bits: Column, gram: Column) -> Column:
+        place = F.pmod(F.hash(F.lit(seed), gram), 64)
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+
+    return F.aggregate("grams", F.lit(0).cast("bigint"), flip)
+
+
+def _pairs_in_buckets(members: DataFrame, threshold: float, block_side: int, tasks: int) -> DataFrame:
+    """The distinct candidates `id_a` and `id_b`. A large bucket is compared in blocks, spread over all tasks."""
+
+    def side(rows: DataFrame, suffix: str, block_a: Column, block_b: Column) -> DataFrame:
+        own = (F.col(name).alias(f"{name}_{suffix}") for name in ("id", "length", *BITMAPS))
+        return rows.select("bucket", block_a.alias("block_a"), block_b.alias("block_b"), *own)
+
+    blocks_a, blocks_b = (F.ceil(F.col(count) / block_side) for count in ("leaders", "size"))
+    shorter = side(members.where("leads"), "a", F.pmod("id", blocks_a), F.explode(F.sequence(F.lit(0), blocks_b - 1)))
+    longer = side(members, "b", F.explode(F.sequence(F.lit(0), blocks_a - 1)), F.pmod("id", blocks_b))
+
+    length_a, length_b = F.col("length_a"), F.col("length_b")
+    in_order = (length_a < length_b) | ((length_a == length_b) & (F.col("id_a") < F.col("id_b")))
+    may_differ = (length_a + length_b) * ((1 - threshold) / (1 + threshold)) + 1e-9
+    close = all_of(F.bit_count(F.col(f"{name}_a").bitwiseXOR(F.col(f"{name}_b"))) <= may_differ for name in BITMAPS)
     block = ["bucket", "block_a", "block_b"]
-    left = members.select("bucket", F.col("id").alias("id_a"), own.alias("block_a"), every.alias("block_b"))
-    right = members.select("bucket", F.col("id").alias("id_b"), every.alias("block_a"), own.alias("block_b"))
-    pairs = left.repartition(tasks, *block).join(right, block).where(F.col("id_a") < F.col("id_b"))
+    pairs = shorter.repartition(tasks, *block).join(longer.repartition(tasks, *block), block).where(in_order & close)
     return pairs.select("id_a", "id_b").repartition(tasks, "id_a", "id_b").distinct()

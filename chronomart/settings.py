@@ -25,7 +25,7 @@ HOT_KEY_ROWS = Setting("spark.chronomart.hotKeyRows", 100_000, minimum=1)
 VERSIONS_PER_CELL = Setting("spark.chronomart.versionsPerCell", 200, minimum=6)
 
 # A similarity bucket with more texts than this is split before its texts are compared.
-TEXTS_PER_BUCKET = Setting("spark.chronomart.textsPerBucket", 200, minimum=1)
+TEXTS_PER_BUCKET = Setting("spark.chronomart.textsPerBucket", 100, minimum=1)
 
 # An upsert rewrites a table of up to this size whole, instead of finding the parts it affects.
 SMALL_TABLE_BYTES = Setting("spark.chronomart.smallTableBytes", 8 * 1024 * 1024)

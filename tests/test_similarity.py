@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 from itertools import combinations
 
 from chronomart.operators.similarity import similar_pairs
@@ -32,11 +33,12 @@ def test_supplier_names(spark, data_root):
     assert_finds_nearly_all(similar_supplier_names(spark, str(folder)), expected)
 
 
-def test_boilerplate_and_odd_texts(spark, either_size):
+def test_the_filters_lose_no_pair_among_boilerplate_and_odd_texts(spark, either_size):
+    """With so many bands that chance plays no part, the result must be exact."""
     chance = random.Random(5)
     endings = ("".join(chance.choices("abcdefgh😀é", k=chance.randrange(1, 14))) for _ in range(150))
     texts = [f"the united and amalgamated trading company {ending}" for ending in endings]
     long_text = "".join(chance.choices("abcdefghijklmnopqrstuvwxyz\n", k=5000))
     texts += [None, "", "ab", "aaa", "aaaa", texts[0], long_text, f"{long_text}x", long_text[:2500] + long_text[::-2]]
-    found = similar_pairs(local_rows(spark, zip(texts), "text string"), "text", 0.8)
-    assert_finds_nearly_all(found, all_similar_pairs(texts, 0.8))
+    found = similar_pairs(local_rows(spark, zip(texts), "text string"), "text", 0.8, miss_rate=1e-9)
+    assert bag(found) == Counter(all_similar_pairs(texts, 0.8))
