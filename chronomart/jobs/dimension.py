@@ -70,17 +70,25 @@ class StoredDimension:
         """Bring the dimension level with a published state of its history, however many runs it is behind.
 
         The first call builds it, dating the unknown member at the history's first run. Later calls read only
-        the parts of the history that were written since. If the history's past has been rewritten, which a
-        refresh would not see, the dimension is built again.
+        the parts of the history that were written since, unless a refresh could miss something.
         """
         stored = self.table.latest()
         absorbed = stored.progress.get("history_revision", 0)
-        if not absorbed or absorbed < history.progress.get("rewritten_in", 0):
-            self.build(history.read(), history.progress_time("first_run"), history_revision=history.number)
-        elif absorbed < history.number:
-            self.refresh(history.read(lambda part: part.revision > absorbed), history_revision=history.number)
+        progress = {"history_revision": history.number, "history_run": history.progress.get("last_run")}
+        if absorbed < history.number:
+            if self._mark_can_be_trusted(stored, history):
+                self.refresh(history.read(lambda part: part.revision > absorbed), **progress)
+            else:
+                self.build(history.read(), history.progress_time("first_run"), **progress)
         return self.size
 
+    def _mark_can_be_trusted(self, stored: Revision, history: Revision) -> bool:
+        """Not if the past was rewritten, the source dates the versions, or a stored time is ahead of the runs."""
+        last_run, mark = stored.progress_time("history_run"), stored.progress_time("mark")
+        if self.spec.version_time or last_run is None or (mark and mark > last_run):
+            return False
+        return history.progress.get("rewritten_in", 0) <= stored.progress["history_revision"]
+
     def _publish(self, draft: Revision, progress: Mapping[str, Any]) -> Revision:
         """One pass over the stored rows tests their key, and reads the size and mark to publish with them."""
         key = self.spec.surrogate_key

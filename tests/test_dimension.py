@@ -112,3 +112,30 @@ def test_following_catches_up_on_several_runs_and_on_a_rewritten_past(history, d
     history.replace(history.read().withColumn("name", F.lit("erased")))
     dimension.follow(history.table.latest())
     assert bag(dimension.read()) == bag(build_dimension(history.read(), SPEC, day(1)))
+
+
+def test_following_misses_no_version_that_the_source_dates_before_the_mark(spark, warehouse):
+    spec = replace(SPEC, version_time="edited")
+    history, dimension = StoredHistory(warehouse.table("h"), spec), StoredDimension(warehouse.table("d"), spec)
+    for number, rows in ((5, [(1, day(4))]), (6, [(1, day(4)), (2, day(2))])):
+        history.apply(local_rows(spark, rows, "id int, edited timestamp_ntz"), day(number))
+        dimension.follow(history.table.latest())
+    assert ordered(dimension.read(), "key", "id") == [(0, 0), (1, 1), (2, 2)]
+
+
+def test_following_misses_no_run_behind_an_adopted_version_from_the_future(warehouse, dimension, names):
+    history = StoredHistory(warehouse.table("adopted"), SPEC)
+    history.adopt(snapshot(None, names((1, "a")), SPEC, day(99)))
+    for number in (2, 3):
+        history.apply(names((1, "a"), (number, "b")), day(number))
+        dimension.follow(history.table.latest())
+    assert ordered(dimension.read(), "key", "current_flag") == [(0, "Y"), (1, "Y"), (2, "N"), (3, "Y")]
+
+
+def test_following_ordinary_runs_is_incremental(history, dimension, names, monkeypatch):
+    dimension.follow(history.table.latest())
+    monkeypatch.delattr(StoredDimension, "build")
+    for number, rows in ((2, [(1, "a")]), (3, [(1, "a")]), (4, [(1, "b")])):
+        history.apply(names(*rows), day(number))
+        size = dimension.follow(history.table.latest())
+    assert size == (4, 2, 3)
