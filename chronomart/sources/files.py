@@ -16,6 +16,10 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def location(self, name: str) -> str:
+        """The full path with its scheme, for code that does not know Spark's default file system."""
+        return self._files.makeQualified(self._at(name)).toString()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
