@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.operators.joins import lookup
-from chronomart.sources.scratch import materialize, materialize_measured
+from chronomart.sources.scratch import Passes, materialize
 
 
 def linked_groups(rows: DataFrame, id_column: str, links: Mapping[str, Column]) -> DataFrame:
@@ -41,14 +41,13 @@ def linked_groups(rows: DataFrame, id_column: str, links: Mapping[str, Column])
 
 def connected_stars(edges: DataFrame) -> DataFrame:
     """Turn edges from a `high` to a `low` id into one edge from each id to the smallest of its component."""
-    edges, quiet_steps = materialize(edges.distinct()), 0
-    for step in cycle((_large_star, _small_star)):
-        relinked = step(edges).groupBy("high", "low").agg(F.some("moved").alias("moved"))
-        edges, counts = materialize_measured(relinked, moved=F.count_if("moved"))
+    passes, steps, quiet_steps = Passes(edges.sparkSession), cycle((_large_star, _small_star)), 0
+    edges, counts = passes.write(edges.distinct())
+    while counts["count"] and quiet_steps < 2:
+        relinked = next(steps)(edges).groupBy("high", "low").agg(F.some("moved").alias("moved"))
+        edges, counts = passes.write(relinked, moved=F.count_if("moved"))
         edges = edges.drop("moved")
         quiet_steps = 0 if counts["moved"] else quiet_steps + 1
-        if quiet_steps == 2:
-            break
     return edges
 
 

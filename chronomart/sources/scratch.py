@@ -13,6 +13,7 @@ from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from chronomart.sources.files import Folder
 
@@ -57,6 +58,23 @@ def materialize_measured(
     return materialize(observed, partition_by), observation.get
 
 
+class Passes:
+    """The state of an iterative job. Writing a pass removes the one before, which must not be read again."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = Folder(spark, scratch_path(spark, "passes"))
+        self._written = 0
+
+    def write(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Return the rows read back, and their `count` and other `aggregates`."""
+        observed, observation = observe(rows, count=F.count("*"), **aggregates)
+        path = f"{self._folder.path}/{self._written + 1}"
+        observed.write.parquet(path)
+        self._folder.remove(str(self._written))
+        self._written += 1
+        return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get
+
+
 def observe(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
     """Have the next action on the rows compute some aggregates in passing."""
     observation = Observation()
