@@ -2,7 +2,7 @@
 
 Every walk uses pointer doubling: a node that has looked `n` steps up takes over what the node there has
 seen, and so has looked `2n` steps up. The number of passes grows with the logarithm of the depth. Each pass
-is written to the shared scratch folder and works only on the nodes that are not finished.
+works only on the nodes that are not finished, and only the finished ones stay in the shared scratch folder.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chronomart.operators.joins import lookup
 from chronomart.operators.rows import union_all
-from chronomart.sources.scratch import materialize, materialize_measured
+from chronomart.sources.scratch import Passes, materialize
 
 TOP, BROKEN, CYCLE = "top", "broken", "cycle"
 
@@ -39,36 +39,35 @@ class Hierarchy:
         with no root or depth, if the chain never ends.
         """
         end = F.when(F.isnull(self.parent), TOP).when(F.isnull(NEXT), BROKEN)
-        walks = self._start(
+        started = self._start(
             nodes, status=end, root_id=F.when(end.isNotNull(), F.col(self.node)), depth=end.isNull().cast("int")
         )
-        finished = []
+        passes = Passes(nodes.sparkSession)
+        walks, _ = passes.write(started, settled=F.isnull(NEXT))
         while True:
             step = {name: _ahead(name) for name in (NEXT, "status", "root_id")}
-            doubled = self._look_ahead(walks, finished).withColumns(
+            doubled = self._look_ahead(walks, passes.settled).withColumns(
                 {**step, "depth": F.try_add("depth", _ahead("depth"))}
             )
-            finished.append(walks.where(F.isnull(NEXT)))
-            walks, counts = materialize_measured(doubled.drop("_ahead"), walks=F.count("*"), going=F.count(NEXT))
+            walks, counts = passes.write(doubled.drop("_ahead"), settled=F.isnull(NEXT), going=F.count(NEXT))
             # While a chain that ends is being walked, every pass finishes some node on it.
-            if counts["going"] in (0, counts["walks"]):
+            if counts["going"] in (0, counts["count"]):
                 break
         outcome = {"status": F.coalesce("status", F.lit(CYCLE)), "depth": F.when(F.isnull(NEXT), F.col("depth"))}
-        return union_all([*finished, walks]).withColumns(outcome).drop(NEXT)
+        return union_all([*passes.settled, walks]).withColumns(outcome).drop(NEXT)
 
     def paths(self, nodes: DataFrame) -> DataFrame:
         """Each node's `path`: an array of itself and its ancestors, nearest first and each once."""
-        walks = self._start(nodes, path=F.array(self.node))
-        finished = []
+        passes = Passes(nodes.sparkSession)
+        walks, _ = passes.write(self._start(nodes, path=F.array(self.node)), settled=F.isnull(NEXT))
         while True:
             joined = F.concat("path", _ahead("path"))
             path = F.array_distinct(joined)
             going_on = F.when(F.size(path) == F.size(joined), _ahead(NEXT))
-            doubled = self._look_ahead(walks, finished).withColumns({"path": path, NEXT: going_on})
-            finished.append(walks.where(F.isnull(NEXT)))
-            walks, counts = materialize_measured(doubled.drop("_ahead"), going=F.count(NEXT))
+            doubled = self._look_ahead(walks, passes.settled).withColumns({"path": path, NEXT: going_on})
+            walks, counts = passes.write(doubled.drop("_ahead"), settled=F.isnull(NEXT), going=F.count(NEXT))
             if not counts["going"]:
-                return union_all([*finished, walks]).drop(NEXT)
+                return union_all([*passes.settled, walks]).drop(NEXT)
 
     def totals(self, nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
         """Each measure summed over a node and all nodes that lead up to it, each of them once.
@@ -77,11 +76,12 @@ class Hierarchy:
         rows than a flat one. In each pass a node holds the sums of the `n` levels from itself down, and
         hands them to the node `n` steps up.
         """
-        own = self._start(nodes, _least=F.col(self.node), **{name: F.col(name) for name in measures})
-        walks, settled, reached = own, [], None
+        own = materialize(self._start(nodes, _least=F.col(self.node), **{name: F.col(name) for name in measures}))
+        passes, walks, reached = Passes(nodes.sparkSession), own, None
         while True:
-            state, counts = materialize_measured(
+            walks, counts = passes.write(
                 self._hand_up(walks, measures),
+                settled=F.isnull(NEXT) & ~F.col("_reached"),
                 going=F.count(NEXT),
                 reached=F.count_if("_reached"),
                 lowered=F.count_if(F.col("_reached") & F.col("_lowered")),
@@ -90,20 +90,18 @@ class Hierarchy:
             # smaller node, `_least` names its circle.
             if not counts["going"] or (counts["reached"] == reached and not counts["lowered"]):
                 break
-            is_active = F.isnotnull(NEXT) | F.col("_reached")
-            settled.append(state.where(~is_active))
-            walks, reached = state.where(is_active), counts["reached"]
+            reached = counts["reached"]
 
         columns = [*self._identity, *measures]
         on_circle = F.isnotnull(NEXT) & F.col("_reached")
-        results = [rows.select(columns) for rows in (*settled, state.where(~on_circle))]
+        results = [rows.select(columns) for rows in (*passes.settled, walks.where(~on_circle))]
         if counts["going"]:
             # Sums that go around a circle count nodes again. Its nodes all lead the same team: everyone whose
             # chain ends in that circle.
             circle = [*self.scope, "_circle"]
-            members = own.join(state.where(F.isnotnull(NEXT)).select(*self._identity, "_circle"), self._identity)
+            members = own.join(walks.where(F.isnotnull(NEXT)).select(*self._identity, "_circle"), self._identity)
             teams = members.groupBy(*circle).agg(*(F.sum(name).alias(name) for name in measures))
-            results.append(lookup(state.where(on_circle).drop(*measures), teams, circle).select(columns))
+            results.append(lookup(walks.where(on_circle).drop(*measures), teams, circle).select(columns))
         return union_all(results)
 
     @property
@@ -115,7 +113,7 @@ class Hierarchy:
         parents = nodes.select(*self.scope, F.col(self.node).alias(self.parent), F.col(self.node).alias(NEXT))
         linked = lookup(nodes, parents, [*self.scope, self.parent])
         values = (value.alias(name) for name, value in columns.items())
-        return materialize(linked.select(*self._identity, NEXT, *values))
+        return linked.select(*self._identity, NEXT, *values)
 
     def _look_ahead(self, walks: DataFrame, finished: Sequence[DataFrame] = ()) -> DataFrame:
         """The unfinished walks, each with the struct `_ahead`: the walk of the node that it has come to."""

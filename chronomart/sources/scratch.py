@@ -59,20 +59,29 @@ def materialize_measured(
 
 
 class Passes:
-    """The state of an iterative job. Writing a pass removes the one before, which must not be read again."""
+    """The state of an iterative job. Writing a pass removes the one before, but for the rows that it `settled`."""
 
     def __init__(self, spark: SparkSession):
+        self.settled: list[DataFrame] = []
         self._folder = Folder(spark, scratch_path(spark, "passes"))
-        self._written = 0
-
-    def write(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-        """Return the rows read back, and their `count` and other `aggregates`."""
-        observed, observation = observe(rows, count=F.count("*"), **aggregates)
-        path = f"{self._folder.path}/{self._written + 1}"
-        observed.write.parquet(path)
-        self._folder.remove(str(self._written))
+        self._written, self._superseded = 0, None
+
+    def write(
+        self, rows: DataFrame, settled: Column | None = None, **aggregates: Column
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        """Return the rows that are not `settled`, and the `count` and other `aggregates` of all."""
         self._written += 1
-        return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get
+        name, marks = str(self._written), {} if settled is None else {"is_settled": settled}
+        observed, observation = observe(rows.withColumns(marks), count=F.count("*"), **aggregates)
+        observed.write.parquet(f"{self._folder.path}/{name}", partitionBy=list(marks))
+        if self._superseded:
+            self._folder.remove(self._superseded)
+        self._superseded = f"{name}/is_settled=false" if marks else name
+        written = rows.sparkSession.read.schema(observed.schema).parquet(f"{self._folder.path}/{name}")
+        if marks:
+            self.settled.append(written.where("is_settled").drop("is_settled"))
+            written = written.where("NOT is_settled").drop("is_settled")
+        return written, observation.get
 
 
 def observe(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:

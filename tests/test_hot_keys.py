@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chronomart import HistorySpec, VersionKeys, snapshot
 from chronomart.functions.time import instant
+from chronomart.operators.hierarchy import Hierarchy
 from chronomart.operators.joins import lookup
 from chronomart.operators.ordering import (
     find_hot_keys,
@@ -20,7 +21,7 @@ from chronomart.operators.ordering import (
 )
 from chronomart.operators.snapshot import stamp_versions
 from chronomart.sources.local import local_rows
-from chronomart.sources.scratch import materialize
+from chronomart.sources.scratch import Passes, materialize
 from tests.helpers import bag, configured, day, final_plan
 
 # Lets adaptive execution see skew in kilobytes, as it would in gigabytes. It compares compressed sizes, so a
@@ -85,6 +86,19 @@ def test_facts_of_a_hot_key_are_keyed_by_many_tasks(spark, skewed_ids):
     assert "skew=true" in final_plan(versions.attach(skewed_ids.withColumn("at", instant(day(2))), "at"))
 
 
+def test_walks_that_converge_on_one_manager_are_split(skewed_ids, monkeypatch):
+    plans, write = [], Passes.write
+
+    def write_and_note_plan(passes, rows, **arguments):
+        plans.append(final_plan(rows))
+        return write(passes, rows, **arguments)
+
+    monkeypatch.setattr(Passes, "write", write_and_note_plan)
+    staff = materialize(skewed_ids.selectExpr("key - 1 AS node", "if(key = 1, NULL, if(id = 0, 0, id - id % 3)) AS boss"))
+    assert bag(Hierarchy("node", "boss").roots(staff), "root_id") == {(0,): 30_000}
+    assert all("skew=true" in plan for plan in plans[:2])
+
+
 @pytest.mark.parametrize(("changed", "split_joins"), [(None, 1), (lambda old, new: old["key"] > new["key"], 2)])
 def test_a_run_splits_a_key_that_has_very_many_open_versions(spark, skewed_ids, changed, split_joins):
     """Without a custom rule, the second join is on the tracked values too, so it has no hot key to split."""
