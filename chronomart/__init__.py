@@ -11,7 +11,8 @@ from chronomart.operators.checks import CheckFailed, Rule, RuleSwitches, evaluat
 from chronomart.operators.dimension import build_dimension, refresh_dimension, unknown_member
 from chronomart.operators.merge import apply_changes
 from chronomart.operators.point_in_time import VersionKeys
-from chronomart.operators.snapshot import change_set, snapshot
+from chronomart.operators.schemas import TypeChanged
+from chronomart.operators.snapshot import UnsoundTimes, change_set, snapshot
 from chronomart.operators.staging import stage
 from chronomart.session import start_session
 from chronomart.sources.declared import Source
@@ -31,6 +32,8 @@ __all__ = [
     "Source",
     "StoredDimension",
     "StoredHistory",
+    "TypeChanged",
+    "UnsoundTimes",
     "VersionKeys",
     "Warehouse",
     "apply_changes",

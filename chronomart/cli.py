@@ -9,6 +9,7 @@ from datetime import datetime
 from chronomart.jobs.mart import BAD_KEY_POLICIES, RunPolicy
 from chronomart.plans.catalog import named_queries
 from chronomart.plans.live import STREAMS
+from chronomart.plans.maintenance.queries import withdraw_run
 from chronomart.plans.quality.queries import run_key_tests
 from chronomart.plans.sales import ENTITIES, LIVE_ENTITIES, open_mart
 from chronomart.session import start_session
@@ -35,9 +36,15 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--run-time", action="append", type=datetime.fromisoformat, help="default: all waiting runs")
     build.add_argument("--bad-keys", choices=BAD_KEY_POLICIES, default="quarantine")
     build.add_argument("--max-missing-share", type=float, help="skip extracts that lack more of the open keys")
-    build.add_argument("--expose", action="store_true", help="point catalog views at histories and dimensions")
+    build.add_argument("--expose", action="store_true", help="keep histories and dimensions readable by name")
     build.set_defaults(command=_build)
 
+    withdraw = commands.add_parser("withdraw", help="undo one run of an entity, although later ones built on it")
+    withdraw.add_argument("--target", required=True, help=target_help)
+    withdraw.add_argument("--entity", required=True, choices=[entity.name for entity in ENTITIES])
+    withdraw.add_argument("--run-time", required=True, type=datetime.fromisoformat)
+    withdraw.set_defaults(command=_withdraw)
+
     test = commands.add_parser("test", parents=[source, live], help="run the key tests; exit with 1 if any fails")
     test.add_argument("--target", help=target_help)
     test.set_defaults(command=_test)
@@ -64,11 +71,17 @@ def _build(arguments: argparse.Namespace) -> int:
     known = LIVE_ENTITIES if arguments.live else ENTITIES
     entities = [entity for entity in known if not arguments.entity or entity.name in arguments.entity]
     policy = RunPolicy(arguments.bad_keys, arguments.max_missing_share)
-    summary = mart.build(arguments.source, entities, arguments.run_time, policy)
-    summary.orderBy("run_ts", "entity", ascending=False).show(truncate=False)
     if arguments.expose:
         for entity in entities:
             mart.expose(entity)
+    summary = mart.build(arguments.source, entities, arguments.run_time, policy)
+    summary.orderBy("run_ts", "entity", ascending=False).show(truncate=False)
+    return 0
+
+
+def _withdraw(arguments: argparse.Namespace) -> int:
+    entity = next(entity for entity in ENTITIES if entity.name == arguments.entity)
+    withdraw_run(open_mart(start_session(), arguments.target), entity, arguments.run_time)
     return 0
 
 

@@ -45,6 +45,11 @@ def stated_end() -> Column:
     return F.nullif(F.col(VALID_TO), instant(END_OF_TIME))
 
 
+def exclusive_end() -> Column:
+    """The end of a dimension row as its history has it."""
+    return F.timestamp_add("MILLISECOND", F.lit(1), stated_end())
+
+
 def last_event(end: Column | str = VALID_TO) -> Column:
     """When something last happened to a version: its end if it has one, else its start."""
     return F.coalesce(end, VALID_FROM)

@@ -47,7 +47,11 @@ class RunLog:
     def record(self, steps: Sequence[Step], finished: bool = True) -> None:
         progress = {step.entity: step.run_ts.isoformat() for step in steps} if finished else {}
         with self._one_at_a_time:
-            self.table.latest().append(self._rows(steps)).tidied().publish(**progress)
+            self.table.latest().append(self._rows(steps)).publish(**progress)
+
+    def record_late(self, entity: str, run_times: Sequence[datetime]) -> None:
+        """Note extracts that were skipped because later ones had been applied before they came."""
+        self.record([Step(entity, time, "late_extract", SKIPPED) for time in run_times], finished=False)
 
     def _rows(self, steps: Sequence[Step]) -> DataFrame:
         return with_record_time(local_rows(self.table.spark, steps, STEP_COLUMNS)).coalesce(1)

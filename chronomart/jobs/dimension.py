@@ -5,14 +5,15 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chronomart.functions.time import as_text, as_utc, run_clock
 from chronomart.functions.validity import stated_end
-from chronomart.jobs.history import CLOSED, OPEN
+from chronomart.jobs.partitions import key_range, overwrite, upsert_partitions
 from chronomart.operators.checks import CheckFailed
 from chronomart.operators.dimension import UNKNOWN_KEY, build_dimension, dimension_rows, is_past, latest_event
-from chronomart.sources.tables import Revision, Table
+from chronomart.sources.tables import Part, Partitioning, Revision, Table
 from chronomart.spec import HistorySpec
 
 
@@ -26,7 +27,9 @@ class DimensionSize(NamedTuple):
 
 @dataclass(frozen=True)
 class StoredDimension:
-    """Every new state must pass a primary-key test before it is published.
+    """A dimension in ranges of its surrogate key. A refresh overwrites only the ranges that it touches.
+
+    What is written must pass a primary-key test before it is published.
 
     `exclude` and `overrides` are those of `build_dimension`, and `count_unknown` that of `latest_event`.
     """
@@ -46,62 +49,78 @@ class StoredDimension:
 
     @property
     def size(self) -> DimensionSize:
-        return DimensionSize(*self.table.latest().progress["size"])
+        rows, current, keys, _ = zip(*self.table.latest().progress["ranges"].values(), strict=True)
+        return DimensionSize(sum(rows), sum(current), max(keys))
 
     def build(self, history: DataFrame, built_at: datetime | None = None, **progress: Any) -> DataFrame:
-        """Replace the dimension by a full build, and return the rows read back."""
+        """Replace the dimension by a full build, and return the rows read back.
+
+        The unknown member starts at `built_at`. By default it keeps the start that it has, or else starts now.
+        """
+        stored, by = self._layout()
+        built_at = as_utc(built_at or stored.progress_time("built_at") or run_clock())
         rows = build_dimension(history, self.spec, built_at, self.exclude, self.overrides)
-        return self._publish(self.table.latest().replace(rows, _open_or_closed()), progress).read()
+        progress = {"history_revision": 0, "built_at": built_at.isoformat(), **progress}
+        return self._publish(overwrite(stored, rows, by).with_progress(ranges={}), by, progress).read()
 
-    def refresh(self, history: DataFrame, **progress: Any) -> datetime | None:
+    def refresh(self, history: DataFrame, use_mark: bool = True, **progress: Any) -> datetime | None:
         """Upsert the versions opened or closed after the stored dimension's high-water mark; return the mark."""
-        stored = self.table.latest()
+        stored, by = self._layout()
         if not stored.exists:
             raise FileNotFoundError(f"the dimension at {self.table.path} has not been built yet")
-        mark = stored.progress_time("mark")
+        mark = _mark(stored) if use_mark else None
         takes_unknown_key = F.col(self.spec.surrogate_key) == UNKNOWN_KEY
         refusal = F.raise_error(f"the history holds key {UNKNOWN_KEY}, which is kept for the unknown member")
         changed = history.where(F.when(takes_unknown_key, refusal).otherwise(is_past(mark)))
         rows = dimension_rows(changed, self.spec, self.exclude)
-        self._publish(stored.upsert(rows, self.spec.key_column, _open_or_closed()), progress)
+        self._publish(upsert_partitions(stored, rows, self.spec.key_column, by), by, progress)
         return mark
 
     def follow(self, history: Revision) -> DimensionSize:
         """Bring the dimension level with a published state of its history, however many runs it is behind.
 
-        The first call builds it, dating the unknown member at the history's first run. Later calls read only
-        the parts of the history that were written since, unless a refresh could miss something.
+        The first call builds it, dating the unknown member at the history's first run, and so does a call after the
+        past was rewritten. Other calls read only the parts of the history that were written since.
         """
         stored = self.table.latest()
         absorbed = stored.progress.get("history_revision", 0)
         progress = {"history_revision": history.number, "history_run": history.progress.get("last_run")}
-        if absorbed < history.number:
-            if self._mark_can_be_trusted(stored, history):
-                self.refresh(history.read(lambda part: part.revision > absorbed), **progress)
-            else:
-                self.build(history.read(), history.progress_time("first_run"), **progress)
+
+        def is_new(part: Part) -> bool:
+            return part.revision > absorbed
+
+        if not absorbed or absorbed < history.progress.get("rewritten_in", 0):
+            self.build(history.read(), history.progress_time("first_run"), **progress)
+        elif any(map(is_new, history.parts)):
+            self.refresh(history.read(is_new), self._mark_can_be_trusted(stored, history), **progress)
         return self.size
 
     def _mark_can_be_trusted(self, stored: Revision, history: Revision) -> bool:
-        """Not if the past was rewritten, the source dates the versions, or a stored time is ahead of the runs."""
-        last_run, mark = stored.progress_time("history_run"), stored.progress_time("mark")
+        """Not if versions were dated by anything but the run clock, or a stored time is ahead of the runs."""
+        last_run, mark = stored.progress_time("history_run"), _mark(stored)
         if self.spec.version_time or last_run is None or (mark and mark > last_run):
             return False
-        return history.progress.get("rewritten_in", 0) <= stored.progress["history_revision"]
-
-    def _publish(self, draft: Revision, progress: Mapping[str, Any]) -> Revision:
-        """One pass over the stored rows tests their key, and reads the size and mark to publish with them."""
-        key = self.spec.surrogate_key
-        sizes = F.count("*"), F.count_if(stated_end().isNull()), F.max(key)
-        measured = draft.read().agg(F.count_distinct(key), latest_event(self.spec, self.count_unknown), *sizes)
-        distinct_keys, mark, *counts = measured.first()
-        size = DimensionSize(*counts)
-        if distinct_keys != size.dimension_rows:
-            faulty = size.dimension_rows - distinct_keys
-            raise CheckFailed(f"{key} is no primary key of {self.table.path}: null or repeated in {faulty} rows")
-        return draft.publish(size=size, mark=mark and mark.isoformat(), **progress)
-
-
-def _open_or_closed() -> Column:
-    """Closed rows do not change again, so filing them apart keeps them out of later upserts."""
-    return F.when(stated_end().isNull(), OPEN).otherwise(CLOSED)
+        return history.progress.get("back_dated_in", 0) <= stored.progress["history_revision"]
+
+    def _layout(self) -> tuple[Revision, Partitioning]:
+        stored, keys = key_range(self.table.latest(), self.spec.surrogate_key)
+        return stored, {"keys": keys}
+
+    def _publish(self, draft: Revision, by: Partitioning, progress: Mapping[str, Any]) -> Revision:
+        """One pass over the ranges just written tests their key, and reads the sizes and marks to publish with them."""
+        key, ranges = self.spec.surrogate_key, dict(draft.progress["ranges"])
+        if draft.is_draft:
+            sizes = F.count("*"), F.count_if(stated_end().isNull()), F.max(key)
+            mark = as_text(latest_event(self.spec, self.count_unknown))
+            written = draft.read(lambda part: part.revision == draft.number).groupBy(by["keys"])
+            for name, distinct_keys, *figures in written.agg(F.count_distinct(key), *sizes, mark).collect():
+                if faulty := figures[0] - distinct_keys:
+                    raise CheckFailed(f"{key} is no primary key of {self.table.path}: {faulty} rows repeat or lack it")
+                ranges[name] = figures
+            progress = {**progress, "ranges": ranges}
+        return draft.publish(**progress)
+
+
+def _mark(stored: Revision) -> datetime | None:
+    marks = [datetime.fromisoformat(mark) for *_, mark in stored.progress["ranges"].values() if mark]
+    return max(marks, default=None)

@@ -2,23 +2,36 @@
 
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chronomart.functions.comparison import any_of, differs
+from chronomart.jobs.partitions import NONE, month, overwrite, partitions_of, touching
 from chronomart.operators.checks import check_foreign_key, require_empty
 from chronomart.operators.dimension import UNKNOWN_KEY
-from chronomart.operators.point_in_time import VersionKeys
-from chronomart.operators.rows import union_tagged
+from chronomart.operators.joins import lookup
+from chronomart.operators.point_in_time import SINCE, VersionKeys
+from chronomart.operators.rows import between, union_tagged, upsert
+from chronomart.operators.schemas import conform, widen
+from chronomart.session import side_by_side
 from chronomart.sources.scratch import materialize_measured
-from chronomart.sources.tables import Table
+from chronomart.sources.tables import PartFilter, Partitioning, Revision, Table
 
-OLD_KEY = "old_key"
+
+def old_key(dimension: VersionKeys) -> str:
+    """The column in which a corrected fact shows the key that it had."""
+    return f"old_{dimension.name}"
 
 
 @dataclass(frozen=True)
 class FactTable:
-    """Facts are identified by `keys` and happened at `time`. They keep their business keys, for `rekey`."""
+    """Facts are identified by `keys`, happened at `time`, and are partitioned by its month.
+
+    They keep their business keys, and the intervals that they were keyed with are stored beside them. So when a
+    history moves on, only the facts of the changed ids, from the time of the change on, are looked up again.
+    """
 
     table: Table
     keys: Sequence[str]
@@ -27,23 +40,24 @@ class FactTable:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def load(self, batch: DataFrame, dimensions: Collection[VersionKeys]) -> None:
-        """Key a batch and upsert it. Copies count once, and a batch that is delivered again adds nothing."""
-        facts = batch.dropDuplicates(list(self.keys))
-        for dimension in dimensions:
-            facts = dimension.attach(facts, self.time)
-        self.table.upsert(facts, self.keys)
-
     def load_all(self, batches: Iterable[DataFrame], dimensions: Collection[VersionKeys]) -> DataFrame:
-        """Load the batches in turn, test the keys, and return the table."""
+        """`rekey` the stored facts, upsert the batches in turn, test the keys written, and return the table.
+
+        Copies count once, and a batch that is delivered again adds nothing.
+        """
+        before = self.table.latest()
+        if before.exists:
+            self.rekey(dimensions)
+        else:
+            before.publish(keyed_with=self._remember(before, dimensions))
         for batch in batches:
-            self.load(batch, dimensions)
-        self.require_known_keys(dimensions)
+            self._upsert(batch, dimensions)
+        self.require_known_keys(dimensions, lambda part: part.revision > before.number)
         return self.read()
 
-    def require_known_keys(self, dimensions: Collection[VersionKeys]) -> None:
+    def require_known_keys(self, dimensions: Collection[VersionKeys], only: PartFilter | None = None) -> None:
         """Raise `CheckFailed` unless every surrogate key is a stored version's or the unknown member's."""
-        facts = self.read()
+        facts = self.table.latest().read(only)
 
         def orphans(key: str, history: DataFrame) -> DataFrame:
             found = check_foreign_key(facts.where(F.col(key) != UNKNOWN_KEY), [key], history, [key])
@@ -52,11 +66,71 @@ class FactTable:
         violations = union_tagged("column", {each.name: orphans(each.name, each.history) for each in dimensions})
         require_empty(violations, f"a foreign key of {self.table.path}")
 
-    def rekey(self, dimension: VersionKeys) -> DataFrame:
-        """Correct the facts that a newer history keys differently, and return them with their `old_key`."""
-        looked_up = dimension.attach(self.read().withColumn(OLD_KEY, F.col(dimension.name)), self.time)
-        moved = looked_up.where(F.col(dimension.name) != F.col(OLD_KEY))
-        corrections, counts = materialize_measured(moved, facts=F.count("*"))
-        if counts["facts"]:
-            self.table.upsert(corrections.drop(OLD_KEY), self.keys)
+    def rekey(self, dimensions: Collection[VersionKeys]) -> DataFrame:
+        """Correct, in one pass, the facts that newer histories key differently. Returns them with their `old_key`s."""
+        stored = self.table.latest()
+        facts, moved_on = self._suspects(stored, dimensions)
+        for dimension in dimensions:
+            facts = widen(facts, dimension.intervals.select(dimension.name).schema)
+            facts = facts.withColumn(old_key(dimension), F.col(dimension.name))
+        if not moved_on:
+            return facts
+        for dimension in moved_on:
+            facts = dimension.attach(facts, self.time)
+        is_wrong = any_of(differs(dimension.name, old_key(dimension)) for dimension in moved_on)
+        corrections, touched, _ = touching(facts.where(is_wrong), self._by_month)
+        if any(map(touched, stored.parts)):
+            corrected = upsert(stored.read(touched), corrections.drop(*map(old_key, dimensions)), self.keys)
+            stored = overwrite(stored, corrected, self._by_month, touched)
+        stored.publish(keyed_with=self._remember(stored, moved_on))
         return corrections
+
+    @property
+    def _by_month(self) -> Partitioning:
+        return {"month": month(self.time)}
+
+    def _upsert(self, batch: DataFrame, dimensions: Collection[VersionKeys]) -> None:
+        stored, facts, first_key = self.table.latest(), batch.dropDuplicates(list(self.keys)), self.keys[0]
+        for dimension in dimensions:
+            facts = dimension.attach(facts, self.time)
+        facts, bounds = materialize_measured(conform(facts, stored.schema), low=F.min(first_key), high=F.max(first_key))
+
+        # Only the months that hold an earlier delivery of one of these facts are overwritten; the rest is appended.
+        nearby = stored.read_or_empty(facts).where(between(first_key, **bounds))
+        touched = partitions_of(nearby.join(facts, list(self.keys), "left_semi"), self._by_month)
+        merged = upsert(stored.read_or_empty(facts, touched), facts, self.keys)
+        overwrite(stored, merged, self._by_month, touched).publish()
+
+    def _suspects(self, stored: Revision, dimensions: Collection[VersionKeys]) -> tuple[DataFrame, list[VersionKeys]]:
+        """The facts whose keys may be out of date, and the dimensions that have moved on."""
+        changes = side_by_side(self.table.spark, [partial(self._changes, stored, each) for each in dimensions])
+        moved_on = {each: found for each, found in zip(dimensions, changes, strict=True) if found[1] != NONE}
+        if any(ids is None for ids, _ in moved_on.values()):
+            return stored.read(), list(moved_on)
+        first_month = min((first for _, first in moved_on.values()), default=NONE)
+        facts = stored.read(lambda part: first_month <= part.value("month") < NONE)
+        marked = facts
+        for dimension, (ids, _) in moved_on.items():
+            marked = lookup(marked, ids.withColumnRenamed(SINCE, SINCE + dimension.name), dimension.keys)
+        is_suspect = any_of(F.col(self.time) >= F.col(SINCE + dimension.name) for dimension in moved_on)
+        return marked.where(is_suspect).select(facts.columns), list(moved_on)
+
+    def _changes(self, stored: Revision, dimension: VersionKeys) -> tuple[DataFrame | None, str]:
+        """The ids whose versions have changed, or None if that is unknown; and the first month affected."""
+        remembered = self._intervals(dimension).latest()
+        if stored.progress.get("keyed_with", {}).get(dimension.name) != remembered.number:
+            return None, ""
+        ids, seen = materialize_measured(dimension.changed_from(remembered.read()), first=month(F.min(SINCE)))
+        return ids, seen["first"]
+
+    def _remember(self, stored: Revision, dimensions: Collection[VersionKeys]) -> dict[str, int]:
+        """Store the dimensions' intervals. They count only once the facts are published with their revisions."""
+
+        def write(dimension: VersionKeys) -> tuple[str, int]:
+            return dimension.name, self._intervals(dimension).latest().replace(dimension.intervals).publish().number
+
+        written = side_by_side(self.table.spark, [partial(write, dimension) for dimension in dimensions])
+        return {**stored.progress.get("keyed_with", {}), **dict(written)}
+
+    def _intervals(self, dimension: VersionKeys) -> Table:
+        return Table(self.table.spark, f"{self.table.path}_{dimension.name}_intervals")

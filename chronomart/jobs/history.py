@@ -1,5 +1,6 @@
 """A type-2 history in a stored table, advanced one run at a time."""
 
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from functools import partial
@@ -9,29 +10,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.functions.time import as_utc, run_clock
-from chronomart.functions.validity import has_duration, is_open
+from chronomart.functions.validity import is_open
+from chronomart.jobs.partitions import NONE, clustered, key_bucket, key_range, touching
 from chronomart.jobs.screening import Run, Screening
 from chronomart.operators.backfill import backfill
 from chronomart.operators.calendar import Calendar
 from chronomart.operators.checks import check_primary_key, require_empty
-from chronomart.operators.integrity import back_dated
+from chronomart.operators.joins import lookup
 from chronomart.operators.keys import greatest_key
-from chronomart.operators.restatement import ACTION, VANISHED, fit_late_extract
-from chronomart.operators.snapshot import end_outdated, issued_up_to, new_versions, unrecorded_rows
+from chronomart.operators.merge import due_closes, due_inserts
+from chronomart.operators.rows import without_rows
+from chronomart.operators.schemas import conform
+from chronomart.operators.snapshot import (
+    ENDS_AT,
+    UnsoundTimes,
+    end_versions,
+    in_known_spelling,
+    issued_up_to,
+    new_versions,
+    outdated_versions,
+    require_sound_times,
+    unrecorded_rows,
+)
 from chronomart.operators.staging import accepted_rows
 from chronomart.session import side_by_side
 from chronomart.sources.scratch import materialize, observe
-from chronomart.sources.tables import Part, Revision, Table
-from chronomart.spec import CHANGE_TYPE, DELETE, ROW_ID, RUN_TS, UPDATE, VALID_FROM, HistorySpec
+from chronomart.sources.tables import Part, PartFilter, Partitioning, Revision, Table
+from chronomart.spec import CHANGE_TYPE, DELETE, ROW_ID, RUN_TS, UPDATE, HistorySpec
 
 OPEN, CLOSED = "open", "closed"
 COUNTED_ENDS = {"changed": UPDATE, "deleted": DELETE}
 
+# What became of a run.
+APPLIED, REFUSED, LATE, WITHDRAWN = "applied", "refused", "late", "withdrawn"
+
 Stage = Callable[[DataFrame], DataFrame]
 
+logger = logging.getLogger(__name__)
+
 
 def holds_open(part: Part) -> bool:
-    return part.label == OPEN
+    return part.value("state") == OPEN
 
 
 def drop_row_id(rows: DataFrame) -> DataFrame:
@@ -39,6 +58,11 @@ def drop_row_id(rows: DataFrame) -> DataFrame:
     return rows.drop(ROW_ID)
 
 
+def with_outcome(history: Revision, run_times: Iterable[datetime], outcome: str) -> dict[str, str]:
+    """The history's record of `runs`, with an outcome noted for some."""
+    return {**history.progress.get("runs", {}), **{time.isoformat(): outcome for time in run_times}}
+
+
 class RunChanges(NamedTuple):
     """How many versions a run opened, ended by a change, and ended by a delete."""
 
@@ -58,11 +82,10 @@ class RunChanges(NamedTuple):
 
 
 class StoredHistory:
-    """A history whose open and closed versions are filed apart.
+    """A history whose open versions are partitioned by key, and filed apart from the closed ones.
 
-    A run reads and rewrites only the open ones and appends those it closes, so its cost follows the size of
-    the source and not the length of the history. The last run time and the greatest key are published
-    together with the rows.
+    A run reads only the open versions. It appends those that it opens and closes, and overwrites just the
+    partitions that the latter leave. The run times and the greatest key are published together with the rows.
     """
 
     def __init__(self, table: Table, spec: HistorySpec):
@@ -80,6 +103,12 @@ class StoredHistory:
     def last_run(self) -> datetime | None:
         return self.table.latest().progress_time("last_run")
 
+    @property
+    def runs(self) -> dict[datetime, str]:
+        """Every run that was offered, oldest first: 'applied', 'refused', 'late' or 'withdrawn'."""
+        outcomes = self.table.latest().progress.get("runs", {})
+        return dict(sorted((datetime.fromisoformat(time), outcome) for time, outcome in outcomes.items()))
+
     def adopt(self, versions: DataFrame) -> None:
         """Take over a history that was kept elsewhere, unless one is stored already."""
         if not self.exists:
@@ -90,43 +119,61 @@ class StoredHistory:
 
         The keys of the history that it replaces, and those of `retired` versions, are not issued again.
         """
-        stored = self.table.latest()
-        versions, seen = observe(versions, last_key=self._greatest_key())
-        draft = stored.replace(versions, _open_or_closed())
+        stored, by = self._layout(self.table.latest())
+        versions, seen = observe(clustered(versions, by), last_key=self._greatest_key())
+        draft = stored.replace(versions, by)
         issued = [seen.get["last_key"], stored.progress.get("last_key", 0)]
         if retired is not None:
             issued.append(issued_up_to(retired, self.spec))
         return draft.publish(last_key=max(issued), rewritten_in=draft.number, **progress).read()
 
+    def add(self, versions: DataFrame) -> None:
+        """Append versions that no run has opened, such as placeholders. They bring their own keys and times."""
+        draft, _ = self._write(*self._layout(self.table.latest()), versions)
+        draft.publish(back_dated_in=draft.number)
+
+    def merge(self, changes: DataFrame) -> DataFrame:
+        """Apply a staged change set as `apply_changes` does, and return the history."""
+        (stored, by), spec = self._layout(self.table.latest()), self.spec
+        changes = conform(changes, stored.schema)
+        outdated, touched, _ = touching(due_closes(stored.read(holds_open), changes, spec), by)
+        draft, _ = self._write(stored, by, due_inserts(stored.read(), changes, spec), outdated, touched)
+        return draft.publish(back_dated_in=draft.number).read()
+
     def apply(self, extract: DataFrame, run_ts: datetime | None = None) -> RunChanges:
         """Merge one full extract, taken at `run_ts` or now. Repeating the last run changes nothing.
 
         The extract is copied first, so a live source cannot change between the test of its keys and the
-        merge. A null or repeated key raises `CheckFailed`, and nothing is published.
+        merge. A null or repeated key raises `CheckFailed`, and a column whose values may not fit its stored type
+        raises `TypeChanged`. Nothing is published then. The case of column names does not matter.
         """
         extract = materialize(extract)
         require_empty(check_primary_key(extract, self.spec.keys), "the extract's business key")
         return RunChanges.of(self.draft(extract, as_utc(run_ts or run_clock())).publish())
 
-    def draft(self, extract: DataFrame, run_ts: datetime) -> Revision:
-        """Write the outcome of a run over a screened extract, for the caller to publish."""
-        stored = self.table.latest()
+    def draft(self, extract: DataFrame, run_ts: datetime, held: DataFrame | None = None) -> Revision:
+        """Write the outcome of a run over a screened extract, for the caller to publish.
+
+        The keys in `held` stay as they are, although the extract lacks them.
+        """
+        stored, spec = self.table.latest(), self.spec
         last_run = stored.progress_time("last_run")
         if run_ts == last_run:
             return stored
         if last_run and run_ts < last_run:
             raise ValueError(f"the run of {run_ts} is older than the last one, of {last_run}; see fit_late")
 
+        spec.require_free_names(extract.columns)
+        extract = conform(in_known_spelling(extract, spec), stored.schema)
         if stored.exists:
-            draft, changes, added = self._compare(stored, extract, run_ts)
+            draft, changes = self._compare(stored, extract, run_ts, held)
         else:
-            draft, changes, added = stored, {}, new_versions(extract, self.spec, run_ts)
-        added, seen = observe(added, opened=F.count("*"), last_key=self._greatest_key())
-        return draft.append(added, F.lit(OPEN)).with_progress(
+            draft, changes = self._write(*self._layout(stored), new_versions(extract, spec, run_ts))
+        return draft.with_progress(
             first_run=stored.progress.get("first_run", run_ts.isoformat()),
             last_run=run_ts.isoformat(),
-            last_key=max(seen.get["last_key"], stored.progress.get("last_key", 0)),
-            changes={**changes, "opened": seen.get["opened"]},
+            runs=with_outcome(stored, [run_ts], APPLIED),
+            changes=changes,
         )
 
     def catch_up(
@@ -136,16 +183,29 @@ class StoredHistory:
         quarantine: Table | None = None,
         run_times: Iterable[datetime] | None = None,
         source_keys: Sequence[str] | None = None,
+        on_late: Callable[[list[datetime]], object] | None = None,
     ) -> DataFrame:
         """Apply the extracts that are newer than the history, oldest first, and return the history.
 
         `extracts` holds rows with a `run_ts` and a `row_id`. Per run and key the last row counts. The others,
         and rows with a null key, go to `quarantine`. `run_times` is that of `Screening`. `source_keys` names
-        the key of the extracts, if `stage` turns them into rows with another.
+        the key of the extracts, if `stage` turns them into rows with another. For older extracts see `note_late`.
         """
-        self.work_off(Screening(extracts, source_keys or self.spec.keys, run_times, self.last_run), stage, quarantine)
+        screening = Screening(extracts, source_keys or self.spec.keys, run_times, self.last_run)
+        self.note_late(screening.earlier_runs(), on_late)
+        self.work_off(screening, stage, quarantine)
         return self.read_or_empty(extracts, stage)
 
+    def note_late(self, earlier: Iterable[datetime], on_late: Callable[[list[datetime]], object] | None = None) -> None:
+        """Record as 'late' those of some passed runs that the history was never offered. They wait for `fit_late`."""
+        late = sorted(set(earlier) - self.runs.keys())
+        if late:
+            logger.warning("%s skips the late extracts of %s", self.table.path, ", ".join(map(str, late)))
+            if on_late:
+                on_late(late)
+            stored = self.table.latest()
+            stored.publish(runs=with_outcome(stored, late, LATE))
+
     def work_off(
         self,
         screening: Screening,
@@ -153,18 +213,26 @@ class StoredHistory:
         quarantine: Table | None = None,
         admits: Callable[[Run, DataFrame], bool] | None = None,
         after_run: Callable[[Run, Revision], object] | None = None,
+        on_unsound_times: Callable[[Run, DataFrame], object] | None = None,
     ) -> None:
         """Publish one screened run after another, leaving out those that `admits` refuses.
 
         `after_run` gets each run and the history as it then stands. It works while the next run is being
-        drafted, but that run is published only once it has succeeded.
+        drafted, but that run is published only once it has succeeded. A run that fails the time check stops the
+        job, unless `on_unsound_times` takes its faults; then it is refused, and later runs go on.
         """
 
         def prepare(run: Run) -> Revision:
             staged = stage(screening.accepted(run)).drop(RUN_TS)
-            if admits and not admits(run, staged):
-                return self.table.latest()
-            return self.draft(staged, run.run_ts)
+            try:
+                if not admits or admits(run, staged):
+                    return self.draft(staged, run.run_ts, screening.disputed_keys(run))
+            except UnsoundTimes as refusal:
+                if not on_unsound_times:
+                    raise
+                on_unsound_times(run, refusal.faults)
+            stored = self.table.latest()
+            return stored.with_progress(runs=with_outcome(stored, [run.run_ts], REFUSED))
 
         chores = [partial(screening.quarantine, quarantine)] if quarantine else []
         for run in screening.runs:
@@ -181,26 +249,13 @@ class StoredHistory:
         if self.exists or self.spec.changed or self.spec.check_times:
             return self.catch_up(extracts, stage, source_keys=source_keys)
         runs = Calendar.of_runs(extracts)
-        versions = backfill(stage(accepted_rows(extracts, source_keys or self.spec.keys)), self.spec, runs)
+        staged = in_known_spelling(stage(accepted_rows(extracts, source_keys or self.spec.keys)), self.spec)
+        versions = backfill(staged, self.spec, runs)
         if not runs.times:
             return versions
-        return self.replace(versions, first_run=runs.times[0].isoformat(), last_run=runs.times[-1].isoformat())
-
-    def fit_late(
-        self, extract: DataFrame, run_ts: datetime, next_run_ts: datetime | None, vanished: Table
-    ) -> DataFrame:
-        """Work in a screened extract that arrived after later ones, as `fit_late_extract` describes.
-
-        The keys of versions that no longer exist go to `vanished` first, so that facts can be keyed again.
-        Returns the corrected versions with their `action`.
-        """
-        stored = self.table.latest()
-        fitted = fit_late_extract(stored.read(), extract, self.spec, run_ts, next_run_ts, stored.progress["last_key"])
-        has_vanished = F.col(ACTION) == VANISHED
-        identity = [*self.spec.key_column, *self.spec.keys, VALID_FROM]
-        vanished.upsert(fitted.where(has_vanished).select(identity), self.spec.key_column)
-        self.replace(fitted.where(~has_vanished).drop(ACTION))
-        return fitted.where(~has_vanished)
+        first, last = runs.times[0].isoformat(), runs.times[-1].isoformat()
+        outcomes = with_outcome(self.table.latest(), runs.times, APPLIED)
+        return self.replace(versions, first_run=first, last_run=last, runs=outcomes)
 
     def read_or_empty(self, extracts: DataFrame, stage: Stage) -> DataFrame:
         """The history, or an empty one in the layout of the staged extracts if no run has been published."""
@@ -209,30 +264,53 @@ class StoredHistory:
             return stored.read()
         return new_versions(stage(extracts.limit(0)).drop(RUN_TS), self.spec, run_clock())
 
-    def _compare(self, stored: Revision, extract: DataFrame, run_ts: datetime) -> tuple[Revision, dict, DataFrame]:
-        """A draft with the outdated versions ended, counts of those, and the versions that are still to add."""
-        spec, versions = self.spec, stored.read(holds_open)
+    def _compare(
+        self, stored: Revision, extract: DataFrame, run_ts: datetime, held: DataFrame | None
+    ) -> tuple[Revision, dict[str, int]]:
+        """Find what a run changes, test it, and only then write it. Returns the draft and the counts of changes."""
+        (stored, by), spec, versions = self._layout(stored), self.spec, stored.read(holds_open)
 
-        def write_ended() -> tuple[Revision, dict]:
+        def find_outdated() -> tuple[DataFrame, PartFilter, dict[str, int]]:
+            outdated = outdated_versions(versions, extract, spec, run_ts)
+            if held is not None:
+                outdated = lookup(outdated, held, spec.keys, "left_anti")
             counts = {name: F.count_if(F.col(CHANGE_TYPE) == change) for name, change in COUNTED_ENDS.items()}
-            ended, seen = observe(end_outdated(versions, extract, spec, run_ts), **counts)
-            written = stored.replace(ended.drop(CHANGE_TYPE), _open_or_closed(), keep=lambda part: not holds_open(part))
-            return written, seen.get
+            return touching(outdated, by, **counts)
 
         def number_new() -> DataFrame:
             rows = unrecorded_rows(versions, extract, spec, run_ts)
             return new_versions(rows, spec, run_ts, stored.progress["last_key"])
 
-        (draft, ends), added = side_by_side(self.table.spark, [write_ended, number_new])
+        (outdated, touched, ends), added = side_by_side(self.table.spark, [find_outdated, number_new])
         if spec.check_times:
-            just_written = draft.read(lambda part: part.revision == draft.number)
-            require_empty(just_written.where(~has_duration()), "the rule that a version ends after its start")
-            require_empty(back_dated(added, draft.read(), spec), "the rule that a key's versions do not overlap")
-        return draft, ends, draft.fit(added)
+            require_sound_times(stored.read(), outdated, added, spec)
+        draft, opened = self._write(stored, by, added, outdated.drop(CHANGE_TYPE), touched)
+        return draft, {**ends, **opened}
+
+    def _write(
+        self,
+        stored: Revision,
+        by: Partitioning,
+        added: DataFrame,
+        outdated: DataFrame | None = None,
+        touched: PartFilter = lambda _: False,
+    ) -> tuple[Revision, dict[str, int]]:
+        """One write that adds versions, and ends the `outdated` ones in the `touched` partitions."""
+        rows = stored.read_or_empty(added, touched)
+        if any(map(touched, stored.parts)):
+            ended = end_versions(outdated, self.spec, F.col(ENDS_AT)).drop(ENDS_AT)
+            rows = without_rows(rows, outdated).unionByName(ended, allowMissingColumns=True)
+        rows = clustered(rows.unionByName(added.withColumn("_added", F.lit(True)), allowMissingColumns=True), by)
+        rows, seen = observe(rows, opened=F.count("_added"), last_key=self._greatest_key())
+        draft = stored.replace(rows.select(self.spec.history_columns(rows.columns[:-1])), by, touched)
+        last_key = max(seen.get["last_key"], stored.progress.get("last_key", 0))
+        return draft.with_progress(last_key=last_key), {"opened": seen.get["opened"]}
+
+    def _layout(self, stored: Revision) -> tuple[Revision, Partitioning]:
+        key = self.spec.surrogate_key
+        stored, keys = key_range(stored, key) if key else key_bucket(stored, self.spec.keys)
+        state = F.when(is_open(), OPEN).otherwise(CLOSED)
+        return stored, {"state": state, "keys": F.when(is_open(), keys).otherwise(NONE)}
 
     def _greatest_key(self) -> Column:
         return greatest_key(self.spec.surrogate_key or F.lit(0))
-
-
-def _open_or_closed() -> Column:
-    return F.when(is_open(), OPEN).otherwise(CLOSED)

@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.functions.time import run_clock
-from chronomart.jobs.audit import DONE, FAILED, PASSED, SKIPPED, RunLog, Step
+from chronomart.jobs.audit import DONE, FAILED, PASSED, SKIPPED, RuleReport, RunLog, Step
 from chronomart.jobs.dimension import DimensionSize, StoredDimension
 from chronomart.jobs.history import RunChanges, StoredHistory, holds_open
 from chronomart.jobs.screening import Run, Screening
-from chronomart.operators.checks import CheckFailed
+from chronomart.operators.checks import NOT_NULL, PRIMARY_KEY, UNIQUE, CheckFailed, Rule
 from chronomart.operators.extracts import key_turnover
 from chronomart.operators.staging import as_extract, stage
 from chronomart.session import side_by_side
 from chronomart.sources.declared import Source
+from chronomart.sources.local import local_rows
 from chronomart.sources.tables import Revision, Table
 from chronomart.sources.warehouse import Warehouse
 from chronomart.spec import ROW_ID, RUN_TS, HistorySpec
@@ -35,6 +36,7 @@ class Entity:
         names: Text columns, which staging upper-cases.
         attributes: Further columns, which are kept as they are. Both kinds are fingerprinted.
         descriptions: Comments on columns, for the catalog.
+        history_name: The name of its history table, if not `<name>_history`.
     """
 
     name: str
@@ -43,6 +45,30 @@ class Entity:
     names: Sequence[str]
     attributes: Sequence[str] = ()
     descriptions: Mapping[str, str] | None = None
+    history_name: str | None = None
+
+    @property
+    def is_live(self) -> bool:
+        return RUN_TS not in self.source.schema.names
+
+    @property
+    def staging_model(self) -> str:
+        return f"stg_{self.name}"
+
+    @property
+    def history_table(self) -> str:
+        return self.history_name or f"{self.name}_history"
+
+    @property
+    def dimension_table(self) -> str:
+        return f"dim_{self.name}"
+
+    @property
+    def key_tests(self) -> list[Rule]:
+        """Staged business keys are unique and not null, and the surrogate key is the dimension's primary key."""
+        keys, surrogate = list(self.spec.keys), self.spec.key_column
+        staged = (Rule("_".join([*keys, kind]), kind, self.staging_model, keys) for kind in (UNIQUE, NOT_NULL))
+        return [*staged, *(Rule(f"{key}_pk", PRIMARY_KEY, self.dimension_table, [key]) for key in surrogate)]
 
     @property
     def columns(self) -> list[str]:
@@ -50,7 +76,7 @@ class Entity:
 
     def extracts(self, spark: SparkSession, location: str, run_times: Sequence[datetime] | None = None) -> DataFrame:
         """The source's rows with their run. A live table is one extract, taken at the one run time or now."""
-        if RUN_TS in self.source.schema.names:
+        if not self.is_live:
             return self.source.read(spark, location, [ROW_ID, RUN_TS, *self.columns])
         if run_times is not None and len(run_times) != 1:
             raise ValueError(f"{self.source.name} is a live table, so it can serve only one run")
@@ -103,13 +129,17 @@ class Mart:
     schemas: Schemas = Schemas()
 
     def history(self, entity: Entity) -> StoredHistory:
-        return self.named_history(f"{entity.name}_history", entity.spec)
+        return self.named_history(entity.history_table, entity.spec)
 
     def named_history(self, name: str, spec: HistorySpec) -> StoredHistory:
         return StoredHistory(self.snapshot_table(name), spec)
 
     def dimension(self, entity: Entity) -> StoredDimension:
-        return StoredDimension(self.published_table(f"dim_{entity.name}"), entity.spec)
+        return StoredDimension(self.published_table(entity.dimension_table), entity.spec)
+
+    def key_map(self, entity: Entity) -> Table:
+        """For facts: the surrogate keys that maintenance has removed, each with the `kept_key` to use instead."""
+        return self.snapshot_table(f"{entity.name}_key_map")
 
     def source_table(self, name: str) -> Table:
         return self.warehouse.table(name, self.schemas.sources)
@@ -136,7 +166,8 @@ class Mart:
     def snapshot(self, entity: Entity, extracts: DataFrame, run_times: Sequence[datetime] | None = None) -> DataFrame:
         """Catch up one entity's history alone, and return it."""
         quarantine = self.quarantine_table(entity.source.name)
-        return self.history(entity).catch_up(extracts, entity.stage, quarantine, run_times)
+        on_late = partial(self.run_log.record_late, entity.name)
+        return self.history(entity).catch_up(extracts, entity.stage, quarantine, run_times, on_late=on_late)
 
     def build(
         self,
@@ -145,22 +176,45 @@ class Mart:
         run_times: Sequence[datetime] | None = None,
         policy: RunPolicy | None = None,
         dimensions: bool = True,
+        now: datetime | None = None,
     ) -> DataFrame:
         """Work off the waiting runs, oldest first, and return the `summary`.
 
         `source` is the location of the entities' source tables. `run_times` chooses the runs, by default all
         that have rows; a chosen time without rows is an empty extract. Entities are loaded side by side. A run
         counts as finished once it is in the run log, so a build that was stopped picks up where it was.
+
+        Without `run_times`, all live tables are taken at one time: `now`, by default the clock, but always later
+        than their last build.
         """
         log = self.run_log
+        finished = filter(None, (log.last_finished(entity.name) for entity in entities if entity.is_live))
+        now = now or max([run_clock(), *(time + datetime.resolution for time in finished)])
         loads = [_EntityLoad(self, log, entity, policy or RunPolicy(), dimensions) for entity in entities]
-        side_by_side(self.warehouse.spark, [partial(load.run, source, run_times) for load in loads])
+        side_by_side(self.warehouse.spark, [partial(load.run, source, run_times, now) for load in loads])
         return self.summary()
 
-    def expose(self, entity: Entity) -> None:
-        """Point catalog views at the entity's history and dimension, with its column descriptions."""
-        self.warehouse.expose(f"{entity.name}_history", self.schemas.snapshots, entity.descriptions)
-        self.warehouse.expose(f"dim_{entity.name}", self.schemas.dimensions, entity.descriptions)
+    def expose(self, entity: Entity) -> tuple[str, str]:
+        """Give the entity's history and dimension catalog names that follow every publish, and return both."""
+        history = self.warehouse.expose(entity.history_table, self.schemas.snapshots, entity.descriptions)
+        return history, self.warehouse.expose(entity.dimension_table, self.schemas.dimensions, entity.descriptions)
+
+    def test_outcomes(self, entities: Sequence[Entity]) -> RuleReport:
+        """What each of the entities' `key_tests` found in every logged run, and whether all passed."""
+        tests = [
+            (entity.name, f"test_{rule.kind}", rule.table, rule.kind, ", ".join(rule.columns))
+            for entity in entities
+            for rule in entity.key_tests
+        ]
+        columns = "entity string, step string, model string, test string, column_name string"
+        logged = self.run_log.read().join(local_rows(self.warehouse.spark, tests, columns), ["entity", "step"])
+        outcomes = logged.select(
+            *("entity", RUN_TS, "model", "test", "column_name"),
+            F.col("row_count").alias("rows_tested"),
+            F.col("counts")["failures"].alias("failures"),
+            (F.col("status") == PASSED).alias("passed"),
+        )
+        return RuleReport(outcomes, outcomes.where("NOT passed").isEmpty())
 
     def summary(self) -> DataFrame:
         """One row per entity and run in the log: what came in, what changed, and the dimension's size after."""
@@ -178,10 +232,13 @@ class _EntityLoad:
     policy: RunPolicy
     with_dimension: bool
 
-    def run(self, source: str, run_times: Sequence[datetime] | None) -> None:
+    def run(self, source: str, run_times: Sequence[datetime] | None, now: datetime) -> None:
         entity, mart = self.entity, self.mart
+        if entity.is_live and run_times is None:
+            run_times = [now]
         extracts = entity.extracts(mart.warehouse.spark, source, run_times)
-        screening = Screening(extracts, entity.spec.keys, run_times, after=self._resume_after())
+        screening = Screening(extracts, entity.spec.keys, run_times, self._resume_after(), not entity.is_live)
+        mart.history(entity).note_late(screening.earlier_runs(), partial(self.log.record_late, entity.name))
         quarantine = mart.quarantine_table(entity.source.name) if self.policy.bad_keys == "quarantine" else None
         try:
             mart.history(entity).work_off(screening, entity.stage, quarantine, self._admits, self._finish)
@@ -213,7 +270,7 @@ class _EntityLoad:
     def _finish(self, run: Run, history: Revision) -> None:
         """Bring the dimension level with the history, and log the run's steps."""
         step = partial(Step, self.entity.name, run.run_ts)
-        failures = {"not_null": run.null_key_rows, "unique": run.repeated_keys}
+        failures = {NOT_NULL: run.null_key_rows, UNIQUE: run.repeated_keys}
         was_applied = history.progress_time("last_run") == run.run_ts
         steps = [
             step("stage", DONE, run.source_rows, {"source_rows": run.source_rows, "rejected_rows": run.rejected_rows}),
@@ -230,5 +287,5 @@ class _EntityLoad:
         if was_applied and self.with_dimension:
             size = self.mart.dimension(self.entity).follow(history)
             steps.append(step("dimension", DONE, size.dimension_rows, size._asdict()))
-            steps.append(step("test_primary_key", PASSED, size.dimension_rows, {"failures": 0}))
+            steps.append(step(f"test_{PRIMARY_KEY}", PASSED, size.dimension_rows, {"failures": 0}))
         self.log.record(steps)

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.comparison import is_complete
 from chronomart.functions.time import as_utc, instant, instants
+from chronomart.operators.calendar import Calendar
 from chronomart.operators.joins import lookup
 from chronomart.operators.rows import distinct_rows, latest_rows
+from chronomart.operators.schemas import respell
 from chronomart.sources.scratch import materialize
 from chronomart.sources.tables import Table
 from chronomart.spec import ROW_ID, RUN_TS
@@ -35,7 +37,10 @@ class Screening:
 
     All waiting extracts are screened in one pass and laid out by run, so that each run reads only its own.
     `run_times` chooses the runs, by default all that have rows; a chosen time without rows is an empty
-    extract. Runs at or before `after` are passed over.
+    extract. Runs at or before `after` are passed over, and `earlier_runs` names them.
+
+    Rows of a live table have no landing order, so `last_wins` is false for it. A key whose rows differ is then
+    disputed: none of them is accepted, and the key stays as the history has it.
     """
 
     def __init__(
@@ -44,39 +49,58 @@ class Screening:
         keys: Sequence[str],
         run_times: Iterable[datetime] | None = None,
         after: datetime | None = None,
+        last_wins: bool = True,
     ):
-        chosen = [time for time in map(as_utc, run_times or ()) if after is None or time > after]
+        self.keys = list(keys)
+        self._named = None if run_times is None else list(map(as_utc, run_times))
+        self._offered, self._after, self._last_wins = extracts, after, last_wins
+        chosen = [time for time in self._named or () if after is None or time > after]
         if run_times is not None:
             extracts = extracts.where(F.array_contains(instants(chosen), F.col(RUN_TS)))
         elif after is not None:
             extracts = extracts.where(F.col(RUN_TS) > instant(after))
-        self._extracts = extracts
-        self.keys = list(keys)
-        winners = latest_rows(extracts, [*keys, RUN_TS], [ROW_ID], _rows=F.count("*"))
+        self._extracts = extracts = respell(extracts, keys)
+        disputed = F.lit(False) if last_wins else F.min(ROW_ID) != F.max(ROW_ID)
+        winners = latest_rows(extracts, [*keys, RUN_TS], [ROW_ID], _rows=F.count("*"), _disputed=disputed)
         self._winners = materialize(winners, partition_by=RUN_TS)
         runs = {time: Run(time) for time in chosen} | {run.run_ts: run for run in self._count_runs()}
         self.runs: list[Run] = sorted(runs.values())
 
+    def earlier_runs(self) -> list[datetime]:
+        """The times of the runs that were passed over."""
+        if self._after is None:
+            return []
+        offered = Calendar.of_runs(self._offered).times if self._named is None else self._named
+        return [time for time in offered if time <= self._after]
+
     def accepted(self, run: Run) -> DataFrame:
         """The run's rows, one per key: the last one landed."""
-        of_run = self._winners.where((F.col(RUN_TS) == instant(run.run_ts)) & is_complete(self.keys))
-        return of_run.drop("_rows")
+        return self._keyed(run).where(~F.col("_disputed")).drop("_rows", "_disputed")
+
+    def disputed_keys(self, run: Run) -> DataFrame | None:
+        """The run's disputed keys, or None if it cannot have any."""
+        if self._last_wins or not run.repeated_keys:
+            return None
+        return self._keyed(run).where("_disputed").select(self.keys)
 
     def rejected(self) -> DataFrame:
         """The other rows, each once, with the `reason` and the number of `dropped_rows` that it stands for.
 
-        The reason is 'null_key', 'superseded' by a later row of the key, or 'copy' of the accepted row.
+        The reason is 'null_key', 'conflict' with another row of a disputed key, 'superseded' by a later row of the
+        key, or 'copy' of the accepted row.
         """
         has_key = is_complete(self.keys)
         per_run = [RUN_TS, *self.keys]
-        suspects = self._winners.where(~has_key | (F.col("_rows") > 1)).select(*per_run, F.col(ROW_ID).alias("_kept"))
+        suspects = self._winners.where(~has_key | (F.col("_rows") > 1))
+        suspects = suspects.select(*per_run, F.col(ROW_ID).alias("_kept"), "_disputed")
         rows = distinct_rows(lookup(self._extracts, suspects, per_run, "inner"), dropped_rows=F.count("*"))
-        is_accepted = has_key & (F.col(ROW_ID) == F.col("_kept"))
+        is_accepted = has_key & ~F.col("_disputed") & (F.col(ROW_ID) == F.col("_kept"))
+        reason = F.when(~has_key, "null_key").when(F.col("_disputed"), "conflict").when(is_accepted, "copy")
         verdict = {
-            "reason": F.when(~has_key, "null_key").when(is_accepted, "copy").otherwise("superseded"),
+            "reason": reason.otherwise("superseded"),
             "dropped_rows": F.col("dropped_rows") - is_accepted.cast("int"),
         }
-        return rows.withColumns(verdict).where(F.col("dropped_rows") > 0).drop("_kept")
+        return rows.withColumns(verdict).where(F.col("dropped_rows") > 0).drop("_kept", "_disputed")
 
     def quarantine(self, table: Table) -> None:
         """Append the rejected rows to `table`, but for runs that an earlier attempt has put there."""
@@ -84,13 +108,16 @@ class Screening:
         done = stored.progress_time("last_run")
         if any(run.rejected_rows for run in self.runs if done is None or run.run_ts > done):
             rows = self.rejected() if done is None else self.rejected().where(F.col(RUN_TS) > instant(done))
-            stored.append(rows).tidied().publish(last_run=self.runs[-1].run_ts.isoformat())
+            stored.append(rows).publish(last_run=self.runs[-1].run_ts.isoformat())
+
+    def _keyed(self, run: Run) -> DataFrame:
+        return self._winners.where((F.col(RUN_TS) == instant(run.run_ts)) & is_complete(self.keys))
 
     def _count_runs(self) -> list[Run]:
         has_key, rows = is_complete(self.keys), F.col("_rows")
         counts = self._winners.groupBy(RUN_TS).agg(
             F.sum(rows).alias("source_rows"),
-            F.count_if(has_key).alias("accepted_rows"),
+            F.count_if(has_key & ~F.col("_disputed")).alias("accepted_rows"),
             F.sum(F.when(has_key, 0).otherwise(rows)).alias("null_key_rows"),
             F.count_if(has_key & (rows > 1)).alias("repeated_keys"),
         )

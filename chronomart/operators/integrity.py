@@ -7,11 +7,10 @@ from chronomart.functions.comparison import differs, is_complete
 from chronomart.functions.validity import current_flag, ends_after, has_duration
 from chronomart.operators.checks import repeated_rows
 from chronomart.operators.intervals import reach_before
-from chronomart.operators.joins import lookup
 from chronomart.operators.ordering import OrderedStep, Ordering, following, in_key_order
 from chronomart.operators.rows import union_tagged
 from chronomart.operators.snapshot import open_versions
-from chronomart.spec import VALID_FROM, VALID_TO, VERSION_ID, HistorySpec
+from chronomart.spec import VALID_FROM, VERSION_ID, HistorySpec
 
 RULE = "rule"
 
@@ -52,9 +51,3 @@ def interval_faults(history: DataFrame, spec: HistorySpec) -> DataFrame:
 
     overlaps = in_version_order(history.where(has_duration()), spec, overlapping).drop("_reach", "_next")
     return union_tagged(RULE, {"bad_interval": history.where(~has_duration()), "overlap": overlaps})
-
-
-def back_dated(versions: DataFrame, history: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Those of the new `versions` that start before the last end that their key has in `history`."""
-    last_ends = history.groupBy(*spec.keys).agg(F.max(VALID_TO).alias("_last_end"))
-    return lookup(versions, last_ends, spec.keys, "left_semi", F.col(VALID_FROM) < F.col("_last_end"))

@@ -1,4 +1,4 @@
-"""Rewriting a stored history: repair, compaction, erasure and placeholders. Surviving versions keep their keys."""
+"""Rewriting a stored history: repair, compaction, retraction, erasure, placeholders. Survivors keep their keys."""
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.comparison import any_of, differs, is_complete
 from chronomart.functions.time import instant
-from chronomart.functions.validity import current_flag, has_duration, latest_end
+from chronomart.functions.validity import current_flag, has_duration, latest_end, version_id
+from chronomart.operators.dimension import UNKNOWN_KEY
 from chronomart.operators.integrity import in_version_order
 from chronomart.operators.intervals import chain_identical
 from chronomart.operators.joins import lookup
 from chronomart.operators.keys import assign_keys
 from chronomart.operators.ordering import following
 from chronomart.operators.snapshot import issued_up_to, stamp_versions
-from chronomart.spec import CHANGE_HASH, VALID_FROM, VALID_TO, HistorySpec
+from chronomart.spec import CHANGE_HASH, UPDATED_AT, VALID_FROM, VALID_TO, VERSION_ID, HistorySpec
 
 REMOVED_FOR = "removed_for"
 KEPT_KEY = "kept_key"
@@ -52,11 +53,38 @@ def plan_compaction(history: DataFrame, spec: HistorySpec, columns: Sequence[str
     Gaps and overlaps are never bridged. A version with a null key or no duration stands alone.
     """
     is_sound = is_complete(spec.keys) & has_duration()
-    chained = in_version_order(history.where(is_sound), spec, partial(chain_identical, columns=columns, name=KEPT_KEY))
+    chain = partial(chain_identical, columns=columns, name=KEPT_KEY, unordered=spec.unordered)
+    chained = in_version_order(history.where(is_sound), spec, chain)
     alone = history.where(~is_sound).withColumn(KEPT_KEY, F.col(spec.surrogate_key))
     return chained.withColumn(KEPT_KEY, F.col(KEPT_KEY)[spec.surrogate_key]).unionByName(alone)
 
 
+def plan_retraction(history: DataFrame, spec: HistorySpec, run_ts: datetime, next_run_ts: datetime | None) -> DataFrame:
+    """Every version as it would be had the run of `run_ts` never happened, with the `kept_key` that stands for it.
+
+    What that run opened or ended happens at the next run instead, or never if there is none. A version that only
+    that run saw is left with the unknown member's key. Equal versions that now meet share the earlier one's key.
+    """
+    if not (spec.compares_values and spec.close_missing and spec.surrogate_key):
+        raise ValueError("a run can only be withdrawn where values are compared, missing keys closed and keys issued")
+    run, next_run, start, end = instant(run_ts), instant(next_run_ts), F.col(VALID_FROM), F.col(VALID_TO)
+    vanishes = (start == run) & (next_run.isNull() | end.eqNullSafe(next_run))
+    touches = any_of(time.isNotNull() & time.eqNullSafe(edge) for time in (start, end) for edge in (run, next_run))
+
+    new_end = F.when(end == run, next_run).otherwise(end)
+    stamps = {VERSION_ID: version_id(spec.keys, next_run), UPDATED_AT: next_run, VALID_FROM: next_run}
+    shifted = history.where(touches & ~vanishes).withColumns(
+        {
+            **{name: F.when(start == run, value).otherwise(F.col(name)) for name, value in stamps.items()},
+            **dict.fromkeys(spec.flag_column, current_flag(new_end)),
+            VALID_TO: new_end,
+        }
+    )
+    kept_key = F.when(vanishes, UNKNOWN_KEY).otherwise(F.col(spec.surrogate_key))
+    others = history.where(~touches | vanishes).withColumn(KEPT_KEY, kept_key)
+    return others.unionByName(plan_compaction(shifted, spec, spec.compared_columns(history.columns)))
+
+
 def compact(planned: DataFrame, spec: HistorySpec) -> DataFrame:
     """One version per chain of `plan_compaction`: its first, with the end, fingerprint and flag of its last.
 

@@ -7,7 +7,7 @@ from chronomart.functions.comparison import is_complete
 from chronomart.functions.validity import is_open
 from chronomart.operators.joins import lookup
 from chronomart.operators.rows import distinct_rows
-from chronomart.operators.snapshot import end_versions, open_versions
+from chronomart.operators.snapshot import ENDS_AT, end_versions, open_versions
 from chronomart.spec import CHANGE_TYPE, DELETE, INSERT, UPDATE, VALID_FROM, VALID_TO, VERSION_ID, HistorySpec
 
 
@@ -24,13 +24,15 @@ def close_versions(history: DataFrame, changes: DataFrame, spec: HistorySpec) ->
 
     Closed versions never change, so they bypass the join.
     """
-    identity = _identity(spec)
-    closes = changes.where(F.col(CHANGE_TYPE).isin(UPDATE, DELETE) & is_complete(identity))
-    ends = closes.groupBy(*identity).agg(F.min(VALID_TO).alias("_end"))
-    ended = end_versions(lookup(open_versions(history), ends, identity), spec, F.col("_end")).drop("_end")
+    ended = end_versions(_with_ends(history, changes, spec), spec, F.col(ENDS_AT)).drop(ENDS_AT)
     return ended.unionByName(history.where(~is_open()))
 
 
+def due_closes(history: DataFrame, changes: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The versions that `close_versions` would end, as they are, with `ENDS_AT`."""
+    return _with_ends(history, changes, spec).where(F.isnotnull(ENDS_AT))
+
+
 def due_inserts(history: DataFrame, changes: DataFrame, spec: HistorySpec) -> DataFrame:
     """The versions that 'insert' rows would add and that the history lacks. Exact copies count once."""
     identity = _identity(spec)
@@ -69,6 +71,12 @@ def change_outcomes(history: DataFrame, changes: DataFrame, spec: HistorySpec) -
     return match_versions(history, counted, spec).withColumn("outcome", outcome)
 
 
+def _with_ends(history: DataFrame, changes: DataFrame, spec: HistorySpec) -> DataFrame:
+    identity = _identity(spec)
+    closes = changes.where(F.col(CHANGE_TYPE).isin(UPDATE, DELETE) & is_complete(identity))
+    return lookup(open_versions(history), closes.groupBy(*identity).agg(F.min(VALID_TO).alias(ENDS_AT)), identity)
+
+
 def _identity(spec: HistorySpec) -> list[str]:
     """The columns in which a change row and a stored version must agree. A null in one matches nothing."""
     return [*spec.key_column, *spec.keys, VERSION_ID, VALID_FROM]

@@ -23,6 +23,8 @@ from chronomart.settings import VERSIONS_PER_CELL
 from chronomart.sources.scratch import materialize
 from chronomart.spec import VALID_FROM, VALID_TO, HistorySpec
 
+SINCE = "_since"
+
 CELLS_PER_SPLIT = 32
 BEFORE_ALL, AFTER_ALL = -(1 << 62), 1 << 62
 
@@ -149,8 +151,18 @@ class VersionKeys:
         self.history = history
         self.keys = spec.keys
         self.name = spec.surrogate_key
+        self.intervals = history.select(self.name, *self.keys, VALID_FROM, VALID_TO)
         self._timeline = Timeline(history, spec.keys, spec.surrogate_key)
 
+    def changed_from(self, earlier: DataFrame) -> DataFrame:
+        """The business keys whose `intervals` differ from `earlier` ones, with the time `SINCE` which they do."""
+        identity = [self.name, *self.keys, VALID_FROM]
+        signed = self.intervals.withColumn("_sign", F.lit(1)).unionByName(earlier.withColumn("_sign", F.lit(-1)))
+        unmatched = signed.groupBy(*identity, VALID_TO).agg(F.sum("_sign").alias("_sign")).where("_sign != 0")
+        # A version that is in both differs only from the earlier of its two ends on.
+        since = F.when(F.sum("_sign") == 0, F.min(VALID_TO)).otherwise(F.col(VALID_FROM))
+        return unmatched.groupBy(identity).agg(since.alias(SINCE)).groupBy(*self.keys).agg(F.min(SINCE).alias(SINCE))
+
     def attach(self, facts: DataFrame, time: str) -> DataFrame:
         """Add the surrogate key to facts that hold the business key and a `time`."""
         keyed = self._timeline.attach(facts, time)

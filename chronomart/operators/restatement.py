@@ -12,7 +12,7 @@ from chronomart.operators.intervals import chain_identical
 from chronomart.operators.keys import assign_keys
 from chronomart.operators.ordering import Ordering
 from chronomart.operators.rows import union_all
-from chronomart.operators.snapshot import issued_up_to, stamp_versions
+from chronomart.operators.snapshot import in_known_spelling, issued_up_to, stamp_versions
 from chronomart.sources.scratch import materialize
 from chronomart.spec import VALID_FROM, VALID_TO, HistorySpec
 
@@ -59,7 +59,7 @@ def fit_late_extract(
     """
     if not (spec.compares_values and spec.close_missing):
         raise ValueError("a late extract can only be fitted where values are compared and missing keys closed")
-    start, end = instant(run_ts), instant(next_run_ts)
+    extract, start, end = in_known_spelling(extract, spec, history), instant(run_ts), instant(next_run_ts)
     holds_before = (F.col(VALID_FROM) < start) & (is_open() | (F.col(VALID_TO) >= start))
     starts_within = (F.col(VALID_FROM) >= start) & (end.isNull() | (F.col(VALID_FROM) <= end))
     is_affected = is_complete(spec.keys) & (holds_before | starts_within)

@@ -2,12 +2,13 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, NumericType, StructType, TimestampNTZType
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
-from chronomart.functions.comparison import comparable, holds_map
+from chronomart.functions.comparison import comparable, comparison_key, holds_map
 from chronomart.functions.time import constant
 
 FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampNTZType)
@@ -45,15 +46,16 @@ def upsert(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame
 
 
 def not_yet_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row for each key of a batch that a large, growing table does not hold.
-
-    Keys mostly ascend with time, so the batch's bounds let Parquet statistics rule out the older files unread.
-    """
-    low, high = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
-    nearby = stored.where(F.col(keys[0]).between(constant(low), constant(high)))
+    """One row for each key of a batch that a large, growing table does not hold."""
+    nearby = stored.where(between(keys[0], *rows.agg(F.min(keys[0]), F.max(keys[0])).first()))
     return rows.dropDuplicates(list(keys)).join(nearby, list(keys), "left_anti").select(rows.columns)
 
 
+def between(key: str, low: Any, high: Any) -> Column:
+    """Keys mostly ascend with time, so a batch's bounds let Parquet statistics rule out the older files unread."""
+    return F.col(key).between(constant(low), constant(high))
+
+
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Shuffle stored rows by `columns` if they lie in too few files to keep all cores busy with costly work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -69,10 +71,10 @@ def union_tagged(tag: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(tag), "*") for name, rows in tables.items())
 
 
-def widen(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Add the columns of `schema` that the rows lack, as nulls."""
-    added = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in rows.columns}
-    return rows.withColumns(added) if added else rows
+def without_rows(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows that equal no row of `unwanted`, in all their columns. Null equals null."""
+    whole = comparison_key(rows.schema).alias("_row")
+    return rows.select("*", whole).join(unwanted.select(whole), "_row", "left_anti").drop("_row")
 
 
 def without_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:

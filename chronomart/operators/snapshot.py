@@ -7,16 +7,18 @@ versions each is judged on its own.
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from chronomart.functions.comparison import comparison_key, fields_differ, is_complete
 from chronomart.functions.time import instant
 from chronomart.functions.validity import CURRENT, NOT_CURRENT, current_flag, is_open, version_id
+from chronomart.operators.checks import CheckFailed
 from chronomart.operators.joins import lookup
 from chronomart.operators.keys import assign_keys, greatest_key
-from chronomart.operators.rows import union_all, widen
+from chronomart.operators.rows import union_all, union_tagged
+from chronomart.operators.schemas import respell, widen
 from chronomart.spec import (
     CHANGE_TYPE,
     DELETE,
@@ -29,6 +31,17 @@ from chronomart.spec import (
     HistorySpec,
 )
 
+# The time at which an outdated version is to end.
+ENDS_AT = "_end"
+
+
+class UnsoundTimes(CheckFailed):
+    """A run would give an empty, backward or overlapping interval. `faults` has the keys, each with its `reason`."""
+
+    def __init__(self, faults: DataFrame, examples: list[Row]):
+        super().__init__(f"the run's times are unsound, for example {[row.asDict() for row in examples]}")
+        self.faults = faults
+
 
 def open_versions(history: DataFrame) -> DataFrame:
     return history.where(is_open())
@@ -38,13 +51,17 @@ def snapshot(history: DataFrame | None, extract: DataFrame, spec: HistorySpec, r
     """The history after one run. With no history yet, every row becomes an open version.
 
     A column that the extract has gained is null in older versions and compared as null. One that it has lost
-    keeps its stored values, is null in new versions and is not compared.
+    keeps its stored values, is null in new versions and is not compared. The case of column names does not matter.
+    With `check_times`, a run that `require_sound_times` refuses raises `UnsoundTimes`.
     """
+    extract = in_known_spelling(extract, spec, history)
     if history is None:
         return new_versions(extract, spec, run_ts)
     versions = open_versions(history)
     ended = end_outdated(versions, extract, spec, run_ts).drop(CHANGE_TYPE)
     added = new_versions(unrecorded_rows(versions, extract, spec, run_ts), spec, run_ts, issued_up_to(history, spec))
+    if spec.check_times:
+        require_sound_times(history, outdated_versions(versions, extract, spec, run_ts), added, spec)
     return union_all(widen(rows, ended.schema) for rows in (ended, added, history.where(~is_open())))
 
 
@@ -53,13 +70,16 @@ def change_set(history: DataFrame, extract: DataFrame, spec: HistorySpec, run_ts
 
     A new key gives an 'insert', a changed one an 'update' and an 'insert', and a missing one a 'delete'.
     """
+    extract = in_known_spelling(extract, spec, history)
     inserts = detect_inserts(history, extract, spec, run_ts)
+    if spec.check_times:
+        require_sound_times(history, outdated_versions(open_versions(history), extract, spec, run_ts), inserts, spec)
     return inserts.unionByName(detect_closes(history, extract, spec, run_ts))
 
 
 def detect_inserts(history: DataFrame, extract: DataFrame, spec: HistorySpec, run_ts: datetime) -> DataFrame:
     """The 'insert' rows of a change set: new versions, with the keys that a real run would issue."""
-    rows = unrecorded_rows(open_versions(history), extract, spec, run_ts)
+    rows = unrecorded_rows(open_versions(history), in_known_spelling(extract, spec, history), spec, run_ts)
     added = new_versions(rows, spec, run_ts, issued_up_to(history, spec))
     return added.select(F.lit(INSERT).alias(CHANGE_TYPE), "*")
 
@@ -69,15 +89,39 @@ def detect_closes(history: DataFrame, extract: DataFrame, spec: HistorySpec, run
 
     Each names the version that it ends. Updates show the extract's new values, and deletes nulls.
     """
+    extract = in_known_spelling(extract, spec, history)
     outdated = _compare(open_versions(history), extract, spec, run_ts).where(F.isnotnull(CHANGE_TYPE))
     values = {name: F.col("_new")[name] for name in extract.columns if name not in spec.keys}
-    closes = end_versions(outdated, spec, F.col("_end")).withColumns({**values, UPDATED_AT: F.col("_end")})
+    closes = end_versions(outdated, spec, F.col(ENDS_AT)).withColumns({**values, UPDATED_AT: F.col(ENDS_AT)})
     return closes.select(CHANGE_TYPE, *spec.history_columns(extract.columns))
 
 
+def in_known_spelling(extract: DataFrame, spec: HistorySpec, history: DataFrame | None = None) -> DataFrame:
+    """The extract with its columns spelled as the history has them, or else as the settings do."""
+    named = [*spec.keys, *(spec.tracked or ()), *spec.untracked, *spec.unordered]
+    return respell(extract, named if history is None else [*named, *history.columns])
+
+
+def outdated_versions(versions: DataFrame, extract: DataFrame, spec: HistorySpec, run_ts: datetime) -> DataFrame:
+    """The open `versions` that the extract changes or lacks, as they are, with a `change_type` and `ENDS_AT`."""
+    return _compare(versions, extract, spec, run_ts).where(F.isnotnull(CHANGE_TYPE)).drop("_new")
+
+
+def require_sound_times(history: DataFrame, outdated: DataFrame, added: DataFrame, spec: HistorySpec) -> None:
+    """Refuse a run that would end a version at or before its start, or open one before its key's last end."""
+    last_ends = history.where(~is_open()).groupBy(*spec.keys).agg(F.max(VALID_TO).alias("_last_end"))
+    faulty = {
+        "ends_at_or_before_start": outdated.where(F.col(ENDS_AT) <= F.col(VALID_FROM)),
+        "opens_before_last_end": lookup(added, last_ends, spec.keys, "inner", F.col(VALID_FROM) < F.col("_last_end")),
+    }
+    faults = union_tagged("reason", {reason: rows.select(*spec.keys) for reason, rows in faulty.items()}).distinct()
+    if examples := faults.take(3):
+        raise UnsoundTimes(faults, examples)
+
+
 def end_outdated(versions: DataFrame, extract: DataFrame, spec: HistorySpec, run_ts: datetime) -> DataFrame:
     """The open `versions`, with those that the extract changes or lacks ended and given a `change_type`."""
-    ended = end_versions(_compare(versions, extract, spec, run_ts), spec, F.col("_end")).drop("_new", "_end")
+    ended = end_versions(_compare(versions, extract, spec, run_ts), spec, F.col(ENDS_AT)).drop("_new", ENDS_AT)
     return ended.select(*spec.history_columns(ended.columns), CHANGE_TYPE)
 
 
@@ -147,7 +191,7 @@ def _compared_fields(spec: HistorySpec, extract_schema: StructType) -> list[Stru
 
 
 def _compare(versions: DataFrame, extract: DataFrame, spec: HistorySpec, run_ts: datetime) -> DataFrame:
-    """Give each open version its extract row `_new` and, if it is outdated, a `change_type` and an `_end`."""
+    """Give each open version its extract row `_new` and, if it is outdated, a `change_type` and `ENDS_AT`."""
     spec.require_free_names(extract.columns)
     clock = instant(run_ts)
     versions = widen(versions, extract.schema)
@@ -164,4 +208,4 @@ def _compare(versions: DataFrame, extract: DataFrame, spec: HistorySpec, run_ts:
         change_type = change_type.when(~is_present & is_complete(spec.keys), DELETE)
     # Both are derived in one step, so that the optimizer can drop the fields of `_new` that are not used.
     end = F.when(change_type.isNotNull(), F.coalesce(new[VALID_FROM], clock))
-    return paired.withColumns({CHANGE_TYPE: change_type, "_end": end})
+    return paired.withColumns({CHANGE_TYPE: change_type, ENDS_AT: end})

@@ -24,8 +24,7 @@ def stage(rows: DataFrame, upper: Sequence[str], hashed: Sequence[str]) -> DataF
 def as_extract(rows: DataFrame, run_ts: datetime) -> DataFrame:
     """A live table as the extract of one run.
 
-    It has no landing order, so a digest of each row stands in: copies share it, and the same one of two
-    conflicting rows wins on every attempt.
+    It has no landing order, so a digest of each row stands in, which tells copies from conflicting rows.
     """
     digest = F.xxhash64(*(comparable(rows[field.name], field.dataType) for field in rows.schema))
     row_id = F.xxhash64(digest, F.to_json(F.struct("*")))

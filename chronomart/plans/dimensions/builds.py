@@ -6,12 +6,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronomart.functions.comparison import all_of
+from chronomart.functions.text import NOT_AVAILABLE
+from chronomart.functions.time import instants
+from chronomart.functions.validity import exclusive_end, stated_end
 from chronomart.jobs.dimension import StoredDimension
-from chronomart.jobs.mart import Entity
+from chronomart.jobs.mart import Entity, Mart
+from chronomart.operators.calendar import Calendar
 from chronomart.operators.dimension import UNKNOWN_KEY, changed_since, dimension_rows, unknown_member
 from chronomart.operators.lifecycle import with_previous_and_latest
-from chronomart.operators.rows import latest_rows, without_columns
+from chronomart.operators.rows import latest_rows, union_tagged, without_columns
 from chronomart.plans.sales import (
+    CUSTOMER,
     EMPLOYEE,
     ENTITIES,
     SUPPLIER,
@@ -20,9 +26,10 @@ from chronomart.plans.sales import (
     stored_history,
     with_end_as_text,
 )
-from chronomart.spec import ROW_ID, RUN_TS
+from chronomart.spec import ROW_ID, RUN_TS, VALID_FROM
 
 BUILD_TIME = datetime(2024, 1, 1)
+CUSTOMERS_TAKEN_AT = datetime(2024, 7, 1)
 
 
 def sales_mart_build(
@@ -36,6 +43,17 @@ def sales_mart_build(
     return open_mart(spark, target).build(data_dir, entities, run_times)
 
 
+def mart_add_entity(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Extend a mart of employees by declaring suppliers and customers, and show every run's key tests.
+
+    `Mart.test_outcomes` also tells whether all of them passed.
+    """
+    mart, entities = open_mart(spark, target), [EMPLOYEE, SUPPLIER, CUSTOMER]
+    mart.build(data_dir, [EMPLOYEE])
+    mart.build(data_dir, entities, now=CUSTOMERS_TAKEN_AT)
+    return mart.test_outcomes(entities).outcomes
+
+
 def dim_employee_build(
     spark: SparkSession, data_dir: str, target: str | None = None, built_at: datetime = BUILD_TIME
 ) -> DataFrame:
@@ -92,6 +110,39 @@ def refresh_and_report(dimension: StoredDimension, history: DataFrame) -> DataFr
     return with_end_as_text(dimension.read()).join(upserted, key, "left").fillna({"refreshed": False})
 
 
+def members_by_build(mart: Mart, entities: Sequence[Entity]) -> DataFrame:
+    """All rows of the entities' dimensions in one layout, with the logged builds that opened and closed them.
+
+    Builds are numbered from 1. `name` is the last of an entity's names, and `first_name` the one before, if any.
+    """
+    builds = instants(Calendar.of_runs(mart.run_log.read()).times)
+
+    def members(entity: Entity) -> DataFrame:
+        key, (*_, first_name, name) = F.col(entity.spec.surrogate_key), [F.lit(None), *map(F.col, entity.names)]
+        return mart.dimension(entity).read().select(
+            key.alias("surrogate_key"),
+            F.col(*entity.spec.keys).alias("business_id"),
+            first_name.cast("string").alias("first_name"),
+            name.alias("name"),
+            F.array_position(builds, F.col(VALID_FROM)).cast("int").alias("opened_build"),
+            F.array_position(builds, exclusive_end()).cast("int").alias("closed_build"),
+            VALID_FROM,
+            (key == UNKNOWN_KEY).alias("is_unknown"),
+        )
+
+    return union_tagged("entity", {entity.name: members(entity) for entity in entities})
+
+
+def published_figures(spark: SparkSession, table_name: str, entity: Entity) -> DataFrame:
+    """Control totals of an exposed history or dimension, taken by its catalog name alone as any reader would."""
+    return spark.table(table_name).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(stated_end().isNull()).alias("open_rows"),
+        F.max(entity.spec.surrogate_key).alias("max_key"),
+        F.count_if(all_of(F.col(name) == NOT_AVAILABLE for name in entity.names)).alias("na_rows"),
+    )
+
+
 def with_unknown_marked(dimension: StoredDimension) -> DataFrame:
     """A stored dimension's rows for display, with `is_unknown` true for the unknown member alone."""
     is_unknown = F.col(dimension.spec.surrogate_key) == UNKNOWN_KEY

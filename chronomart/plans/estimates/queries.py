@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.functions.text import identifying_text
+from chronomart.jobs.partitions import upsert_into
 from chronomart.models.exits import exit_probabilities
 from chronomart.models.volumes import volume_anomalies
 from chronomart.operators import sketches
@@ -36,7 +37,7 @@ def approx_change_volume(spark: SparkSession, data_dir: str, target: str | None
     """Estimate how many versions each supplier extract would open and close, from one stored sketch per run."""
     table = open_mart(spark, target).audit_table("supplier_state_sketches")
     extracts = SUPPLIER.extracts(spark, data_dir)
-    table.upsert(sketches.run_state_sketches(extracts, SUPPLIER.spec.keys, SUPPLIER.names), [RUN_TS])
+    upsert_into(table, sketches.run_state_sketches(extracts, SUPPLIER.spec.keys, SUPPLIER.names), [RUN_TS])
     return sketches.change_volumes(table.read())
 
 

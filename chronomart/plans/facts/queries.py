@@ -19,10 +19,10 @@ from chronomart.plans.sales import (
     ORDER_LINES,
     SUPPLIER,
     SUPPLIER_HISTORY,
+    adopted_history,
     distinct_order_lines,
     open_mart,
     per_stored_history,
-    stored_history,
 )
 from chronomart.sources.scratch import materialize_measured
 
@@ -43,8 +43,6 @@ def order_line_facts_refresh(spark: SparkSession, data_dir: str, target: str | N
     mart, lines = open_mart(spark, target), ORDER_LINES.read(spark, data_dir)
     facts, dimensions = order_line_facts(mart), per_stored_history(spark, data_dir, VersionKeys, mart).values()
     if facts.table.latest().exists:
-        for dimension in dimensions:
-            facts.rekey(dimension)
         lines = not_yet_in(lines, facts.read(), facts.keys)
     return facts.load_all([lines], dimensions)
 
@@ -70,11 +68,11 @@ def inferred_members(spark: SparkSession, data_dir: str, target: str | None = No
             F.count_distinct("line_id").alias("line_count"),
         )
     )
-    mart = open_mart(spark, target)
-    stored = stored_history(spark, data_dir, SUPPLIER, mart)
+    history = adopted_history(spark, data_dir, SUPPLIER, open_mart(spark, target))
+    stored = history.read()
     unnamed = SUPPLIER.fingerprint(mentions.withColumn("supplier_name", F.lit(NOT_AVAILABLE)))
     placeholders = placeholder_versions(unnamed, stored, SUPPLIER.spec, F.col("first_seen"))
-    mart.history(SUPPLIER).replace(stored.unionByName(placeholders.select(stored.columns)))
+    history.add(placeholders.select(stored.columns))
     return placeholders.select(
         "supplier_key", "supplier_id", "supplier_name", "valid_from", "valid_to", "current_flag", "line_count"
     )

@@ -1,10 +1,11 @@
 """The sales mart's streaming jobs. Start one with `job.start(source.read_stream(spark, folder), checkpoint)`."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from chronomart.jobs.mart import Mart
+from chronomart.jobs.mart import Entity, Mart
 from chronomart.operators.point_in_time import VersionKeys
 from chronomart.plans.sales import EMPLOYEE, LIVE_EMPLOYEES, ORDER_LINES, SUPPLIER, SUPPLIER_CHANGES, SUPPLIER_LOG
 from chronomart.sources.declared import Source
@@ -21,14 +22,15 @@ ARRIVING_EMPLOYEES = Source(
 )
 
 
-def employee_dimension(mart: Mart) -> ExtractsToDimension:
+def employee_dimension(mart: Mart, entity: Entity = EMPLOYEE) -> ExtractsToDimension:
     """Snapshots `ARRIVING_EMPLOYEES` and keeps the employee dimension fresh, with no scheduler."""
     return ExtractsToDimension(
-        inbox=mart.warehouse.table(EMPLOYEE.source.name, LEDGER_SCHEMA),
-        history=mart.history(EMPLOYEE),
-        dimension=mart.dimension(EMPLOYEE),
-        quarantine=mart.quarantine_table(EMPLOYEE.source.name),
-        stage=EMPLOYEE.stage,
+        inbox=mart.warehouse.table(entity.source.name, LEDGER_SCHEMA),
+        history=mart.history(entity),
+        dimension=mart.dimension(entity),
+        quarantine=mart.quarantine_table(entity.source.name),
+        stage=entity.stage,
+        on_late=partial(mart.run_log.record_late, entity.name),
     )
 
 
@@ -46,7 +48,8 @@ def supplier_name_history(mart: Mart) -> ChangeHistory:
 
 def supplier_mirror(mart: Mart) -> SourceMirror:
     """Mirrors the supplier source from its change log."""
-    return SourceMirror(mart.source_table("supplier"), SUPPLIER_LOG)
+    deletes = mart.warehouse.table("supplier_deletes", LEDGER_SCHEMA)
+    return SourceMirror(mart.source_table("supplier"), deletes, SUPPLIER_LOG)
 
 
 def supplier_change_monitor(mart: Mart) -> ChangeMonitor:

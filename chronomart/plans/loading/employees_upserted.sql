@@ -1,4 +1,3 @@
 SELECT row_id, run_ts, employee_id, employee_first_name, employee_last_name
 FROM employee_rows
-WHERE run = 1 OR next_ts IS NULL
 QUALIFY run = max(run) OVER (PARTITION BY employee_id)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chronomart.jobs.screening import Screening
+from chronomart.jobs.latest import upsert_runs
 from chronomart.plans.sales import (
     EMPLOYEE,
     EMPLOYEE_FILE_LINES,
@@ -38,10 +38,6 @@ def employee_file_ingest(spark: SparkSession, data_dir: str, target: str | None
 
 def supplier_upsert_by_key(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep the last known row of every supplier ever seen, by upserting each extract in turn."""
-    extracts = SUPPLIER_EXTRACTS.read(spark, data_dir)
     table = open_mart(spark, target).published_table("supplier_latest")
-    screening = Screening(extracts, SUPPLIER.spec.keys)
-    for run in screening.runs:
-        table.upsert(screening.accepted(run), SUPPLIER.spec.keys)
-    shown = ["supplier_id", "row_id", "run_ts", "supplier_name", "buyer_id", "credit_limit", "is_active"]
-    return table.latest().read_or_empty(extracts).select(shown)
+    latest = upsert_runs(table, SUPPLIER_EXTRACTS.read(spark, data_dir), SUPPLIER.spec.keys)
+    return latest.select("supplier_id", "row_id", "run_ts", "supplier_name", "buyer_id", "credit_limit", "is_active")

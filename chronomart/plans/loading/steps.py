@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronomart.jobs.latest import upsert_runs
 from chronomart.operators.keys import assign_keys
-from chronomart.operators.rows import upsert
 from chronomart.operators.staging import accepted_rows, as_extract
 from chronomart.plans.sales import (
     EMPLOYEE,
@@ -16,7 +16,7 @@ from chronomart.plans.sales import (
     newest_extract,
     open_mart,
 )
-from chronomart.spec import ROW_ID, RUN_TS
+from chronomart.spec import ROW_ID
 
 
 def employee_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,16 +27,17 @@ def employee_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_supplier_staging(
     spark: SparkSession, data_dir: str, target: str | None = None, schema: str | None = "staging"
 ) -> DataFrame:
-    """Store the staged supplier rows of every run in a named schema, and read them back."""
+    """Store the staged supplier rows of every run in a named schema, and read them back by their catalog name."""
     staged = SUPPLIER.stage(accepted_rows(SUPPLIER.extracts(spark, data_dir), SUPPLIER.spec.keys))
-    return open_mart(spark, target).warehouse.table("stg_supplier", schema).write(staged)
+    warehouse = open_mart(spark, target).warehouse
+    warehouse.table(SUPPLIER.staging_model, schema).write(staged)
+    return spark.table(warehouse.expose(SUPPLIER.staging_model, schema))
 
 
-def employees_upserted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The oldest employee extract with the newest upserted into it: those who have left since are kept."""
-    extracts, keys = EMPLOYEE.extracts(spark, data_dir), EMPLOYEE.spec.keys
-    oldest = extracts.where(F.col(RUN_TS) == extracts.agg(F.min(RUN_TS)).scalar())
-    return upsert(accepted_rows(oldest, keys), accepted_rows(newest_extract(extracts), keys), keys)
+def employees_upserted(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Every employee extract upserted in turn into one table: those who have left are kept."""
+    table = open_mart(spark, target).published_table("employee_latest")
+    return upsert_runs(table, EMPLOYEE.extracts(spark, data_dir), EMPLOYEE.spec.keys)
 
 
 def suppliers_on_run_clock(spark: SparkSession, data_dir: str, run_ts: datetime = datetime(2024, 7, 1)) -> DataFrame:

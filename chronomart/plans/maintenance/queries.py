@@ -1,4 +1,4 @@
-"""Compacting, repairing and erasing stored history."""
+"""Compacting, repairing and erasing stored history, and withdrawing runs from it."""
 
 from datetime import datetime
 
@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.functions.text import NOT_AVAILABLE
-from chronomart.operators.joins import lookup
+from chronomart.jobs.corrections import key_fates, redirect_keys, retract_run
+from chronomart.jobs.mart import Entity, Mart
+from chronomart.jobs.partitions import upsert_into
 from chronomart.operators.maintenance import (
     KEPT_KEY,
     REMOVED_FOR,
@@ -17,7 +19,9 @@ from chronomart.operators.maintenance import (
 )
 from chronomart.plans.sales import EMPLOYEE, SUPPLIER, SUPPLIER_HISTORY, open_mart, stored_history
 from chronomart.sources.scratch import materialize
-from chronomart.spec import CHANGE_HASH, UPDATED_AT, VALID_FROM, VALID_TO, VERSION_ID
+from chronomart.spec import CHANGE_HASH, UPDATED_AT, VERSION_ID
+
+ERASURE_CUTOFF = datetime(2023, 1, 1)
 
 
 def history_compaction(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -28,10 +32,9 @@ def history_compaction(spark: SparkSession, data_dir: str, target: str | None =
     mart = open_mart(spark, target)
     history = stored_history(spark, data_dir, EMPLOYEE, mart)
     planned = materialize(plan_compaction(history, EMPLOYEE.spec, EMPLOYEE.names))
-    key_map = planned.select("employee_key", "employee_id", KEPT_KEY)
-    mart.snapshot_table("employee_key_map").upsert(key_map, ["employee_key"])
-    compacted = mart.history(EMPLOYEE).replace(compact(planned, EMPLOYEE.spec), retired=key_map)
-    return lookup(key_map, compacted.select(F.col("employee_key").alias(KEPT_KEY), VALID_FROM, VALID_TO), [KEPT_KEY])
+    redirect_keys(mart.key_map(EMPLOYEE), planned, EMPLOYEE.spec)
+    compacted = mart.history(EMPLOYEE).replace(compact(planned, EMPLOYEE.spec), retired=planned)
+    return key_fates(planned, compacted, EMPLOYEE.spec)
 
 
 def history_repair(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -40,22 +43,39 @@ def history_repair(spark: SparkSession, data_dir: str, target: str | None = None
     planned = materialize(plan_repair(stored_history(spark, data_dir, SUPPLIER, mart), SUPPLIER.spec))
     removed = planned.where(F.isnotnull(REMOVED_FOR)).drop("repaired")
     remaining = planned.where(F.isnull(REMOVED_FOR)).drop(REMOVED_FOR)
-    mart.quarantine_table(SUPPLIER_HISTORY.name).upsert(removed, ["supplier_key"])
+    upsert_into(mart.quarantine_table(SUPPLIER_HISTORY.name), removed, ["supplier_key"])
     mart.history(SUPPLIER).replace(remaining.drop("repaired"), retired=removed)
     return remaining.drop(CHANGE_HASH, VERSION_ID, UPDATED_AT)
 
 
 def history_erase_departed(
-    spark: SparkSession, data_dir: str, target: str | None = None, cutoff: datetime = datetime(2023, 1, 1)
+    spark: SparkSession, data_dir: str, target: str | None = None, cutoff: datetime = ERASURE_CUTOFF
 ) -> DataFrame:
-    """Erase the names of employees who left before the cut-off, keeping keys and intervals for the facts.
-
-    Erasure moves no times, so an incremental refresh would miss it; the dimension is rebuilt instead.
-    The names are gone for good once housekeeping has cleared both tables' `unused_folders`.
-    """
+    """Erase the names of employees who left before the cut-off, keeping keys and intervals for the facts."""
     mart = open_mart(spark, target)
-    blanks = {**dict.fromkeys(EMPLOYEE.names, NOT_AVAILABLE), CHANGE_HASH: 0}
-    history = stored_history(spark, data_dir, EMPLOYEE, mart)
-    marked = materialize(erase_departed(history, EMPLOYEE.spec, cutoff, blanks))
-    mart.dimension(EMPLOYEE).build(mart.history(EMPLOYEE).replace(marked.drop("erased")))
+    marked = erase_names(mart, EMPLOYEE, stored_history(spark, data_dir, EMPLOYEE, mart), cutoff)
     return marked.drop(VERSION_ID, UPDATED_AT, "current_flag")
+
+
+def erase_names(mart: Mart, entity: Entity, versions: DataFrame, cutoff: datetime) -> DataFrame:
+    """Publish `versions` without the names of those who left before `cutoff`, and return them marked as `erased`.
+
+    Erasure moves no times, so an incremental refresh would miss it; the dimension is rebuilt instead. The names
+    are gone for good once housekeeping has cleared both tables' older folders.
+    """
+    blanks = {**dict.fromkeys(entity.names, NOT_AVAILABLE), CHANGE_HASH: 0}
+    marked, history = materialize(erase_departed(versions, entity.spec, cutoff, blanks)), mart.history(entity)
+    history.replace(marked.drop("erased"))
+    mart.dimension(entity).follow(history.table.latest())
+    return marked
+
+
+def withdraw_run(mart: Mart, entity: Entity, run_ts: datetime) -> DataFrame:
+    """Undo a bad extract that later runs have built on, in the history, the key map for facts and the dimension.
+
+    Returns each earlier version's `kept_key`, which is 0 if it has no successor, and that one's interval.
+    """
+    history = mart.history(entity)
+    fates = retract_run(history, run_ts, mart.key_map(entity))
+    mart.dimension(entity).follow(history.table.latest())
+    return fates

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.comparison import any_of, differs
 from chronomart.jobs.audit import RuleReport, record_rule_outcomes
-from chronomart.jobs.mart import Entity
+from chronomart.jobs.mart import Entity, Mart
 from chronomart.operators import checks
 from chronomart.operators.calendar import Calendar
 from chronomart.operators.changelog import missed_by_mark, reconcile
@@ -22,12 +22,14 @@ from chronomart.operators.extracts import (
     with_previous_run,
 )
 from chronomart.operators.integrity import RULE, history_faults
+from chronomart.operators.joins import lookup
 from chronomart.operators.rows import union_tagged
 from chronomart.plans.sales import (
     EMPLOYEE,
     EMPLOYEE_EXTRACTS,
     ENTITIES,
     ORDER_LINES,
+    STORED_HISTORIES,
     SUPPLIER,
     SUPPLIER_CHANGES,
     SUPPLIER_EXTRACTS,
@@ -38,17 +40,9 @@ from chronomart.plans.sales import (
     stored_history,
 )
 from chronomart.session import side_by_side
+from chronomart.sources.scratch import materialize
 from chronomart.spec import CHANGE_HASH, ROW_ID, RUN_TS, HistorySpec
 
-KEY_TESTS = (
-    Rule("employee_id_unique", UNIQUE, "stg_employee", ["employee_id"]),
-    Rule("employee_id_not_null", NOT_NULL, "stg_employee", ["employee_id"]),
-    Rule("supplier_id_unique", UNIQUE, "stg_supplier", ["supplier_id"]),
-    Rule("supplier_id_not_null", NOT_NULL, "stg_supplier", ["supplier_id"]),
-    Rule("employee_key_pk", PRIMARY_KEY, "dim_employee", ["employee_key"]),
-    Rule("supplier_key_pk", PRIMARY_KEY, "dim_supplier", ["supplier_key"]),
-)
-
 SOURCE_RULES = (
     Rule("employee_pk", PRIMARY_KEY, "employee", ["employee_id"]),
     Rule("supplier_pk", PRIMARY_KEY, "supplier", ["supplier_id"]),
@@ -69,12 +63,13 @@ def run_key_tests(
     """
     mart, models = open_mart(spark, target), {}
     for entity in entities:
-        models[f"stg_{entity.name}"] = entity.stage(newest_extract(entity.extracts(spark, data_dir)))
+        models[entity.staging_model] = entity.stage(newest_extract(entity.extracts(spark, data_dir)))
         if mart.dimension(entity).exists:
-            models[f"dim_{entity.name}"] = mart.dimension(entity).read()
+            models[entity.dimension_table] = mart.dimension(entity).read()
         else:
-            models[f"dim_{entity.name}"] = build_dimension(stored_history(spark, data_dir, entity, mart), entity.spec)
-    return record_rule_outcomes(mart.audit_table("key_tests"), checks.evaluate_rules(KEY_TESTS, models))
+            models[entity.dimension_table] = build_dimension(_history_to_test(data_dir, entity, mart), entity.spec)
+    rules = [rule for entity in entities for rule in entity.key_tests]
+    return record_rule_outcomes(mart.audit_table("key_tests"), checks.evaluate_rules(rules, models))
 
 
 def declared_key_tests(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -118,9 +113,13 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of order id and line number that are null or repeated, with how many real lines share each."""
-    lines = ORDER_LINES.read(spark, data_dir)
-    return checks.check_primary_key(lines, ["order_id", "line_number"], distinct_lines=F.count_distinct("line_id"))
+    """The pairs of order id and line number that are null or repeated, with how many real lines share each.
+
+    All keys are shuffled once, to find the violations. Only the lines behind those are then told apart.
+    """
+    lines, key = ORDER_LINES.read(spark, data_dir), ["order_id", "line_number"]
+    suspects = lookup(lines, materialize(checks.check_primary_key(lines, key).select(key)), key, "left_semi")
+    return checks.check_primary_key(suspects, key, distinct_lines=F.count_distinct("line_id"))
 
 
 def check_history_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,3 +173,11 @@ def high_water_mark_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late supplier changes that a daily load with a high-water mark would skip, and by how much."""
     missed = missed_by_mark(SUPPLIER_CHANGES.read(spark, data_dir), SUPPLIER_LOG)
     return missed.select("change_id", "supplier_id", "load_date", "mark", "behind_micros")
+
+
+def _history_to_test(data_dir: str, entity: Entity, mart: Mart) -> DataFrame:
+    """The entity's stored history, or an empty one if it is new."""
+    spark = mart.warehouse.spark
+    if entity.name in STORED_HISTORIES:
+        return stored_history(spark, data_dir, entity, mart)
+    return mart.history(entity).read_or_empty(entity.extracts(spark, data_dir), entity.stage)

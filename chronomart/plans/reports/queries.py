@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.functions.time import month_starts
+from chronomart.jobs.partitions import upsert_into
 from chronomart.operators.backfill import backfill
 from chronomart.operators.calendar import Calendar
 from chronomart.operators.changelog import replay
@@ -40,7 +41,7 @@ def run_audit(spark: SparkSession, data_dir: str, target: str | None = None) ->
     mart = open_mart(spark, target)
     counts = per_stored_history(spark, data_dir, changes_per_run, mart)
     table = mart.audit_table("run_changes")
-    table.upsert(union_tagged("entity", counts), ["entity", RUN_TS])
+    upsert_into(table, union_tagged("entity", counts), ["entity", RUN_TS])
     return table.read()
 
 

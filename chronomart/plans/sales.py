@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.functions.time import as_text, instant, run_clock
+from chronomart.jobs.history import StoredHistory
 from chronomart.jobs.mart import Entity, Mart
 from chronomart.operators.changelog import ChangeLog
 from chronomart.operators.staging import accepted_rows
@@ -72,6 +73,12 @@ SUPPLIER = Entity(
     HistorySpec(keys=("supplier_id",), tracked=(CHANGE_HASH,), surrogate_key="supplier_key"),
     names=("supplier_name",),
 )
+CUSTOMER = Entity(
+    "customer",
+    Source("customer", "c_custkey bigint, c_name string"),
+    HistorySpec(keys=("c_custkey",), tracked=(CHANGE_HASH,), surrogate_key="customer_key"),
+    names=("c_name",),
+)
 ENTITIES = (EMPLOYEE, SUPPLIER)
 LIVE_ENTITIES = (replace(EMPLOYEE, source=LIVE_EMPLOYEES), replace(SUPPLIER, source=LIVE_SUPPLIERS))
 
@@ -93,6 +100,14 @@ def stored_history(spark: SparkSession, data_dir: str, entity: Entity, mart: Mar
     return STORED_HISTORIES[entity.name].read(spark, data_dir)
 
 
+def adopted_history(spark: SparkSession, data_dir: str, entity: Entity, mart: Mart) -> StoredHistory:
+    """The mart's history, for a job to change. If it has none yet, it takes over the one that lies with the sources."""
+    history = mart.history(entity)
+    if not history.exists:
+        history.adopt(stored_history(spark, data_dir, entity))
+    return history
+
+
 def per_stored_history(
     spark: SparkSession, data_dir: str, job: Callable[[DataFrame, HistorySpec], T], mart: Mart | None = None
 ) -> dict[str, T]:

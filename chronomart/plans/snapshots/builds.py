@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chronomart.jobs.mart import Entity, RunPolicy
 from chronomart.jobs.screening import Screening
+from chronomart.operators.bitemporal import bitemporal_history
 from chronomart.operators.changelog import history_from_changes
-from chronomart.operators.merge import apply_changes, change_outcomes
+from chronomart.operators.merge import change_outcomes
 from chronomart.operators.snapshot import change_set
 from chronomart.plans.sales import (
     EMPLOYEE,
@@ -17,6 +18,7 @@ from chronomart.plans.sales import (
     SUPPLIER_HISTORY,
     SUPPLIER_LOG,
     SUPPLIER_PENDING,
+    adopted_history,
     earliest_run,
     latest_run,
     next_extract,
@@ -93,9 +95,8 @@ def employee_change_set(spark: SparkSession, data_dir: str, target: str | None =
 
 def supplier_apply_change_set(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the staged supplier changes into the history, skipping those that a stopped run had applied."""
-    mart = open_mart(spark, target)
-    history, pending = stored_history(spark, data_dir, SUPPLIER, mart), SUPPLIER_PENDING.read(spark, data_dir)
-    return mart.history(SUPPLIER).replace(apply_changes(history, pending, SUPPLIER.spec))
+    history = adopted_history(spark, data_dir, SUPPLIER, open_mart(spark, target))
+    return history.merge(SUPPLIER_PENDING.read(spark, data_dir))
 
 
 def change_set_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,5 +114,11 @@ def history_backfill_from_changes(spark: SparkSession, data_dir: str, target: st
     return history.replace(versions).drop(VERSION_ID, UPDATED_AT)
 
 
+def history_bitemporal(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Keep when each supplier change held and when that was known, so that past reports can be reproduced."""
+    versions = bitemporal_history(SUPPLIER_CHANGES.read(spark, data_dir), SUPPLIER_LOG)
+    return open_mart(spark, target).snapshot_table("supplier_bitemporal_history").write(versions)
+
+
 def _build_history(spark: SparkSession, data_dir: str, target: str | None, entity: Entity) -> DataFrame:
     return open_mart(spark, target).snapshot(entity, entity.extracts(spark, data_dir)).drop(CHANGE_HASH)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.time import instant
 from chronomart.functions.validity import current_flag, version_id
-from chronomart.jobs.history import holds_open
 from chronomart.jobs.mart import Entity
 from chronomart.operators import merge, snapshot
 from chronomart.operators.backfill import backfill
@@ -27,6 +26,7 @@ from chronomart.plans.sales import (
     ORDER_LINES,
     SUPPLIER,
     SUPPLIER_PENDING,
+    adopted_history,
     next_extract,
     open_mart,
     per_stored_history,
@@ -149,10 +149,10 @@ def open_employee_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_supplier_state(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Take over the supplier history if the mart has none, and read back just the files that a run reads."""
-    history = open_mart(spark, target).history(SUPPLIER)
-    history.adopt(stored_history(spark, data_dir, SUPPLIER))
-    return history.table.latest().read(holds_open)
+    """The open supplier versions, read from the mart's stored history by its catalog name."""
+    mart = open_mart(spark, target)
+    adopted_history(spark, data_dir, SUPPLIER, mart)
+    return snapshot.open_versions(spark.table(mart.warehouse.expose(SUPPLIER.history_table, mart.schemas.snapshots)))
 
 
 def employee_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,26 @@
 """Histories with other settings: what counts as a change, what dates a version, and what a key is."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chronomart.functions.time import instant
+from chronomart.jobs.audit import Step
+from chronomart.jobs.partitions import upsert_into
+from chronomart.jobs.screening import Run, Screening
 from chronomart.operators.integrity import interval_faults
 from chronomart.operators.rows import latest_rows
 from chronomart.plans.sales import EMPLOYEE, EMPLOYEE_EXTRACTS, SUPPLIER, SUPPLIER_EXTRACTS, open_mart
+from chronomart.sources.tables import Revision
 from chronomart.spec import CHANGE_HASH, ROW_ID, RUN_TS, UPDATED_AT, VERSION_ID, HistorySpec
 
 MATERIAL_DRIFT_PERCENT = 10
 
+BY_EDIT_TIME = HistorySpec(keys=EMPLOYEE.spec.keys, version_time="modified_at")
+EDITED_COLUMNS = ("employee_last_name", "department", "modified_at")
+
 
 def history_keep_deleted(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The supplier name history for extracts that may be incomplete: a missing supplier stays open."""
@@ -46,17 +55,33 @@ def history_all_columns(spark: SparkSession, data_dir: str, target: str | None =
 
 def history_timestamp_strategy(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """An employee history that trusts `modified_at`. The unsound intervals that this gives are audited."""
-    spec = HistorySpec(keys=EMPLOYEE.spec.keys, version_time="modified_at")
-    attributes = ["employee_last_name", "department", "modified_at"]
+    mart, extracts = open_mart(spark, target), _edited_employees(spark, data_dir)
+    versions = mart.named_history("employee_edit_history", BY_EDIT_TIME).backfill(extracts, _with_opened_run)
+    mart.audit_table("employee_edit_history_faults").write(interval_faults(versions, BY_EDIT_TIME))
+    return versions.drop("modified_at", VERSION_ID, UPDATED_AT)
 
-    def stage(rows: DataFrame) -> DataFrame:
-        return rows.select(RUN_TS, *spec.keys, F.col(RUN_TS).alias("opened_run"), *attributes)
 
-    mart = open_mart(spark, target)
-    extracts = EMPLOYEE_EXTRACTS.read(spark, data_dir, [ROW_ID, RUN_TS, *spec.keys, *attributes])
-    versions = mart.named_history("employee_edit_history", spec).backfill(extracts, stage)
-    mart.audit_table("employee_edit_history_faults").write(interval_faults(versions, spec))
-    return versions.drop("modified_at", VERSION_ID, UPDATED_AT)
+def history_checked_times(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """An employee history dated by `modified_at` that refuses every run which would give an unsound interval.
+
+    Each run is logged as accepted or refused, and the ids behind a refusal are audited with their reason.
+    """
+    name, spec = "employee_checked_history", replace(BY_EDIT_TIME, surrogate_key="employee_key", check_times=True)
+    mart, extracts = open_mart(spark, target), _edited_employees(spark, data_dir)
+    history, log = mart.named_history(name, spec), mart.run_log
+
+    def report(run: Run, faults: DataFrame) -> None:
+        dated = faults.withColumn(RUN_TS, instant(run.run_ts))
+        upsert_into(mart.audit_table(f"{name}_faults"), dated, dated.columns)
+
+    def record(run: Run, published: Revision) -> None:
+        status = "accepted" if published.progress_time("last_run") == run.run_ts else "refused"
+        log.record([Step(name, run.run_ts, "check_times", status, run.accepted_rows)])
+
+    screening = Screening(extracts, spec.keys, after=log.last_finished(name))
+    history.note_late(screening.earlier_runs(), partial(log.record_late, name))
+    history.work_off(screening, _with_opened_run, after_run=record, on_unsound_times=report)
+    return history.read_or_empty(extracts, _with_opened_run).drop("modified_at", VERSION_ID, UPDATED_AT)
 
 
 def history_custom_change_rule(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -87,3 +112,11 @@ def trade_terms(suppliers: DataFrame) -> DataFrame:
     entries = suppliers.select(RUN_TS, "supplier_id", F.posexplode("terms").alias("position", "entry"))
     named = entries.select(RUN_TS, "supplier_id", "entry.*", "position").where(F.isnotnull("term"))
     return latest_rows(named, [RUN_TS, "supplier_id", "term"], ["position"]).drop("position")
+
+
+def _edited_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    return EMPLOYEE_EXTRACTS.read(spark, data_dir, [ROW_ID, RUN_TS, "employee_id", *EDITED_COLUMNS])
+
+
+def _with_opened_run(rows: DataFrame) -> DataFrame:
+    return rows.select(RUN_TS, "employee_id", F.col(RUN_TS).alias("opened_run"), *EDITED_COLUMNS)

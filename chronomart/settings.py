@@ -1,4 +1,4 @@
-"""Tuning thresholds, read from the Spark session. They choose between plans, never between results."""
+"""Sizes that say how finely work and tables are divided, read from the Spark session."""
 
 from dataclasses import dataclass
 
@@ -27,8 +27,11 @@ VERSIONS_PER_CELL = Setting("spark.chronomart.versionsPerCell", 200, minimum=6)
 # A similarity bucket with more texts than this is split before its texts are compared.
 TEXTS_PER_BUCKET = Setting("spark.chronomart.textsPerBucket", 100, minimum=1)
 
-# An upsert rewrites a table of up to this size whole, instead of finding the parts it affects.
-SMALL_TABLE_BYTES = Setting("spark.chronomart.smallTableBytes", 8 * 1024 * 1024)
+# Histories and dimensions are partitioned into ranges of this many surrogate keys.
+KEYS_PER_RANGE = Setting("spark.chronomart.keysPerRange", 1_000_000, minimum=1)
 
-# Logs and ledgers merge their small parts after this many appends.
-APPENDS_PER_MERGE = Setting("spark.chronomart.appendsPerMerge", 50, minimum=1)
+# Other keyed tables are partitioned into this many hash buckets; 0 stands for one per core of the cluster.
+KEY_BUCKETS = Setting("spark.chronomart.keyBuckets", 0)
+
+# A stream's ledger gathers this many deliveries in one folder.
+DELIVERIES_PER_FOLDER = Setting("spark.chronomart.deliveriesPerFolder", 100, minimum=1)

@@ -1,7 +1,7 @@
-"""Parquet tables that jobs can read and change in the same run.
+"""Parquet folders, and a pointer that says which of them are the table.
 
-Spark cannot merge into Parquet, nor overwrite a folder that it is reading. So every write goes to a new
-folder, and a small numbered file then lists the folders that make up the table:
+Spark cannot overwrite a folder that it is reading. So every write goes to a new folder, partitioned as the job
+chooses, and a small numbered file then points to the current folders:
 
     <table>/data/<revision>-<random>/    written once by Spark, never changed
     <table>/published/<revision>.json    schema, folders and the writing job's progress
@@ -16,28 +16,20 @@ import bisect
 import dataclasses
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chronomart.functions.time import constant
-from chronomart.operators.rows import upsert
-from chronomart.settings import APPENDS_PER_MERGE, SMALL_TABLE_BYTES
+from chronomart.operators.schemas import conform
 from chronomart.sources.files import Folder
 from chronomart.sources.local import local_rows
-from chronomart.sources.scratch import observe
+from chronomart.sources.views import View
 
-LABEL_COLUMN = "part_label"
-
-# The label of parts that remember deleted rows for the writing job. Other readers do not see them.
-TOMBSTONES = "tombstones"
-
-# Parts of this size gain nothing from being merged with others.
-FULL_PART_BYTES = 1 << 30
+# Keeps the names of partition columns apart from those of the table's own.
+PARTITION_PREFIX = "filed_by_"
 
 
 class ConcurrentWrite(RuntimeError):
@@ -45,18 +37,20 @@ class ConcurrentWrite(RuntimeError):
 
 
 class Part(NamedTuple):
-    """One folder of a table, the revision that wrote it, and the label its rows were filed under."""
+    """One folder of a table, and the revision that wrote it."""
 
     folder: str
     revision: int
-    label: str | None
 
+    def value(self, name: str) -> str:
+        """The value of a partition column, as the folder's path spells it."""
+        return self.folder.partition(f"/{PARTITION_PREFIX}{name}=")[2].partition("/")[0]
 
-PartFilter = Callable[[Part], bool]
 
+PartFilter = Callable[[Part], bool]
 
-def is_visible(part: Part) -> bool:
-    return part.label != TOMBSTONES
+# Partition columns by name. Their values must be short, non-null and fit for a folder name.
+Partitioning = Mapping[str, Column]
 
 
 @dataclasses.dataclass(frozen=True)
@@ -90,108 +84,49 @@ class Revision:
         """Like `read`, but before the first write the table is empty and has the columns of `like`."""
         return self.read(only) if self.exists else local_rows(self.table.spark, [], like.schema)
 
-    def fit(self, rows: DataFrame) -> DataFrame:
-        """The rows in the table's layout, with nulls for columns that they lack and any new ones at the end."""
-        if rows.dtypes == [(field.name, field.dataType.simpleString()) for field in self.schema]:
-            return rows
-        return local_rows(self.table.spark, [], self.schema).unionByName(rows, allowMissingColumns=True)
-
-    def replace(self, rows: DataFrame, label: Column | None = None, keep: PartFilter | None = None) -> Revision:
-        """Write `rows` in place of all parts but those to `keep`.
-
-        `label` files the rows into separate parts, so that later runs can read and replace some without
-        touching the rest. Its values must be short, non-null and fit for a folder name.
-        """
-        number = self.number if self.is_draft else self.number + 1
-        kept = tuple(filter(keep, self.parts)) if keep else ()
-        lost = [name for name in self.schema.names if name not in rows.columns] if kept else []
-        if lost:
-            raise ValueError(f"rows for {self.table.path} lack its columns {', '.join(lost)}")
-        parts = kept + self._write_parts(rows, label, number)
-        return dataclasses.replace(self, number=number, schema=rows.schema, parts=parts, is_draft=True)
-
-    def append(self, rows: DataFrame, label: Column | None = None) -> Revision:
-        return self.replace(rows, label, keep=lambda _: True)
+    def replace(self, rows: DataFrame, by: Partitioning | None = None, only: PartFilter | None = None) -> Revision:
+        """Write `rows`, partitioned `by` some columns, in place of all parts or `only` some.
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], label: Column | None = None) -> Revision:
-        """Replace the stored rows that share a key with `rows`, and add the rest. Nothing is deleted.
-
-        Of a large table, only the parts that hold one of the keys are rewritten. A small one is rewritten
-        whole, which takes fewer jobs and keeps its files few.
-        """
-        if not self.exists:
-            return self.replace(rows, label)
-        if self._is_small():
-            return self.replace(upsert(self.read(), rows, keys), label)
-        complete = self.fit(rows)
-        observed, bounds = observe(complete, low=F.min(keys[0]), high=F.max(keys[0]))
-        grown = self.append(observed, label)
-        new_keys = grown.read(lambda part: part not in self.parts).select(*keys)
-        affected = self._parts_holding(new_keys, **bounds.get)
-        if not affected:
-            return grown
-        survivors = grown.read(lambda part: part in affected).join(new_keys, list(keys), "left_anti")
-        return grown.replace(survivors.select(complete.columns), label, keep=lambda part: part not in affected)
-
-    def tidied(self, up_to: int | None = None) -> Revision:
-        """This draft, on every so many revisions with the small parts that appends have left merged into one.
-
-        Only parts without a label, written `up_to` some revision, are merged. The result counts as written
-        with the newest of them, so a reader that had come that far does not take it for new.
+        If any parts stay, the rows must have their columns and `conform` to their types, or nothing is written.
         """
-        if self.number % APPENDS_PER_MERGE.get(self.table.spark):
-            return self
-        eligible = (part for part in self.parts if part.label is None and (up_to is None or part.revision <= up_to))
-        small = {part for part in eligible if self.table.folder.size(part.folder) < FULL_PART_BYTES}
-        if len(small) < 2:
-            return self
-        rows = self.read(lambda part: part in small).hint("rebalance")
-        merged = self._write_parts(rows, None, max(part.revision for part in small))
-        return dataclasses.replace(self, parts=(*merged, *(part for part in self.parts if part not in small)))
+        kept = tuple(part for part in self.parts if only and not only(part))
+        if kept:
+            rows = conform(rows, self.schema)
+            lost = [name for name in self.schema.names if name not in rows.columns]
+            if lost:
+                raise ValueError(f"rows for {self.table.path} lack its columns {', '.join(lost)}")
+        draft, columns = self.with_progress(), {PARTITION_PREFIX + name: value for name, value in (by or {}).items()}
+        folders = [f"data/{draft.number:010d}-{uuid.uuid4().hex}"]
+        rows.withColumns(columns).write.parquet(f"{self.table.path}/{folders[0]}", partitionBy=list(columns))
+        for _ in columns:
+            folders = [f"{folder}/{name}" for folder in folders for name in self.table.folder.children(folder)]
+        written = tuple(Part(folder, draft.number) for folder in folders)
+        return dataclasses.replace(draft, schema=rows.schema.toNullable(), parts=kept + written)
+
+    def append(self, rows: DataFrame, by: Partitioning | None = None) -> Revision:
+        return self.replace(rows, by, only=lambda _: False)
 
     def with_progress(self, **progress: Any) -> Revision:
-        """Note JSON values that say how far the writing job has come. They are published with the rows."""
-        return dataclasses.replace(self, progress={**self.progress, **progress})
+        """A draft that notes JSON values, such as how far a job has come. They are published with the rows."""
+        number = self.number if self.is_draft else self.number + 1
+        return dataclasses.replace(self, number=number, progress={**self.progress, **progress}, is_draft=True)
 
     def publish(self, **progress: Any) -> Revision:
-        """Make this draft the table. If nothing was written, there is nothing to do."""
-        if not self.is_draft:
+        """Make this draft the table, and move its catalog name along. Without any change, there is nothing to do."""
+        if not self.is_draft and not progress:
             return self
         published = dataclasses.replace(self.with_progress(**progress), is_draft=False)
-        listing = {"schema": self.schema.jsonValue(), "parts": self.parts, "progress": published.progress}
+        schema = self.schema.jsonValue() if self.exists else None
+        pointer = {"schema": schema, "parts": self.parts, "progress": published.progress}
         try:
-            self.table.folder.create_text(_listing_name(self.number), json.dumps(listing))
+            self.table.folder.create_text(_pointer_name(published.number), json.dumps(pointer))
         except FileExistsError as error:
-            raise ConcurrentWrite(f"revision {self.number} of {self.table.path} exists already") from error
+            raise ConcurrentWrite(f"revision {published.number} of {self.table.path} exists already") from error
+        if self.exists and "view" in published.progress:
+            folders = [part.folder for part in self.parts]
+            View(*published.progress["view"]).point_at(self.table.spark, self.table.path, folders, self.schema)
         return published
 
-    def _write_parts(self, rows: DataFrame, label: Column | None, number: int) -> tuple[Part, ...]:
-        folder = f"data/{number:010d}-{uuid.uuid4().hex}"
-        if label is None:
-            rows.write.parquet(f"{self.table.path}/{folder}")
-            return (Part(folder, number, None),)
-        labelled = rows.withColumn(LABEL_COLUMN, label)
-        labelled.write.parquet(f"{self.table.path}/{folder}", partitionBy=LABEL_COLUMN)
-        names = self.table.folder.children(folder)
-        return tuple(Part(f"{folder}/{name}", number, name.removeprefix(f"{LABEL_COLUMN}=")) for name in names)
-
-    def _is_small(self) -> bool:
-        room = SMALL_TABLE_BYTES.get(self.table.spark)
-        for part in self.parts:
-            room -= self.table.folder.size(part.folder)
-            if room < 0:
-                return False
-        return True
-
-    def _parts_holding(self, keys: DataFrame, low: Any, high: Any) -> set[Part]:
-        """The bounds of the first key column let Parquet statistics rule out most files unread."""
-        folder = F.regexp_extract("file_path", "/(data/[0-9]+-[0-9a-f]+(/[^/]+)?)/[^/]+$", 1)
-        nearby = self.read().where(F.col(keys.columns[0]).between(constant(low), constant(high)))
-        files = nearby.select(*keys.columns, "_metadata.file_path").join(keys, keys.columns, "left_semi")
-        matches = files.select("file_path").distinct().select(folder)
-        folders = {row[0] for row in matches.distinct().collect()}
-        return {part for part in self.parts if part.folder in folders}
-
 
 class Table:
     """A stored table. The methods here publish at once; start from `latest()` to test a draft first."""
@@ -206,38 +141,25 @@ class Table:
         number = self._last_number()
         if not number:
             return Revision(self)
-        listing = json.loads(self.folder.read_text(_listing_name(number)))
-        parts = tuple(Part(*part) for part in listing["parts"])
-        return Revision(self, number, StructType.fromJson(listing["schema"]), parts, listing["progress"])
+        pointer = json.loads(self.folder.read_text(_pointer_name(number)))
+        schema = pointer["schema"] and StructType.fromJson(pointer["schema"])
+        return Revision(self, number, schema, tuple(Part(*part) for part in pointer["parts"]), pointer["progress"])
 
     def read(self) -> DataFrame:
-        return self.latest().read(is_visible)
+        return self.latest().read()
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Replace the table, and return the rows read back."""
         return self.latest().replace(rows).publish().read()
 
     def append(self, rows: DataFrame) -> None:
-        self.latest().append(rows).tidied().publish()
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        self.latest().upsert(rows, keys).publish()
-
-    def unused_folders(self) -> list[str]:
-        """Folders that the published state does not use, for housekeeping while no job is running."""
-        used = {part.folder for part in self.latest().parts}
-        unused = []
-        for write in (f"data/{name}" for name in self.folder.children("data")):
-            inside = [f"{write}/{name}" for name in self.folder.children(write)]
-            candidates = inside if used.intersection(inside) else [write]
-            unused += [f"{self.path}/{folder}" for folder in candidates if folder not in used]
-        return unused
+        self.latest().append(rows).publish()
 
     def _last_number(self) -> int:
         """Revisions are numbered without gaps, so the last is found by bisection and not by listing them all."""
 
         def is_free(number: int) -> bool:
-            return not self.folder.has(_listing_name(number))
+            return not self.folder.has(_pointer_name(number))
 
         limit = 1
         while not is_free(limit):
@@ -245,5 +167,5 @@ class Table:
         return bisect.bisect_left(range(1, limit), True, lo=limit // 2, key=is_free)
 
 
-def _listing_name(number: int) -> str:
+def _pointer_name(number: int) -> str:
     return f"published/{number:010d}.json"

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from chronomart.sources.scratch import scratch_path
-from chronomart.sources.tables import Revision, Table, is_visible
+from chronomart.sources.tables import Table
+from chronomart.sources.views import View
 
 
 @dataclass(frozen=True)
@@ -32,32 +33,12 @@ class Warehouse:
     def table(self, name: str, schema: str | None = None) -> Table:
         return Table(self.spark, self.path(name, schema))
 
-    def expose(self, name: str, schema: str | None = None, comments: Mapping[str, str] | None = None) -> None:
-        """Point the catalog view `<schema>.<name>` at the table's published state, for SQL users.
+    def expose(self, name: str, schema: str | None = None, comments: Mapping[str, str] | None = None) -> str:
+        """Give the table the catalog name `<schema>.<name>`, and return it for `spark.table` or SQL.
 
-        `comments` describes columns. Call this again after a run to move the view to the new state.
+        The table remembers its name, so from now on the name follows every publish, whichever job makes it.
+        `comments` describes columns.
         """
-        revision = self.table(name, schema).latest()
-        columns = revision.read().columns
-        described = (f"{_identifier(column)} COMMENT {_text((comments or {}).get(column, ''))}" for column in columns)
-        database = _identifier(self.schema_name(schema))
-        view = f"{database}.{_identifier(name)} ({', '.join(described)})"
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {database}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select_all(revision)}")
-
-
-def _select_all(revision: Revision) -> str:
-    fields, folders = revision.schema, ",".join(part.folder for part in revision.parts if is_visible(part))
-    if not folders:
-        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) {_identifier(field.name)}" for field in fields)
-        return f"SELECT {', '.join(nulls)} WHERE false"
-    files = _identifier(revision.table.path + "/{" + folders + "}")
-    return f"SELECT {', '.join(map(_identifier, fields.names))} FROM parquet.{files} WITH (mergeSchema = true)"
-
-
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        view = View(self.schema_name(schema), name, dict(comments or {}))
+        self.table(name, schema).latest().publish(view=view)
+        return view.full_name

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables fresh.
 
-No row is too late for them, so they use no watermark. Their state lives in tables filed by month, of which
-a batch rewrites only the months that it touches.
+No row is too late for them, so they use no watermark. Their state lives in tables partitioned by key bucket or by
+month, of which a batch overwrites only the partitions that it touches.
 """

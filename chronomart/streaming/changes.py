@@ -5,23 +5,24 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.functions.comparison import is_complete
 from chronomart.functions.time import duration
 from chronomart.functions.validity import is_open
-from chronomart.jobs.history import OPEN, Stage, holds_open
+from chronomart.jobs.history import Stage
+from chronomart.jobs.partitions import key_bucket, month, overwrite, partitions_of, touching
 from chronomart.operators.changelog import ChangeLog, history_from_changes, last_changes, replay
 from chronomart.operators.intervals import merge_overlapping
 from chronomart.operators.joins import lookup
-from chronomart.operators.keys import greatest_key
 from chronomart.operators.ordering import in_key_order
 from chronomart.operators.restatement import ACTION, VANISHED, restate
-from chronomart.sources.scratch import materialize, materialize_measured, observe
-from chronomart.sources.tables import TOMBSTONES, Part, PartFilter, Revision, Table
+from chronomart.operators.snapshot import issued_up_to
+from chronomart.sources.scratch import materialize, materialize_measured
+from chronomart.sources.tables import PartFilter, Partitioning, Revision, Table
 from chronomart.spec import VALID_FROM, VALID_TO, HistorySpec
-from chronomart.streaming.job import UNDATED, Ledger, StreamJob, month_label, months_in
+from chronomart.streaming.job import Ledger, StreamJob
 
 COMMIT_DATE = "commit_date"
 
@@ -30,24 +31,38 @@ COMMIT_DATE = "commit_date"
 class SourceMirror(StreamJob):
     """Keeps each key's last change, as a live table that a `Source` can read.
 
-    Deletes are remembered out of sight, so that an older change cannot revive a key.
+    Each key's last delete is remembered in `deletes`, so that an older change cannot revive it. A batch reads and
+    overwrites only the buckets of its own keys.
     """
 
     table: Table
+    deletes: Table
     log: ChangeLog
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stored, keys = self.table.latest(), list(self.log.keys)
-        changes = batch.drop(self.log.arrival)
-        if stored.exists:
-            changes = changes.unionByName(stored.read().join(batch.select(keys).distinct(), keys, "left_semi"))
-        label = F.when(self.log.is_delete(), TOMBSTONES).otherwise("live")
-        stored.upsert(last_changes(changes, self.log), keys, label).publish()
+    def apply(self, batch: DataFrame) -> None:
+        log = self.log
+        changes = materialize(last_changes(batch.drop(log.arrival), log))
+        deletes = self._keep_last(self.deletes, changes.where(log.is_delete()), log.is_delete())
+        nearby = deletes.read(partitions_of(changes, {"bucket": key_bucket(deletes, log.keys)[1]}))
+        remembered = nearby.join(changes, list(log.keys), "left_semi")
+        self._keep_last(self.table, changes.unionByName(remembered), ~log.is_delete())
 
     def read(self) -> DataFrame:
         log, mirrored = self.log, self.table.read()
         return mirrored.select(*log.keys, log.position, *log.value_columns(mirrored), log.time)
 
+    def _keep_last(self, table: Table, changes: DataFrame, wanted: Column) -> Revision:
+        """Publish the last of each key's stored and new `changes`, if that is `wanted`."""
+        keys = list(self.log.keys)
+        stored, bucket = key_bucket(table.latest(), keys)
+        changes, touched, seen = touching(changes, {"bucket": bucket}, count=F.count("*"))
+        if stored.exists and not seen["count"]:
+            return stored
+        nearby = stored.read_or_empty(changes, touched)
+        last = last_changes(changes.unionByName(nearby.join(changes, keys, "left_semi")), self.log)
+        rows = last.where(wanted).unionByName(nearby.join(changes, keys, "left_anti"))
+        return overwrite(stored, rows, {"bucket": bucket}, touched).publish()
+
 
 @dataclass(frozen=True)
 class ChangeHistory(StreamJob):
@@ -67,7 +82,7 @@ class ChangeHistory(StreamJob):
     spec: HistorySpec
     stage: Stage | None = None
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame) -> None:
         # Spark pushes filters on dates down to Parquet statistics, but not those on times without a zone.
         dated = batch.withColumn(COMMIT_DATE, F.to_date(self.log.time))
         self.ledger.deliver(dated, {self.table: self._merge, self.quarantine: self._set_aside})
@@ -77,31 +92,29 @@ class ChangeHistory(StreamJob):
         return history.select(self.spec.history_columns(history.columns))
 
     def _set_aside(self, stored: Revision, arrivals: DataFrame) -> Revision:
-        return stored.append(arrivals.where(~is_complete(self.log.keys)).drop(COMMIT_DATE)).tidied()
+        keyless = arrivals.where(~is_complete(self.log.keys)).drop(COMMIT_DATE)
+        return stored if stored.exists and keyless.isEmpty() else stored.append(keyless)
 
     def _merge(self, stored: Revision, arrivals: DataFrame) -> Revision:
         log, spec = self.log, self.spec
         values = [*log.keys, *spec.compared_columns(log.value_columns(arrivals.drop(COMMIT_DATE)))]
         changes = arrivals.where(is_complete(log.keys)).select(*values, log.position, log.op, log.time)
+        stored, by = _by_bucket_and_end(stored, log.keys)
         if not stored.exists:
-            return self._write(stored, history_from_changes(changes, log, spec).drop(log.position), keep=None)
+            return self._write(stored, history_from_changes(changes, log, spec).drop(log.position), by)
 
         since, earliest = materialize_measured(
             changes.groupBy(*log.keys).agg(F.min(log.time).alias("_since")), date=F.min(F.to_date("_since"))
         )
-        first_date = earliest["date"] or date.max
-
-        def is_settled(part: Part) -> bool:
-            return not holds_open(part) and part.label < str(first_date.replace(day=1))
-
-        recent = stored.read(lambda part: not is_settled(part))
+        first_date, touched = earliest["date"] or date.max, _within_reach(since, by)
+        recent = stored.read(touched)
         is_affected = is_open() | (F.col(VALID_TO) >= F.col("_since"))
         affected = lookup(recent, since, log.keys, "inner", is_affected)
         restated = restate(affected, self._replay(affected, since, first_date), spec, stored.progress["last_key"])
         versions = lookup(recent, since, log.keys, "left_anti", is_affected).unionByName(
             restated.where(F.col(ACTION) != VANISHED).drop(ACTION)
         )
-        return self._write(stored, versions, keep=is_settled)
+        return self._write(stored, versions, by, touched)
 
     def _replay(self, affected: DataFrame, since: DataFrame, first_date: date) -> DataFrame:
         """The versions that replace the `affected` ones, given each key's earliest new change in `since`."""
@@ -113,10 +126,10 @@ class ChangeHistory(StreamJob):
         events = materialize(events.select(*values, log.position, log.op, log.time))
         return replay(events, log, log.value_columns(events)).drop(log.position)
 
-    def _write(self, stored: Revision, versions: DataFrame, keep: PartFilter | None) -> Revision:
-        versions, seen = observe(versions, last_key=greatest_key(self.spec.surrogate_key))
-        draft = stored.replace(versions, F.when(is_open(), OPEN).otherwise(month_label(VALID_TO)), keep)
-        return draft.with_progress(last_key=max(seen.get["last_key"], stored.progress.get("last_key", 0)))
+    def _write(self, stored: Revision, rows: DataFrame, by: Partitioning, only: PartFilter | None = None) -> Revision:
+        draft = overwrite(stored, rows, by, only)
+        last_key = issued_up_to(draft.read(lambda part: part.revision == draft.number), self.spec)
+        return draft.with_progress(last_key=max(last_key, stored.progress.get("last_key", 0)))
 
 
 @dataclass(frozen=True)
@@ -133,7 +146,7 @@ class EditBursts(StreamJob):
     columns: Sequence[str]
     gap: timedelta = timedelta(minutes=10)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame) -> None:
         log = self.log
         keyed = batch.where(is_complete(log.keys))
         changes = keyed.select(log.position, *log.keys, log.op, log.time, *self.columns)
@@ -153,9 +166,23 @@ class EditBursts(StreamJob):
             F.lit(1).alias("changes"),
             F.struct(log.time, log.position, log.op, *self.columns).alias("last"),
         )
-        # Bursts are filed by their end, and none that ended in an earlier month is within reach.
-        first_month = min(months_in(arrivals, F.col(log.time) - duration(self.gap)), default=UNDATED)
-        pieces = stored.read_or_empty(singles, lambda part: part.label >= first_month).unionByName(singles)
+        stored, by = _by_bucket_and_end(stored, log.keys)
+        since = materialize(arrivals.groupBy(*log.keys).agg((F.min(log.time) - duration(self.gap)).alias("_since")))
+        touched, is_near = _within_reach(since, by), F.col(VALID_TO) >= F.col("_since")
+        recent = stored.read_or_empty(singles, touched)
+        pieces = lookup(recent, since, log.keys, "left_semi", is_near).unionByName(singles)
         merge = partial(merge_overlapping, gap=self.gap, changes=F.sum("changes"), last=F.max("last"))
         bursts = in_key_order(pieces, log.keys, [VALID_FROM], merge)
-        return stored.replace(bursts, month_label(VALID_TO), keep=lambda part: part.label < first_month)
+        return overwrite(stored, bursts.unionByName(lookup(recent, since, log.keys, "left_anti", is_near)), by, touched)
+
+
+def _by_bucket_and_end(stored: Revision, keys: Sequence[str]) -> tuple[Revision, Partitioning]:
+    """Intervals are filed by their key's bucket and the month of their end. Open ones come after every month."""
+    stored, bucket = key_bucket(stored, keys)
+    return stored, {"bucket": bucket, "month": month(VALID_TO)}
+
+
+def _within_reach(since: DataFrame, by: Partitioning) -> PartFilter:
+    """The partitions that can hold an interval which ends at or after its key's time `_since`."""
+    first_months = dict(since.groupBy(by["bucket"]).agg(month(F.min("_since"))).collect())
+    return lambda part: (bucket := part.value("bucket")) in first_months and part.value("month") >= first_months[bucket]

@@ -1,5 +1,6 @@
 """Snapshotting full extracts as their files arrive."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import takewhile
@@ -10,16 +11,14 @@ from pyspark.sql import functions as F
 from chronomart.functions.time import as_text
 from chronomart.jobs.dimension import StoredDimension
 from chronomart.jobs.history import Stage, StoredHistory, drop_row_id
-from chronomart.sources.tables import Table
-from chronomart.spec import RUN_TS
+from chronomart.jobs.partitions import touching
+from chronomart.sources.tables import Part, Table
+from chronomart.spec import ROW_ID, RUN_TS
 from chronomart.streaming.job import StreamJob
 
-# The control total that the loader writes on every row: how many rows its extract has in all.
+# The control total that the loader writes on every row: how many different `row_id`s its extract has.
 EXTRACT_ROWS = "extract_rows"
 
-# A run time as the label of an inbox part: its digits alone.
-LABEL_FORMAT = "%Y%m%d%H%M%S%f"
-
 
 @dataclass(frozen=True)
 class ExtractsToDimension(StreamJob):
@@ -27,7 +26,8 @@ class ExtractsToDimension(StreamJob):
 
     An extract may be spread over many files and batches, and half of one would look like a mass delete. So
     rows wait in the `inbox` until their extract's control total is reached and no older one is incomplete.
-    An extract that is older than the history stays in the inbox, for `fit_late_extract`.
+    A row is known by its run and `row_id`, so files may land twice and the job may start from a new checkpoint.
+    An extract that is older than the history is reported to `on_late`, and stays in the inbox for `fit_late`.
     """
 
     inbox: Table
@@ -35,15 +35,19 @@ class ExtractsToDimension(StreamJob):
     dimension: StoredDimension
     quarantine: Table
     stage: Stage = drop_row_id
+    on_late: Callable[[list[datetime]], object] | None = None
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        inbox = self.inbox.latest()
-        if inbox.progress.get("batch") != batch_id:
-            inbox = inbox.append(batch, F.translate(as_text(F.col(RUN_TS)), "-: .", "")).publish(batch=batch_id)
+    def apply(self, batch: DataFrame) -> None:
+        inbox, by = self.inbox.latest(), {"run": F.translate(as_text(F.col(RUN_TS)), "-: .", "")}
+        batch, same_runs, _ = touching(batch, by)
+        fresh = batch.join(inbox.read_or_empty(batch, same_runs), [RUN_TS, ROW_ID], "left_anti")
+        inbox = inbox.append(fresh.select(batch.columns), by).publish()
 
         last_run = self.history.last_run or datetime.min
-        waiting = inbox.read(lambda part: datetime.strptime(part.label, LABEL_FORMAT) > last_run)
-        runs = waiting.groupBy(RUN_TS).agg((F.count("*") >= F.max(EXTRACT_ROWS)).alias("whole")).collect()
+        self.history.note_late((time for time in map(_run_of, inbox.parts) if time <= last_run), self.on_late)
+        waiting = inbox.read(lambda part: _run_of(part) > last_run)
+        is_whole = F.count_distinct(ROW_ID) >= F.max(EXTRACT_ROWS)
+        runs = waiting.groupBy(RUN_TS).agg(is_whole.alias("whole")).collect()
         ready = [run[RUN_TS] for run in takewhile(lambda run: run["whole"], sorted(runs))]
         if ready:
             self.history.catch_up(waiting.drop(EXTRACT_ROWS), self.stage, self.quarantine, ready)
@@ -54,3 +58,8 @@ class ExtractsToDimension(StreamJob):
 
     def read(self) -> DataFrame:
         return self.dimension.read()
+
+
+def _run_of(part: Part) -> datetime:
+    """The inbox is partitioned by the digits of the run time."""
+    return datetime.strptime(part.value("run"), "%Y%m%d%H%M%S%f")

@@ -5,18 +5,18 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chronomart.functions.time import month_of
 from chronomart.operators.rows import not_yet_in
 from chronomart.session import side_by_side
+from chronomart.settings import DELIVERIES_PER_FOLDER
 from chronomart.sources.scratch import short_lived_scratch
-from chronomart.sources.tables import Revision, Table
+from chronomart.sources.tables import Part, Revision, Table
 
-# The label of rows without a time. It sorts after every month.
-UNDATED = "undated"
+# The revision of a ledger in which a row first came.
+DELIVERY = "ledger_delivery"
 
 # Works new rows into a table, and returns the draft.
 Merge = Callable[[Revision, DataFrame], Revision]
@@ -26,7 +26,7 @@ class StreamJob(ABC):
     """Merges each micro-batch into stored tables."""
 
     @abstractmethod
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame) -> None:
         """Merge one batch. Spark replays a batch after a stop, so doing this twice must do no harm."""
 
     @abstractmethod
@@ -42,9 +42,9 @@ class StreamJob(ABC):
         self._start(stream, checkpoint, availableNow=True).awaitTermination()
 
     def _start(self, stream: DataFrame, checkpoint: str, **trigger: str | bool) -> StreamingQuery:
-        def apply_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        def apply_and_tidy_up(batch: DataFrame, _: int) -> None:
             with short_lived_scratch(stream.sparkSession):
-                self.apply(batch, batch_id)
+                self.apply(batch)
 
         writer = stream.writeStream.foreachBatch(apply_and_tidy_up).option("checkpointLocation", checkpoint)
         return writer.trigger(**trigger).start()
@@ -67,27 +67,26 @@ class Ledger:
         A replayed batch adds nothing, and how much of the ledger a target holds is published with its rows.
         So wherever the job stops, no row is lost or merged twice.
         """
-        stored, key = self.table.latest(), [self.id_column]
-        fresh = not_yet_in(batch, stored.read(), key) if stored.exists else batch.dropDuplicates(key)
-        seen_by_all = min(_absorbed(target.latest()) for target in targets)
-        ledger = stored.append(fresh).tidied(up_to=seen_by_all).publish()
+        ledger = self._record(batch)
 
         def feed(target: Revision, merge: Merge) -> None:
-            unseen = ledger.read(lambda part: part.revision > _absorbed(target))
-            merge(target, unseen).publish(ledger_revision=ledger.number)
+            absorbed = target.progress.get("ledger_revision", 0)
+            unseen = ledger.read(lambda part: part.revision > absorbed).where(F.col(DELIVERY) > absorbed)
+            merge(target, unseen.drop(DELIVERY)).publish(ledger_revision=ledger.number)
 
         side_by_side(self.table.spark, [partial(feed, target.latest(), merge) for target, merge in targets.items()])
 
+    def _record(self, batch: DataFrame) -> Revision:
+        """Append the new rows. Every so many deliveries, those since the last time are written again as one folder."""
+        stored, key = self.table.latest(), [self.id_column]
+        number, per_folder = stored.number + 1, DELIVERIES_PER_FOLDER.get(self.table.spark)
+        fresh = not_yet_in(batch, stored.read(), key) if stored.exists else batch.dropDuplicates(key)
+        fresh = fresh.withColumn(DELIVERY, F.lit(number).cast("bigint"))
+        if number % per_folder:
+            return stored.append(fresh).publish()
 
-def month_label(time: Column | str) -> Column:
-    """The month to file a row under, as text that sorts in time order."""
-    return F.coalesce(month_of(time).cast("string"), F.lit(UNDATED))
-
-
-def months_in(rows: DataFrame, time: Column | str) -> set[str]:
-    """The labels of the months that the rows fall in."""
-    return {str(month or UNDATED) for (month,) in rows.select(month_of(time)).distinct().collect()}
-
+        def is_recent(part: Part) -> bool:
+            return part.revision > number - per_folder
 
-def _absorbed(target: Revision) -> int:
-    return target.progress.get("ledger_revision", 0)
+        gathered = stored.read_or_empty(fresh, is_recent).unionByName(fresh).repartitionByRange(self.id_column)
+        return stored.replace(gathered, only=is_recent).publish()

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from chronomart.functions.comparison import is_complete
 from chronomart.functions.money import TOTAL_TYPE, total
 from chronomart.functions.time import micros_between, month_of
+from chronomart.jobs.partitions import month, overwrite, touching
 from chronomart.operators.changelog import ChangeLog
 from chronomart.operators.point_in_time import VersionKeys
 from chronomart.sources.tables import Revision, Table
-from chronomart.streaming.job import Ledger, StreamJob, month_label, months_in
+from chronomart.streaming.job import Ledger, StreamJob
 
 Aggregate = Callable[[str], Column]
 
@@ -27,7 +28,7 @@ class ChangeMonitor(StreamJob):
     log: ChangeLog
     late_after: timedelta = timedelta(hours=1)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame) -> None:
         log = self.log
         changes = batch.select(log.position, *log.keys, log.op, log.time, log.arrival)
         self.ledger.deliver(changes, {self.table: self._merge})
@@ -47,7 +48,7 @@ class ChangeMonitor(StreamJob):
             delay.alias("max_delay_micros"),
         )
         aggregates = {"changes": F.sum, "null_ids": F.sum, "late_changes": F.sum, "max_delay_micros": F.max}
-        return _accumulate(stored, entries, months_in(arrivals, log.time), ["hour_start", log.op], aggregates)
+        return _accumulate(stored, entries, ["hour_start", log.op], aggregates)
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,7 @@ class TotalsByVersion(StreamJob):
     time: str
     amount: str
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame) -> None:
         facts = batch.select(self.ledger.id_column, *self.dimension.keys, self.time, self.amount)
         self.ledger.deliver(facts, {self.table: self._merge})
 
@@ -75,13 +76,15 @@ class TotalsByVersion(StreamJob):
             F.col(self.amount).cast(TOTAL_TYPE),
         )
         aggregates = {"line_count": F.sum, self.amount: total}
-        return _accumulate(stored, entries, months_in(arrivals, self.time), ["month", self.dimension.name], aggregates)
+        return _accumulate(stored, entries, ["month", self.dimension.name], aggregates)
 
 
-def _accumulate(
-    stored: Revision, entries: DataFrame, months: set[str], keys: Sequence[str], folds: Mapping[str, Aggregate]
-) -> Revision:
-    """Fold entries into the totals of their `months`. The first of `keys` is the time that totals are filed by."""
-    earlier = stored.read_or_empty(entries, lambda part: part.label in months)
-    totals = earlier.unionByName(entries).groupBy(*keys).agg(*(fold(name).alias(name) for name, fold in folds.items()))
-    return stored.replace(totals, month_label(keys[0]), keep=lambda part: part.label not in months)
+def _accumulate(stored: Revision, entries: DataFrame, keys: Sequence[str], folds: Mapping[str, Aggregate]) -> Revision:
+    """Fold entries into the totals of their months. The first of `keys` is the time that totals are filed by."""
+
+    def folded(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*(fold(name).alias(name) for name, fold in folds.items()))
+
+    by = {"month": month(keys[0])}
+    additions, touched, _ = touching(folded(entries), by)
+    return overwrite(stored, folded(stored.read_or_empty(additions, touched).unionByName(additions)), by, touched)

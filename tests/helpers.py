@@ -4,6 +4,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 from typing import Any
 
 import duckdb
@@ -13,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from chronomart import settings
 from chronomart.plans.catalog import Query
 from chronomart.plans.expected import expected_sql
+from chronomart.sources.tables import Table
 
-# Makes small tables take the plans that large ones do: nothing counts as small, and keys count as hot early.
+# Makes small tables take the plans that large ones do: they have many partitions, and keys count as hot early.
 AS_IF_LARGE = {
-    settings.APPENDS_PER_MERGE.key: 1,
+    settings.DELIVERIES_PER_FOLDER.key: 2,
     settings.HOT_KEY_ROWS.key: 1,
-    settings.SMALL_TABLE_BYTES.key: 0,
+    settings.KEYS_PER_RANGE.key: 100,
     settings.TEXTS_PER_BUCKET.key: 3,
     settings.VERSIONS_PER_CELL.key: 6,
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -62,6 +64,15 @@ def configured(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def watching(table: Table) -> Iterator[SimpleNamespace]:
+    """After the block, tells how many `rows` it wrote to the table and which parts it `replaced`."""
+    before, written = table.latest(), SimpleNamespace()
+    yield written
+    written.rows = table.latest().read(lambda part: part.revision > before.number).count()
+    written.replaced = set(before.parts) - set(table.latest().parts)
+
+
 def database(folder: Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with one view per Parquet file in the folder."""
     connection = duckdb.connect()

@@ -70,6 +70,7 @@ def write_odd_tables(layouts: Path, target: Path, seed: int = 0) -> Path:
     write("supplier_pending", [edited(row) | {"valid_to": fresh()["valid_to"]} for row in history * 2])
     write("supplier_changes", [edited(row) for row in source * 12], "change_id")
     write("order_lines", [fresh() | {"supplier_id": chance.choice([*IDS, 98, 99])} for _ in range(400)], "line_id")
+    write("customer", [{"c_name": name} for name in NAMES], "c_custkey", copies=0)
     return target
 
 

@@ -75,7 +75,7 @@ def test_a_dimension_needs_a_surrogate_key(history):
         build_dimension(history.read(), replace(SPEC, surrogate_key=None))
 
 
-def test_a_delete_is_selected_again_by_the_next_refresh_to_no_effect(history, dimension, names, either_size):
+def test_a_delete_is_selected_again_by_the_next_refresh_to_no_effect(history, dimension, names):
     dimension.build(history.read(), day(1))
     history.apply(names((0, "N/A")), day(2))
     for _ in range(2):

@@ -44,8 +44,8 @@ def test_loading_is_repeatable_and_rekeying_touches_only_the_facts_that_moved(sp
     facts = FactTable(warehouse.table("facts"), ["line"], "at")
 
     assert ordered(facts.load_all([batch, batch], [lagging]), "line", "key") == [(1, 1), (2, 1), (3, 0)]
-    assert ordered(facts.rekey(current), "line", "old_key", "key") == [(2, 1, 2)]
+    assert ordered(facts.rekey([current]), "line", "old_key", "key") == [(2, 1, 2)]
     assert ordered(facts.read(), "line", "key") == [(1, 1), (2, 2), (3, 0)]
-    assert facts.rekey(current).isEmpty()
+    assert facts.rekey([current]).isEmpty()
     with pytest.raises(CheckFailed, match="foreign key"):
         facts.require_known_keys([lagging])

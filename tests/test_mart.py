@@ -6,8 +6,10 @@ import pytest
 
 from chronomart import CheckFailed, Entity, HistorySpec, RunPolicy, Schemas, Source, StoredDimension, build_dimension
 from chronomart.cli import main
+from chronomart.plans.dimensions.builds import members_by_build
 from chronomart.plans.facts.queries import inferred_members, order_line_facts_refresh
 from chronomart.plans.maintenance.queries import history_compaction, history_erase_departed, history_repair
+from chronomart.plans.quality.queries import run_key_tests
 from chronomart.plans.reports.queries import run_audit
 from chronomart.plans.sales import EMPLOYEE, LIVE_EMPLOYEES, LIVE_SUPPLIERS, SUPPLIER, SUPPLIER_CHANGES
 from chronomart.plans.snapshots.builds import supplier_snapshot_restart
@@ -64,7 +66,41 @@ def test_a_build_that_stopped_between_history_and_dimension_picks_up_there(mart,
 
 def test_a_build_takes_over_from_snapshots_that_were_not_logged(spark, mart, source):
     mart.snapshot(SHOP, SHOP.extracts(spark, source), [day(1), day(3)])
-    assert ordered(mart.build(source, [SHOP]), "run_ts", "dimension_rows") == [(day(3), 4), (day(4), 6)]
+    assert ordered(mart.build(source, [SHOP]), "run_ts", "dimension_rows") == [(day(2), None), (day(3), 4), (day(4), 6)]
+    assert mart.history(SHOP).runs[day(2)] == "late"
+
+
+def test_a_live_id_with_conflicting_rows_stays_as_it_is_and_an_empty_table_closes_all(spark, mart):
+    live = replace(SHOP, source=Source("shops", "id int, name string"))
+    builds = [[(1, "a"), (2, "b"), (2, "b"), (3, "x"), (3, None)], [(1, "a"), (1, "A"), (2, "c"), (None, "d")], []]
+    for rows in builds:
+        mart.source_table("shops").write(local_rows(spark, rows, live.source.columns))
+        mart.build(f"{mart.warehouse.root}/source", [live])
+    assert ordered(members_by_build(mart, [live]), "surrogate_key", "name", "opened_build", "closed_build") == [
+        (0, "N/A", 1, None),
+        (1, "A", 1, 3),
+        (2, "B", 1, 2),
+        (3, "C", 2, 3),
+    ]
+    quarantined = bag(mart.quarantine_table("shops").read(), "id", "reason")
+    assert quarantined == {(1, "conflict"): 2, (2, "copy"): 1, (3, "conflict"): 2, (None, "null_key"): 1}
+
+
+def test_a_declared_entity_gets_its_own_tests_and_leaves_finished_ones_alone(spark, mart, source):
+    stall = replace(SHOP, name="stall", source=Source("stalls", "id int, name string"))
+    local_rows(spark, [(1, "a")], stall.source.columns).write.parquet(f"{source}/stalls.parquet")
+    assert run_key_tests(spark, source, mart.warehouse.root, [stall]).passed
+
+    mart.build(source, [SHOP])
+    finished = [table.latest().number for table in (mart.history(SHOP).table, mart.dimension(SHOP).table)]
+    mart.build(source, [SHOP, stall])
+    assert [table.latest().number for table in (mart.history(SHOP).table, mart.dimension(SHOP).table)] == finished
+
+    outcomes, passed = mart.test_outcomes([SHOP, stall])
+    assert not passed and mart.test_outcomes([stall]).passed and outcomes.count() == 3 * 5
+    assert ordered(outcomes.where("NOT passed"), *outcomes.columns) == [
+        ("shop", day(2), "stg_shop", "unique", "id", 3, 1, False)
+    ]
 
 
 def test_a_strict_policy_skips_dirty_and_short_extracts(mart, source):
@@ -128,9 +164,9 @@ def test_command_line_builds_from_live_catalog_tables_and_exposes_views(spark, w
     local_rows(spark, [(5, "Acme")], LIVE_SUPPLIERS.columns).write.saveAsTable("live.supplier")
     where = ["--live", "--source", "catalog:live", "--target", warehouse.root]
 
-    assert main(["build", *where, "--run-time", "2024-01-01"]) == 0
+    assert main(["build", *where, "--run-time", "2024-01-01", "--expose"]) == 0
     spark.sql("INSERT OVERWRITE live.supplier VALUES (5, 'Acme Ltd')")
-    assert main(["build", *where, "--entity", "supplier", "--expose"]) == 0
+    assert main(["build", *where, "--entity", "supplier", "--run-time", "2024-01-02"]) == 0
 
     assert ordered(spark.table("sales.dim_supplier"), "supplier_key", "supplier_name", "current_flag") == [
         (0, "N/A", "Y"),
@@ -141,6 +177,9 @@ def test_command_line_builds_from_live_catalog_tables_and_exposes_views(spark, w
     spark.sql("INSERT INTO live.supplier VALUES (5, 'Acme Ltd')")
     assert main(["test", *where]) == 1
 
+    assert main(["withdraw", "--target", warehouse.root, "--entity", "supplier", "--run-time", "2024-01-02"]) == 0
+    assert ordered(spark.table("sales.dim_supplier"), "supplier_key", "current_flag") == [(0, "Y"), (1, "Y")]
+
 
 def test_command_line_lists_and_runs_named_queries(spark, data_root, tmp_path, capsys):
     assert main(["list"]) == 0

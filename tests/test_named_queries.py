@@ -9,13 +9,14 @@ from tests.odd_tables import write_odd_tables, write_skewed_copy
 
 QUERIES = named_queries()
 
-# The queries whose result is an estimate or a prediction. They have tests of their own.
-INEXACT = {
+# Estimates, predictions, and a history in which each refusal decides the next. They have tests of their own.
+WITHOUT_SQL = {
     "approx_active_members",
     "approx_change_volume",
     "approx_hot_keys",
     "approx_version_lifetimes",
     "employee_exit_model",
+    "history_checked_times",
     "history_entity_sample",
     "run_volume_anomalies",
     "similar_supplier_names",
@@ -24,7 +25,7 @@ INEXACT = {
 
 # The exact queries but for previews of single steps, and for the ingest, whose odd lines are tested apart.
 WHOLE_JOBS = sorted(
-    name for name in QUERIES.keys() - INEXACT - {"employee_file_ingest"} if "steps" not in QUERIES[name].__module__
+    name for name in QUERIES.keys() - WITHOUT_SQL - {"employee_file_ingest"} if "steps" not in QUERIES[name].__module__
 )
 
 # The queries that take another plan once a key is hot or a table is large.
@@ -71,10 +72,10 @@ def in_berlin(spark, data_root, request):
 
 
 def test_every_exact_query_has_a_statement():
-    assert {name for name, query in QUERIES.items() if not expected_sql(query)} == INEXACT
+    assert {name for name, query in QUERIES.items() if not expected_sql(query)} == WITHOUT_SQL
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - INEXACT))
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - WITHOUT_SQL))
 def test_result(on_given_tables, name):
     on_given_tables[name].result()
 

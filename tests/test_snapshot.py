@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import pytest
 
-from chronomart import HistorySpec, apply_changes, change_set, snapshot, stage
+from chronomart import HistorySpec, UnsoundTimes, apply_changes, change_set, snapshot, stage
 from chronomart.sources.local import local_rows
 from chronomart.sources.scratch import materialize
 from tests.helpers import bag, day, ordered
@@ -38,6 +38,24 @@ def test_fingerprint_is_of_raw_values_and_names_are_upper_cased_in_full(people):
     assert ordered(rows, "id", "first", "last") == [(1, None, None), (7, "ZOÉ", None), (8, " STRASSE\t", "I")]
 
 
+@pytest.mark.parametrize("spec", [SPEC, replace(SPEC, tracked=["first"])])
+def test_column_names_in_another_case_change_nothing(people, spec):
+    history = run_all(spec, people((1, "a", "x")), people((1, "b", "x")))
+    shouting = people((1, "b", "x")).toDF("ID", "FIRST", "Last")
+    assert change_set(history, shouting, spec, day(3)).isEmpty()
+    after = snapshot(history, shouting, spec, day(3))
+    assert after.columns == history.columns and bag(after) == bag(history)
+
+
+@pytest.mark.parametrize("step", [snapshot, change_set])
+def test_checked_times_refuse_a_run_that_goes_back(people, step):
+    spec = replace(SPEC, check_times=True)
+    history = run_all(spec, people((1, "a", "x")), people((2, "b", "x")))
+    with pytest.raises(UnsoundTimes) as refusal:
+        step(history, people((1, "a", "x")), spec, day(1.5))
+    assert ordered(refusal.value.faults, "id", "reason") == [(1, "opens_before_last_end"), (2, "ends_at_or_before_start")]
+
+
 def test_an_edit_of_case_opens_a_version_that_looks_the_same(people):
     history = run_all(BY_HASH, staged(people((1, "Ann", "x"))), staged(people((1, "ANN", "x"))))
     assert ordered(history, "key", "first", "current_flag") == [(1, "ANN", "N"), (2, "ANN", "Y")]

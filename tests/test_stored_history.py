@@ -4,8 +4,9 @@ from dataclasses import replace
 from datetime import timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
-from chronomart import CheckFailed, HistorySpec, StoredHistory
+from chronomart import CheckFailed, HistorySpec, StoredHistory, TypeChanged
 from chronomart.functions.time import run_clock
 from chronomart.jobs.screening import Run, Screening
 from chronomart.operators.changelog import ChangeLog, history_from_changes
@@ -83,11 +84,30 @@ def test_repeating_a_run_changes_nothing_and_an_older_one_is_refused(history, na
 def test_closed_versions_are_not_written_again(history, names):
     history.apply(names((1, "a")), day(1))
     history.apply(names((1, "b")), day(2))
-    closed = {part for part in history.table.latest().parts if part.label == "closed"}
+    closed = {part for part in history.table.latest().parts if part.value("state") == "closed"}
     history.apply(names((1, "c")), day(3))
     assert closed and closed < set(history.table.latest().parts)
 
 
+def test_a_narrower_type_is_widened_and_any_other_change_of_type_publishes_nothing(spark, history):
+    history.apply(local_rows(spark, [(1, 5), (2, 6)], "id bigint, v bigint"), day(1))
+    assert history.apply(local_rows(spark, [(1, 5), (2, 7)], "id int, v int"), day(2)) == (1, 1, 0)
+    with pytest.raises(TypeChanged, match="v is stored as bigint"):
+        history.apply(local_rows(spark, [(1, 5.5)], "id bigint, v double"), day(3))
+    assert ordered(history.read(), "v", "valid_to") == [(5, None), (6, day(2)), (7, None)]
+
+    history.replace(history.read().withColumn("v", F.col("v").cast("double")))
+    assert history.apply(local_rows(spark, [(1, 5.5)], "id bigint, v double"), day(3)) == (1, 1, 1)
+
+
+def test_column_names_in_another_case_change_nothing(history, names):
+    history.apply(names((1, "a"), (2, "b")), day(1))
+    assert history.apply(names((1, "a"), (2, "b")).toDF("ID", "NAME"), day(2)) == (0, 0, 0)
+    history.apply(names((1, "c"), (2, "b")).toDF("Id", "Name"), day(3))
+    assert history.read().columns[:3] == ["key", "id", "name"]
+    assert ordered(history.read(), "name", "valid_to") == [("a", day(3)), ("b", None), ("c", None)]
+
+
 def test_the_run_clock_is_read_once_and_kept_in_utc(history, names):
     history.apply(names((1, "a")), day(1).replace(tzinfo=timezone(timedelta(hours=6))))
     started = run_clock()
@@ -111,10 +131,10 @@ def test_checked_times_must_advance(spark, warehouse):
         return local_rows(spark, rows, "id int, edited timestamp_ntz")
 
     history.apply(edits((1, day(1)), (2, day(9))), day(1))
-    with pytest.raises(CheckFailed, match="ends after its start"):
+    with pytest.raises(CheckFailed, match="ends_at_or_before_start"):
         history.apply(edits(), day(2))
     history.apply(edits((2, day(9))), day(2))
-    with pytest.raises(CheckFailed, match="overlap"):
+    with pytest.raises(CheckFailed, match="opens_before_last_end"):
         history.apply(edits((1, day(1)), (2, day(9))), day(3))
     assert history.last_run == day(2)
 

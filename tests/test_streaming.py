@@ -11,9 +11,10 @@ from pyspark.errors import StreamingQueryException
 
 from chronomart.plans import live
 from chronomart.plans.sales import EMPLOYEE, ORDER_LINES, SUPPLIER_CHANGES
+from chronomart.settings import DELIVERIES_PER_FOLDER
 from chronomart.sources.local import local_rows
 from chronomart.sources.tables import Revision
-from tests.helpers import bag, day, ordered
+from tests.helpers import bag, configured, day, ordered
 
 
 def made_up_log() -> list[tuple]:
@@ -93,9 +94,11 @@ def test_mirror_holds_each_last_change(mart, deliver_log):
     assert bag(job.read(), "change_id", "supplier_id") == Counter(c[:2] for c in last.values() if c[2] != "delete")
 
 
-def test_monitor_counts_each_change_once(mart, deliver_log):
+def test_monitor_counts_each_change_once_even_if_the_ledger_is_gathered_in_between(spark, mart, deliver_log):
     job = live.supplier_change_monitor(mart)
-    list(deliver_log(job))
+    with configured(spark, {DELIVERIES_PER_FOLDER.key: 2}):
+        list(deliver_log(job))
+    assert len(job.ledger.table.latest().parts) < job.ledger.table.latest().number
     expected = []
     for hour, op in {(change[6].replace(minute=0), change[2]) for change in LOG}:
         changes = [change for change in LOG if (change[6].replace(minute=0), change[2]) == (hour, op)]
@@ -172,3 +175,17 @@ def test_half_an_extract_waits_and_holds_back_later_ones(mart, feed, feed_with_c
         (3, "C", day(2), "N"),
     ]
     assert ordered(job.quarantine.read(), "row_id") == [(5,)]
+
+
+def test_a_half_that_lands_twice_is_no_whole_and_a_new_checkpoint_loses_nothing(spark, mart, feed, tmp_path):
+    job, history = live.employee_dimension(mart), mart.history(EMPLOYEE)
+    first = [(1, day(2), 1, "a", "a", 2), (2, day(2), 2, "b", "b", 2)]
+    half, other_half = [(3, day(3), 1, "a", "a", 2)], [(4, day(3), 2, "c", "b", 2)]
+    feed(job, live.ARRIVING_EMPLOYEES, first + half + half)
+    assert history.last_run == day(2)
+
+    landing, late = str(tmp_path / "elsewhere"), [(9, day(1), 1, "z", "z", 1)]
+    local_rows(spark, half + other_half + late, live.ARRIVING_EMPLOYEES.columns).write.parquet(landing)
+    job.drain(live.ARRIVING_EMPLOYEES.read_stream(spark, landing), str(tmp_path / "new checkpoint"))
+    assert ordered(history.read(), "employee_first_name", "valid_to") == [("A", None), ("B", day(3)), ("C", None)]
+    assert ordered(mart.run_log.read(), "run_ts", "step") == [(day(1), "late_extract")]

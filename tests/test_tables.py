@@ -6,11 +6,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from chronomart.settings import APPENDS_PER_MERGE
+from chronomart import TypeChanged
+from chronomart.jobs.partitions import upsert_into
+from chronomart.settings import KEY_BUCKETS
 from chronomart.sources.local import local_rows
-from chronomart.sources.scratch import materialize, scratch_path, short_lived_scratch
-from chronomart.sources.tables import ConcurrentWrite
-from tests.helpers import configured, ordered
+from chronomart.sources.scratch import Passes, materialize, scratch_path, short_lived_scratch
+from chronomart.sources.tables import ConcurrentWrite, Table
+from tests.helpers import configured, ordered, watching
 
 
 @pytest.fixture
@@ -46,30 +48,36 @@ def test_reading_a_table_that_was_never_published_fails(table, names):
         table.read()
 
 
-def test_an_upsert_replaces_whole_rows_adds_the_rest_and_can_be_repeated(table, names, either_size):
-    table.upsert(names((1, "a"), (2, "b")), ["id"])
+def test_an_upsert_replaces_whole_rows_adds_the_rest_and_can_be_repeated(table, names):
+    table.write(names((1, "a"), (2, "b")))
     for rows in (names((2, None), (3, "c")), names((2, None), (3, "c")), names()):
-        table.upsert(rows, ["id"])
+        upsert_into(table, rows, ["id"])
         assert ordered(table.read(), "id", "name") == [(1, "a"), (2, None), (3, "c")]
 
 
-def test_an_upsert_into_a_large_table_rewrites_only_the_parts_that_hold_its_keys(table, names, as_if_large):
-    table.upsert(names((1, "a"), (5, "e")), ["id"])
-    table.upsert(names((4, "d"), (6, "f")), ["id"])
-    untouched, touched = table.latest().parts
-    table.upsert(names((4, "D"), (9, "i")), ["id"])
-    assert untouched in table.latest().parts
-    assert table.unused_folders() == [f"{table.path}/{touched.folder}"]
-    assert ordered(table.read(), "id", "name") == [(1, "a"), (4, "D"), (5, "e"), (6, "f"), (9, "i")]
+def test_an_upsert_overwrites_only_the_buckets_of_its_keys(spark, table, names):
+    with configured(spark, {KEY_BUCKETS.key: 4}):
+        upsert_into(table, names(*((key, "old") for key in range(40))), ["id"])
+    with watching(table) as written:
+        upsert_into(table, names((4, "new")), ["id"])
+    assert len(table.latest().parts) == 4 and len(written.replaced) == 1
+    assert ordered(table.read(), "id", "name") == [(key, "new" if key == 4 else "old") for key in range(40)]
 
 
-def test_appends_are_merged_from_time_to_time(spark, table, names):
-    with configured(spark, {APPENDS_PER_MERGE.key: 4}):
-        for number in range(9):
-            table.append(names((number, "a")))
-            assert table.latest().number == number + 1
-    assert len(table.latest().parts) == 2
-    assert ordered(table.read(), "id") == list(zip(range(9)))
+def test_an_upsert_widens_narrower_values_and_publishes_nothing_if_a_type_does_not_fit(spark, table):
+    def rows(*expressions):
+        return spark.range(1).selectExpr(*expressions)
+
+    upsert_into(table, rows("1L AS id", "5L AS v", "array(named_struct('n', 1.50)) AS nested"), ["id"])
+    upsert_into(table, rows("1 AS ID", "6Y AS V", "array(named_struct('N', 2.5)) AS nested"), ["id"])
+    published = table.latest().number
+    for misfit in ("0.5D AS v", "'7' AS v", "array(named_struct('n', 1.505)) AS nested"):
+        with pytest.raises(TypeChanged):
+            upsert_into(table, rows("1L AS id", misfit), ["id"])
+    with pytest.raises(TypeChanged):
+        table.append(rows("2L AS id", "0.5D AS v", "NULL AS nested"))
+    assert table.latest().number == published
+    assert ordered(table.read(), "id", "v", "nested.n") == [(1, 6, [2.5])]
 
 
 def test_columns_can_be_gained_but_not_lost_by_an_append(table, names):
@@ -80,18 +88,30 @@ def test_columns_can_be_gained_but_not_lost_by_an_append(table, names):
         table.append(names((3, "c")).drop("name"))
 
 
-def test_a_catalog_view_shows_the_published_rows_with_comments(spark, warehouse, names):
-    table = warehouse.table("names", " shown ")
-    table.latest().replace(names().drop("name"), F.lit("empty")).publish()
-    warehouse.expose("names", " shown ")
+@pytest.mark.parametrize("comments", [{}, {"name": "what it's called"}])
+def test_a_catalog_name_follows_every_publish_and_no_draft(spark, warehouse, names, comments):
+    warehouse.expose("names", " shown ", comments)
+    table = Table(spark, f"{warehouse.root}/shown/names")
+    table.latest().replace(names().drop("name"), {"id": F.col("id")}).publish()
     assert spark.table("shown.names").isEmpty()
 
     table.append(names((1, "a")).drop("name"))
-    table.latest().append(names((2, "b"), (3, "c")), F.col("name")).publish()
-    warehouse.expose("names", " shown ", {"name": "what it's called"})
-    view = spark.table("shown.names")
+    draft = table.latest().append(names((2, "b"), (3, "c")), {"name": F.col("name"), "id": F.col("id")})
+    assert ordered(spark.table("shown.names"), "id") == [(1,)]
+    draft.publish()
+    view = spark.newSession().table("shown.names")
     assert ordered(view, *view.columns) == [(1, None), (2, "b"), (3, "c")]
-    assert view.schema["name"].metadata["comment"] == "what it's called"
+    assert view.schema["name"].metadata.get("comment") == comments.get("name")
+
+
+def test_passes_remove_all_but_their_settled_rows(spark):
+    passes = Passes(spark)
+    first, _ = passes.write(spark.range(4), settled=F.col("id") < 2)
+    folder = Path(first.inputFiles()[0].removeprefix("file://")).parents[1]
+    second, counts = passes.write(first, top=F.max("id"))
+    assert [path.name for path in folder.glob("is_*")] == ["is_settled=true"]
+    assert counts == {"count": 2, "top": 3}
+    assert ordered(passes.settled[0].union(second), "id") == list(zip(range(4)))
 
 
 def test_scratch_lies_in_the_configured_folder_and_a_cluster_must_name_one(spark):
