@@ -99,7 +99,7 @@ def _sized(docs: DataFrame, mix: Mix) -> DataFrame:
 
 
 def _cuts(sized: DataFrame, mix: Mix) -> DataFrame:
-    """Per `source`, a struct `cut`: its whole `epochs`, the `key` at which the next ends, and the `words` taken there."""
+    """Each `source` and its `cut`: the whole `epochs`, the `key` where the next ends, and the `words` taken there."""
     budget = F.round("target").cast("bigint")
     rest = F.coalesce(F.try_mod(budget, F.col("source_size")), F.lit(0))
     epochs = F.round((budget - rest) / F.greatest("source_size", F.lit(1))).cast("bigint")
@@ -122,7 +122,8 @@ def _targets(sized: DataFrame, mix: Mix) -> DataFrame:
     """
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     everything = Window.partitionBy()
-    weighted = sources.withColumns({"weight": _weight(mix), "wanted": F.sum("source_size").over(everything) * mix.share})
+    wanted = F.sum("source_size").over(everything) * mix.share
+    weighted = sources.withColumns({"weight": _weight(mix), "wanted": wanted})
     limit = F.when(F.col("weight") > 0, F.col("source_size") * mix.max_epochs).otherwise(0)
     by_exhaustion = Window.orderBy(F.try_divide(limit, F.col("weight")), "source")
     by_endurance = Window.orderBy(F.try_divide(limit, F.col("weight")).desc(), F.col("source").desc())

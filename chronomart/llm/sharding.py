@@ -27,6 +27,8 @@ from chronomart.llm.texts import unused_name, with_fields
 # The increment and the two multipliers of the SplitMix64 generator.
 GAMMA, FIRST_MIX, SECOND_MIX = np.uint64([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB])
 
+DRAWS_AT_ONCE = 1 << 16
+
 
 class Shard(NamedTuple):
     """A leaf of the tree. It gets rows in proportion to `weight`; `capacity`, if greater, is room to grow."""
@@ -87,6 +89,10 @@ class ShardTree:
 
     def descend(self, keys: np.ndarray) -> np.ndarray:
         """The shard numbers of hashed keys."""
+        pieces = 1 + len(keys) * max(self._numbers.shape) // DRAWS_AT_ONCE
+        return np.concatenate([self._descend(piece) for piece in np.array_split(keys, pieces)])
+
+    def _descend(self, keys: np.ndarray) -> np.ndarray:
         numbers, waiting = np.empty(len(keys), np.int32), np.arange(len(keys))
         clocks = self._waiting_times(keys, ())
         visits = np.zeros(clocks.shape, np.uint64)

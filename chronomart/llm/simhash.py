@@ -110,7 +110,8 @@ def link_fingerprints(nodes: DataFrame, fingerprints: int, method: SimHash) -> D
 
     `nodes` holds the distinct fingerprints as `node`, and `fingerprints` is their number.
     """
-    fields = nodes.select("node", F.explode(F.lit(method.field_masks(fingerprints)).cast("array<bigint>")).alias("mask"))
+    masks = F.lit(method.field_masks(fingerprints)).cast("array<bigint>")
+    fields = nodes.select("node", F.explode(masks).alias("mask"))
     field = F.xxhash64("mask", F.col("node").bitwiseAND(F.col("mask")))
     cells = fields.select("node", field.alias("field"), F.bit_count("node").alias("ones"))
     sizes = cells.groupBy("field", "ones").agg(F.ceil(F.count("*") / method.tile_size).alias("parts"))

@@ -58,7 +58,8 @@ def test_the_automaton_finds_every_window_and_longest_match(items, text, window)
 
 def test_odd_items_and_documents_in_one_part_or_several(spark):
     passage = prose(7, 30)
-    items = [(10, passage), (9, f"{passage} more"), (9, "Two words"), (None, "ONE"), (3, None), (4, "?!"), (5, "ẞtraße")]
+    items = [(10, passage), (9, f"{passage} more"), (9, "Two words"), (5, "ẞtraße")]
+    items += [(None, "ONE"), (3, None), (4, "?!")]
     quoting = [(50, f"{prose(8, 40_000)} {passage.upper().replace(' ', '_ ')}"), (51, prose(7, 9)), (52, prose(7, 10))]
     rows = odd_rows() + quoting
     expected = sorted(((doc_id, *overlap(text, windows_of(items, 10))) for doc_id, text in rows), key=nulls_first)

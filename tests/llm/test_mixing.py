@@ -17,12 +17,12 @@ def size(text: str | None) -> int:
     return len(re.findall(r"[^\x20\x09-\x0D]+", text or ""))
 
 
-def reshared(sizes: dict, weights: dict, wanted: float, max_epochs: int = 3) -> dict:
+def reshared(sizes: dict, weights: dict, wanted: float) -> dict:
     """Targets by sharing, stopping those that are over their limit, and sharing again."""
     full, free = {}, dict(weights)
     while free:
         rate = (wanted - sum(full.values())) / sum(free.values())
-        over = {source: max_epochs * sizes[source] for source in free if rate * free[source] > max_epochs * sizes[source]}
+        over = {source: 3 * sizes[source] for source in free if rate * free[source] > 3 * sizes[source]}
         if not over:
             return full | {source: rate * weight for source, weight in free.items()}
         full |= over

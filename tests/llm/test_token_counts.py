@@ -8,7 +8,8 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers.models import Unigram
 
-from chronomart.llm.queries import PIECE_MODEL, document_token_counts
+from chronomart.llm.__main__ import main
+from chronomart.llm.queries import PIECE_MODEL
 from chronomart.llm.token_counts import SentencePieceCounter, UnigramCounter, count_tokens
 from chronomart.llm.tokenizing import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, nulls_first, odd_rows, sorted_rows, with_clashes
@@ -43,7 +44,9 @@ def test_ties_and_unknown_characters_follow_the_tokenizer(scores, texts, byte_fa
 
 
 def test_counts_are_those_of_sentencepiece_in_unigram_mode():
-    path, texts = tokenizer_file(PIECE_MODEL), [" ".join((text or "").split()) for text in ODD_TEXTS if "▁" not in str(text)]
+    # SentencePiece sums in single precision, in which this model's score for a run of blanks would drown all others.
+    path = tokenizer_file(PIECE_MODEL)
+    texts = [" ".join((text or "").split()) for text in ODD_TEXTS if "▁" not in str(text)]
     expected = SentencePieceProcessor(model_proto=Path(path).read_bytes() + AS_UNIGRAM).encode(texts)
     assert SentencePieceCounter(path).count(pa.array(texts, pa.binary())).tolist() == list(map(len, expected))
 
@@ -56,7 +59,8 @@ def test_odd_documents_and_none(spark, full_tokenizer):
     assert count_tokens(documents(spark, []), path).collect() == []
 
 
-def test_counts_of_the_sample_corpus(spark, full_tokenizer, folder):
+def test_counts_of_the_sample_corpus_from_the_command_line(spark, full_tokenizer, folder, tmp_path):
+    main(["document_token_counts", "--source", folder, "--output", str(tmp_path / "counts")])
     rows = pq.read_table(f"{folder}/documents.parquet").to_pylist()
     expected = sorted((row["doc_id"], full_tokenizer(row["text"])) for row in rows)
-    assert sorted_rows(document_token_counts(spark, folder), "*") == expected
+    assert sorted_rows(spark.read.parquet(str(tmp_path / "counts")), "*") == expected
