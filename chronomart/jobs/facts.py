@@ -3,12 +3,13 @@
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.functions.comparison import any_of, differs
-from chronomart.jobs.partitions import NONE, month, overwrite, partitions_of, touching
+from chronomart.jobs.partitions import NONE, key_bucket, month, overwrite, partitions_of, touching
 from chronomart.operators.checks import check_foreign_key, require_empty
 from chronomart.operators.dimension import UNKNOWN_KEY
 from chronomart.operators.joins import lookup
@@ -25,6 +26,14 @@ def old_key(dimension: VersionKeys) -> str:
     return f"old_{dimension.name}"
 
 
+class _Drift(NamedTuple):
+    """How a dimension has changed since the facts were keyed: for which `ids`, and from which month. Unknown is all."""
+
+    dimension: VersionKeys
+    ids: DataFrame | None = None
+    first_month: str = ""
+
+
 @dataclass(frozen=True)
 class FactTable:
     """Facts are identified by `keys`, happened at `time`, and are partitioned by its month.
@@ -49,7 +58,7 @@ class FactTable:
         if before.exists:
             self.rekey(dimensions)
         else:
-            before.publish(keyed_with=self._remember(before, dimensions))
+            self._publish(before, [_Drift(dimension) for dimension in dimensions])
         for batch in batches:
             self._upsert(batch, dimensions)
         self.require_known_keys(dimensions, lambda part: part.revision > before.number)
@@ -69,20 +78,23 @@ class FactTable:
     def rekey(self, dimensions: Collection[VersionKeys]) -> DataFrame:
         """Correct, in one pass, the facts that newer histories key differently. Returns them with their `old_key`s."""
         stored = self.table.latest()
-        facts, moved_on = self._suspects(stored, dimensions)
+        compared = side_by_side(self.table.spark, [partial(self._drift, stored, each) for each in dimensions])
+        drifts = [drift for drift in compared if drift.first_month != NONE]
+        facts = self._suspects(stored, drifts)
         for dimension in dimensions:
             facts = widen(facts, dimension.intervals.select(dimension.name).schema)
             facts = facts.withColumn(old_key(dimension), F.col(dimension.name))
-        if not moved_on:
+        if not drifts:
             return facts
-        for dimension in moved_on:
-            facts = dimension.attach(facts, self.time)
-        is_wrong = any_of(differs(dimension.name, old_key(dimension)) for dimension in moved_on)
+
+        for drift in drifts:
+            facts = drift.dimension.attach(facts, self.time)
+        is_wrong = any_of(differs(dimension.name, old_key(dimension)) for dimension in dimensions)
         corrections, touched, _ = touching(facts.where(is_wrong), self._by_month)
         if any(map(touched, stored.parts)):
             corrected = upsert(stored.read(touched), corrections.drop(*map(old_key, dimensions)), self.keys)
             stored = overwrite(stored, corrected, self._by_month, touched)
-        stored.publish(keyed_with=self._remember(stored, moved_on))
+        self._publish(stored, drifts)
         return corrections
 
     @property
@@ -101,36 +113,38 @@ class FactTable:
         merged = upsert(stored.read_or_empty(facts, touched), facts, self.keys)
         overwrite(stored, merged, self._by_month, touched).publish()
 
-    def _suspects(self, stored: Revision, dimensions: Collection[VersionKeys]) -> tuple[DataFrame, list[VersionKeys]]:
-        """The facts whose keys may be out of date, and the dimensions that have moved on."""
-        changes = side_by_side(self.table.spark, [partial(self._changes, stored, each) for each in dimensions])
-        moved_on = {each: found for each, found in zip(dimensions, changes, strict=True) if found[1] != NONE}
-        if any(ids is None for ids, _ in moved_on.values()):
-            return stored.read(), list(moved_on)
-        first_month = min((first for _, first in moved_on.values()), default=NONE)
-        facts = stored.read(lambda part: first_month <= part.value("month") < NONE)
-        marked = facts
-        for dimension, (ids, _) in moved_on.items():
-            marked = lookup(marked, ids.withColumnRenamed(SINCE, SINCE + dimension.name), dimension.keys)
-        is_suspect = any_of(F.col(self.time) >= F.col(SINCE + dimension.name) for dimension in moved_on)
-        return marked.where(is_suspect).select(facts.columns), list(moved_on)
-
-    def _changes(self, stored: Revision, dimension: VersionKeys) -> tuple[DataFrame | None, str]:
-        """The ids whose versions have changed, or None if that is unknown; and the first month affected."""
+    def _drift(self, stored: Revision, dimension: VersionKeys) -> _Drift:
         remembered = self._intervals(dimension).latest()
         if stored.progress.get("keyed_with", {}).get(dimension.name) != remembered.number:
-            return None, ""
+            return _Drift(dimension)
         ids, seen = materialize_measured(dimension.changed_from(remembered.read()), first=month(F.min(SINCE)))
-        return ids, seen["first"]
-
-    def _remember(self, stored: Revision, dimensions: Collection[VersionKeys]) -> dict[str, int]:
-        """Store the dimensions' intervals. They count only once the facts are published with their revisions."""
+        return _Drift(dimension, ids, seen["first"])
 
-        def write(dimension: VersionKeys) -> tuple[str, int]:
-            return dimension.name, self._intervals(dimension).latest().replace(dimension.intervals).publish().number
-
-        written = side_by_side(self.table.spark, [partial(write, dimension) for dimension in dimensions])
-        return {**stored.progress.get("keyed_with", {}), **dict(written)}
+    def _suspects(self, stored: Revision, drifts: Sequence[_Drift]) -> DataFrame:
+        """The facts whose keys may be out of date."""
+        if any(drift.ids is None for drift in drifts):
+            return stored.read()
+        first_month = min((drift.first_month for drift in drifts), default=NONE)
+        facts = stored.read(lambda part: first_month <= part.value("month") < NONE)
+        for dimension, ids, _ in drifts:
+            facts = lookup(facts, ids.withColumnRenamed(SINCE, SINCE + dimension.name), dimension.keys)
+        is_suspect = any_of(F.col(self.time) >= F.col(SINCE + drift.dimension.name) for drift in drifts)
+        return facts.where(is_suspect).select(stored.schema.names)
+
+    def _publish(self, facts: Revision, drifts: Sequence[_Drift]) -> None:
+        """Bring the stored intervals level. They count only once the facts are published with their revisions."""
+
+        def remember(dimension: VersionKeys, ids: DataFrame | None) -> tuple[str, int]:
+            stored, bucket = key_bucket(self._intervals(dimension).latest(), dimension.keys)
+            rows, touched = dimension.intervals, None
+            if ids is not None:
+                touched = partitions_of(ids, {"bucket": bucket})
+                unchanged = lookup(stored.read(touched), ids, dimension.keys, "left_anti")
+                rows = unchanged.unionByName(lookup(rows, ids, dimension.keys, "left_semi"))
+            return dimension.name, overwrite(stored, rows, {"bucket": bucket}, touched).publish().number
+
+        written = side_by_side(self.table.spark, [partial(remember, drift.dimension, drift.ids) for drift in drifts])
+        facts.publish(keyed_with={**facts.progress.get("keyed_with", {}), **dict(written)})
 
     def _intervals(self, dimension: VersionKeys) -> Table:
         return Table(self.table.spark, f"{self.table.path}_{dimension.name}_intervals")

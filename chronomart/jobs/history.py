@@ -302,7 +302,7 @@ class StoredHistory:
             rows = without_rows(rows, outdated).unionByName(ended, allowMissingColumns=True)
         rows = clustered(rows.unionByName(added.withColumn("_added", F.lit(True)), allowMissingColumns=True), by)
         rows, seen = observe(rows, opened=F.count("_added"), last_key=self._greatest_key())
-        draft = stored.replace(rows.select(self.spec.history_columns(rows.columns[:-1])), by, touched)
+        draft = stored.replace(rows.select(self.spec.history_columns(rows.drop("_added").columns)), by, touched)
         last_key = max(seen.get["last_key"], stored.progress.get("last_key", 0))
         return draft.with_progress(last_key=last_key), {"opened": seen.get["opened"]}
 

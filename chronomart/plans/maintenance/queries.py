@@ -9,14 +9,7 @@ from chronomart.functions.text import NOT_AVAILABLE
 from chronomart.jobs.corrections import key_fates, redirect_keys, retract_run
 from chronomart.jobs.mart import Entity, Mart
 from chronomart.jobs.partitions import upsert_into
-from chronomart.operators.maintenance import (
-    KEPT_KEY,
-    REMOVED_FOR,
-    compact,
-    erase_departed,
-    plan_compaction,
-    plan_repair,
-)
+from chronomart.operators.maintenance import REMOVED_FOR, compact, erase_departed, plan_compaction, plan_repair
 from chronomart.plans.sales import EMPLOYEE, SUPPLIER, SUPPLIER_HISTORY, open_mart, stored_history
 from chronomart.sources.scratch import materialize
 from chronomart.spec import CHANGE_HASH, UPDATED_AT, VERSION_ID

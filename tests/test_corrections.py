@@ -71,7 +71,8 @@ def test_withdrawing_a_run_gives_the_history_of_the_other_runs(spark, mart, ever
     after = history.read().collect()
     assert fates == {old.key: next((new.key for new in after if runs_of(old) & runs_of(new)), 0) for old in before}
     assert all(new <= old for old, new in fates.items())
-    assert bag(mart.key_map(SHOP).read(), "key", "kept_key") == Counter(pair for pair in fates.items() if len({*pair}) > 1)
+    moved = [(old, new) for old, new in fates.items() if old != new]
+    assert bag(mart.key_map(SHOP).read(), "key", "kept_key") == Counter(moved)
 
     published = history.table.latest().number
     withdraw_run(mart, SHOP, day(run))

@@ -94,7 +94,7 @@ def test_walks_that_converge_on_one_manager_are_split(skewed_ids, monkeypatch):
         return write(passes, rows, **arguments)
 
     monkeypatch.setattr(Passes, "write", write_and_note_plan)
-    staff = materialize(skewed_ids.selectExpr("key - 1 AS node", "if(key = 1, NULL, if(id = 0, 0, id - id % 3)) AS boss"))
+    staff = materialize(skewed_ids.selectExpr("key - 1 AS node", "if(key = 1, NULL, id - id % 3) AS boss"))
     assert bag(Hierarchy("node", "boss").roots(staff), "root_id") == {(0,): 30_000}
     assert all("skew=true" in plan for plan in plans[:2])
 

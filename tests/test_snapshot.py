@@ -53,7 +53,8 @@ def test_checked_times_refuse_a_run_that_goes_back(people, step):
     history = run_all(spec, people((1, "a", "x")), people((2, "b", "x")))
     with pytest.raises(UnsoundTimes) as refusal:
         step(history, people((1, "a", "x")), spec, day(1.5))
-    assert ordered(refusal.value.faults, "id", "reason") == [(1, "opens_before_last_end"), (2, "ends_at_or_before_start")]
+    faults = ordered(refusal.value.faults, "id", "reason")
+    assert faults == [(1, "opens_before_last_end"), (2, "ends_at_or_before_start")]
 
 
 def test_an_edit_of_case_opens_a_version_that_looks_the_same(people):

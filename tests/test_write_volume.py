@@ -90,10 +90,11 @@ def test_rekeying_two_dimensions_rewrites_only_the_months_with_corrections(spark
     facts.load_all([lines(*months, (6, 7, 7, None))], dimensions((1, 7, day(1), None)))
 
     current = dimensions((1, 7, day(1), day(40)), (2, 7, day(40), None))
-    with watching(facts.table) as written:
+    with watching(facts.table) as written, watching(warehouse.table("facts_key_intervals")) as intervals:
         corrections = facts.rekey(current)
-    assert ordered(corrections, "line", "old_key", "key", "old_other_key", "other_key") == [(2, 1, 2, 9, 9), (3, 9, 9, 1, 2)]
-    assert written.rows == 3
+    moves = ordered(corrections, "line", "old_key", "key", "old_other_key", "other_key")
+    assert moves == [(2, 1, 2, 9, 9), (3, 9, 9, 1, 2)]
+    assert written.rows == 3 and intervals.rows == 2
 
     with watching(facts.table) as written:
         facts.load_all([lines((5, 7, 8, day(6)), (7, 7, 8, day(50)))], current)
