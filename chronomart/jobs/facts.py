@@ -17,7 +17,7 @@ from chronomart.operators.point_in_time import SINCE, VersionKeys
 from chronomart.operators.rows import between, union_tagged, upsert
 from chronomart.operators.schemas import conform, widen
 from chronomart.session import side_by_side
-from chronomart.sources.scratch import materialize_measured
+from chronomart.sources.scratch import materialize_measured, short_lived_scratch
 from chronomart.sources.tables import PartFilter, Partitioning, Revision, Table
 
 
@@ -60,7 +60,8 @@ class FactTable:
         else:
             self._publish(before, [_Drift(dimension) for dimension in dimensions])
         for batch in batches:
-            self._upsert(batch, dimensions)
+            with short_lived_scratch(self.table.spark):
+                self._upsert(batch, dimensions)
         self.require_known_keys(dimensions, lambda part: part.revision > before.number)
         return self.read()
 

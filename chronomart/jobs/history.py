@@ -34,7 +34,7 @@ from chronomart.operators.snapshot import (
 )
 from chronomart.operators.staging import accepted_rows
 from chronomart.session import side_by_side
-from chronomart.sources.scratch import materialize, observe
+from chronomart.sources.scratch import materialize, observe, short_lived_scratch
 from chronomart.sources.tables import Part, PartFilter, Partitioning, Revision, Table
 from chronomart.spec import CHANGE_TYPE, DELETE, ROW_ID, RUN_TS, UPDATE, HistorySpec
 
@@ -114,13 +114,18 @@ class StoredHistory:
         if not self.exists:
             self.replace(versions)
 
-    def replace(self, versions: DataFrame, retired: DataFrame | None = None, **progress: Any) -> DataFrame:
+    def replace(
+        self, versions: DataFrame, retired: DataFrame | None = None, just_numbered: bool = False, **progress: Any
+    ) -> DataFrame:
         """Publish a complete history for later runs to continue, and return the rows read back.
 
         The keys of the history that it replaces, and those of `retired` versions, are not issued again.
+        Closed versions need no shuffle to reach their partition, nor do any that were `just_numbered`.
         """
         stored, by = self._layout(self.table.latest())
-        versions, seen = observe(clustered(versions, by), last_key=self._greatest_key())
+        if not (just_numbered and self.spec.surrogate_key):
+            versions = clustered(versions.where(is_open()), by).unionByName(versions.where(~is_open()))
+        versions, seen = observe(versions, last_key=self._greatest_key())
         draft = stored.replace(versions, by)
         issued = [seen.get["last_key"], stored.progress.get("last_key", 0)]
         if retired is not None:
@@ -136,8 +141,9 @@ class StoredHistory:
         """Apply a staged change set as `apply_changes` does, and return the history."""
         (stored, by), spec = self._layout(self.table.latest()), self.spec
         changes = conform(changes, stored.schema)
-        outdated, touched, _ = touching(due_closes(stored.read(holds_open), changes, spec), by)
-        draft, _ = self._write(stored, by, due_inserts(stored.read(), changes, spec), outdated, touched)
+        with short_lived_scratch(self.table.spark):
+            outdated, touched, _ = touching(due_closes(stored.read(holds_open), changes, spec), by)
+            draft, _ = self._write(stored, by, due_inserts(stored.read(), changes, spec), outdated, touched)
         return draft.publish(back_dated_in=draft.number).read()
 
     def apply(self, extract: DataFrame, run_ts: datetime | None = None) -> RunChanges:
@@ -147,9 +153,10 @@ class StoredHistory:
         merge. A null or repeated key raises `CheckFailed`, and a column whose values may not fit its stored type
         raises `TypeChanged`. Nothing is published then. The case of column names does not matter.
         """
-        extract = materialize(extract)
-        require_empty(check_primary_key(extract, self.spec.keys), "the extract's business key")
-        return RunChanges.of(self.draft(extract, as_utc(run_ts or run_clock())).publish())
+        with short_lived_scratch(self.table.spark):
+            extract = materialize(extract)
+            require_empty(check_primary_key(extract, self.spec.keys), "the extract's business key")
+            return RunChanges.of(self.draft(extract, as_utc(run_ts or run_clock())).publish())
 
     def draft(self, extract: DataFrame, run_ts: datetime, held: DataFrame | None = None) -> Revision:
         """Write the outcome of a run over a screened extract, for the caller to publish.
@@ -191,9 +198,10 @@ class StoredHistory:
         and rows with a null key, go to `quarantine`. `run_times` is that of `Screening`. `source_keys` names
         the key of the extracts, if `stage` turns them into rows with another. For older extracts see `note_late`.
         """
-        screening = Screening(extracts, source_keys or self.spec.keys, run_times, self.last_run)
-        self.note_late(screening.earlier_runs(), on_late)
-        self.work_off(screening, stage, quarantine)
+        with short_lived_scratch(self.table.spark):
+            screening = Screening(extracts, source_keys or self.spec.keys, run_times, self.last_run)
+            self.note_late(screening.earlier_runs(), on_late)
+            self.work_off(screening, stage, quarantine)
         return self.read_or_empty(extracts, stage)
 
     def note_late(self, earlier: Iterable[datetime], on_late: Callable[[list[datetime]], object] | None = None) -> None:
@@ -255,7 +263,7 @@ class StoredHistory:
             return versions
         first, last = runs.times[0].isoformat(), runs.times[-1].isoformat()
         outcomes = with_outcome(self.table.latest(), runs.times, APPLIED)
-        return self.replace(versions, first_run=first, last_run=last, runs=outcomes)
+        return self.replace(versions, just_numbered=True, first_run=first, last_run=last, runs=outcomes)
 
     def read_or_empty(self, extracts: DataFrame, stage: Stage) -> DataFrame:
         """The history, or an empty one in the layout of the staged extracts if no run has been published."""
@@ -299,8 +307,10 @@ class StoredHistory:
         rows = stored.read_or_empty(added, touched)
         if any(map(touched, stored.parts)):
             ended = end_versions(outdated, self.spec, F.col(ENDS_AT)).drop(ENDS_AT)
-            rows = without_rows(rows, outdated).unionByName(ended, allowMissingColumns=True)
-        rows = clustered(rows.unionByName(added.withColumn("_added", F.lit(True)), allowMissingColumns=True), by)
+            rows = clustered(without_rows(rows, outdated), by).unionByName(ended, allowMissingColumns=True)
+        # New surrogate keys lie in their ranges already.
+        added = added if self.spec.surrogate_key else clustered(added, by)
+        rows = rows.unionByName(added.withColumn("_added", F.lit(True)), allowMissingColumns=True)
         rows, seen = observe(rows, opened=F.count("_added"), last_key=self._greatest_key())
         draft = stored.replace(rows.select(self.spec.history_columns(rows.drop("_added").columns)), by, touched)
         last_key = max(seen.get["last_key"], stored.progress.get("last_key", 0))

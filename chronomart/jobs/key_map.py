@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from chronomart.functions.comparison import is_complete
 from chronomart.operators.keys import assign_keys, greatest_key
 from chronomart.operators.rows import not_yet_in
-from chronomart.sources.scratch import observe
+from chronomart.sources.scratch import observe, short_lived_scratch
 from chronomart.sources.tables import Table
 
 
@@ -31,7 +31,8 @@ class KeyMap:
         last_key = stored.progress.get("last_key", 0)
         wanted = batch.where(is_complete(self.keys)).select(*self.keys)
         unseen = not_yet_in(wanted, stored.read(), self.keys) if stored.exists else wanted.distinct()
-        numbered = assign_keys(unseen, self.keys, self.surrogate_key, last_key).withColumns(notes)
-        entries, seen = observe(numbered, last_key=greatest_key(self.surrogate_key))
-        published = stored.append(entries).publish(last_key=max(last_key, seen.get["last_key"]))
+        with short_lived_scratch(self.table.spark):
+            numbered = assign_keys(unseen, self.keys, self.surrogate_key, last_key).withColumns(notes)
+            entries, seen = observe(numbered, last_key=greatest_key(self.surrogate_key))
+            published = stored.append(entries).publish(last_key=max(last_key, seen.get["last_key"]))
         return published.progress["last_key"] - last_key

@@ -19,6 +19,7 @@ from chronomart.operators.staging import as_extract, stage
 from chronomart.session import side_by_side
 from chronomart.sources.declared import Source
 from chronomart.sources.local import local_rows
+from chronomart.sources.scratch import short_lived_scratch
 from chronomart.sources.tables import Revision, Table
 from chronomart.sources.warehouse import Warehouse
 from chronomart.spec import ROW_ID, RUN_TS, HistorySpec
@@ -191,7 +192,8 @@ class Mart:
         finished = filter(None, (log.last_finished(entity.name) for entity in entities if entity.is_live))
         now = now or max([run_clock(), *(time + datetime.resolution for time in finished)])
         loads = [_EntityLoad(self, log, entity, policy or RunPolicy(), dimensions) for entity in entities]
-        side_by_side(self.warehouse.spark, [partial(load.run, source, run_times, now) for load in loads])
+        with short_lived_scratch(self.warehouse.spark):
+            side_by_side(self.warehouse.spark, [partial(load.run, source, run_times, now) for load in loads])
         return self.summary()
 
     def expose(self, entity: Entity) -> tuple[str, str]:

@@ -10,7 +10,7 @@ from chronomart.functions.time import month_of
 from chronomart.operators.rows import upsert
 from chronomart.operators.schemas import conform
 from chronomart.settings import KEY_BUCKETS, KEYS_PER_RANGE
-from chronomart.sources.scratch import materialize_measured
+from chronomart.sources.scratch import materialize_measured, short_lived_scratch
 from chronomart.sources.tables import PARTITION_PREFIX, PartFilter, Partitioning, Revision, Table
 
 # Ranges are numbered in a circle of this length, so that even sparse keys make a bounded number of folders.
@@ -62,10 +62,11 @@ def overwrite(stored: Revision, rows: DataFrame, by: Partitioning, only: PartFil
 
 def upsert_partitions(stored: Revision, rows: DataFrame, keys: Sequence[str], by: Partitioning) -> Revision:
     """A draft with `rows` upserted. The keys must decide the partition. Without rows, nothing is written."""
-    rows, touched, seen = touching(conform(rows, stored.schema), by, count=F.count("*"))
-    if stored.exists and not seen["count"]:
-        return stored
-    return overwrite(stored, upsert(stored.read_or_empty(rows, touched), rows, keys), by, touched)
+    with short_lived_scratch(stored.table.spark):
+        rows, touched, seen = touching(conform(rows, stored.schema), by, count=F.count("*"))
+        if stored.exists and not seen["count"]:
+            return stored
+        return overwrite(stored, upsert(stored.read_or_empty(rows, touched), rows, keys), by, touched)
 
 
 def upsert_into(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:

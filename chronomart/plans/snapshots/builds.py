@@ -111,7 +111,7 @@ def history_backfill_from_changes(spark: SparkSession, data_dir: str, target: st
     """Rebuild the history of supplier name, credit limit and buyer from the change log, for runs to continue."""
     versions = history_from_changes(SUPPLIER_CHANGES.read(spark, data_dir), SUPPLIER_LOG, LOGGED_SUPPLIER)
     history = open_mart(spark, target).named_history("supplier_logged_history", LOGGED_SUPPLIER)
-    return history.replace(versions).drop(VERSION_ID, UPDATED_AT)
+    return history.replace(versions, just_numbered=True).drop(VERSION_ID, UPDATED_AT)
 
 
 def history_bitemporal(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -29,9 +29,9 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Keep the block's intermediate results in a new subfolder, and remove that subfolder when it ends.
+    """Keep the block's intermediate results in a new subfolder, and remove that subfolder if it succeeds.
 
-    For work that repeats without end and returns no DataFrame, such as the batches of a stream.
+    For work whose result is stored or collected. After a failure they stay, since the error may point to them.
     """
     shared, name = Folder(spark, _shared_folder(spark)), f"batch-{uuid.uuid4().hex}"
     outer = _short_lived_folder.set(f"{shared.path}/{name}")
@@ -39,7 +39,7 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _short_lived_folder.reset(outer)
-        shared.remove(name)
+    shared.remove(name)
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:

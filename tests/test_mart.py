@@ -1,6 +1,7 @@
 """The build of a whole mart: policies, the run log, recovery, and the command line."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -103,8 +104,11 @@ def test_a_declared_entity_gets_its_own_tests_and_leaves_finished_ones_alone(spa
     ]
 
 
-def test_a_strict_policy_skips_dirty_and_short_extracts(mart, source):
+def test_a_strict_policy_skips_dirty_and_short_extracts_and_a_build_leaves_no_scratch(spark, mart, source):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
     mart.build(source, [SHOP], policy=RunPolicy("skip", max_missing_share=0.2), dimensions=False)
+    assert set(scratch.iterdir()) == before
     assert gates(mart) == ["passed", "skipped", "skipped", "passed"]
     assert ordered(mart.history(SHOP).read(), "name", "valid_to") == [("A", day(4)), ("B", None), ("D", None)]
     assert not mart.dimension(SHOP).exists
