@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from chronomart.llm.prefix_sums import with_sum_before
 from chronomart.llm.suffix_automaton import ItemAutomaton
 from chronomart.llm.texts import per_text, share, unused_name, utf8, with_fields, words
-from chronomart.sources.scratch import Passes, materialize_measured
+from chronomart.sources.scratch import Passes, materialize_measured, short_lived_scratch
 
 # Lower-cases A to Z, and turns all of ASCII but letters and digits into blanks.
 NORMALISED = bytes(byte if byte > 127 or chr(byte) in ascii_letters + digits else 32 for byte in range(256)).lower()
@@ -31,7 +31,7 @@ FINDING = """struct<
 class BenchmarkIndex:
     """The automata of a table of test items.
 
-    An automaton takes the items that begin within `part_bytes` of text, and needs about 200 bytes of memory for
+    An automaton takes the items that begin within `part_bytes` of text, and needs up to 200 bytes of memory for
     each byte. That bounds what is collected and broadcast. A larger benchmark has several parts, and costs one pass
     over the documents for each; the results are the same.
 
@@ -49,18 +49,9 @@ class BenchmarkIndex:
         if window < 1:
             raise ValueError("a window has at least one word")
         name = F.coalesce(F.col(id_column).cast("string"), F.lit(""))
-        distinct = items.select(name.alias("name"), utf8(text_column).alias("text"), F.lit(0).alias("all")).distinct()
-        size = F.length("text") + F.length("name")
-        queued = with_sum_before(distinct.withColumn("tie", F.xxhash64("text")), "all", ["name", "tie"], size, "before")
-        parted = queued.select("name", "text", F.floor(F.col("before") / part_bytes).alias("part"))
-        parts, seen = materialize_measured(parted, last=F.coalesce(F.max("part"), F.lit(0)))
-
-        def automaton(number: int) -> Broadcast:
-            rows = parts.where(F.col("part") == number).collect()
-            built = ItemAutomaton(((row["name"], _normal_words(bytes(row["text"]))) for row in rows), window)
-            return share(items.sparkSession, built)
-
-        self._automata = [automaton(number) for number in range(seen["last"] + 1)]
+        with short_lived_scratch(items.sparkSession):
+            parts = _in_parts(items.select(name.alias("name"), utf8(text_column).alias("text")), part_bytes)
+            self._automata = [share(items.sparkSession, ItemAutomaton(part, window)) for part in parts]
 
     def scan(self, docs: DataFrame, text: Column | str, name: str) -> DataFrame:
         """Add a `FINDING` for each text, as column `name`."""
@@ -102,6 +93,17 @@ def remove_contamination(
     return clean.withColumn(text_column, F.coalesce(found["cut_text"], text_column)).drop(first, second)
 
 
+def _in_parts(items: DataFrame, part_bytes: int) -> Iterator[list[tuple[str, Iterator[bytes]]]]:
+    """The names and words of the distinct items, collected one bounded part at a time."""
+    distinct = items.distinct().withColumns({"all": F.lit(0), "tie": F.xxhash64("text")})
+    queued = with_sum_before(distinct, "all", ["name", "tie"], F.length("text") + F.length("name"), "before")
+    parted = queued.select("name", "text", F.floor(F.col("before") / part_bytes).alias("part"))
+    parts, seen = materialize_measured(parted, numbers=F.collect_set("part"))
+    for number in sorted(seen["numbers"]) or [0]:
+        rows = parts.where(F.col("part") == number).collect()
+        yield [(row["name"], _normal_words(bytes(row["text"]))) for row in rows]
+
+
 def _normal_words(text: bytes) -> Iterator[bytes]:
     return words(text.translate(NORMALISED))
 

@@ -147,7 +147,7 @@ def _follow_regularised_leader(
 
     random = np.random.default_rng(0)
     for _ in range(settings.epochs):
-        for text, label in (examples[index] for index in random.permutation(len(examples))):
+        for text, label, _ in (examples[index] for index in random.permutation(len(examples))):
             buckets, values = features.vector(text)
             weights, before = leader(buckets), squares[buckets]
             error = softmax(values @ weights)

@@ -37,7 +37,7 @@ class QualitySettings:
     hash_bits: int = 18
     dimensions: int = 8
     learning_rate: float = 0.1
-    vector_rate: float = 300.0
+    vector_rate: float = 0.5
     epochs: int = 2
     least_steps: int = 2_000
     sample: SampleBound = SampleBound()
@@ -122,21 +122,25 @@ def _word_ngrams(text: bytes) -> Iterator[np.ndarray]:
 def _descend(examples: Sequence[Example], settings: QualitySettings) -> QualityModel:
     """One example a step, at a rate that falls to zero.
 
-    A vector gets only its small share of a document's gradient, so the vectors have a higher rate than the output.
+    The step is scaled so that a text's average moves equally far however many vectors make it up. Otherwise a rate
+    that suits long texts would let one short text throw the vectors far off.
     """
     random = np.random.default_rng(0)
     vectors = (random.random((1 << settings.hash_bits, settings.dimensions), np.float32) - 0.5) / settings.dimensions
     output, bias = np.zeros((settings.dimensions, 2), np.float32), np.zeros(2, np.float32)
     epochs = max(settings.epochs, -(-settings.least_steps // max(len(examples), 1)))
     order = np.concatenate([random.permutation(len(examples)) for _ in range(epochs)])
-    for step, (text, label) in enumerate(examples[index] for index in order):
+    for step, (text, label, _) in enumerate(examples[index] for index in order):
         buckets, counts = bucket_counts(settings.ngrams(text), settings.hash_bits)
         shares, used = counts / counts.sum(), vectors.take(buckets, axis=0)
         average = shares @ used
         error = softmax(average @ output + bias)
         error[label] -= 1
         error *= 1 - step / len(order)
-        vectors[buckets] = used - np.outer(shares, settings.vector_rate * (output @ error))
+        vectors[buckets] = used - np.outer(shares / (shares @ shares), settings.vector_rate * (output @ error))
         output -= settings.learning_rate * np.outer(average, error)
         bias -= settings.learning_rate * error
+    # The sample may have thinned one label more than the other. This gives scores the odds of the whole corpus.
+    for label, stands_for in {example.label: example.stands_for for example in examples}.items():
+        bias[label] += np.log(stands_for)
     return QualityModel(settings, vectors, output, bias)

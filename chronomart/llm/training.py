@@ -1,5 +1,6 @@
 """What the text classifiers share: a bounded sample to learn from, and the softmax."""
 
+from collections import Counter
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chronomart.llm.prefix_sums import with_sum_before
 from chronomart.llm.texts import utf8
-from chronomart.sources.scratch import materialize
+from chronomart.sources.scratch import materialize, short_lived_scratch
 
 
 @dataclass(frozen=True)
@@ -24,8 +25,11 @@ class SampleBound:
 
 
 class Example(NamedTuple):
+    """A sampled text, which `stands_for` so many distinct texts of its label."""
+
     text: bytes
     label: Any
+    stands_for: float = 1.0
 
 
 def text_summary(text_column: str) -> list[Column]:
@@ -39,18 +43,20 @@ def training_sample(docs: DataFrame, text_column: str, labelled: DataFrame, boun
     `labelled` has the `text_summary` and the non-null `label` of each candidate. Copies count once, and the sample
     does not depend on ids or on the layout of the tables.
     """
-    candidates = materialize(labelled.select("label", "draw", "size").distinct())
-    labels = candidates.select("label").distinct().count()
-    if labels > bound.rows:
-        raise ValueError(f"{labels} labels do not fit into a sample of {bound.rows} rows")
-    # With this least cost for a row, the bound on bytes also keeps the bound on rows.
-    cost = F.greatest("size", F.lit(-(-bound.text_bytes // bound.rows)))
-    queued = with_sum_before(candidates, "label", ["draw", "size"], cost, "before")
-    chosen = queued.where(F.col("before") * labels < bound.text_bytes).select("draw", "size", "label")
-    texts = docs.select(utf8(text_column).alias("text"), *text_summary(text_column))
-    sample = texts.join(F.broadcast(chosen), ["draw", "size"]).distinct().toArrow()
-    ordered = sample.sort_by([("draw", "ascending"), ("label", "ascending")])
-    return list(map(Example, ordered["text"].to_pylist(), ordered["label"].to_pylist()))
+    with short_lived_scratch(docs.sparkSession):
+        candidates = materialize(labelled.select("label", "draw", "size").distinct())
+        offered = dict(candidates.groupBy("label").count().take(bound.rows + 1))
+        if len(offered) > bound.rows:
+            raise ValueError(f"there are more labels than the {bound.rows} rows of the sample")
+        # With this least cost for a row, the bound on bytes also keeps the bound on rows.
+        cost = F.greatest("size", F.lit(-(-bound.text_bytes // bound.rows)))
+        queued = with_sum_before(candidates, "label", ["draw", "size"], cost, "before")
+        chosen = queued.where(F.col("before") * len(offered) < bound.text_bytes).select("draw", "size", "label")
+        texts = docs.select(utf8(text_column).alias("text"), *text_summary(text_column))
+        sample = texts.join(F.broadcast(chosen), ["draw", "size"]).distinct().toArrow()
+    rows = sample.sort_by([("draw", "ascending"), ("label", "ascending")]).to_pylist()
+    taken = Counter(row["label"] for row in rows)
+    return [Example(row["text"], row["label"], offered[row["label"]] / taken[row["label"]]) for row in rows]
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:

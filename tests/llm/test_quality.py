@@ -4,7 +4,7 @@ import pytest
 from chronomart.llm.ngrams import bucket_of
 from chronomart.llm.quality import QualitySettings, fit_quality_model, keep_good_documents, score_quality
 from chronomart.llm.queries import quality_scores, read_table
-from chronomart.llm.training import softmax
+from chronomart.llm.training import SampleBound, softmax
 from chronomart.sources.local import local_rows
 from tests.llm.corpus import documents, odd_rows, prose, sorted_rows, with_clashes
 
@@ -34,6 +34,21 @@ def test_unseen_texts_are_told_apart_by_their_whole_length(model):
     assert model.score(f"{prose(0, 30_000)} {junk}".encode()) < 0.5
 
 
+def test_short_texts_with_conflicting_labels_do_not_upset_the_model(spark):
+    odd = [text for text in ("", "x" * 5000, " " * 99) for _ in range(2)]
+    docs = documents(spark, [*((n, prose(n, 40) if n % 2 else stutter(n)) for n in range(100)), *enumerate(odd, 100)])
+    model = fit_quality_model(docs, local_rows(spark, [(n, n % 2) for n in range(106)], LABEL_COLUMNS))
+    assert all(model.score(prose(n, 40).encode()) > 0.5 > model.score(stutter(n).encode()) for n in range(500, 530))
+    assert model.score(b"") == pytest.approx(0.5, abs=0.2)
+
+
+def test_scores_keep_the_odds_of_the_corpus_when_the_sample_is_balanced(spark):
+    docs = documents(spark, [(n, prose(n, 5)) for n in range(500)])
+    labels = local_rows(spark, [(n, int(n % 10 > 0)) for n in range(500)], LABEL_COLUMNS)
+    model = fit_quality_model(docs, labels, settings=QualitySettings(least_steps=0, sample=SampleBound(rows=100)))
+    assert model.score(prose(999, 5).encode()) == pytest.approx(0.9, abs=0.03)
+
+
 def test_a_score_is_the_softmax_over_the_average_vector(model):
     text = f"{prose(1, 30)} {stutter(2)}".encode()
     buckets = bucket_of(np.concatenate(list(model.settings.ngrams(text))), model.settings.hash_bits)
