@@ -11,7 +11,7 @@ from typing import Any
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.llm.prefix_sums import with_sum_before
@@ -24,7 +24,7 @@ NORMALISED = bytes(byte if byte > 127 or chr(byte) in ascii_letters + digits els
 
 FINDING = """struct<
     n_words bigint, n_hit bigint, longest_match bigint, item_ids array<string>,
-    spans array<struct<start bigint, stop bigint>>, cut_text string
+    spans array<struct<start bigint, stop bigint>>, cut_text string, rejoined boolean
 >"""
 
 
@@ -53,14 +53,22 @@ class BenchmarkIndex:
             parts = _in_parts(items.select(name.alias("name"), utf8(text_column).alias("text")), part_bytes)
             self._automata = [share(items.sparkSession, ItemAutomaton(part, window)) for part in parts]
 
-    def scan(self, docs: DataFrame, text: Column | str, name: str) -> DataFrame:
-        """Add a `FINDING` for each text, as column `name`."""
-        passes = Passes(docs.sparkSession)
-        docs = docs.withColumn(name, F.lit(None).cast(FINDING))
-        for number, automaton in enumerate(self._automata):
-            if number:
-                docs, _ = passes.write(docs)
-            docs = docs.withColumn(name, per_text(partial(_examine, automaton), FINDING, text, F.col(name)))
+    def scan(self, docs: DataFrame, text_column: str, name: str, drop_rejoined: bool = False) -> DataFrame:
+        """Add a `FINDING` for each text, as column `name`.
+
+        `drop_rejoined` drops the rows whose `cut_text` has an occurrence of its own. The last part finds those in
+        passing, so a benchmark of one part needs a single call into Python.
+        """
+        passes, finding, nothing = Passes(docs.sparkSession), F.col(name), F.lit(None).cast(FINDING)
+        *earlier, last = (partial(per_text, partial(_examine, automaton), FINDING) for automaton in self._automata)
+        docs = docs.withColumn(name, nothing)
+        for examine in earlier:
+            docs, _ = passes.write(docs.withColumn(name, examine(text_column, finding)))
+        docs = docs.withColumn(name, last(text_column, finding))
+        if drop_rejoined:
+            docs = docs.where(~finding["rejoined"])
+            for examine in earlier:
+                docs = passes.write(docs)[0].where(examine(finding["cut_text"], nothing)["n_hit"] == 0)
         return docs
 
 
@@ -75,7 +83,7 @@ def find_contamination(docs: DataFrame, index: BenchmarkIndex, text_column: str
     A null text has no words. Every row is kept, and columns of these names are replaced.
     """
     finding = unused_name()
-    return with_fields(index.scan(docs, text_column, finding), F.col(finding)).drop(finding)
+    return with_fields(index.scan(docs, text_column, finding), F.col(finding).dropFields("rejoined")).drop(finding)
 
 
 def remove_contamination(
@@ -86,11 +94,10 @@ def remove_contamination(
     A document goes altogether if more than `max_coverage` of its words are hit, or if cutting joins the rest into a
     new occurrence. Clean documents, null and empty ones included, stay exactly as they are, as do all other columns.
     """
-    first, second = unused_name(), unused_name()
-    found = F.col(first)
-    mendable = index.scan(docs, text_column, first).where(found["n_hit"] <= max_coverage * found["n_words"])
-    clean = index.scan(mendable, found["cut_text"], second).where(F.col(second)["n_hit"] == 0)
-    return clean.withColumn(text_column, F.coalesce(found["cut_text"], text_column)).drop(first, second)
+    name = unused_name()
+    scanned, found = index.scan(docs, text_column, name, drop_rejoined=True), F.col(name)
+    kept = scanned.where(found["n_hit"] <= max_coverage * found["n_words"])
+    return kept.withColumn(text_column, F.coalesce(found["cut_text"], text_column)).drop(name)
 
 
 def _in_parts(items: DataFrame, part_bytes: int) -> Iterator[list[tuple[str, Iterator[bytes]]]]:
@@ -111,7 +118,7 @@ def _normal_words(text: bytes) -> Iterator[bytes]:
 def _examine(shared: Broadcast, text: bytes, earlier: dict[str, Any] | None) -> tuple:
     """The finding for one text, merged with that of the `earlier` parts of the benchmark."""
     if not text:
-        return 0, 0, 0, [], [], None
+        return 0, 0, 0, [], [], None, False
     automaton: ItemAutomaton = shared.value
     earlier = earlier or {"longest_match": 0, "item_ids": [], "spans": []}
     numbered = automaton.numbered(_normal_words(text))
@@ -123,10 +130,12 @@ def _examine(shared: Broadcast, text: bytes, earlier: dict[str, Any] | None) ->
         windows.add(window)
         longest = max(longest, matched)
     if not longest:
-        return len(numbered), 0, 0, [], [], None
+        return len(numbered), 0, 0, [], [], None, False
     items = set(earlier["item_ids"]).union(*(automaton.items_of[window] for window in windows))
     spans = list(map(tuple, _runs(is_hit).tolist()))
-    return len(numbered), int(is_hit.sum()), longest, sorted(items), spans, _without(text, spans)
+    cut = _without(text, spans)
+    rejoined = any(automaton.occurrences(automaton.numbered(_normal_words(cut))))
+    return len(numbered), int(is_hit.sum()), longest, sorted(items), spans, cut.decode(errors="replace"), rejoined
 
 
 def _runs(flags: np.ndarray) -> np.ndarray:
@@ -134,11 +143,11 @@ def _runs(flags: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
 
 
-def _without(text: bytes, spans: Iterable[tuple[int, int]]) -> str:
+def _without(text: bytes, spans: Iterable[tuple[int, int]]) -> bytes:
     """Cut each span from the first byte of its first word to the last byte of its last."""
     word_bytes = _runs(np.frombuffer(text.translate(NORMALISED), np.uint8) != ord(" "))
     kept, position = [], 0
     for start, stop in spans:
         kept.append(text[position : word_bytes[start, 0]])
         position = word_bytes[stop - 1, 1]
-    return b"".join([*kept, text[position:]]).decode(errors="replace")
+    return b"".join([*kept, text[position:]])

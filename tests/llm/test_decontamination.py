@@ -2,6 +2,7 @@ import re
 from collections import defaultdict
 from hashlib import sha256
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -70,9 +71,10 @@ def test_odd_items_and_documents_in_one_part_or_several(spark):
         assert sorted_rows(found.where("doc_id = 50"), "longest_match", "spans") == [(30, [(40_000, 40_030)])]
 
 
-def test_spans_are_cut_and_documents_go_if_little_is_left_or_the_rest_joins_up(spark):
+@pytest.mark.parametrize("part_bytes", [1 << 20, 1])
+def test_spans_are_cut_and_documents_go_if_little_is_left_or_the_rest_joins_up(spark, part_bytes):
     first, second, own = prose(1, 12), prose(2, 10).split(), prose(3, 30)
-    index = BenchmarkIndex(local_rows(spark, [(1, first), (2, " ".join(second))], ITEM_COLUMNS))
+    index = BenchmarkIndex(local_rows(spark, [(1, " ".join(second)), (2, first)], ITEM_COLUMNS), part_bytes=part_bytes)
     joining = " ".join([own, *second[:5], first, *second[5:]])
     rows = [(1, f"É {own}: {first}. Ü"), (2, f"{first} and little else"), (3, joining), (4, own), (5, None), (6, "")]
     docs = with_clashes(documents(spark, rows))
