@@ -9,6 +9,9 @@ import pyarrow as pa
 # Texts are cut in slices of up to this size, or one longer text. More would find more repeats, and need more memory.
 SLICE_BYTES = 16 << 20
 
+# Cuts are looked for in so many bytes at a time, which keeps the working arrays in the processor's cache.
+BYTES_AT_ONCE = 1 << 16
+
 
 class Segments(NamedTuple):
     """Text i consists of the `distinct` segments that `order[bounds[i]:bounds[i + 1]]` points to."""
@@ -30,13 +33,7 @@ def cut_texts(texts: pa.Array, may_cut: Callable[[np.ndarray], np.ndarray]) -> I
     while first < len(texts):
         stop = min(max(np.searchsorted(offsets, offsets[first] + len(data) // slices + 1), first + 1), len(texts))
         part, starts = data[offsets[first] : offsets[stop]], offsets[first : stop + 1] - offsets[first]
-        is_cut = np.zeros(len(part) + 1, bool)
-        is_cut[1:-1] = may_cut(part)
-        is_cut[starts - 1] = False
-        is_cut[starts] = True
-        cuts = np.flatnonzero(is_cut).astype(np.int32)
-        coded = binary_array(part, cuts).dictionary_encode()
-        yield Segments(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, starts.astype(np.int32)))
+        yield _segments(part, starts, may_cut)
         first = stop
 
 
@@ -51,3 +48,15 @@ def binary_array(items: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
     """One binary value for each stretch of `items` between two offsets."""
     bounds = pa.array(offsets * items.itemsize).cast(pa.int32()).buffers()[1]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(items)])
+
+
+def _segments(data: np.ndarray, starts: np.ndarray, may_cut: Callable[[np.ndarray], np.ndarray]) -> Segments:
+    is_cut = np.zeros(len(data) + 1, bool)
+    blocks = range(0, len(is_cut), BYTES_AT_ONCE)
+    for start in blocks:
+        is_cut[1:-1][start : start + BYTES_AT_ONCE] = may_cut(data[start : start + BYTES_AT_ONCE + 2])[:BYTES_AT_ONCE]
+    is_cut[starts - 1] = False
+    is_cut[starts] = True
+    cuts = np.concatenate([np.flatnonzero(is_cut[start:][:BYTES_AT_ONCE]).astype(np.int32) + start for start in blocks])
+    coded = binary_array(data, cuts).dictionary_encode()
+    return Segments(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, starts.astype(np.int32)))

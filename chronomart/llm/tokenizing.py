@@ -26,6 +26,7 @@ UNPRINTABLE = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
 BYTE_SPELLING = {byte: 0x100 + UNPRINTABLE.index(byte) if byte in UNPRINTABLE else byte for byte in range(256)}
 
 LETTER, ENDS_LETTERS, NO_SPACE = 1, 2, 4
+TEXTS_AT_ONCE = 64
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -53,8 +54,11 @@ class TextEncoder:
             for segment in each(distinct):
                 ids.extend(self._ids(segment))
                 ends.append(len(ids))
-            data, offsets = contents(binary_array(np.asarray(ids, ID_TYPE), np.asarray(ends)).take(order))
-            yield from each(binary_array(data, offsets[bounds]))
+            ids_of = binary_array(np.asarray(ids, ID_TYPE), np.asarray(ends))
+            for first in range(0, len(bounds) - 1, TEXTS_AT_ONCE):
+                few = bounds[first : first + TEXTS_AT_ONCE + 1]
+                data, offsets = contents(ids_of.take(order[few[0] : few[-1]]))
+                yield from each(binary_array(data, offsets[few - few[0]]))
 
     def _ids(self, segment: bytes) -> list[int]:
         text = segment.decode(errors="replace")

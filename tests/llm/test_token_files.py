@@ -72,6 +72,7 @@ def test_python_and_the_pre_tokenizer_agree_on_what_letters_are(library):
 
 def test_other_tokenizers_and_small_slices_change_nothing(monkeypatch):
     monkeypatch.setattr(segments, "SLICE_BYTES", 10)
+    monkeypatch.setattr(segments, "BYTES_AT_ONCE", 3)
     texts = [text or "" for text in ODD_TEXTS] + ["", ""]
     for path in map(tokenizer_file, (TOKENIZER, "word_bpe_49k.json")):
         expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
