@@ -132,7 +132,7 @@ def link_fingerprints(nodes: DataFrame, fingerprints: int, method: SimHash) -> D
 
 def _identity(id_column: str, text_column: str) -> Column:
     """Tells rows apart even where ids are null or repeated."""
-    return F.struct(F.xxhash64(id_column).alias("id"), F.xxhash64(text_column).alias("text"))
+    return F.concat_ws("/", F.hex(F.xxhash64(id_column)), F.hex(F.xxhash64(text_column)))
 
 
 def _grouped(docs: DataFrame, method: SimHash, id_column: str, text_column: str) -> DataFrame:

@@ -9,6 +9,7 @@ from xxhash import xxh64_intdigest
 from chronomart.llm.queries import near_duplicate_groups, read_table
 from chronomart.llm.simhash import SimHash, drop_near_duplicates, group_near_duplicates, link_fingerprints
 from chronomart.sources.local import local_rows
+from tests.helpers import final_plan
 from tests.llm.corpus import documents, least_reachable, nulls_first, odd_rows, prose, sorted_rows, with_clashes
 
 
@@ -71,6 +72,12 @@ def test_odd_documents_are_grouped_and_one_of_each_group_stays(spark):
     assert kept.columns == docs.columns
 
 
+def test_dropping_shuffles_the_texts_once(spark, folder, as_if_large):
+    plan = final_plan(drop_near_duplicates(read_table(spark, folder, "documents")))
+    from_join_to_texts = plan[plan.index("LeftSemi") : plan.index("FileScan")]
+    assert from_join_to_texts.count("Exchange") == 1
+
+
 def test_no_documents(spark):
     assert group_near_duplicates(documents(spark, [])).collect() == []
 
