@@ -37,7 +37,7 @@ class QualitySettings:
     hash_bits: int = 18
     dimensions: int = 8
     learning_rate: float = 0.1
-    vector_rate: float = 0.5
+    vector_rate: float = 2.0
     epochs: int = 2
     least_steps: int = 2_000
     sample: SampleBound = SampleBound()
