@@ -112,7 +112,9 @@ class FactTable:
         nearby = stored.read_or_empty(facts).where(between(first_key, **bounds))
         touched = partitions_of(nearby.join(facts, list(self.keys), "left_semi"), self._by_month)
         merged = upsert(stored.read_or_empty(facts, touched), facts, self.keys)
-        overwrite(stored, merged, self._by_month, touched).publish()
+        # These facts lack the keys of any other dimension, so its next `rekey` has to look at all facts.
+        keyed_with = {dimension.name: stored.progress["keyed_with"][dimension.name] for dimension in dimensions}
+        overwrite(stored, merged, self._by_month, touched).publish(keyed_with=keyed_with)
 
     def _drift(self, stored: Revision, dimension: VersionKeys) -> _Drift:
         remembered = self._intervals(dimension).latest()

@@ -101,7 +101,9 @@ class Revision:
         for _ in columns:
             folders = [f"{folder}/{name}" for folder in folders for name in self.table.folder.children(folder)]
         written = tuple(Part(folder, draft.number) for folder in folders)
-        return dataclasses.replace(draft, schema=rows.schema.toNullable(), parts=kept + written)
+        # A new column counts once a file has it; until then the catalog view could not find it.
+        schema = self.schema if kept and not written else rows.schema.toNullable()
+        return dataclasses.replace(draft, schema=schema, parts=kept + written)
 
     def append(self, rows: DataFrame, by: Partitioning | None = None) -> Revision:
         return self.replace(rows, by, only=lambda _: False)

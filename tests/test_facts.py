@@ -49,3 +49,14 @@ def test_loading_is_repeatable_and_rekeying_touches_only_the_facts_that_moved(sp
     assert facts.rekey([current]).isEmpty()
     with pytest.raises(CheckFailed, match="foreign key"):
         facts.require_known_keys([lagging])
+
+
+def test_facts_that_were_loaded_without_a_dimension_get_its_keys_later(spark, warehouse):
+    history = local_rows(spark, [(1, 7, day(1), None)], VERSIONS)
+    first = VersionKeys(history, SPEC)
+    second = VersionKeys(history.withColumnRenamed("key", "other"), HistorySpec(["id"], surrogate_key="other"))
+    facts = FactTable(warehouse.table("facts"), ["line"], "at")
+    for line, dimension in enumerate([first, second]):
+        facts.load_all([local_rows(spark, [(line, 7, day(2))], FACTS)], [dimension])
+    facts.rekey([first])
+    assert ordered(facts.read(), "line", "key", "other") == [(0, 1, 1), (1, 1, 1)]

@@ -108,6 +108,14 @@ def test_column_names_in_another_case_change_nothing(history, names):
     assert ordered(history.read(), "name", "valid_to") == [("a", day(3)), ("b", None), ("c", None)]
 
 
+def test_a_catalog_name_survives_a_new_column_that_no_version_has_yet(spark, warehouse, history, names):
+    name = warehouse.expose("history")
+    history.apply(names((1, None)).drop("name"), day(1))
+    assert history.apply(names((1, None)), day(2)) == (0, 0, 0)
+    history.apply(names((1, "a")), day(3))
+    assert ordered(spark.table(name), "key", "name") == [(1, None), (2, "a")]
+
+
 def test_the_run_clock_is_read_once_and_kept_in_utc(history, names):
     history.apply(names((1, "a")), day(1).replace(tzinfo=timezone(timedelta(hours=6))))
     started = run_clock()
