@@ -1,23 +1,25 @@
 """Finding and removing passages of test items in training documents.
 
 The items are indexed in a suffix automaton, and each document's words stream through it. Documents are never
-shuffled, so neither copies nor popular passages can overload a task.
+grouped, so neither copies nor popular passages can overload a task.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from string import ascii_letters, digits
 from typing import Any
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.llm.prefix_sums import with_sum_before
 from chronomart.llm.suffix_automaton import ItemAutomaton
 from chronomart.llm.texts import per_text, share, unused_name, utf8, with_fields, words
-from chronomart.sources.scratch import Passes, materialize_measured, short_lived_scratch
+from chronomart.operators.joins import lookup
+from chronomart.operators.rows import union_all
+from chronomart.sources.scratch import Passes, materialize, materialize_measured, short_lived_scratch
 
 # Lower-cases A to Z, and turns all of ASCII but letters and digits into blanks.
 NORMALISED = bytes(byte if byte > 127 or chr(byte) in ascii_letters + digits else 32 for byte in range(256)).lower()
@@ -27,13 +29,16 @@ FINDING = """struct<
     spans array<struct<start bigint, stop bigint>>, cut_text string, rejoined boolean
 >"""
 
+# From a text and its finding so far to the finding with one more part of the benchmark.
+Examiner = Callable[[Column | str, Column], Column]
+
 
 class BenchmarkIndex:
     """The automata of a table of test items.
 
-    An automaton takes the items that begin within `part_bytes` of text, and needs up to 200 bytes of memory for
-    each byte. That bounds what is collected and broadcast. A larger benchmark has several parts, and costs one pass
-    over the documents for each; the results are the same.
+    An automaton takes the items that begin within `part_bytes` of text. That bounds what is collected and
+    broadcast: for each byte of prose, a worker holds about 13 bytes, and building takes about 35. A larger benchmark
+    has several parts, with the same results. Each reads the documents once more, but writes down only its hits.
 
     An item without words matches nothing. Items that share an id count as one, and a null id is the empty string.
     """
@@ -44,7 +49,7 @@ class BenchmarkIndex:
         window: int = 10,
         id_column: str = "item_id",
         text_column: str = "text",
-        part_bytes: int = 1 << 20,
+        part_bytes: int = 16 << 20,
     ):
         if window < 1:
             raise ValueError("a window has at least one word")
@@ -59,17 +64,13 @@ class BenchmarkIndex:
         `drop_rejoined` drops the rows whose `cut_text` has an occurrence of its own. The last part finds those in
         passing, so a benchmark of one part needs a single call into Python.
         """
-        passes, finding, nothing = Passes(docs.sparkSession), F.col(name), F.lit(None).cast(FINDING)
+        finding, digest = F.col(name), unused_name()
         *earlier, last = (partial(per_text, partial(_examine, automaton), FINDING) for automaton in self._automata)
-        docs = docs.withColumn(name, nothing)
-        for examine in earlier:
-            docs, _ = passes.write(docs.withColumn(name, examine(text_column, finding)))
-        docs = docs.withColumn(name, last(text_column, finding))
-        if drop_rejoined:
-            docs = docs.where(~finding["rejoined"])
-            for examine in earlier:
-                docs = passes.write(docs)[0].where(examine(finding["cut_text"], nothing)["n_hit"] == 0)
-        return docs
+        if earlier:
+            hits = _hits(docs, text_column, earlier).toDF(digest, name)
+            docs = lookup(docs.withColumn(digest, _digest(text_column)), hits, [digest]).drop(digest)
+        docs = docs.withColumn(name, last(text_column, finding if earlier else _no_finding()))
+        return _without_rejoined(docs.where(~finding["rejoined"]), name, earlier) if drop_rejoined else docs
 
 
 def find_contamination(docs: DataFrame, index: BenchmarkIndex, text_column: str = "text") -> DataFrame:
@@ -111,6 +112,38 @@ def _in_parts(items: DataFrame, part_bytes: int) -> Iterator[list[tuple[str, Ite
         yield [(row["name"], _normal_words(bytes(row["text"]))) for row in rows]
 
 
+def _hits(docs: DataFrame, text_column: str, examiners: Sequence[Examiner]) -> DataFrame:
+    """The digest and the finding of each distinct text that some part hits. A worker holds one part at a time."""
+
+    def hits_of(examine: Examiner) -> DataFrame:
+        found = docs.select(text_column, examine(text_column, _no_finding())).toDF("text", "found")
+        columns = _digest("text").alias("digest"), "found.longest_match", "found.item_ids", "found.spans"
+        return materialize(found.where(F.col("found.n_hit") > 0).select(*columns).distinct())
+
+    lists = (F.flatten(F.collect_list(name)).alias(name) for name in ("item_ids", "spans"))
+    merged = F.struct(F.max("longest_match").alias("longest_match"), *lists)
+    return materialize(union_all(map(hits_of, examiners)).groupBy("digest").agg(merged.alias("found")))
+
+
+def _without_rejoined(docs: DataFrame, name: str, examiners: Sequence[Examiner]) -> DataFrame:
+    """Drop the rows whose `cut_text` some part hits. The clean rows, which are most, take no part in those passes."""
+    if not examiners:
+        return docs
+    passes, cut_text = Passes(docs.sparkSession), F.col("row")[name]["cut_text"]
+    cut, _ = passes.write(docs.select(F.struct("*").alias("row")), settled=cut_text.isNull())
+    for examine in examiners:
+        cut, _ = passes.write(cut.where(examine(cut_text, _no_finding())["n_hit"] == 0))
+    return union_all([*passes.settled, cut]).select("row.*")
+
+
+def _digest(text_column: str) -> Column:
+    return F.unhex(F.sha2(utf8(text_column), 256))
+
+
+def _no_finding() -> Column:
+    return F.lit(None).cast(FINDING)
+
+
 def _normal_words(text: bytes) -> Iterator[bytes]:
     return words(text.translate(NORMALISED))
 
@@ -131,7 +164,7 @@ def _examine(shared: Broadcast, text: bytes, earlier: dict[str, Any] | None) ->
         longest = max(longest, matched)
     if not longest:
         return len(numbered), 0, 0, [], [], None, False
-    items = set(earlier["item_ids"]).union(*(automaton.items_of[window] for window in windows))
+    items = set(earlier["item_ids"]).union(*map(automaton.items_of, windows))
     spans = list(map(tuple, _runs(is_hit).tolist()))
     cut = _without(text, spans)
     rejoined = any(automaton.occurrences(automaton.numbered(_normal_words(cut))))

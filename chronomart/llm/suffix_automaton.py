@@ -1,20 +1,27 @@
 """A generalised suffix automaton over the words of test items.
 
 It recognises every run of words that occurs in any item (Blumer et al., "The smallest automaton recognizing the
-subwords of a text", 1985), with at most two states per item word.
+subwords of a text", 1985), with at most two states and three transitions per item word. Every worker holds a copy,
+so it is kept in flat arrays of 32-bit integers.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import pairwise, repeat
+from array import array
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
 
+# No transition leads to the root, so it also stands for a missing one.
 ROOT = 0
 
 # The number of every word that no item has.
 FOREIGN = 0
 
+# The size of the filter of neighbouring words. One unknown pair in so many passes it, which only costs time.
+SLOTS_PER_PAIR = 16
+
 
 class Occurrence(NamedTuple):
     """A window that a text holds from word `start` up to word `stop`, and the longest match that ends there."""
@@ -28,30 +35,20 @@ class Occurrence(NamedTuple):
 class ItemAutomaton:
     """Finds the windows of items in texts. A window is `window` consecutive words, or the whole of a shorter item.
 
-    A window is known by the state that it leads to, and `items_of` names the items that have it.
+    A window is known by the state that it leads to.
     """
 
     def __init__(self, items: Iterable[tuple[str, Iterable[bytes]]], window: int):
         self._numbers: dict[bytes, int] = {}
-        self._next: list[dict[int, int]] = [{}]
-        self._link, self._length = [-1], [0]
-        numbered = [(name, [self._number(word) for word in words]) for name, words in items]
-        for _, words in numbered:
-            state = ROOT
-            for word in words:
-                state = self._extend(state, word)
-
-        self.items_of: dict[int, set[str]] = {}
-        self._window_length: dict[int, int] = {}
-        self._shortest_ending_in = np.full(len(self._numbers) + 1, np.iinfo(np.int64).max)
-        for name, words in numbered:
-            self._mark_windows(name, words, min(window, len(words)))
-        self._nearest_window = [ROOT] * len(self._next)
-        for state in sorted(range(1, len(self._next)), key=self._length.__getitem__):
-            self._nearest_window[state] = state if state in self.items_of else self._nearest_window[self._link[state]]
-        pairs = {self._pair(first, second) for _, words in numbered for first, second in pairwise(words)}
-        self._maybe_pair = np.zeros(64 * len(pairs) + 1, bool)
-        self._maybe_pair[np.fromiter(pairs, np.int64) % len(self._maybe_pair)] = True
+        self._names, numbered, growing = [], [], _GrowingAutomaton()
+        for name, words in items:
+            self._names.append(name)
+            numbered.append(array("i", map(self._number, words)))
+            growing.add(numbered[-1])
+        self._link, self._length = growing.link, growing.length
+        self._first, self._words, self._targets = growing.finish()
+        self._index_windows(numbered, window)
+        self._index_pairs(numbered)
 
     def numbered(self, words: Iterable[bytes]) -> np.ndarray:
         return np.fromiter(map(self._numbers.get, words, repeat(FOREIGN)), np.int64)
@@ -66,68 +63,130 @@ class ItemAutomaton:
                         yield Occurrence(end - self._window_length[window], end, window, matched)
                     window = self._nearest_window[self._link[window]]
 
+    def items_of(self, window: int) -> list[str]:
+        """The names of the items that have a window."""
+        owners = self._owners[bisect_left(self._windows, window) : bisect_right(self._windows, window)]
+        return [self._names[item] for item in owners]
+
+    def _step(self, state: int, word: int) -> int:
+        stop = self._first[state + 1]
+        place = bisect_left(self._words, word, self._first[state], stop)
+        return self._targets[place] if place < stop and self._words[place] == word else ROOT
+
     def _walk(self, words: Iterable[int]) -> Iterator[tuple[int, int]]:
         """After each word, the state and the length of the longest run that ends there and occurs in an item."""
         state, matched = ROOT, 0
         for word in words:
-            while state != ROOT and word not in self._next[state]:
+            while (target := self._step(state, word)) == ROOT and state != ROOT:
                 state = self._link[state]
                 matched = self._length[state]
-            if word in self._next[state]:
-                state, matched = self._next[state][word], matched + 1
+            if target != ROOT:
+                state, matched = target, matched + 1
             yield state, matched
 
     def _promising_runs(self, words: np.ndarray) -> Iterable[tuple[int, int]]:
         """No match crosses two neighbours that no item has, so runs between them that fit no window are skipped."""
-        continues = self._maybe_pair[self._pair(words[:-1], words[1:]) % len(self._maybe_pair)]
+        continues = self._maybe_pair[self._pairs(words) % len(self._maybe_pair)]
         bounds = np.concatenate([[0], np.flatnonzero(~continues) + 1, [len(words)]])
         run = np.repeat(np.arange(len(bounds) - 1), bounds[1:] - bounds[:-1])
         has_room = np.arange(1, len(words) + 1) - bounds[run] >= self._shortest_ending_in[words]
         return ((int(bounds[index]), int(bounds[index + 1])) for index in dict.fromkeys(run[has_room].tolist()))
 
-    def _pair(self, first: np.ndarray | int, second: np.ndarray | int) -> np.ndarray | int:
-        return first * (len(self._numbers) + 1) + second
+    def _pairs(self, words: np.ndarray) -> np.ndarray:
+        return words[:-1] * (len(self._numbers) + 1) + words[1:]
 
     def _number(self, word: bytes) -> int:
         return self._numbers.setdefault(word, len(self._numbers) + 1)
 
+    def _index_windows(self, items: Sequence[array], window: int) -> None:
+        """Note each window's length and items, and for each state the first window on its chain of suffix links."""
+        self._window_length = array("i", [0]) * len(self._link)
+        shortest, owned = [np.iinfo(np.int64).max] * (len(self._numbers) + 1), array("q")
+        for item, words in enumerate(items):
+            state, length = ROOT, min(window, len(words))
+            for count, word in enumerate(words, start=1):
+                state = self._step(state, word)
+                while self._length[self._link[state]] >= length:
+                    state = self._link[state]
+                if count >= length:
+                    owned.append(state << 32 | item)
+                    self._window_length[state], shortest[word] = length, min(shortest[word], length)
+        self._shortest_ending_in = np.array(shortest)
+        self._windows, self._owners = (array("i", half) for half in np.divmod(np.unique(owned), 1 << 32))
+
+        self._nearest_window = array("i", [ROOT]) * len(self._link)
+        for state in np.argsort(self._length)[1:]:
+            is_window = self._window_length[state] > 0
+            self._nearest_window[state] = state if is_window else self._nearest_window[self._link[state]]
+
+    def _index_pairs(self, items: Sequence[array]) -> None:
+        pairs = np.unique(self._pairs(np.fromiter(chain.from_iterable(items), np.int64)))
+        self._maybe_pair = np.zeros(SLOTS_PER_PAIR * len(pairs) + 1, bool)
+        self._maybe_pair[pairs % len(self._maybe_pair)] = True
+
+
+class _GrowingAutomaton:
+    """The online construction. Most states have one transition, so only those with more get a dictionary."""
+
+    def __init__(self) -> None:
+        self.link, self.length = array("i", [-1]), array("i", [0])
+        self._word, self._target = array("i", [FOREIGN]), array("i", [ROOT])
+        self._further: dict[int, dict[int, int]] = {}
+
+    def add(self, words: Iterable[int]) -> None:
+        state = ROOT
+        for word in words:
+            state = self._extend(state, word)
+
+    def finish(self) -> tuple[array, array, array]:
+        """The place of each state's first transition, and the words and targets of all, sorted by state and word."""
+        first, words, targets = array("i", [0]), array("i"), array("i")
+        for state, transition in enumerate(zip(self._word, self._target, strict=True)):
+            for word, target in sorted([transition, *self._further.pop(state, {}).items()]):
+                if target != ROOT:
+                    words.append(word)
+                    targets.append(target)
+            first.append(len(words))
+        return first, words, targets
+
     def _extend(self, last: int, word: int) -> int:
         """The state of the longest run in state `last` followed by `word`, which is added if it is new."""
-        if word in self._next[last]:
+        if self._step(last, word) != ROOT:
             return self._split(last, word)
-        state = self._add_state(self._length[last] + 1, ROOT, {})
-        while last >= 0 and word not in self._next[last]:
-            self._next[last][word] = state
-            last = self._link[last]
+        state = self._add_state(self.length[last] + 1, ROOT)
+        while last >= 0 and self._step(last, word) == ROOT:
+            self._connect(last, word, state)
+            last = self.link[last]
         if last >= 0:
-            self._link[state] = self._split(last, word)
+            self.link[state] = self._split(last, word)
         return state
 
     def _split(self, source: int, word: int) -> int:
         """The target of a transition, first parted from any longer runs that share its state."""
-        target = self._next[source][word]
-        if self._length[target] == self._length[source] + 1:
+        target = self._step(source, word)
+        if self.length[target] == self.length[source] + 1:
             return target
-        clone = self._add_state(self._length[source] + 1, self._link[target], dict(self._next[target]))
-        self._link[target] = clone
-        while source >= 0 and self._next[source].get(word) == target:
-            self._next[source][word] = clone
-            source = self._link[source]
+        clone = self._add_state(self.length[source] + 1, self.link[target], self._word[target], self._target[target])
+        if target in self._further:
+            self._further[clone] = dict(self._further[target])
+        self.link[target] = clone
+        while source >= 0 and self._step(source, word) == target:
+            self._connect(source, word, clone)
+            source = self.link[source]
         return clone
 
-    def _add_state(self, length: int, link: int, transitions: dict[int, int]) -> int:
-        self._length.append(length)
-        self._link.append(link)
-        self._next.append(transitions)
-        return len(self._next) - 1
-
-    def _mark_windows(self, name: str, words: list[int], length: int) -> None:
-        state = ROOT
-        for count, word in enumerate(words, start=1):
-            state = self._next[state][word]
-            while self._length[self._link[state]] >= length:
-                state = self._link[state]
-            if count >= length:
-                self.items_of.setdefault(state, set()).add(name)
-                self._window_length[state] = length
-                self._shortest_ending_in[word] = min(self._shortest_ending_in[word], length)
+    def _add_state(self, length: int, link: int, word: int = FOREIGN, target: int = ROOT) -> int:
+        self.length.append(length)
+        self.link.append(link)
+        self._word.append(word)
+        self._target.append(target)
+        return len(self.link) - 1
+
+    def _step(self, state: int, word: int) -> int:
+        return self._target[state] if self._word[state] == word else self._further.get(state, {}).get(word, ROOT)
+
+    def _connect(self, state: int, word: int, target: int) -> None:
+        if self._word[state] in (FOREIGN, word):
+            self._word[state], self._target[state] = word, target
+        else:
+            self._further.setdefault(state, {})[word] = target

@@ -1,6 +1,8 @@
+import pickle
 import re
 from collections import defaultdict
 from hashlib import sha256
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -10,6 +12,7 @@ from chronomart.llm.decontamination import BenchmarkIndex, find_contamination, r
 from chronomart.llm.queries import benchmark_overlap, read_table
 from chronomart.llm.suffix_automaton import ItemAutomaton
 from chronomart.sources.local import local_rows
+from chronomart.sources.scratch import CHECKPOINT_SETTING
 from tests.llm.corpus import documents, nulls_first, odd_rows, prose, sorted_rows, with_clashes
 
 ITEM_COLUMNS = "item_id bigint, text string"
@@ -46,7 +49,7 @@ def test_the_automaton_finds_every_window_and_longest_match(items, text, window)
     automaton = ItemAutomaton([(str(number), item) for number, item in enumerate(items)], window)
     found = set()
     for start, stop, state, matched in automaton.occurrences(automaton.numbered(text)):
-        found |= {(start, stop, name) for name in automaton.items_of[state]}
+        found |= {(start, stop, name) for name in automaton.items_of(state)}
         assert matched == max(stop - first for first in range(stop) if any(text[first:stop] in item for item in items))
     assert found == {
         (start, start + length, str(number))
@@ -83,6 +86,25 @@ def test_spans_are_cut_and_documents_go_if_little_is_left_or_the_rest_joins_up(s
     assert cleaned.columns == docs.columns
 
 
+def test_an_automaton_takes_few_bytes_for_each_byte_of_its_items():
+    items = [prose(seed, 50).encode() for seed in range(1000)]
+    automaton = ItemAutomaton(((str(number), item.split()) for number, item in enumerate(items)), 10)
+    assert len(pickle.dumps(automaton)) < 15 * sum(map(len, items))
+
+
+def test_further_parts_write_down_their_hits_and_not_the_corpus(spark):
+    def written() -> int:
+        return sum(file.stat().st_size for file in Path(spark.conf.get(CHECKPOINT_SETTING)).rglob("*.parquet"))
+
+    items = [(seed, prose(seed, 12)) for seed in range(3)]
+    index = BenchmarkIndex(local_rows(spark, items, ITEM_COLUMNS), part_bytes=1)
+    quoting = " and ".join([prose(3, 50_000), *(text for _, text in items)])
+    docs, before = documents(spark, [(1, quoting), (2, quoting), (3, prose(4, 50_000))]), written()
+    found = sorted_rows(find_contamination(docs, index), "doc_id", "n_hit", "item_ids")
+    assert found == [(1, 36, ["0", "1", "2"]), (2, 36, ["0", "1", "2"]), (3, 0, [])]
+    assert written() - before < len(quoting) / 10
+
+
 def test_no_items_and_no_documents(spark):
     index = BenchmarkIndex(local_rows(spark, [], ITEM_COLUMNS))
     assert sorted_rows(find_contamination(documents(spark, [(1, "a text")]), index), "n_words", "n_hit") == [(2, 0)]
