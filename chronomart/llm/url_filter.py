@@ -5,9 +5,10 @@ flows against links from blocked hosts, to those that point to them (Krishnan an
 Anti-Trust Rank", 2006). Both are personalised PageRank, computed with joins and sums over host edges.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from chronomart.sources.scratch import Passes, materialize
 
 ALLOW, BLOCK = "allow", "block"
 SCORE_OF = {ALLOW: "trust", BLOCK: "distrust"}
+KINDS = list(SCORE_OF.values())
 
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 LINKED_HOST = r"""(?i)<a(?=\s)[^<>]*?\shref\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]+)"""
@@ -40,6 +42,32 @@ class UrlRule:
         return self.host + self.path
 
 
+class Walks(NamedTuple):
+    """One kind of score after a pass, summed over all hosts.
+
+    `moving` is the weight of the longest walks so far, and `score` that of all. The pass expected each host's moving
+    weight to shrink by the factor `decay`, and missed by `surprise`.
+    """
+
+    moving: float
+    score: float
+    surprise: float
+    decay: float
+
+    def rest(self, damping: float) -> tuple[float, float]:
+        """The most that an estimate of all longer walks can be off, and that estimate as a multiple of `moving`.
+
+        The estimate is the geometric series in `decay`, or nothing if that is surer. Either bound holds on any
+        graph, since a step shrinks every difference between two sets of weights by `damping` at least.
+        """
+        later = damping / (1 - damping)
+        series = self.surprise * later / (1 - self.decay), self.decay / (1 - self.decay)
+        return min(series, (self.moving * later, 0.0))
+
+    def is_settled(self, damping: float, tolerance: float) -> bool:
+        return self.rest(damping)[0] <= tolerance * self.score
+
+
 def judge_urls(
     pages: DataFrame,
     rules: Sequence[UrlRule],
@@ -87,39 +115,60 @@ def host_scores(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toler
     their starting `trust` and `distrust`. Each score is a personalised PageRank in which dead ends lead back to the
     seeds, scaled so that it sums to the seeds' total. A seed that nothing links with thus keeps about its weight.
 
-    The scores are summed over walks of length 0, 1, 2 and so on, until longer walks could add less than `tolerance`
-    of the total. Each pass sums per host before it shuffles, so a host that all others link to is no bottleneck.
+    The scores are summed over walks of length 0, 1, 2 and so on, until what longer walks add is known to within
+    `tolerance` of the total. That is soon on a well-linked graph, where walks forget their start and then only fade.
+    Each pass sums per host before it shuffles, so a host that all others link to is no bottleneck.
     """
     if not 0 < damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie between 0 and 1, and tolerance above 0")
+    steps, passes = _steps(links, damping), Passes(links.sparkSession)
+    start = seeds.unpivot("host", KINDS, "kind", "moving").where(F.col("moving") > 0)
+    start = start.withColumns({"score": F.col("moving"), "before": F.lit(0.0)})
+    decay = dict.fromkeys(KINDS, 0.0)
+    state, seeded = _write_pass(passes, start, decay)
+    now = seeded
+    while not all(walks.is_settled(damping, tolerance) for walks in now.values()):
+        before = now
+        state, now = _write_pass(passes, _one_step_on(state, steps), decay)
+        decay = {kind: min(now[kind].moving / (before[kind].moving or 1), damping) for kind in KINDS}
+
+    def completed(kind: str) -> Column:
+        _, rest = now[kind].rest(damping)
+        factor = seeded[kind].score / (now[kind].score + rest * now[kind].moving or 1)
+        return (_sum_of(kind, F.col("score") + rest * F.col("moving")) * factor).alias(kind)
+
+    return state.groupBy("host").agg(*map(completed, KINDS))
+
+
+def _steps(links: DataFrame, damping: float) -> DataFrame:
+    """The `share` of its weight that a `host` hands to each `target`: trust along the links, distrust against them."""
     edges = links.select("host", "target").where(F.col("host") != F.col("target")).distinct()
     both_ways = union_tagged("kind", {"trust": edges, "distrust": edges.toDF("target", "host")})
     degrees = both_ways.groupBy("kind", "host").agg((damping / F.count("*")).alias("share"))
-    steps = materialize(lookup(both_ways, degrees, ["kind", "host"], "inner"))
-
-    kinds = list(SCORE_OF.values())
-    sums = {
-        f"{kind}_{name}": F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col(name))), F.lit(0.0))
-        for kind in kinds
-        for name in ("moving", "score")
-    }
-    passes = Passes(links.sparkSession)
-    start = seeds.unpivot("host", kinds, "kind", "moving").where(F.col("moving") > 0)
-    state, seeded = passes.write(start.withColumn("score", F.col("moving")), **sums)
-    now = seeded
-    while any(now[f"{kind}_moving"] * damping / (1 - damping) > tolerance * now[f"{kind}_score"] for kind in kinds):
-        arrived = lookup(steps, state.where(F.col("moving") > 0), ["kind", "host"], "inner").select(
-            F.col("target").alias("host"), "kind", (F.col("moving") * F.col("share")).alias("moving")
-        )
-        parts = arrived.withColumn("score", F.col("moving")).unionByName(state.withColumn("moving", F.lit(0.0)))
-        summed = parts.groupBy("host", "kind").agg(F.sum("moving").alias("moving"), F.sum("score").alias("score"))
-        state, now = passes.write(summed, **sums)
+    return materialize(lookup(both_ways, degrees, ["kind", "host"], "inner"))
+
+
+def _one_step_on(state: DataFrame, steps: DataFrame) -> DataFrame:
+    """Each host's `moving` weight and `score` after one more step, and what was moving there `before`."""
+    weight = F.col("moving") * F.col("share")
+    arrived = lookup(steps, state.where(F.col("moving") > 0), ["kind", "host"], "inner").select(
+        F.col("target").alias("host"), "kind", weight.alias("moving"), weight.alias("score"), F.lit(0.0).alias("before")
+    )
+    parts = arrived.unionByName(state.withColumns({"before": F.col("moving"), "moving": F.lit(0.0)}))
+    return parts.groupBy("host", "kind").agg(*(F.sum(name).alias(name) for name in ("moving", "score", "before")))
+
+
+def _write_pass(passes: Passes, state: DataFrame, decay: Mapping[str, float]) -> tuple[DataFrame, dict[str, Walks]]:
+    def totals(kind: str) -> Column:
+        surprise = F.abs(F.col("moving") - decay[kind] * F.col("before"))
+        return F.array(*(_sum_of(kind, value) for value in (F.col("moving"), F.col("score"), surprise)))
+
+    state, seen = passes.write(state, **{kind: totals(kind) for kind in KINDS})
+    return state, {kind: Walks(*seen[kind], decay[kind]) for kind in KINDS}
 
-    def scaled(kind: str) -> Column:
-        factor = seeded[f"{kind}_score"] / (now[f"{kind}_score"] or 1)
-        return (F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)) * factor).alias(kind)
 
-    return state.groupBy("host").agg(*map(scaled, kinds))
+def _sum_of(kind: str, value: Column) -> Column:
+    return F.coalesce(F.sum(F.when(F.col("kind") == kind, value)), F.lit(0.0))
 
 
 def _longest_fit(rules: Sequence[UrlRule]) -> Column:

@@ -1,9 +1,12 @@
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
 from chronomart.llm.queries import URL_RULES, read_table, url_verdicts
 from chronomart.llm.url_filter import ALLOW, BLOCK, UrlRule, host_scores, judge_urls
 from chronomart.sources.local import local_rows
+from chronomart.sources.scratch import Passes
 from tests.llm.corpus import nulls_first, sorted_rows, with_clashes
 
 PAGE_COLUMNS = "page_id bigint, url string, html string"
@@ -55,6 +58,19 @@ def test_scores_are_personalised_pagerank_in_both_directions(spark):
     assert found_distrust == pytest.approx(exact_pagerank({edge[::-1] for edge in edges}, distrust, 0.5)[:6], abs=0.005)
 
 
+def test_a_well_linked_graph_reaches_the_tolerance_in_few_passes(spark):
+    edges = {(source, target) for source, target in np.random.default_rng(0).integers(60, size=(700, 2)).tolist()}
+    edges = {edge for edge in edges if edge[0] < 57}
+    trust, distrust = np.eye(60)[:2]
+    seeds = local_rows(spark, zip(range(60), trust, distrust, strict=True), "host int, trust double, distrust double")
+    with patch.object(Passes, "write", autospec=True, side_effect=Passes.write) as write:
+        scores = host_scores(local_rows(spark, edges, "host int, target int"), seeds, damping=0.85, tolerance=1e-3)
+    _, found_trust, found_distrust = np.array(sorted_rows(scores, "*")).T
+    assert np.abs(found_trust - exact_pagerank(edges, trust, 0.85)).sum() < 1e-3
+    assert np.abs(found_distrust - exact_pagerank({edge[::-1] for edge in edges}, distrust, 0.85)).sum() < 1e-3
+    assert write.call_count <= 15
+
+
 def test_linking_to_blocked_hosts_blocks_a_host_unless_it_is_trusted(spark):
     html = {
         "spam1.test": "<a href='http://victim.test/'>",
