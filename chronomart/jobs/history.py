@@ -18,7 +18,7 @@ from chronomart.operators.calendar import Calendar
 from chronomart.operators.checks import check_primary_key, require_empty
 from chronomart.operators.joins import lookup
 from chronomart.operators.keys import greatest_key
-from chronomart.operators.merge import due_closes, due_inserts
+from chronomart.operators.merge import due_closes, due_inserts, near_inserts
 from chronomart.operators.rows import without_rows
 from chronomart.operators.schemas import conform
 from chronomart.operators.snapshot import (
@@ -141,9 +141,11 @@ class StoredHistory:
         """Apply a staged change set as `apply_changes` does, and return the history."""
         (stored, by), spec = self._layout(self.table.latest()), self.spec
         changes = conform(changes, stored.schema)
+        find_outdated = partial(touching, due_closes(stored.read(holds_open), changes, spec), by)
+        find_recent = partial(near_inserts, stored.read(), changes, spec)
         with short_lived_scratch(self.table.spark):
-            outdated, touched, _ = touching(due_closes(stored.read(holds_open), changes, spec), by)
-            draft, _ = self._write(stored, by, due_inserts(stored.read(), changes, spec), outdated, touched)
+            (outdated, touched, _), recent = side_by_side(self.table.spark, [find_outdated, find_recent])
+            draft, _ = self._write(stored, by, due_inserts(recent, changes, spec), outdated, touched)
         return draft.publish(back_dated_in=draft.number).read()
 
     def apply(self, extract: DataFrame, run_ts: datetime | None = None) -> RunChanges:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chronomart.functions.comparison import is_complete
 from chronomart.functions.validity import is_open
 from chronomart.operators.joins import lookup
-from chronomart.operators.rows import distinct_rows
+from chronomart.operators.rows import between, distinct_rows
 from chronomart.operators.snapshot import ENDS_AT, end_versions, open_versions
 from chronomart.spec import CHANGE_TYPE, DELETE, INSERT, UPDATE, VALID_FROM, VALID_TO, VERSION_ID, HistorySpec
 
@@ -40,6 +40,17 @@ def due_inserts(history: DataFrame, changes: DataFrame, spec: HistorySpec) -> Da
     return lookup(inserts, history.where(is_complete(identity)).select(*identity), identity, "left_anti")
 
 
+def near_inserts(history: DataFrame, changes: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The part of the history that `due_inserts` has to see: the span of surrogate keys that the inserts cover.
+
+    Staged inserts have the newest keys, so older versions are neither read nor shuffled.
+    """
+    if not (key := spec.surrogate_key):
+        return history
+    span = changes.where(F.col(CHANGE_TYPE) == INSERT).agg(F.min(key), F.max(key)).first()
+    return history.where(between(key, *span))
+
+
 def match_versions(history: DataFrame, changes: DataFrame, spec: HistorySpec) -> DataFrame:
     """Add to each change row whether it `matched` a stored version, and that one's `stored_valid_to`."""
     identity = _identity(spec)

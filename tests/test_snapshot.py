@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 
 from chronomart import HistorySpec, UnsoundTimes, apply_changes, change_set, snapshot, stage
+from chronomart.operators.merge import due_inserts, near_inserts
 from chronomart.sources.local import local_rows
 from chronomart.sources.scratch import materialize
 from tests.helpers import bag, day, ordered
@@ -200,3 +201,14 @@ def test_mistakes_in_the_settings_are_refused(people):
         run_all(SPEC, people().withColumnRenamed("last", "Updated_At"))
     with pytest.raises(ValueError, match="frist"):
         run_all(replace(SPEC, tracked=["last", "frist"]), people(), people())
+
+
+def test_staged_inserts_are_compared_only_with_versions_in_their_span_of_keys(people):
+    old = (1, "a", "x"), (2, "b", "x")
+    history = run_all(SPEC, people(*old))
+    changes = materialize(change_set(history, people(*old, (3, "c", "x"), (4, "d", "x")), SPEC, day(2)))
+    half_done = materialize(apply_changes(history, changes.where("id = 3"), SPEC))
+    recent = near_inserts(half_done, changes, SPEC)
+    assert ordered(recent, "key") == [(3,)]
+    assert ordered(due_inserts(recent, changes, SPEC), "key") == [(4,)]
+    assert near_inserts(half_done, changes.limit(0), SPEC).isEmpty()
