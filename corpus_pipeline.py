@@ -17,7 +17,8 @@ from chronomart.llm.mixing import mix_documents
 from chronomart.llm.quality import keep_good_documents
 from chronomart.llm.simhash import drop_near_duplicates
 from chronomart.llm.texts import unused_name
-from chronomart.sources.scratch import Passes, scratch_path
+from chronomart.sources.scratch import Passes, observe, scratch_path
+from chronomart.sources.tables import Table
 
 # The session setting that names a new folder for the token files. Without it, they go to the checkpoint folder.
 TOKEN_FOLDER_SETTING = "spark.chronomart.tokenFolder"
@@ -65,6 +66,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, work_dir: str) -> dict[str, int]:
+    """Like `run`, but keep each stage's result as a table in `work_dir`, and return the rows that each one gave.
+
+    Called again after a failure, it goes on with the first stage that was not published. It takes the tables to be
+    unchanged, and refuses a `work_dir` that was begun for another folder. A named token folder must be new again if
+    the last stage had started.
+    """
+    docs, rows = queries.read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        stored = Table(spark, f"{work_dir}/{name}").latest()
+        if not stored.exists:
+            result, seen = observe(stage(spark, docs, sf_dir), count=F.count("*"))
+            stored = stored.replace(result).publish(source=sf_dir, rows=seen.get["count"])
+        if stored.progress["source"] != sf_dir:
+            raise ValueError(f"{work_dir} holds the work on {stored.progress['source']}, not on {sf_dir}")
+        docs, rows[name] = stored.read(), stored.progress["rows"]
+    return rows
+
+
 def _editing_texts(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply an operator that may shorten texts, and correct `n_chars` where it has."""
     if "n_chars" not in docs.columns:

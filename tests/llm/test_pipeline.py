@@ -38,6 +38,26 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_root):
     assert sorted_rows(tokens, "doc_id") == [row[:1] for row in kept[3]]
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, data_root, tmp_path, monkeypatch):
+    folder, work, started = str(data_root / "sf0.001"), str(tmp_path), []
+
+    def stage(name: str, keep: str) -> tuple:
+        return name, lambda _, docs, __: started.append(name) or docs.where(keep)
+
+    long, failing = stage("long", "n_chars > 500"), stage("even", "assert_true(doc_id % 2 = 0) IS NULL")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [long, failing])
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.run_resumably(spark, folder, work)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [long, stage("even", "doc_id % 2 = 0"), stage("none", "false")])
+    kept = read_table(spark, folder, "documents").where("n_chars > 500")
+    expected = {"long": kept.count(), "even": kept.where("doc_id % 2 = 0").count(), "none": 0}
+    assert corpus_pipeline.run_resumably(spark, folder, work) == expected
+    assert corpus_pipeline.run_resumably(spark, folder, work) == expected
+    assert started == ["long", "even", "even", "none"]
+    with pytest.raises(ValueError, match="holds the work on"):
+        corpus_pipeline.run_resumably(spark, str(data_root / "sf0.01"), work)
+
+
 def test_empty_tables_give_an_empty_corpus_in_the_named_folder(spark, data_root, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         schema = pq.read_schema(data_root / "sf0.001" / f"{name}.parquet")
