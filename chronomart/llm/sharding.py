@@ -23,6 +23,7 @@ from xxhash import xxh64_intdigest
 
 from chronomart.llm.prefix_sums import with_sum_before
 from chronomart.llm.texts import unused_name, with_fields
+from chronomart.sources.scratch import materialize
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GAMMA, FIRST_MIX, SECOND_MIX = np.uint64([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB])
@@ -123,9 +124,11 @@ def assign_shards(rows: DataFrame, tree: ShardTree, key_column: str = "doc_id")
     slots, so pass only those that are needed.
     """
     packed = rows.select(F.struct("*"), F.col(key_column), tree.shard_of(key_column)).toDF("row", "key", "shard")
-    tied = packed.withColumn("tie", F.xxhash64(F.col("row").cast("string")))
+    # Equal rows may come in any order. Telling them apart by their origin lets many tasks share a large group.
+    tied = packed.withColumns({"tie": F.xxhash64(F.col("row").cast("string")), "origin": F.spark_partition_id()})
     place = unused_name()
-    numbered = with_sum_before(tied, "shard", ["key", "tie"], F.lit(1), "slot")
+    # Sorting into ranges reads its input twice, so the rows and their draws are written down first.
+    numbered = with_sum_before(materialize(tied), "shard", ["key", "tie", "origin"], F.lit(1), "slot")
     return with_fields(numbered.select("row.*", F.struct("shard", "slot").alias(place)), F.col(place)).drop(place)
 
 

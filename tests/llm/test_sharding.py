@@ -6,6 +6,7 @@ import pytest
 
 from chronomart.llm.queries import document_shards, read_table
 from chronomart.llm.sharding import Shard, ShardTree, assign_shards, write_shards
+from tests.helpers import AS_IF_LARGE, configured
 from tests.llm.corpus import documents, nulls_first, odd_rows, sorted_rows, with_clashes
 
 KEYS = np.random.default_rng(0).integers(0, 2**64, 60_000, np.uint64)
@@ -69,3 +70,11 @@ def test_shards_of_the_sample_corpus(spark, folder):
     for row in placed:
         assert (row.size, row.text_crc32) == (len(texts[row.doc_id].encode()) + 1, crc32(texts[row.doc_id].encode()))
         assert row.law == "key" and row.grown_shard in (row.shard, 8)
+
+
+def test_a_large_group_of_equal_rows_is_numbered_by_several_tasks(spark):
+    copies = spark.range(1200, numPartitions=12).selectExpr("CAST(NULL AS bigint) AS doc_id")
+    with configured(spark, AS_IF_LARGE):
+        placed = assign_shards(copies, ShardTree.regular(8)).selectExpr("slot", "spark_partition_id() AS task")
+        slots, tasks = zip(*sorted_rows(placed, "slot", "task"), strict=True)
+    assert slots == tuple(range(1200)) and len(set(tasks)) > 2
