@@ -81,7 +81,9 @@ def write_token_files(
             yield pa.record_batch({**order, "file": [name], "documents": [counts[0]], "ids": [counts[1]]})
 
     rows = docs.select(F.col(id_column).cast("bigint").alias("id"), utf8(text_column).alias("text"))
-    ranges = rows.withColumn("tie", F.xxhash64("text")).repartitionByRange("id", "tie")
+    # Equal rows may come in any order. Telling them apart by their origin lets many tasks share a large group.
+    tied = rows.withColumns({"tie": F.xxhash64("text"), "origin": F.spark_partition_id()})
+    ranges = tied.repartitionByRange("id", "tie", "origin")
     ranges.sortWithinPartitions("id", "tie").mapInArrow(write_range, MANIFEST_COLUMNS).write.parquet(f"{path}/manifest")
 
 

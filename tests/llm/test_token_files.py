@@ -15,6 +15,7 @@ from chronomart.llm import segments, simple8b
 from chronomart.llm.queries import TOKENIZER, token_file_digests
 from chronomart.llm.token_files import TokenFile, read_token_files, write_token_files
 from chronomart.llm.tokenizing import TextEncoder, tokenizer_file
+from tests.helpers import AS_IF_LARGE, configured
 from tests.llm.corpus import ODD_TEXTS, documents, nulls_first, odd_rows, sorted_rows, with_clashes
 
 RUNS = st.integers(0, 64).flatmap(lambda bits: st.lists(st.integers(0, 2**bits - 1), max_size=130))
@@ -118,3 +119,12 @@ def test_digests_of_the_sample_corpus(spark, library, folder):
         expected.append((row["doc_id"], start, len(ids), crc32(ids)))
         start += len(ids)
     assert sorted_rows(token_file_digests(spark, folder), "*") == expected
+
+
+def test_a_large_group_of_equal_rows_is_written_by_several_tasks(spark, tmp_path):
+    copies = spark.range(1200, numPartitions=12).selectExpr("IF(id % 100 = 0, id, 550) AS doc_id", "'one' AS text")
+    with configured(spark, AS_IF_LARGE):
+        write_token_files(copies, str(tmp_path), tokenizer_file(TOKENIZER), end_id=2)
+    stored = sorted_rows(read_token_files(spark, str(tmp_path)), "start", "doc_id")
+    assert stored == [(2 * place, *row) for place, row in enumerate(sorted_rows(copies, "doc_id"))]
+    assert max(sorted_rows(spark.read.parquet(f"{tmp_path}/manifest"), "documents")) < (400,)
