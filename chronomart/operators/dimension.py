@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.text import NOT_AVAILABLE
 from chronomart.functions.time import END_OF_TIME, constant, instant, run_clock
-from chronomart.functions.validity import CURRENT, inclusive_end, last_event, stated_end
+from chronomart.functions.validity import CURRENT, inclusive_end, is_open, last_event, stated_end
 from chronomart.operators.rows import upsert, without_columns
 from chronomart.spec import CHANGE_HASH, UPDATED_AT, VALID_FROM, VALID_TO, VERSION_ID, HistorySpec
 
@@ -91,8 +91,13 @@ def high_water_mark(dimension: DataFrame, spec: HistorySpec) -> datetime | None:
 
 
 def is_past(mark: datetime | None) -> Column:
-    """Whether a history row was opened or closed after the mark. With no mark, every row is."""
-    return F.lit(True) if mark is None else last_event() > instant(mark)
+    """A filter for the history rows whose `last_event` is after the mark. With no mark, every row passes.
+
+    It compares the stored columns themselves, since a source cannot take over a filter on a computed value.
+    """
+    if mark is None:
+        return F.lit(True)
+    return (F.col(VALID_TO) > instant(mark)) | (is_open() & (F.col(VALID_FROM) > instant(mark)))
 
 
 def changed_since(history: DataFrame, mark: datetime | None) -> DataFrame:

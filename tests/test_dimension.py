@@ -21,7 +21,7 @@ from chronomart import (
 from chronomart.functions.time import END_OF_TIME
 from chronomart.operators.dimension import changed_since, high_water_mark
 from chronomart.sources.local import local_rows
-from tests.helpers import bag, day, ordered
+from tests.helpers import bag, day, final_plan, ordered
 
 SPEC = HistorySpec(keys=["id"], surrogate_key="key")
 
@@ -139,3 +139,12 @@ def test_following_ordinary_runs_is_incremental(history, dimension, names, monke
         history.apply(names(*rows), day(number))
         size = dimension.follow(history.table.latest())
     assert size == (4, 2, 3)
+
+
+def test_the_incremental_filter_reaches_the_scan(spark, tmp_path):
+    times = [None, day(1), day(2), day(3)]
+    rows = [(start, end) for start in times for end in times]
+    spark.createDataFrame(rows, "valid_from timestamp_ntz, valid_to timestamp_ntz").write.parquet(f"{tmp_path}/history")
+    changed = changed_since(spark.read.parquet(f"{tmp_path}/history"), day(2))
+    assert set(map(tuple, changed.collect())) == {(start, end) for start, end in rows if (end or start) == day(3)}
+    assert "PushedFilters: [Or(GreaterThan(valid_to," in final_plan(changed)
