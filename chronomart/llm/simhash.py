@@ -94,15 +94,28 @@ def group_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, method: SimHash | None = None, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Exactly one row, with all its columns, of each group of `group_near_duplicates`: one with the least id."""
-    grouped = _grouped(docs, method or SimHash(), id_column, text_column)
-    firsts = grouped.where(F.equal_null("id", "component_id")).groupBy("root").agg(F.min("identity").alias("identity"))
+    """Exactly one row, with all its columns, of each group of `group_near_duplicates`: one with the least id.
+
+    Among rows that share that id, hashes of the text and then of the whole row decide, so reruns agree. The texts
+    are shuffled once and never sorted. If rows repeat in both id and text, choosing among them takes a second pass.
+    """
+    grouped = materialize(_grouped(docs, method or SimHash(), id_column, text_column).select("root", "id", "identity"))
+    surplus, seen = materialize_measured(_surplus(grouped), repeated=F.count_if("one_stays"))
     identity, copy = unused_name(), unused_name()
-    numbered = docs.withColumn(identity, _identity(id_column, text_column)).withColumn(
-        copy, F.row_number().over(Window.partitionBy(identity).orderBy(identity))
-    )
-    survivors = firsts.select(F.col("identity").alias(identity))
-    return numbered.where(F.col(copy) == 1).join(survivors, identity, "left_semi").drop(identity, copy)
+    keyed = docs.withColumn(identity, _identity(id_column, text_column))
+
+    def matched(listed: DataFrame, how: str) -> DataFrame:
+        # The list grows with the corpus, so each task holds only its own share of it, and the texts stream past.
+        return keyed.join(listed.select(F.col("identity").alias(identity)).hint("shuffle_hash"), identity, how)
+
+    kept = matched(surplus, "left_anti").drop(identity)
+    if not seen["repeated"]:
+        return kept
+    repeated = matched(surplus.where("one_stays"), "left_semi")
+    by_content = Window.partitionBy(identity).orderBy(copy)
+    tied = repeated.withColumn(copy, F.xxhash64(F.struct("*").cast("string")))
+    firsts = tied.withColumn(copy, F.row_number().over(by_content)).where(F.col(copy) == 1)
+    return kept.union(firsts.drop(identity, copy))
 
 
 def link_fingerprints(nodes: DataFrame, fingerprints: int, method: SimHash) -> DataFrame:
@@ -143,6 +156,15 @@ def _grouped(docs: DataFrame, method: SimHash, id_column: str, text_column: str)
     return lookup(rows, components(nodes, link_fingerprints(nodes, seen["nodes"], method)), ["node"])
 
 
+def _surplus(grouped: DataFrame) -> DataFrame:
+    """Each `identity` that has rows to drop. Where it is its group's first and merely repeated, `one_stays`."""
+    rank = F.struct(F.isnull("id"), "id", "identity")
+    groups = grouped.groupBy("root").agg(F.min(rank)["identity"].alias("first"), F.count("*").alias("members"))
+    members = lookup(grouped, groups.where(F.col("members") > 1), ["root"], "inner")
+    alike = members.groupBy("identity", (F.col("identity") == F.col("first")).alias("one_stays")).count()
+    return alike.where(~F.col("one_stays") | (F.col("count") > 1)).drop("count")
+
+
 def _link_tiles(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         links = [np.empty((2, 0), np.int64)]

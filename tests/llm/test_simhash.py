@@ -72,14 +72,25 @@ def test_odd_documents_are_grouped_and_one_of_each_group_stays(spark):
     assert kept.columns == docs.columns
 
 
-def test_dropping_shuffles_the_texts_once(spark, folder, as_if_large):
+def test_dropping_shuffles_the_texts_once_and_never_sorts_them(spark, folder, either_size):
     plan = final_plan(drop_near_duplicates(read_table(spark, folder, "documents")))
-    from_join_to_texts = plan[plan.index("LeftSemi") : plan.index("FileScan")]
+    from_join_to_texts = plan[plan.index("LeftAnti") : plan.index("FileScan")]
     assert from_join_to_texts.count("Exchange") == 1
+    assert "Sort" not in plan and "Broadcast" not in plan
+
+
+def test_the_same_row_stays_of_those_that_tie_in_id_and_text(spark, either_size):
+    rows = [(doc_id, prose(doc_id % 2, 50), {"copy": copy}) for doc_id in range(4) for copy in range(6)]
+    columns = "doc_id bigint, text string, tags map<string, int>"
+    orders = (local_rows(spark, order, columns) for order in (rows, rows[::-1]))
+    forwards, backwards = (drop_near_duplicates(docs).orderBy("doc_id").collect() for docs in orders)
+    assert [row["doc_id"] for row in forwards] == [0, 1]
+    assert forwards == backwards
 
 
 def test_no_documents(spark):
     assert group_near_duplicates(documents(spark, [])).collect() == []
+    assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 
 def test_groups_of_the_sample_corpus(spark, folder):
