@@ -97,25 +97,17 @@ def drop_near_duplicates(
     """Exactly one row, with all its columns, of each group of `group_near_duplicates`: one with the least id.
 
     Among rows that share that id, hashes of the text and then of the whole row decide, so reruns agree. The texts
-    are shuffled once and never sorted. If rows repeat in both id and text, choosing among them takes a second pass.
+    are shuffled once. They are sorted only if rows repeat in both id and text, to thin those before the shuffle.
     """
     grouped = materialize(_grouped(docs, method or SimHash(), id_column, text_column).select("root", "id", "identity"))
-    surplus, seen = materialize_measured(_surplus(grouped), repeated=F.count_if("one_stays"))
-    identity, copy = unused_name(), unused_name()
+    members, seen = materialize_measured(_members(grouped), repeated=F.count_if(F.col("count") > 1))
+    identity = unused_name()
     keyed = docs.withColumn(identity, _identity(id_column, text_column))
-
-    def matched(listed: DataFrame, how: str) -> DataFrame:
-        # The list grows with the corpus, so each task holds only its own share of it, and the texts stream past.
-        return keyed.join(listed.select(F.col("identity").alias(identity)).hint("shuffle_hash"), identity, how)
-
-    kept = matched(surplus, "left_anti").drop(identity)
-    if not seen["repeated"]:
-        return kept
-    repeated = matched(surplus.where("one_stays"), "left_semi")
-    by_content = Window.partitionBy(identity).orderBy(copy)
-    tied = repeated.withColumn(copy, F.xxhash64(F.struct("*").cast("string")))
-    firsts = tied.withColumn(copy, F.row_number().over(by_content)).where(F.col(copy) == 1)
-    return kept.union(firsts.drop(identity, copy))
+    if seen["repeated"]:
+        keyed = _one_row_per(keyed, identity)
+    # This list grows with the corpus, so each task holds only its own share of it, and the texts stream past.
+    surplus = members.where(~F.col("is_first")).select(F.col("identity").alias(identity)).hint("shuffle_hash")
+    return keyed.join(surplus, identity, "left_anti").drop(identity)
 
 
 def link_fingerprints(nodes: DataFrame, fingerprints: int, method: SimHash) -> DataFrame:
@@ -156,13 +148,20 @@ def _grouped(docs: DataFrame, method: SimHash, id_column: str, text_column: str)
     return lookup(rows, components(nodes, link_fingerprints(nodes, seen["nodes"], method)), ["node"])
 
 
-def _surplus(grouped: DataFrame) -> DataFrame:
-    """Each `identity` that has rows to drop. Where it is its group's first and merely repeated, `one_stays`."""
+def _members(grouped: DataFrame) -> DataFrame:
+    """Each `identity` in a group of several rows, whether it `is_first` there, and the `count` of its rows."""
     rank = F.struct(F.isnull("id"), "id", "identity")
     groups = grouped.groupBy("root").agg(F.min(rank)["identity"].alias("first"), F.count("*").alias("members"))
     members = lookup(grouped, groups.where(F.col("members") > 1), ["root"], "inner")
-    alike = members.groupBy("identity", (F.col("identity") == F.col("first")).alias("one_stays")).count()
-    return alike.where(~F.col("one_stays") | (F.col("count") > 1)).drop("count")
+    return members.groupBy("identity", (F.col("identity") == F.col("first")).alias("is_first")).count()
+
+
+def _one_row_per(rows: DataFrame, key: str) -> DataFrame:
+    """The row of each key with the least hash. Every task keeps only its own best before the shuffle."""
+    rank = unused_name()
+    hashed = rows.withColumn(rank, F.xxhash64(F.struct("*").cast("string")))
+    ranked = hashed.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(rank)))
+    return ranked.where(F.col(rank) == 1).drop(rank)
 
 
 def _link_tiles(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

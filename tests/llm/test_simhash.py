@@ -72,13 +72,21 @@ def test_odd_documents_are_grouped_and_one_of_each_group_stays(spark):
     assert kept.columns == docs.columns
 
 
-def test_dropping_shuffles_the_texts_once_and_never_sorts_them(spark, folder, either_size):
+def test_dropping_shuffles_distinct_rows_once_and_never_sorts_them(spark, folder, either_size):
     plan = final_plan(drop_near_duplicates(read_table(spark, folder, "documents")))
     from_join_to_texts = plan[plan.index("LeftAnti") : plan.index("FileScan")]
     assert from_join_to_texts.count("Exchange") == 1
     assert "Sort" not in plan and "Broadcast" not in plan
 
 
+def test_repeated_rows_are_thinned_before_their_one_shuffle(spark, as_if_large):
+    kept = drop_near_duplicates(documents(spark, [(1, prose(1, 50)), *[(2, prose(1, 50))] * 100]))
+    plan = final_plan(kept)
+    from_join_to_thinning = plan[plan.index("LeftAnti") : plan.index("Partial")]
+    assert from_join_to_thinning.count("Exchange") == 1
+    assert sorted_rows(kept, "doc_id") == [(1,)]
+
+
 def test_the_same_row_stays_of_those_that_tie_in_id_and_text(spark, either_size):
     rows = [(doc_id, prose(doc_id % 2, 50), {"copy": copy}) for doc_id in range(4) for copy in range(6)]
     columns = "doc_id bigint, text string, tags map<string, int>"
