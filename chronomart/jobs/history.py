@@ -16,7 +16,7 @@ from chronomart.jobs.screening import Run, Screening
 from chronomart.operators.backfill import backfill
 from chronomart.operators.calendar import Calendar
 from chronomart.operators.checks import check_primary_key, require_empty
-from chronomart.operators.joins import lookup
+from chronomart.operators.joins import lookup, shuffled
 from chronomart.operators.keys import greatest_key
 from chronomart.operators.merge import due_closes, due_inserts, near_inserts
 from chronomart.operators.rows import without_rows
@@ -283,7 +283,7 @@ class StoredHistory:
         def find_outdated() -> tuple[DataFrame, PartFilter, dict[str, int]]:
             outdated = outdated_versions(versions, extract, spec, run_ts)
             if held is not None:
-                outdated = lookup(outdated, held, spec.keys, "left_anti")
+                outdated = lookup(outdated, shuffled(held), spec.keys, "left_anti")
             counts = {name: F.count_if(F.col(CHANGE_TYPE) == change) for name, change in COUNTED_ENDS.items()}
             return touching(outdated, by, **counts)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chronomart.functions.comparison import is_complete
 from chronomart.functions.time import as_utc, instant, instants
 from chronomart.operators.calendar import Calendar
-from chronomart.operators.joins import lookup
+from chronomart.operators.joins import lookup, shuffled
 from chronomart.operators.rows import distinct_rows, latest_rows
 from chronomart.operators.schemas import respell
 from chronomart.sources.scratch import materialize
@@ -93,7 +93,7 @@ class Screening:
         per_run = [RUN_TS, *self.keys]
         suspects = self._winners.where(~has_key | (F.col("_rows") > 1))
         suspects = suspects.select(*per_run, F.col(ROW_ID).alias("_kept"), "_disputed")
-        rows = distinct_rows(lookup(self._extracts, suspects, per_run, "inner"), dropped_rows=F.count("*"))
+        rows = distinct_rows(lookup(self._extracts, shuffled(suspects), per_run, "inner"), dropped_rows=F.count("*"))
         is_accepted = has_key & ~F.col("_disputed") & (F.col(ROW_ID) == F.col("_kept"))
         reason = F.when(~has_key, "null_key").when(F.col("_disputed"), "conflict").when(is_accepted, "copy")
         verdict = {

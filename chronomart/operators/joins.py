@@ -23,3 +23,12 @@ def lookup(
     if where is not None:
         conditions.append(where)
     return rows.join(table.withColumnsRenamed(aliases), all_of(conditions), how).drop(*aliases.values())
+
+
+def shuffled(table: DataFrame) -> DataFrame:
+    """Mark a table that grows with the data, so that its next join is a sort-merge and broadcasts neither side.
+
+    Spark judges by compressed size, so it takes a million narrow rows for a small table. A job that joins them
+    on every run would gather them in one process each time. A sort-merge keeps them spread out, and can spill.
+    """
+    return table.hint("merge")

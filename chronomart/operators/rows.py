@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
-from chronomart.functions.comparison import comparable, comparison_key, holds_map
+from chronomart.functions.comparison import all_of, comparable, holds_map
 from chronomart.functions.time import constant
+from chronomart.operators.joins import shuffled
 
 FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampNTZType)
 
@@ -41,7 +42,7 @@ def distinct_rows(rows: DataFrame, **aggregates: Column) -> DataFrame:
 
 def upsert(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The target with `rows` in place of its rows of the same key, and added where there are none."""
-    kept = target.join(rows.select(*keys), list(keys), "left_anti").select(target.columns)
+    kept = target.join(shuffled(rows.select(*keys)), list(keys), "left_anti").select(target.columns)
     return kept.unionByName(rows, allowMissingColumns=True)
 
 
@@ -72,9 +73,13 @@ def union_tagged(tag: str, tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def without_rows(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows that equal no row of `unwanted`, in all their columns. Null equals null."""
-    whole = comparison_key(rows.schema).alias("_row")
-    return rows.select("*", whole).join(unwanted.select(whole), "_row", "left_anti").drop("_row")
+    """The rows that equal no row of `unwanted`, in all their columns. Null equals null.
+
+    The columns are compared one by one, so the shuffle carries no second copy of each row as its join key.
+    """
+    values = {f"_unwanted_{field.name}": comparable(F.col(field.name), field.dataType) for field in rows.schema}
+    listed = unwanted.select(*(value.alias(name) for name, value in values.items()))
+    return rows.join(shuffled(listed), all_of(F.equal_null(value, name) for name, value in values.items()), "left_anti")
 
 
 def without_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:

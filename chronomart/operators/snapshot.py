@@ -15,7 +15,7 @@ from chronomart.functions.comparison import comparison_key, fields_differ, is_co
 from chronomart.functions.time import instant
 from chronomart.functions.validity import CURRENT, NOT_CURRENT, current_flag, is_open, version_id
 from chronomart.operators.checks import CheckFailed
-from chronomart.operators.joins import lookup
+from chronomart.operators.joins import lookup, shuffled
 from chronomart.operators.keys import assign_keys, greatest_key
 from chronomart.operators.rows import union_all, union_tagged
 from chronomart.operators.schemas import respell, widen
@@ -109,7 +109,7 @@ def outdated_versions(versions: DataFrame, extract: DataFrame, spec: HistorySpec
 
 def require_sound_times(history: DataFrame, outdated: DataFrame, added: DataFrame, spec: HistorySpec) -> None:
     """Refuse a run that would end a version at or before its start, or open one before its key's last end."""
-    last_ends = history.where(~is_open()).groupBy(*spec.keys).agg(F.max(VALID_TO).alias("_last_end"))
+    last_ends = shuffled(history.where(~is_open()).groupBy(*spec.keys).agg(F.max(VALID_TO).alias("_last_end")))
     faulty = {
         "ends_at_or_before_start": outdated.where(F.col(ENDS_AT) <= F.col(VALID_FROM)),
         "opens_before_last_end": lookup(added, last_ends, spec.keys, "inner", F.col(VALID_FROM) < F.col("_last_end")),
@@ -134,7 +134,7 @@ def unrecorded_rows(versions: DataFrame, extract: DataFrame, spec: HistorySpec,
     else:
         recorded = open_versions(end_outdated(versions, extract, spec, run_ts)).select(*spec.keys)
         rows = extract
-    return rows.join(recorded.distinct(), recorded.columns, "left_anti").select(extract.columns)
+    return rows.join(shuffled(recorded.distinct()), recorded.columns, "left_anti").select(extract.columns)
 
 
 def new_versions(rows: DataFrame, spec: HistorySpec, run_ts: datetime, after: int = 0) -> DataFrame:
@@ -200,7 +200,7 @@ def _compare(versions: DataFrame, extract: DataFrame, spec: HistorySpec, run_ts:
         raise ValueError(f"neither extract nor history has the tracked columns {', '.join(unknown)}")
 
     row = F.struct("*", version_start(spec, clock).alias(VALID_FROM))
-    paired = lookup(versions, extract.select(*spec.keys, row.alias("_new")), spec.keys)
+    paired = lookup(versions, shuffled(extract.select(*spec.keys, row.alias("_new"))), spec.keys)
     old, new = F.struct(*versions.columns), F.col("_new")
     is_present = new[VALID_FROM].isNotNull()
     change_type = F.when(is_present & has_changed(spec, old, new, extract.schema), UPDATE)
